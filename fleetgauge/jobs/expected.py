@@ -10,8 +10,9 @@ from pathlib import Path
 from fleetgauge.schema import METRICS
 
 _FOLDER = Path(__file__).parent / "sql"
-# In a statement, {{...}} repeats its content for the 17 metrics, separated by commas.
-_PER_METRIC = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
+# In a statement, <<...>> repeats its content for the 17 metrics, separated by commas, filling in
+# {n}, {column}, {header}, {qualifier} and {json_field}.
+_PER_METRIC = re.compile(r"<<(\S.*?)>>", re.DOTALL)
 
 
 def jobs_with_sql() -> list[str]:

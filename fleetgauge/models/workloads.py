@@ -23,11 +23,19 @@ def cluster_host_minutes(series: DataFrame, k: int = 5) -> DataFrame:
             *(F.expr(f"avg({metric}) AS {name}") for name, metric in _COORDINATES.items())
         )
     )
-    if points.isEmpty():
-        return points.selectExpr("*", "0 AS cluster_id", "array(0D) AS centre")
+    centres = F.lit(_learn_centres(points, k)).cast("array<array<double>>")
+    distances = F.transform(centres, lambda centre: sum((centre[n] - F.col(c)) ** 2 for n, c in enumerate(_COORDINATES)))
+    return (
+        points.withColumn("distances", distances)
+        .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
+        .select(*points.columns, "cluster_id", F.get(centres, "cluster_id").alias("centre"))
+    )
+
 
-    vectors = with_features(points, _COORDINATES)
+def _learn_centres(points: DataFrame, k: int) -> list[list[float]]:
+    few = points.select(*_COORDINATES).distinct().take(k + 1)
+    if len(few) <= k:
+        return sorted(map(list, few))
     # Each seeding pass may spend all its picks on one far outlier, so there is one per centre.
-    model = KMeans(k=k, initSteps=k, maxIter=40, tol=0.05, seed=SEED, predictionCol="cluster_id").fit(vectors)
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    return model.transform(vectors).select(*points.columns, "cluster_id", F.get(centres, "cluster_id").alias("centre"))
+    model = KMeans(k=k, initSteps=k, maxIter=40, tol=0.05, seed=SEED).fit(with_features(points, _COORDINATES))
+    return sorted(centre.tolist() for centre in model.clusterCenters())

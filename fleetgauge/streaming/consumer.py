@@ -21,7 +21,7 @@ from fleetgauge.operators.parsing import (
 )
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import spread
-from fleetgauge.schema import BATCH_SECONDS, POSITION
+from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.keyed_table import KeyedTable
 from fleetgauge.stores.quarantine import Quarantine
@@ -73,10 +73,10 @@ class Stores:
     quarantine: Quarantine
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, path: str) -> "Stores":
+    def in_folder(cls, spark: SparkSession, path: str, topic: str = METRICS_TOPIC) -> "Stores":
         return cls(
             KeyedTable(spark, f"{path}/table"),
-            DocumentIndex(spark, f"{path}/index"),
+            DocumentIndex(spark, f"{path}/index", topic),
             Quarantine(spark, f"{path}/quarantine"),
         )
 
