@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC
 from fleetgauge.session import build_session
+from fleetgauge.sources.log_files import stream_log_files
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.sources.topic import FolderTopic, KafkaTopic
 from fleetgauge.stores.loading import backfill
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
-from fleetgauge.streaming.collector import Collector
+from fleetgauge.streaming.collector import Collector, LogIntake
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
 
 
@@ -41,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     collect = commands.add_parser("collect", help="send captured lines to the topic and the audit log")
-    collect.add_argument("--lines", required=True, help="folder into which captured lines are shipped as Parquet")
+    collect.add_argument("--lines", required=True, help="folder of captured lines as Parquet")
+    collect.add_argument("--logs", help="folder into which text logs are shipped; their lines are added to --lines")
     collect.add_argument("--audit", required=True, help="folder of the audit log")
     _add_stream_options(collect)
     collect.set_defaults(command=_collect)
@@ -73,7 +75,8 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--brokers", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=METRICS_TOPIC)
     parser.add_argument("--checkpoint", required=True, help="folder in which progress is saved")
-    parser.add_argument("--follow", action="store_true", help="keep running, with a step every two seconds")
+    parser.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
+    parser.add_argument("--every", type=int, default=BATCH_SECONDS, help="seconds between steps under --follow")
 
 
 def _topic(spark: SparkSession, arguments: argparse.Namespace) -> FolderTopic | KafkaTopic:
@@ -112,10 +115,18 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    running = []
+    if arguments.logs:
+        intake = LogIntake(spark, arguments.lines, f"{arguments.checkpoint}/logs")
+        logs = stream_log_files(spark, arguments.logs)
+        if arguments.follow:
+            running.append(intake.start(logs, arguments.every))
+        else:
+            intake.drain(logs)
     collector = Collector(spark, _topic(spark, arguments), arguments.audit, arguments.checkpoint)
     lines = stream_files(spark, arguments.lines, SCHEMAS["collector_lines"])
     if arguments.follow:
-        _follow(spark, collector.start(lines, BATCH_SECONDS))
+        _follow(spark, [*running, *collector.start(lines, arguments.every)])
     else:
         collector.drain(lines)
 
@@ -135,7 +146,7 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
     consumer = Consumer(spark, Stores(table, index, local.quarantine), arguments.checkpoint, policy)
     if arguments.follow:
-        _follow(spark, [consumer.start(_messages(spark, arguments), BATCH_SECONDS)])
+        _follow(spark, [consumer.start(_messages(spark, arguments), arguments.every)])
     else:
         consumer.drain(_messages(spark, arguments))
         consumer.close_batches()

@@ -29,7 +29,8 @@ def sortable_row_key(host_id: str, ts: str) -> Column:
 
 def encode_value(metric: str) -> Column:
     """An integer as four big-endian two's-complement bytes."""
-    return F.expr(f"unhex(lpad(hex(CAST({metric} AS BIGINT) & 4294967295), 8, '0'))")
+    # Adding 2^33 leaves the low 32 bits as they are and always gives five bytes.
+    return F.expr(f"substring(unhex(hex({metric} + {1 << 33}L)), 2)")
 
 
 def decode_value(cell_value: str) -> Column:

@@ -16,17 +16,28 @@ _ORIGIN = (*CAPTURE_POSITION, "host_id")
 
 def collect_and_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream every captured line to both the topic and the audit log, and return both by branch."""
-    work = workspace(spark, work_dir)
-    topic = FolderTopic(spark, f"{work}/topic")
-    collector = Collector(spark, topic, f"{work}/audit", f"{work}/collector")
-    collector.drain(captured_stream(spark, data_dir))
-    published = topic.read().select(
+    messages, audit = _collect(spark, data_dir, workspace(spark, work_dir))
+    published = messages.select(
         F.lit("topic").alias("branch"), *_ORIGIN, "topic", decode_utf8("msg_value").alias("line")
     )
-    audited = collector.audit.table.read().selectExpr("'audit' AS branch", *_ORIGIN, "n_bytes", "preview_hex")
+    audited = audit.selectExpr("'audit' AS branch", *_ORIGIN, "n_bytes", "preview_hex")
     return published.unionByName(audited, allowMissingColumns=True)
 
 
+def replicate_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the collector and count each capture's lines and bytes on both branches, which must agree."""
+    messages, audit = _collect(spark, data_dir, workspace(spark, work_dir))
+    return (
+        messages.selectExpr("capture_id", "length(msg_value) AS published")
+        .unionByName(audit.selectExpr("capture_id", "n_bytes AS audited"), allowMissingColumns=True)
+        .groupBy("capture_id")
+        .agg(
+            *(F.count(branch).alias(f"n_{branch}") for branch in ("published", "audited")),
+            *(F.sum(branch).alias(f"bytes_{branch}") for branch in ("published", "audited")),
+        )
+    )
+
+
 def publish_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the captured lines, and return each message with the position that it was given."""
     work = workspace(spark, work_dir)
@@ -46,3 +57,11 @@ def audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 def bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each host's backlog into transactions of 1,000 lines and publishes of 60."""
     return plan_transfers(read_table(spark, data_dir, "collector_lines"))
+
+
+def _collect(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Work off the captured lines, and return the topic's messages and the audit log."""
+    topic = FolderTopic(spark, f"{work}/topic")
+    collector = Collector(spark, topic, f"{work}/audit", f"{work}/collector")
+    collector.drain(captured_stream(spark, data_dir))
+    return topic.read(), collector.audit.table.read()

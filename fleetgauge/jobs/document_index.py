@@ -7,7 +7,7 @@ from fleetgauge.functions.cells import sortable_row_key
 from fleetgauge.functions.documents import ISO_TIME, document
 from fleetgauge.jobs._inputs import metric_messages, parsed_documents, workspace
 from fleetgauge.operators import documents, reconciliation
-from fleetgauge.operators.cells import current_rows
+from fleetgauge.operators.cells import current_rows, from_rows
 from fleetgauge.operators.parsing import parse_messages
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import spread
@@ -64,14 +64,14 @@ def index_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare keyed table and index, and say for each host and time whether they agree."""
-    rows = current_rows(read_table(spark, data_dir, "stored_cells"))
+    rows = from_rows(current_rows(read_table(spark, data_dir, "stored_cells")))
     return reconciliation.reconcile(rows, parsed_documents(spark, data_dir))
 
 
 def repair_index_from_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append to a copy of the index the samples that reached only the table, and return those."""
     index = _restored_index(spark, data_dir, work_dir)
-    rows = current_rows(read_table(spark, data_dir, "stored_cells"))
+    rows = from_rows(current_rows(read_table(spark, data_dir, "stored_cells")))
     missing = reconciliation.missing_from_index(rows, documents.from_documents(index.read()))
     repair_id = F.sha2(F.concat(F.lit("repair/"), sortable_row_key("host_id", "ts")), 256)
     index.add(new_label(), missing.withColumns({"doc_id": repair_id, "doc": document()}))

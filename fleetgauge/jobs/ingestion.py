@@ -1,27 +1,29 @@
 """The consuming side: from the topic into the keyed table and the document index."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import row_key
 from fleetgauge.jobs._inputs import captured_stream, metrics_topic, workspace
-from fleetgauge.operators.cells import from_cells
+from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.delivery import seen_by_runs
+from fleetgauge.operators.parsing import to_lines
 from fleetgauge.plans.joins import join_null_safe
-from fleetgauge.schema import BATCH_SECONDS, CAPTURE_POSITION, METRIC_COLUMNS, METRICS, POSITION
+from fleetgauge.schema import BATCH_SECONDS, CAPTURE_POSITION, METRIC_COLUMNS, POSITION, ROW_KEY
 from fleetgauge.sources.replay import replay
 from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.streaming.collector import Collector
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
+from fleetgauge.streaming.job import copy_stream
 
 # One sample per two seconds for the whole fleet, under a row key made of the time alone.
 FIRST_OF_FLEET = Policy(keep="first", per_host=False)
 
-_ROW = ("host_id", "row_key")
-
 
 def consume(spark: SparkSession, messages: DataFrame, work: str, policy: Policy) -> Consumer:
     """Work off a complete stream of messages into stores below ``work``."""
@@ -60,13 +62,32 @@ def ingest_from_latest(spark: SparkSession, data_dir: str, work_dir: str | None
     return documents.select("batch_id", *POSITION, "run_id", "ts", "row_key", "is_current")
 
 
+def start_position(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The messages that a consumer gets if it skips the backlog at its first run and then saves offsets."""
+    work = workspace(spark, work_dir)
+    (first_start,) = read_table(spark, data_dir, "consumer_runs").selectExpr("unix_micros(min(started_ts))").first()
+    as_of = F.timestamp_micros(F.lit(first_start).cast("long"))
+    messages = metrics_topic(spark, data_dir).subscribe_from_latest(f"{work}/first_start", as_of)
+    return copy_stream(to_lines(messages).select(*POSITION, "arrival_ts", "host_id", "line"), f"{work}/received")
+
+
+def skip_empty_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store each host's first sample per batch, and list the batches that wrote anything.
+
+    A batch of nothing but noise and malformed lines must be absent.
+    """
+    policy = Policy(keep="first")
+    stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), workspace(spark, work_dir), policy).stores
+    return stores.index.read().groupBy("batch_id").agg(F.expr("count(*) AS n_documents"))
+
+
 def ingest_all_samples(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every valid sample by host and time, and return each row with its number of documents."""
     stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), workspace(spark, work_dir), Policy()).stores
-    rows = from_cells(stores.table.read(), latest_of=POSITION)
+    rows = from_rows(stores.table.rows.read())
     documents = stores.index.read().groupBy("host_id", "ts").agg(F.expr("count(*) AS n_documents"))
     return join_null_safe(rows, documents, ["host_id", "ts"], "left").selectExpr(
-        *_ROW, *METRIC_COLUMNS, *POSITION, "coalesce(n_documents, 0) AS n_documents"
+        *ROW_KEY, *METRIC_COLUMNS, *POSITION, "coalesce(n_documents, 0) AS n_documents"
     )
 
 
@@ -124,9 +145,9 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                 raise
             Consumer(spark, stores, f"{work}/consumer").drain(messages)
 
-    cells = stores.table.read().groupBy(*_ROW).agg(F.expr("int(count(*)) AS n_cells"))
+    cells = from_rows(stores.table.rows.read()).selectExpr(*ROW_KEY, "n_metrics AS n_cells")
     documents = stores.index.read().withColumn("row_key", row_key("ts"))
-    stored = join_null_safe(documents, cells, _ROW, "left").selectExpr(
+    stored = join_null_safe(documents, cells, ROW_KEY, "left").selectExpr(
         *POSITION, "host_id", "'stored' AS outcome", "row_key", "coalesce(n_cells, 0) AS n_cells"
     )
     rejected = stores.quarantine.read().selectExpr(*POSITION, "host_id", "reason AS outcome", "0 AS n_cells")
@@ -139,18 +160,14 @@ def collect_to_stores(spark: SparkSession, data_dir: str, work_dir: str | None =
     topic = FolderTopic(spark, f"{work}/topic")
     Collector(spark, topic, f"{work}/audit", f"{work}/collector").drain(captured_stream(spark, data_dir))
     stores = consume(spark, topic.subscribe(), work, Policy(keep="first", order=CAPTURE_POSITION)).stores
-    return _with_is_current(stores.index.read(), stores, _ROW).select(
+    return _with_is_current(stores.index.read(), stores, ROW_KEY).select(
         "host_id", "batch_id", *CAPTURE_POSITION, "row_key", "doc", "is_current"
     )
 
 
-def _with_is_current(documents: DataFrame, stores: Stores, keys: list[str] | tuple[str, ...]) -> DataFrame:
-    """Add ``row_key``, and whether the table still shows the document's sample under ``keys``.
-
-    A sample's cells are written together, so one of them stands for its row.
-    """
-    one_cell = stores.table.read().where(F.col("qualifier") == METRICS[0].qualifier)
-    shown = one_cell.select(*keys, F.col("batch_id").alias("shown_batch_id"))
+def _with_is_current(documents: DataFrame, stores: Stores, keys: Sequence[str]) -> DataFrame:
+    """Add ``row_key``, and whether the table still shows the document's sample under ``keys``."""
+    shown = stores.table.rows.read().select(*keys, F.col("batch_id").alias("shown_batch_id"))
     return join_null_safe(documents.withColumn("row_key", row_key("ts")), shown, keys, "left").withColumn(
         "is_current", F.expr("batch_id <=> shown_batch_id")
     )

@@ -10,21 +10,20 @@ from fleetgauge.jobs._inputs import metric_messages, workspace
 from fleetgauge.operators import cells
 from fleetgauge.operators.batching import assign_batches
 from fleetgauge.operators.parsing import parse_messages
-from fleetgauge.plans.joins import join_null_safe
-from fleetgauge.schema import CELL_KEY, METRIC_COLUMNS
+from fleetgauge.schema import CELL_KEY, CELLS_DDL, METRIC_COLUMNS, ROW_KEY
 from fleetgauge.sources.tables import SCHEMAS, read_table
 from fleetgauge.stores.keyed_table import KeyedTable
 from fleetgauge.stores.table import Table, new_label
 
 _VALUE_HEX = "hex(cell_value) AS value_hex"
-_CELL_DDL = "host_id BIGINT, row_key STRING, family STRING, qualifier STRING, cell_value BINARY"
 
 
 def unpivot_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bulk-load the sample archive in the keyed table's layout: 17 binary cells per sample."""
-    table = Table(spark, f"{workspace(spark, work_dir)}/cells", f"sample_id BIGINT, {_CELL_DDL}")
-    stored = table.refresh(cells.to_cells(_distinct_samples(spark, data_dir), ["sample_id", "host_id"]))
-    return stored.selectExpr("sample_id", "qualifier", "host_id", "row_key", "family", _VALUE_HEX)
+    schema = f"sample_id BIGINT, host_id BIGINT, row_key STRING, {CELLS_DDL}"
+    table = Table(spark, f"{workspace(spark, work_dir)}/cells", schema)
+    stored = table.refresh(cells.to_rows(_distinct_samples(spark, data_dir), ["sample_id", "host_id"]))
+    return cells.to_cells(stored).selectExpr("sample_id", "qualifier", *ROW_KEY, "family", _VALUE_HEX)
 
 
 def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -35,12 +34,13 @@ def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def upsert_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the topic's samples into an existing table, and say where each cell now comes from."""
     table = _restored_table(spark, data_dir, work_dir)
-    existing = table.read().selectExpr(*CELL_KEY, "true AS existed")
+    before = table.rows.read()
     table.upsert(new_label(), parse_messages(assign_batches(metric_messages(spark, data_dir))))
-    return join_null_safe(table.read(), existing, CELL_KEY, "left").selectExpr(
-        *CELL_KEY,
-        _VALUE_HEX,
-        "CASE WHEN batch_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted' END AS origin",
+    untouched = table.other_cells.read().withColumn("origin", F.lit("kept"))
+    return (
+        cells.cells_with_origin(table.rows.read(), before)
+        .unionByName(untouched, allowMissingColumns=True)
+        .selectExpr(*CELL_KEY, _VALUE_HEX, "origin")
     )
 
 
@@ -55,7 +55,7 @@ def compact_keyed_table(spark: SparkSession, data_dir: str, work_dir: str | None
 def read_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the table back as typed samples: one wide row per host and row key."""
     rows = cells.current_rows(read_table(spark, data_dir, "stored_cells"))
-    return rows.select("host_id", "row_key", "ts", *METRIC_COLUMNS, "n_metrics")
+    return cells.from_rows(rows).select(*ROW_KEY, "ts", *METRIC_COLUMNS, "n_metrics")
 
 
 def scan_keyed_table_by_time(
@@ -93,5 +93,5 @@ def _distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restored_table(spark: SparkSession, data_dir: str, work_dir: str | None) -> KeyedTable:
     table = KeyedTable(spark, f"{workspace(spark, work_dir)}/table")
-    table.create_if_absent(cells.current_versions(read_table(spark, data_dir, "stored_cells")))
+    table.create_if_absent(read_table(spark, data_dir, "stored_cells"))
     return table

@@ -1,63 +1,92 @@
-"""The keyed table's layout: samples to cells and back, and a history of cell versions."""
+"""The keyed table's layout, and an exported history of cell versions.
+
+A *row* is a row key with the 17 cells of a sample side by side, one binary column per qualifier.
+Rows are what is stored and shuffled. ``to_cells`` lists their cells one by one.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import decode_value, encode_value, row_key, row_key_time, sortable_row_key
 from fleetgauge.functions.clock import MINUTE, midnight, slot_start
+from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import last_row
-from fleetgauge.schema import CELL_FAMILY, CELL_KEY, METRIC_COLUMNS, METRICS
+from fleetgauge.schema import CELL_FAMILY, CELL_KEY, METRIC_COLUMNS, METRICS, QUALIFIERS, ROW_KEY
 
 # What makes one version of a cell more recent than another in an exported history.
 VERSION_ORDER = ("written_ts", "put_id")
 
 
-def to_cells(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Turn each sample into 17 cells under the row key of its time, along with ``keep``."""
-    keyed = samples.select(
-        *keep, row_key("ts").alias("row_key"), *(F.expr(f"{m.column} AS {m.qualifier}") for m in METRICS)
-    )
-    return keyed.unpivot([*keep, "row_key"], None, "qualifier", "value").select(
-        *keep, "row_key", F.lit(CELL_FAMILY).alias("family"), "qualifier", encode_value("value").alias("cell_value")
-    )
-
-
-def metric_cells(cells: DataFrame, columns: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
-    """Only the cells that hold one of the metrics ``columns``."""
-    qualifiers = ", ".join(f"'{metric.qualifier}'" for metric in METRICS if metric.column in columns)
-    return cells.where(f"family = '{CELL_FAMILY}' AND qualifier IN ({qualifiers})")
+def to_rows(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Encode each sample as 17 cells under the row key of its time, along with ``keep``."""
+    cells = (encode_value(metric.column).alias(metric.qualifier) for metric in METRICS)
+    return samples.select(*keep, row_key("ts").alias("row_key"), *cells)
 
 
-def from_cells(cells: DataFrame, latest_of: Sequence[str] = ()) -> DataFrame:
-    """Turn current cells into one row per host and row key, with ``ts`` and ``n_metrics``.
+def from_rows(rows: DataFrame) -> DataFrame:
+    """Decode each row's cells into metrics, and add ``ts`` and ``n_metrics``.
 
     A missing cell or one that is not four bytes long gives a null metric, and a key that names
-    no time a null ``ts``. ``latest_of`` are columns that all cells of a row share.
+    no time a null ``ts``.
     """
+    metrics = {metric.column: decode_value(metric.qualifier) for metric in METRICS}
+    n_metrics = F.expr(" + ".join(f"int(length({qualifier}) <=> 4)" for qualifier in QUALIFIERS))
+    return rows.withColumns({**metrics, "ts": row_key_time("row_key"), "n_metrics": n_metrics}).drop(*QUALIFIERS)
+
+
+def to_cells(rows: DataFrame) -> DataFrame:
+    """One ``family``, ``qualifier`` and ``cell_value`` for each cell that a row holds."""
+    others = [column for column in rows.columns if column not in QUALIFIERS]
     return (
-        metric_cells(cells)
-        .withColumn("value", decode_value("cell_value"))
-        .groupBy("host_id", "row_key")
-        .agg(
-            *(F.expr(f"max(value) FILTER (WHERE qualifier = '{m.qualifier}') AS {m.column}") for m in METRICS),
-            *(F.expr(f"max({column}) AS {column}") for column in latest_of),
-            F.expr("int(count(value)) AS n_metrics"),
-        )
-        .withColumn("ts", row_key_time("row_key"))
+        rows.unpivot(others, list(QUALIFIERS), "qualifier", "cell_value")
+        .where("cell_value IS NOT NULL")
+        .withColumn("family", F.lit(CELL_FAMILY))
     )
 
 
+def cells_with_origin(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The cells of ``rows`` with their ``origin``, given the rows ``before`` samples were written.
+
+    It is kept if no sample wrote the cell, replaced if it existed before, and else inserted.
+    """
+    present = ", ".join(f"if({qualifier} IS NULL, NULL, '{qualifier}')" for qualifier in QUALIFIERS)
+    earlier = before.selectExpr(*ROW_KEY, f"array({present}) AS existed")
+    origin = """
+        CASE WHEN batch_id IS NULL THEN 'kept'
+             WHEN array_contains(existed, qualifier) THEN 'replaced'
+             ELSE 'inserted' END
+    """
+    compared = join_null_safe(rows, earlier, ROW_KEY, "left")
+    return to_cells(compared).withColumn("origin", F.expr(origin)).drop("existed")
+
+
+def holds_metric(columns: Sequence[str] = METRIC_COLUMNS) -> Column:
+    """True for a cell that holds one of the metrics ``columns``."""
+    qualifiers = [metric.qualifier for metric in METRICS if metric.column in columns]
+    return (F.col("family") == CELL_FAMILY) & F.col("qualifier").isin(qualifiers)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """The most recent version of each cell."""
     return last_row(history, CELL_KEY, VERSION_ORDER)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
-    """The table as typed samples. A row's metrics may come from different writes."""
-    return from_cells(current_versions(metric_cells(history)))
+    """The most recent version of each metric's cell, as rows. Those may mix several writes."""
+    version = ", ".join(VERSION_ORDER)
+    return (
+        history.where(holds_metric())
+        .groupBy(*ROW_KEY)
+        .agg(
+            *(
+                F.expr(f"max_by(cell_value, struct({version})) FILTER (WHERE qualifier = '{name}') AS {name}")
+                for name in QUALIFIERS
+            )
+        )
+    )
 
 
 def snapshot(history: DataFrame) -> DataFrame:
@@ -89,7 +118,7 @@ def metric_by_minute(history: DataFrame, column: str, start: date, end: date) ->
     if len(prefixes) > 24:
         prefixes = sorted({prefix[:5] for prefix in prefixes})
     in_range = (
-        metric_cells(history, [column])
+        history.where(holds_metric([column]))
         .where(" OR ".join(f"startswith(row_key, '{prefix}')" for prefix in prefixes) or "false")
         .withColumn("ts", row_key_time("row_key"))
         .where((F.col("ts") >= midnight(start)) & (F.col("ts") < midnight(end)))

@@ -235,7 +235,7 @@ def _cumulative_sum_scan(slack: int, limit: int) -> Callable[[pa.Table, pa.Table
             for name in ("second", "level", "up", "down", "n_samples")
         )
         rows = []
-        for second, value in zip(points["second"].to_pylist(), points["busy"].to_pylist()):
+        for second, value in zip(*(points[name].to_numpy().tolist() for name in ("second", "busy"))):
             if previous is None or second - previous > max_gap:
                 level, up, down, count = value, 0, 0, 0
             else:

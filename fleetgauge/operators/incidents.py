@@ -75,13 +75,20 @@ def before_during_after(series: DataFrame, incidents: DataFrame) -> DataFrame:
     values = series.withColumns({"n": F.lit(1), "busy": busy()}).select("host_id", "ts", *_PHASE_MEASURES)
     matched = join_within(values, ends, 2 * MINUTE).select("incident_id", "phase", *_PHASE_MEASURES)
     if not long.isEmpty():
-        hours = (
+        hours = pin(
             values.join(long.select("host_id"), "host_id", "left_semi")
-            .groupBy("host_id", slot_start("ts", HOUR).alias("hour"))
+            .groupBy("host_id", slot_start("ts", HOUR).alias("ts"))
             .agg(*combine)
         )
-        middles = hours.join(long, "host_id").where("first_hour <= hour AND hour < last_hour")
-        matched = matched.unionByName(middles.select(matched.columns))
+        # A report may end centuries from now, so it is cut to the time in which its host has readings.
+        observed = hours.groupBy("host_id").agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+        middles = long.join(observed, "host_id").withColumns(
+            {
+                "start_ts": F.greatest("first_hour", "first_ts"),
+                "end_ts": F.least("last_hour", shifted("last_ts", HOUR)),
+            }
+        )
+        matched = matched.unionByName(join_within(hours, middles, DAY).select(matched.columns))
 
     totals = matched.groupBy("incident_id", "phase").agg(*combine)
     return phases.join(totals, ["incident_id", "phase"], "left").selectExpr(
@@ -156,7 +163,8 @@ def saturation_storms(series: DataFrame, hosts: DataFrame, min_saturated: int =
     components = connected_components(nodes.selectExpr("vertex AS a", f"explode(array({ends})) AS b"))
 
     members = pin(nodes.join(components, "vertex").select("host_id", "minute", "component"))
-    storms = (
+    # Spark splits a join on a hot key, here one huge storm, only if both sides are plain tables.
+    storms = pin(
         members.groupBy("component", "host_id")
         .agg(F.expr("min(minute) AS minute"), F.expr("count(*) AS n_nodes"))
         .groupBy("component")

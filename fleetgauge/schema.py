@@ -34,7 +34,9 @@ METRICS = (
 
 METRIC_COLUMNS = tuple(metric.column for metric in METRICS)
 CPU_COLUMNS = tuple(column for column in METRIC_COLUMNS if column.startswith("cpu_"))
+QUALIFIERS = tuple(metric.qualifier for metric in METRICS)
 METRICS_DDL = ", ".join(f"{column} INT" for column in METRIC_COLUMNS)
+CELLS_DDL = ", ".join(f"{qualifier} BINARY" for qualifier in QUALIFIERS)
 
 METRICS_TOPIC = "vmstat"
 CELL_FAMILY = "gnl"
@@ -47,5 +49,6 @@ ARRIVAL_ORDER = ("arrival_ts", *POSITION)
 # Where a line lies in the output of its collector.
 CAPTURE_POSITION = ("capture_id", "line_no")
 
-# What identifies a cell of the keyed table.
-CELL_KEY = ("host_id", "row_key", "family", "qualifier")
+# What identifies a row of the keyed table, and a cell in it.
+ROW_KEY = ("host_id", "row_key")
+CELL_KEY = (*ROW_KEY, "family", "qualifier")

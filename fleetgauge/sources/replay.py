@@ -12,7 +12,8 @@ from fleetgauge.schema import ARRIVAL_ORDER
 from fleetgauge.sources.tables import step_bytes
 from fleetgauge.sources.topic import FolderTopic
 
-_BYTES_PER_FILE = 64 << 20
+# A step is written as one file per core, as far as that keeps a file between these sizes.
+_FILE_BYTES = (1 << 20, 64 << 20)
 
 
 def replay(export: FolderTopic, min_steps: int = 1) -> Iterator[DataFrame]:
@@ -31,7 +32,8 @@ def replay(export: FolderTopic, min_steps: int = 1) -> Iterator[DataFrame]:
 
     workspace = Location(spark, scratch_folder(spark, "replay"))
     waiting, delivered = workspace / "waiting", workspace / "delivered"
-    files_per_step = max(1, math.ceil(size / steps / _BYTES_PER_FILE))
+    most, fewest = (math.ceil(size / steps / file_bytes) for file_bytes in _FILE_BYTES)
+    files_per_step = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
     (
         export.read()
         .repartitionByRange(steps * files_per_step, *ARRIVAL_ORDER)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.schema import CAPTURE_POSITION, METRICS_TOPIC
@@ -40,10 +40,14 @@ class FolderTopic:
         """Stream all partitions from their start."""
         return self._own(stream_files(self.spark, self.path, MESSAGE_SCHEMA, bounded))
 
-    def subscribe_from_latest(self, bookmark_path: str) -> DataFrame:
-        """Stream only what is published after the first call with this ``bookmark_path``."""
+    def subscribe_from_latest(self, bookmark_path: str, as_of: Column | None = None) -> DataFrame:
+        """Stream only what lies beyond the topic's end at the first call with this ``bookmark_path``.
+
+        With ``as_of`` the end is that of the messages which had arrived before that time.
+        """
+        backlog = self.read() if as_of is None else self.read().where(F.col("arrival_ts") < as_of)
         bookmark = Table(self.spark, bookmark_path, "src_partition INT, next_offset BIGINT")
-        bookmark.add("first-start", _next_offsets(self.read()))
+        bookmark.add("first-start", _next_offsets(backlog))
         return (
             self.subscribe()
             .join(bookmark.read(), "src_partition", "left")

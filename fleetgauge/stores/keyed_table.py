@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.cells import to_cells
+from fleetgauge.operators.cells import current_rows, current_versions, holds_metric, to_cells, to_rows
 from fleetgauge.plans.picks import last_row
-from fleetgauge.schema import CELL_KEY, POSITION
+from fleetgauge.schema import CELLS_DDL, POSITION, ROW_KEY
 from fleetgauge.stores.table import Table
 
-# What makes one write later than another. Cells that the table was created with have none.
+# What makes one write later than another. Rows that the table was created with have none.
 WRITE_ORDER = ("batch_id", *POSITION)
 
-_SCHEMA = """
-    host_id BIGINT, row_key STRING, family STRING, qualifier STRING, cell_value BINARY,
-    batch_id BIGINT, src_partition INT, src_offset BIGINT
-"""
+_ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, src_partition INT, src_offset BIGINT"
+_CELL_SCHEMA = "host_id BIGINT, row_key STRING, family STRING, qualifier STRING, cell_value BINARY"
 
 
 def latest_writes(samples: DataFrame) -> DataFrame:
@@ -21,22 +19,31 @@ def latest_writes(samples: DataFrame) -> DataFrame:
     return last_row(samples, ["host_id", "ts"], WRITE_ORDER)
 
 
-class KeyedTable(Table):
-    """Cells by host, row key, family and qualifier. ``read`` gives each one's current version.
+class KeyedTable:
+    """Cells by host, row key, family and qualifier.
+
+    A sample writes all 17 metric cells of its key, so they are kept together in ``rows``. Cells of
+    other families and qualifiers, which an imported table may have, lie in ``other_cells``.
 
     An upsert costs only what it writes. Versions are compared by where their message lay in the
     topic, not by when they were written, so neither retries nor late steps can turn a cell back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, fold=lambda cells: last_row(cells, CELL_KEY, WRITE_ORDER))
+        self.rows = Table(spark, f"{path}/rows", _ROW_SCHEMA, fold=lambda rows: last_row(rows, ROW_KEY, WRITE_ORDER))
+        self.other_cells = Table(spark, f"{path}/other_cells", _CELL_SCHEMA)
 
-    def create_if_absent(self, cells: DataFrame | None = None) -> None:
-        """Create the table, empty or from distinct ``cells``. An existing one is left as it is."""
-        if cells is not None and not self.parts():
-            self.add("initial", cells.drop(*WRITE_ORDER))
-        self.folder.make_folder()
+    def create_if_absent(self, history: DataFrame | None = None) -> None:
+        """Create the table, empty or from a ``history`` of cell versions. An existing one is left as it is."""
+        if history is not None and not self.rows.parts():
+            self.other_cells.add("initial", current_versions(history.where(~holds_metric())))
+            self.rows.add("initial", current_rows(history))
+        self.rows.folder.make_folder()
 
     def upsert(self, label: str, samples: DataFrame) -> None:
         """Write each sample's cells under its ``host_id`` and the row key of its ``ts``."""
-        self.add(label, to_cells(latest_writes(samples), ["host_id", *WRITE_ORDER]))
+        self.rows.add(label, to_rows(latest_writes(samples), ["host_id", *WRITE_ORDER]))
+
+    def read(self) -> DataFrame:
+        """The current version of every cell."""
+        return to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)

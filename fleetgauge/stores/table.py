@@ -44,6 +44,10 @@ class Part(NamedTuple):
         return f"part={self.first:010d}-{self.last:010d}-{self.label}"
 
 
+def _next_number(parts: Iterable[Part]) -> int:
+    return max((part.last + 1 for part in parts), default=0)
+
+
 class _PartFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark = spark
@@ -55,9 +59,6 @@ class _PartFolder:
         matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
         return [Part(int(match[1]), int(match[2]), match[3]) for match in matches]
 
-    def _next_number(self) -> int:
-        return max((part.last + 1 for part in self._all_parts()), default=0)
-
     def _path(self, part: Part) -> str:
         return f"{self.folder.path}/{part.name}"
 
@@ -132,9 +133,10 @@ class Table(_PartFolder):
 
     def add(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, creating the table on first use, unless ``label`` was added before."""
-        if self.has(label):
+        written = self._all_parts()
+        if any(part.label == label for part in written):
             return
-        number = self._next_number()
+        number = _next_number(written)
         self._write(Part(number, number, label), rows)
         span = 1
         while self._fold and (number + 1) % (span * _MERGE_EVERY) == 0:
@@ -145,7 +147,7 @@ class Table(_PartFolder):
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
         if not self.has(label):
-            self._write(Part(0, self._next_number(), label), rows)
+            self._write(Part(0, _next_number(self._all_parts()), label), rows)
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
@@ -214,5 +216,5 @@ class DayTable(_PartFolder):
         return [path for _, path in self._history() if path and path not in current]
 
     def _commit(self, staged: Location, label: str) -> None:
-        number = self._next_number()
+        number = _next_number(self._all_parts())
         self._publish(staged, Part(number, number, label))

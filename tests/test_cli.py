@@ -27,3 +27,19 @@ def test_collect_then_consume(spark, tmp_path):
     main(["collect", f"--lines={tmp_path}/lines", f"--audit={tmp_path}/audit", topic, f"--checkpoint={tmp_path}/a"])
     main(["consume", f"--stores={tmp_path}/stores", "--keep=first", topic, f"--checkpoint={tmp_path}/b"])
     assert Stores.in_folder(spark, f"{tmp_path}/stores").index.read().count() == 3
+
+
+def test_text_logs_reach_the_stores_once_as_they_are_shipped(spark, tmp_path):
+    topic = f"--topic-folder={tmp_path}/topic"
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("logs", "lines", "audit")]
+    (tmp_path / "logs").mkdir()
+    for capture_id in (1, 2):
+        texts = ["procs", "r b swpd", line(at(capture_id)), line(at(10), cpu_user=capture_id)]
+        (tmp_path / "logs" / f"host_id=7.capture_id={capture_id}.log").write_text("\n".join(texts))
+        main(["collect", *folders, topic, f"--checkpoint={tmp_path}/collector"])
+        main(["consume", f"--stores={tmp_path}/stores", topic, f"--checkpoint={tmp_path}/consumer"])
+
+    stores = Stores.in_folder(spark, f"{tmp_path}/stores")
+    indexed = stores.index.read().select("host_id", "capture_id", "line_no").collect()
+    assert sorted(map(tuple, indexed)) == [(7, 1, 3), (7, 1, 4), (7, 2, 3), (7, 2, 4)]
+    assert (stores.table.rows.read().count(), stores.quarantine.read().count()) == (3, 2)

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.jobs.expected import expected_sql
 from fleetgauge.jobs.ingestion import ingest_live_topic, ingest_strict_batches
-from fleetgauge.operators.cells import from_cells
+from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.documents import from_documents
 from fleetgauge.sources.replay import replay
 from fleetgauge.sources.tables import table_path
@@ -52,7 +52,7 @@ class Rig:
 
     def contents(self) -> tuple[str, str]:
         """The letters in the keyed table and in the index."""
-        table, index = from_cells(self.stores.table.read()), from_documents(self.stores.index.read())
+        table, index = from_rows(self.stores.table.rows.read()), from_documents(self.stores.index.read())
         return tuple("".join(sorted(chr(row.procs_runnable) for row in rows.collect())) for rows in (table, index))
 
     def reasons(self) -> list[str]:

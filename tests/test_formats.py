@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.documents import ISO_TIME, document
 from fleetgauge.functions.lines import decode_utf8
 from fleetgauge.jobs.parsing import parse_lenient, validate_samples
-from fleetgauge.operators.cells import from_cells, to_cells
+from fleetgauge.operators.cells import current_rows, from_rows, to_cells, to_rows
 from fleetgauge.operators.documents import from_documents
 from fleetgauge.operators.parsing import MalformedLineError, classify, drop_noise, rejects, valid_samples
 from fleetgauge.schema import METRIC_COLUMNS, METRICS
@@ -63,7 +63,7 @@ def lines_frame(spark, texts):
 
 
 def test_golden_line_as_cells(spark):
-    cells = to_cells(valid_samples(classify(lines_frame(spark, [GOLDEN]))), []).collect()
+    cells = to_cells(to_rows(valid_samples(classify(lines_frame(spark, [GOLDEN]))), [])).collect()
     assert {(cell.row_key, cell.family) for cell in cells} == {("2020-4-03 13:02:03", "gnl")}
     assert " ".join(f"{cell.qualifier}={cell.cell_value.hex().upper()}" for cell in cells) == (
         "pwfrt=00000002 piuis=00000001 vmu=00001000 fm=000C6538 bmu=00005000 cmu=000A0000 "
@@ -119,8 +119,9 @@ def test_samples_noise_and_rejects_partition_the_lines(spark, texts):
 def test_cells_and_documents_round_trip(spark, rows):
     samples = frame(spark, "machine_samples", [sample(n, n, ts, **values) for n, (ts, values) in enumerate(rows)])
     columns = ["host_id", "ts", *METRIC_COLUMNS]
-    cells = to_cells(samples, ["host_id"])
-    assert_same_rows(from_cells(cells).select(columns), samples.select(columns))
+    cells = to_cells(to_rows(samples, ["host_id"]))
+    history = cells.withColumns({"written_ts": F.lit(at(0)), "put_id": F.lit(0)})
+    assert_same_rows(from_rows(current_rows(history)).select(columns), samples.select(columns))
     free = {cell.host_id: struct.unpack(">i", cell.cell_value)[0] for cell in cells.where("qualifier = 'fm'").collect()}
     assert free == {n: values["mem_free"] for n, (_, values) in enumerate(rows)}
     for text in (document(), document(ISO_TIME)):

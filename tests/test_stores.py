@@ -133,7 +133,7 @@ def test_log_lines_keep_their_places_however_files_are_split(spark, settings, tm
     write_log(tmp_path, "empty.log", b"")
     expected = [(1, 4, n, text) for n, text in enumerate(texts, 1)]
     expected += [(2, None, 1, "no final"), (2, None, 2, "line � end"), (3, None, 1, "packed")]
-    lines = read_log_files(spark, str(tmp_path)).drop("file").orderBy("capture_id", "line_no")
+    lines = read_log_files(spark, str(tmp_path)).drop("file", "captured_ts").orderBy("capture_id", "line_no")
     assert [tuple(row) for row in lines.collect()] == expected
 
 
