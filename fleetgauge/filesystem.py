@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark is configured to reach."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +11,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -29,10 +35,9 @@ class Location:
         """Sorted names of the entries of this folder; none if it is absent."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._hadoop_path))
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._hadoop_path))
         # One call for the whole listing: fetching entry by entry takes seconds in a large folder.
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         parent = self._fs.makeQualified(self._hadoop_path).toString()
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 

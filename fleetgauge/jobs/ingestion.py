@@ -145,6 +145,8 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                 raise
             Consumer(spark, stores, f"{work}/consumer").drain(messages)
 
+    # Many documents may share a row. Spark splits such a hot key only in a join of plain tables.
+    stores.table.rows.compact()
     cells = from_rows(stores.table.rows.read()).selectExpr(*ROW_KEY, "n_metrics AS n_cells")
     documents = stores.index.read().withColumn("row_key", row_key("ts"))
     stored = join_null_safe(documents, cells, ROW_KEY, "left").selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs._inputs import host_series
 from fleetgauge.operators import detection, incidents
+from fleetgauge.operators.level_shifts import level_shifts
 from fleetgauge.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def memory_trend_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting rises and falls in each host's CPU use."""
-    return detection.level_shifts(host_series(spark, data_dir))
+    return level_shifts(host_series(spark, data_dir))
 
 
 def noisy_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

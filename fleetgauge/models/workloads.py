@@ -24,7 +24,9 @@ def cluster_host_minutes(series: DataFrame, k: int = 5) -> DataFrame:
         )
     )
     centres = F.lit(_learn_centres(points, k)).cast("array<array<double>>")
-    distances = F.transform(centres, lambda centre: sum((centre[n] - F.col(c)) ** 2 for n, c in enumerate(_COORDINATES)))
+    distances = F.transform(
+        centres, lambda centre: sum((centre[place] - F.col(name)) ** 2 for place, name in enumerate(_COORDINATES))
+    )
     return (
         points.withColumn("distances", distances)
         .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances)) - 1)"))

@@ -1,27 +1,18 @@
-"""Finding trouble in samples: impossible values, breached rules, spikes, leaks and level shifts."""
+"""Finding trouble in samples: impossible values, breached rules, spikes and leaks."""
 
-import functools
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import MINUTE, slot, slot_start
+from fleetgauge.functions.clock import MINUTE, slot_start
 from fleetgauge.functions.load import busy, total
 from fleetgauge.operators.fleet import with_inventory
 from fleetgauge.plans.scans import with_recent
-from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.spans import merge_spans
 from fleetgauge.schema import CPU_COLUMNS, METRIC_COLUMNS
 
 # A host that stays silent for longer than this starts a new run.
 RUN_GAP_SECONDS = MINUTE
 
-_SHIFT_PIECE_SECONDS = 1 << 21
-_SHIFT_COLUMNS = ("host_id", "piece", "second", "level", "up", "down", "n_samples", "new_level")
-_SHIFT_SCHEMA = ", ".join(f"{column} BIGINT" for column in _SHIFT_COLUMNS)
-
 
 def implausible_samples(samples: DataFrame, hosts: DataFrame) -> DataFrame:
     """One row for each sample and range check that it fails, with the value that was observed."""
@@ -173,78 +164,3 @@ def memory_trends(series: DataFrame) -> DataFrame:
         "try_divide(double(rise), double(run)) AS slope_kib_per_s",
         "if(rise + run < 0, latest.mem_free / -(double(rise) / double(run)), NULL) AS seconds_left",
     )
-
-
-def level_shifts(
-    series: DataFrame, slack: int = 10, limit: int = 100, piece_seconds: int = _SHIFT_PIECE_SECONDS
-) -> DataFrame:
-    """Lasting rises and falls in CPU use, by a two-sided cumulative-sum test.
-
-    The test starts afresh at every shift, so each step depends on all earlier ones of its run.
-    A host's series is cut into pieces of bounded length. All pieces that do not continue a run are
-    scanned at once, then those that continue one of them, and so on. Each reading is scanned once.
-    """
-    keys = ["host_id", "piece"]
-    points = series.select(
-        "host_id", slot("ts", piece_seconds).alias("piece"), F.unix_seconds("ts").alias("second"), busy().alias("busy")
-    )
-    in_order = "OVER (PARTITION BY host_id ORDER BY piece)"
-    continuing = pin(
-        points.groupBy(*keys)
-        .agg(F.expr("min(second) AS first"), F.expr("max(second) AS last"))
-        .selectExpr("*", f"first - lag(last) {in_order} <= {RUN_GAP_SECONDS} AS continues")
-        .selectExpr(*keys, f"piece - max(if(continues, NULL, piece)) {in_order} AS depth")
-        .where("depth > 0")
-    )
-    deepest = continuing.agg(F.max("depth")).first()[0] or 0
-    points = points.join(continuing, keys, "left").fillna({"depth": 0})
-    if deepest:
-        points = pin(points, split_by="depth")
-
-    scan = _cumulative_sum_scan(slack, limit)
-    handed_over = series.sparkSession.range(0).selectExpr(*(f"id AS {column}" for column in _SHIFT_COLUMNS))
-    found = []
-    for depth in range(deepest + 1):
-        pieces = points.where(f"depth = {depth}").drop("depth").groupBy(*keys)
-        scanned = pieces.cogroup(handed_over.groupBy(*keys)).applyInArrow(scan, _SHIFT_SCHEMA)
-        scanned = pin(scanned) if depth < deepest else scanned
-        handed_over = scanned.where("new_level IS NULL").withColumn("piece", F.expr("piece + 1"))
-        found.append(scanned.where("new_level IS NOT NULL"))
-    return functools.reduce(DataFrame.unionByName, found).selectExpr(
-        "host_id",
-        "timestamp_seconds(second) AS ts",
-        f"if(up > {limit}, 'up', 'down') AS direction",
-        "level AS old_level",
-        "new_level",
-        "n_samples",
-    )
-
-
-def _cumulative_sum_scan(slack: int, limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The scan of one piece: a row for each shift, then the final state without ``new_level``."""
-    schema = pa.schema([(column, pa.int64()) for column in _SHIFT_COLUMNS])
-    max_gap = RUN_GAP_SECONDS
-
-    def scan(points: pa.Table, handed_over: pa.Table) -> pa.Table:
-        if points.num_rows == 0:
-            return schema.empty_table()
-        points = points.sort_by("second")
-        key = points["host_id"][0].as_py(), points["piece"][0].as_py()
-        previous, level, up, down, count = (
-            handed_over[name][0].as_py() if handed_over.num_rows else None
-            for name in ("second", "level", "up", "down", "n_samples")
-        )
-        rows = []
-        for second, value in zip(*(points[name].to_numpy().tolist() for name in ("second", "busy"))):
-            if previous is None or second - previous > max_gap:
-                level, up, down, count = value, 0, 0, 0
-            else:
-                up, down, count = max(0, up + value - level - slack), max(0, down + level - value - slack), count + 1
-                if up > limit or down > limit:
-                    rows.append((*key, second, level, up, down, count, value))
-                    level, up, down, count = value, 0, 0, 0
-            previous = second
-        rows.append((*key, previous, level, up, down, count, None))
-        return pa.table(list(map(list, zip(*rows))), schema=schema)
-
-    return scan

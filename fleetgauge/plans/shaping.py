@@ -7,14 +7,16 @@ _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 128 << 10
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Share out an input that is too small for Spark to split among all cores.
 
     Compressed lines take far longer to parse than their size suggests. Any input that is large
-    enough to fill the cluster by itself is returned as it is, without a shuffle.
+    enough to fill the cluster by itself is returned as it is, without a shuffle. ``size``, in
+    bytes, defaults to Spark's estimate and must be given for a stream.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size is None:
+        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size // _WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
 

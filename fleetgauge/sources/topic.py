@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.filesystem import Location
+from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import CAPTURE_POSITION, METRICS_TOPIC
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.stores.table import Part, Table
@@ -38,7 +40,10 @@ class FolderTopic:
 
     def subscribe(self, bounded: bool = True) -> DataFrame:
         """Stream all partitions from their start."""
-        return self._own(stream_files(self.spark, self.path, MESSAGE_SCHEMA, bounded))
+        messages = self._own(stream_files(self.spark, self.path, MESSAGE_SCHEMA, bounded))
+        # A topic that is a lone file cannot grow, so its size is known for the whole stream.
+        export = Location(self.spark, self.path)
+        return spread(messages, export.size()) if export.is_file() else messages
 
     def subscribe_from_latest(self, bookmark_path: str, as_of: Column | None = None) -> DataFrame:
         """Stream only what lies beyond the topic's end at the first call with this ``bookmark_path``.

@@ -25,6 +25,8 @@ from fleetgauge.filesystem import Location
 _MERGE_EVERY = 16
 _PART_NAME = re.compile(r"part=(\d+)-(\d+)-(.+)")
 _OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}, "parquet": {}}
+# The rename already shows that a part is complete.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def new_label() -> str:
@@ -75,7 +77,8 @@ class _PartFolder:
 
     def _stage(self, rows: DataFrame, split_by: Sequence[str] = ()) -> Location:
         staged = self.folder / f"_staging/{new_label()}"
-        rows.write.options(**_OPTIONS[self._format]).save(staged.path, self._format, partitionBy=split_by or None)
+        writer = rows.write.options(**_OPTIONS[self._format], **_NO_SUCCESS_MARKER)
+        writer.save(staged.path, self._format, partitionBy=split_by or None)
         return staged
 
     def _publish(self, staged: Location, part: Part) -> None:

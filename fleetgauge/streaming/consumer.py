@@ -94,11 +94,12 @@ class Consumer(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream the current time is that of the step, and stays the same when it is repeated.
-        return assign_batches(stream, "arrival_ts" if self.policy.clock == "arrival" else "current_timestamp()")
+        clock = "arrival_ts" if self.policy.clock == "arrival" else "current_timestamp()"
+        return classify(to_lines(assign_batches(stream, clock)))
 
     def write_step(self, rows: DataFrame, label: str) -> None:
         if self._ledger is None or not self._ledger.has(label):
-            with cached(self._classify(rows)) as lines:
+            with cached(self._mark_late(rows)) as lines:
                 self._write_lines(lines, label)
         if self._ledger and self.policy.grace_seconds is not None:
             self._ledger.close(1 + math.ceil(self.policy.grace_seconds / BATCH_SECONDS), self._store_chosen)
@@ -124,8 +125,8 @@ class Consumer(StreamJob):
             F.expr(f"if({IS_MALFORMED}, outcome, NULL) AS reason"),
         )
 
-    def _classify(self, messages: DataFrame) -> DataFrame:
-        lines = classify(to_lines(spread(messages)))
+    def _mark_late(self, lines: DataFrame) -> DataFrame:
+        """Reject the samples of closed batches. Only rejects keep their text."""
         if self._ledger:
             is_late = f"outcome = '{VALID}' AND batch_id <= {self._ledger.closed_through()}"
             lines = lines.withColumn("outcome", F.expr(f"if({is_late}, '{BATCH_CLOSED}', outcome)"))

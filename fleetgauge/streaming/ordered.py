@@ -6,8 +6,6 @@ rows per host in a table and put them in front of the next step's rows, which ar
 parallel. That memory is written last, so it also marks a step as finished.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,18 +15,17 @@ from fleetgauge.operators.parsing import parse_messages
 from fleetgauge.plans.picks import first_row, top_rows
 from fleetgauge.plans.scans import RANGE, in_ranges, with_earlier, with_look_back
 from fleetgauge.plans.scratch import cached, pin
-from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import ARRIVAL_ORDER, METRIC_COLUMNS, METRICS_DDL
 from fleetgauge.stores.table import Table
 from fleetgauge.streaming.job import StreamJob
 
 
-def _with_newest_before(messages: DataFrame, metrics: Sequence[str], remembered: DataFrame) -> DataFrame:
-    """The remembered rows, then the messages' samples, each with its host's ``newest_ts`` before it.
+def _with_newest_before(samples: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The remembered rows, then the samples, each with its host's ``newest_ts`` before it.
 
     Remembered rows are those with a null ``arrival_ts``.
     """
-    with cached(parse_messages(spread(messages)).select("host_id", "ts", *ARRIVAL_ORDER, *metrics)) as samples:
+    with cached(samples):
         ranged = in_ranges(samples.unionByName(remembered, allowMissingColumns=True), ["host_id"], ARRIVAL_ORDER)
     scanned = with_earlier(ranged, ["host_id"], F.col(RANGE), ARRIVAL_ORDER, maxima={"newest_ts": F.col("ts")})
     return scanned.drop(RANGE)
@@ -51,11 +48,14 @@ class LateRouter(StreamJob):
         self._memory = Table(spark, f"{path}/newest", "host_id BIGINT, ts TIMESTAMP")
         self._max_lag_seconds = max_lag_seconds
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream).select("host_id", "ts", *ARRIVAL_ORDER, *METRIC_COLUMNS)
+
     def write_step(self, rows: DataFrame, label: str) -> None:
         if self._memory.has(label):
             return
         lag = F.expr("unix_seconds(greatest(newest_ts, ts)) - unix_seconds(ts)")
-        scanned = _with_newest_before(rows, METRIC_COLUMNS, self._memory.read()).withColumn("lag_seconds", lag)
+        scanned = _with_newest_before(rows, self._memory.read()).withColumn("lag_seconds", lag)
         with cached(scanned):
             samples = scanned.where("arrival_ts IS NOT NULL")
             self.timely.add(label, samples.where(f"lag_seconds <= {self._max_lag_seconds}"))
@@ -88,13 +88,16 @@ class SaturationAlerts(StreamJob):
         self._streak = streak
         self._calm_from_idle = calm_from_idle
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream.where("host_id IS NOT NULL")).select("host_id", "ts", *ARRIVAL_ORDER, "cpu_idle")
+
     def write_step(self, rows: DataFrame, label: str) -> None:
         if self._memory.has(label):
             return
         memory = self._memory.read()
         last_samples = memory.where("NOT is_alert").drop("is_alert")
         series = pin(
-            _with_newest_before(rows.where("host_id IS NOT NULL"), ["cpu_idle"], last_samples)
+            _with_newest_before(rows, last_samples)
             .where("arrival_ts IS NULL OR newest_ts IS NULL OR ts > newest_ts")
             .selectExpr("host_id", "ts", "cpu_idle", "arrival_ts IS NOT NULL AS is_new")
         )

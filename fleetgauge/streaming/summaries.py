@@ -19,7 +19,6 @@ from fleetgauge.operators.parsing import VALID, classify, parse_messages, to_lin
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import first_row, last_row
 from fleetgauge.plans.scratch import pin
-from fleetgauge.plans.shaping import spread
 from fleetgauge.plans.spans import merge_across_days, merge_within_days
 from fleetgauge.schema import ARRIVAL_ORDER, BATCH_SECONDS, METRIC_COLUMNS, METRICS_DDL, POSITION
 from fleetgauge.stores.table import Table
@@ -39,9 +38,9 @@ class Summary(StreamJob):
         super().__init__(f"{path}/_checkpoint")
         self.table = Table(spark, path, self.schema, self.fold)
 
-    @abstractmethod
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        """One step's partial result."""
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """One step's partial result, from its prepared rows."""
+        return self.fold(rows)
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ class Summary(StreamJob):
 
     def write_step(self, rows: DataFrame, label: str) -> None:
         if not self.table.has(label):
-            self.table.add(label, self.summarize(spread(rows)))
+            self.table.add(label, self.summarize(rows))
 
     def read(self) -> DataFrame:
         """The summary of all messages taken in so far."""
@@ -62,8 +61,11 @@ class BatchCounts(Summary):
     _COUNTS = ("n_messages", "n_noise", "n_malformed", "n_samples", "n_bytes")
     schema = ", ".join(f"{column} BIGINT" for column in ("batch_id", *_COUNTS))
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        return count_per_batch(classify(to_lines(assign_batches(messages))))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return classify(to_lines(assign_batches(stream))).select("batch_id", "outcome", "n_bytes")
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return count_per_batch(rows)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return _combine(rows, ["batch_id"], dict.fromkeys(self._COUNTS, "sum"))
@@ -82,7 +84,7 @@ class MinuteStats(Summary):
     """
     _EXTREMES = {"peak_busy": "max", "max_iowait": "max", "min_mem_free": "min"}
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         single_samples = {
             "minute_start": slot_start("ts", MINUTE),
             "n_samples": F.lit(1),
@@ -92,7 +94,7 @@ class MinuteStats(Summary):
             "min_mem_free": F.col("mem_free"),
             "sum_blocks": total("blocks_in", "blocks_out"),
         }
-        return self.fold(parse_messages(messages).withColumns(single_samples))
+        return parse_messages(stream).withColumns(single_samples).select("host_id", *single_samples)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         sums = dict.fromkeys(("n_samples", "sum_busy", "sum_blocks"), "sum")
@@ -117,14 +119,17 @@ class ZoneLoad(Summary):
         super().__init__(spark, path)
         self._hosts = hosts
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         single_samples = {
             "minute": slot_start("ts", MINUTE),
             "n_samples": F.lit(1),
             "sum_busy": busy(),
             "n_saturated": is_saturated().cast("int"),
         }
-        minutes = _combine(parse_messages(messages).withColumns(single_samples), ["host_id", "minute"], self._SUMS)
+        return parse_messages(stream).withColumns(single_samples).select("host_id", *single_samples)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        minutes = _combine(rows, ["host_id", "minute"], self._SUMS)
         windows = with_inventory(minutes, self._hosts, "zone_name").withColumn(
             "window", F.window("minute", "5 minutes", "1 minute")
         )
@@ -149,17 +154,16 @@ class ReportingSessions(Summary):
     schema = "host_id BIGINT, first_ts TIMESTAMP, last_ts TIMESTAMP, n_messages BIGINT, n_samples BIGINT"
     _SUMS = {"n_messages": "sum", "n_samples": "sum"}
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return classify(to_lines(stream.where("host_id IS NOT NULL"))).select("host_id", "arrival_ts", "outcome")
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
         # No silence fits into a slot as long as the gap, so a flood of messages shrinks to one row.
-        bursts = (
-            classify(to_lines(messages.where("host_id IS NOT NULL")))
-            .groupBy("host_id", slot("arrival_ts", self.GAP_SECONDS))
-            .agg(
-                F.expr("min(arrival_ts) AS first_ts"),
-                F.expr("max(arrival_ts) AS last_ts"),
-                F.expr("count(*) AS n_messages"),
-                F.expr(f"count_if(outcome = '{VALID}') AS n_samples"),
-            )
+        bursts = rows.groupBy("host_id", slot("arrival_ts", self.GAP_SECONDS)).agg(
+            F.expr("min(arrival_ts) AS first_ts"),
+            F.expr("max(arrival_ts) AS last_ts"),
+            F.expr("count(*) AS n_messages"),
+            F.expr(f"count_if(outcome = '{VALID}') AS n_samples"),
         )
         return self.fold(bursts)
 
@@ -185,8 +189,11 @@ class ResendFilter(Summary):
     """
     _IDENTITY = ("host_id", "ts", *METRIC_COLUMNS)
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        samples = self.fold(parse_messages(messages).withColumn("sample_date", utc_date("ts")))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream).withColumn("sample_date", utc_date("ts"))
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        samples = self.fold(rows)
         parts = self.table.parts()
         if not parts:
             return samples
@@ -231,8 +238,8 @@ class StatusBoard(Summary):
             rows.write.format("noop").mode("append").save()
         self.table.add(label, self.summarize(rows))
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        return messages.select("host_id", "newest.*", "last_arrival_ts", "n_samples")
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.select("host_id", "newest.*", "last_arrival_ts", "n_samples")
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return last_row(rows, ["host_id"], ["n_samples"])

@@ -179,7 +179,8 @@ def _document(rng: random.Random, ts: datetime, metrics: dict[str, int]) -> str:
     fields["timestamp"] = json.dumps(rng.choice(times))
     if rng.random() < 0.3:
         name = rng.choice([*fields, "FreeMemory", "a.b", "", "büro", "onlyNull"])
-        values = ['"5"', "null", "1.0", "1e2", "-0", "true", "[1]", '{"freeMemory":1}', '""', str(INT_MAX + 1), "9" * 50]
+        too_large = [str(INT_MAX + 1), "9" * 50]
+        values = ['"5"', "null", "1.0", "1e2", "-0", "true", "[1]", '{"freeMemory":1}', '""', *too_large]
         fields[name] = "null" if name == "onlyNull" else rng.choice(values)
     items = list(fields.items())
     if rng.random() < 0.1:
@@ -234,7 +235,9 @@ def _incidents(rng: random.Random) -> list[dict]:
         length = rng.choice((None, -5, 0, 30, 45, 3600, 7260, 86400 * 200))
         ended = None if length is None else started + timedelta(seconds=length)
         kind = rng.choice(("cpu_saturation", "cpu_steal", None))
-        rows.append({"incident_id": len(rows), "host_id": host_id, "started_ts": started, "ended_ts": ended, "kind": kind})
+        rows.append(
+            {"incident_id": len(rows), "host_id": host_id, "started_ts": started, "ended_ts": ended, "kind": kind}
+        )
     return rows
 
 

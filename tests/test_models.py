@@ -159,7 +159,7 @@ def test_root_cause_names_the_neighbour_that_surged(spark, tmp_path):
         for second in range(260)
     ]
     groups = {1: (1, 1), 2: (1, 1), 3: (2, 1), 4: (2, 2), 5: (1, None)}
-    hosts = [{"host_id": n, "hypervisor_id": machine, "service_id": service} for n, (machine, service) in groups.items()]
+    hosts = [{"host_id": n, "hypervisor_id": ids[0], "service_id": ids[1]} for n, ids in groups.items()]
     incidents = [{"incident_id": 1, "host_id": 1, "started_ts": at(200)}, {"incident_id": 2, "started_ts": at(200)}]
     data = write_tables(tmp_path, machine_samples=samples, hosts=hosts, incidents=incidents)
     ranked = learning.rank_root_causes(spark, data).orderBy("place").collect()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, HOUR
 from fleetgauge.jobs import monitoring, reports
-from fleetgauge.operators.detection import level_shifts, rolling_spikes
+from fleetgauge.operators.detection import rolling_spikes
 from fleetgauge.operators.fleet import active_hosts, metric_correlations
+from fleetgauge.operators.level_shifts import level_shifts
 from fleetgauge.operators.series import fill_short_gaps, readings
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.tables import read_table
@@ -67,7 +68,8 @@ def test_level_shifts(spark, data_dir):
     assert_same_rows(monitoring.detect_level_shifts(spark, data_dir), list(sequential_level_shifts(data_dir)))
 
 
-def test_level_shifts_are_handed_from_piece_to_piece(spark, awkward_data):
+def test_level_shifts_are_handed_from_piece_to_piece_and_batch_to_batch(spark, settings, awkward_data):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     series = readings(read_table(spark, awkward_data, "machine_samples"))
     assert_same_rows(level_shifts(series, piece_seconds=70), list(sequential_level_shifts(awkward_data)))
 

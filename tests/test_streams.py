@@ -79,8 +79,8 @@ def sequential_alerts(samples: list[tuple[int, int, int]]) -> list[dict]:
             if alert:
                 open_alerts.pop(host_id)["cleared_ts"] = at(second)
             else:
-                open_alerts[host_id] = {"host_id": host_id, "raised_ts": at(second), "cleared_ts": None, "min_idle": idle}
-                alerts.append(open_alerts[host_id])
+                alerts.append({"host_id": host_id, "raised_ts": at(second), "cleared_ts": None, "min_idle": idle})
+                open_alerts[host_id] = alerts[-1]
     return alerts
 
 
