@@ -178,7 +178,7 @@ class ReportingSessions(Summary):
 class ResendFilter(Summary):
     """Samples without their resends: of messages with equal host, time and metrics, the earliest.
 
-    A step looks its samples up among the stored ones of the same days, so the table itself is the
+    A step looks its samples up among the stored ones of the same seconds, so the table itself is the
     memory and a resend is recognized after any time. If an even earlier copy turns up, it is
     written and takes the place of the stored one.
     """
@@ -198,10 +198,13 @@ class ResendFilter(Summary):
         if not parts:
             return samples
         samples = pin(samples)
-        days = [row.sample_date for row in samples.select("sample_date").distinct().collect()]
+        # Once stored, the seconds have a known size, so Spark sifts the days by them without a shuffle.
+        seconds = pin(samples.select("sample_date", "ts").distinct())
+        days = [row.sample_date for row in seconds.select("sample_date").distinct().collect()]
         stored = (
             self.table.read_unfolded(parts)
             .where(F.col("sample_date").isin(days))
+            .join(seconds, "ts", "left_semi")
             .groupBy(*self._IDENTITY)
             .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_stored"))
         )
