@@ -17,6 +17,7 @@ from fleetgauge.stores.loading import backfill
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.collector import Collector, LogIntake
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
+from fleetgauge.streaming.recovery import recover_quarantined
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_stream_options(consume)
     consume.set_defaults(command=_consume)
 
+    recover = commands.add_parser("recover", help="store the quarantined lines that the lenient parser can read")
+    recover.add_argument("--stores", required=True, help="folder of a consumer that is not running")
+    recover.add_argument("--topic", default=METRICS_TOPIC)
+    recover.add_argument("--ignore-hosts", action="store_true", help="as given to that consumer")
+    recover.set_defaults(command=_recover)
+
     load = commands.add_parser("backfill", help="load a folder of log files into an archive")
     load.add_argument("--logs", required=True)
     load.add_argument("--archive", required=True)
@@ -150,3 +157,10 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     else:
         consumer.drain(_messages(spark, arguments))
         consumer.close_batches()
+
+
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stores = Stores.in_folder(spark, arguments.stores, arguments.topic)
+    if not stores.table.rows.folder.exists():
+        raise SystemExit(f"{arguments.stores} holds no keyed table")
+    print(f"samples recovered: {recover_quarantined(stores, per_host=not arguments.ignore_hosts)}")

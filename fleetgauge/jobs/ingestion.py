@@ -20,6 +20,7 @@ from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.streaming.collector import Collector
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
 from fleetgauge.streaming.job import copy_stream
+from fleetgauge.streaming.recovery import recover_quarantined
 
 # One sample per two seconds for the whole fleet, under a row key made of the time alone.
 FIRST_OF_FLEET = Policy(keep="first", per_host=False)
@@ -91,6 +92,21 @@ def ingest_all_samples(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
+def recover_quarantined_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the topic, then store the quarantined lines that the lenient parser can read.
+
+    Returns their documents, each with the reason that it was rejected for and ``is_current``:
+    whether the table shows it, rather than a later message for the same host and second.
+    """
+    stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), workspace(spark, work_dir), Policy()).stores
+    recover_quarantined(stores)
+    position = list(POSITION)
+    reasons = stores.quarantine.read().select(*position, "reason")
+    shown = stores.table.rows.read().join(reasons, position, "left_semi").selectExpr(*position, "true AS is_current")
+    recovered = stores.index.read().join(reasons, position).join(shown, position, "left").fillna({"is_current": False})
+    return recovered.select(*position, "host_id", "reason", "ts", "doc", "is_current")
+
+
 def ingest_live_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the consumer as deployed, on two-second steps of the wall clock, until it has caught up.
 

@@ -80,6 +80,11 @@ class Stores:
             Quarantine(spark, f"{path}/quarantine"),
         )
 
+    def write(self, label: str, samples: DataFrame, per_host: bool = True) -> None:
+        """Write the table and then the index. Without ``per_host`` all hosts share the row keys."""
+        self.table.upsert(label, samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long")))
+        self.index.append(label, samples)
+
 
 class Consumer(StreamJob):
     """Takes a stream of topic messages. A step or batch without a sample writes nothing."""
@@ -144,7 +149,7 @@ class Consumer(StreamJob):
             if newest_batch is not None:
                 self._ledger.enter(label, lines.where(f"batch_id > {self._ledger.closed_through()}"), newest_batch)
         elif n_valid and self.policy.keep == "all":
-            self._store(label, valid_samples(lines))
+            self.stores.write(label, valid_samples(lines), self.policy.per_host)
         elif n_valid:
             self._store_chosen(label, self._choose(lines))
 
@@ -160,9 +165,4 @@ class Consumer(StreamJob):
     def _store_chosen(self, label: str, chosen: DataFrame) -> None:
         with cached(spread(valid_samples(chosen))) as samples:
             if samples.count():
-                self._store(label, samples)
-
-    def _store(self, label: str, samples: DataFrame) -> None:
-        keyed = samples if self.policy.per_host else samples.withColumn("host_id", F.lit(None).cast("long"))
-        self.stores.table.upsert(label, keyed)
-        self.stores.index.append(label, samples)
+                self.stores.write(label, samples, self.policy.per_host)

@@ -5,7 +5,7 @@ import pytest
 from fleetgauge.cli import main
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.streaming.consumer import Stores
-from tests.support import at, line, write_file
+from tests.support import at, line, message, write_file
 
 
 def test_list_describes_every_job(capsys):
@@ -29,6 +29,19 @@ def test_collect_then_consume(spark, tmp_path):
     assert Stores.in_folder(spark, f"{tmp_path}/stores").index.read().count() == 3
 
 
+def test_recover_stores_a_rolled_over_date_once(spark, tmp_path, capsys):
+    write_file(tmp_path / "topic", "sent", "topic_messages", [message(0, 0, line(at(0)).replace("09-30", "09-31"))])
+    stores = f"--stores={tmp_path}/stores"
+    with pytest.raises(SystemExit, match="holds no keyed table"):
+        main(["recover", stores])
+    main(["consume", stores, f"--topic-folder={tmp_path}/topic", f"--checkpoint={tmp_path}/progress"])
+    for _ in range(2):
+        main(["recover", stores])
+    assert capsys.readouterr().out.splitlines() == ["samples recovered: 1", "samples recovered: 0"]
+    rows = Stores.in_folder(spark, f"{tmp_path}/stores").table.rows.read()
+    assert [row.row_key for row in rows.collect()] == ["2024-10-01 23:59:00"]
+
+
 def test_text_logs_reach_the_stores_once_as_they_are_shipped(spark, tmp_path):
     topic = f"--topic-folder={tmp_path}/topic"
     folders = [f"--{name}={tmp_path}/{name}" for name in ("logs", "lines", "audit")]

@@ -12,6 +12,7 @@ from fleetgauge.sources.tables import table_path
 from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.consumer import BATCH_CLOSED, Consumer, Policy, Stores
+from fleetgauge.streaming.recovery import recover_quarantined
 from tests.support import assert_same_rows, at, files_below, line, message, query, write_file
 
 HEADER = " r b swpd free buff cache si so bi bo in cs us sy id wa st UTC"
@@ -90,6 +91,25 @@ def test_table_overwrites_and_index_appends(spark, tmp_path, policy, expected):
     assert files_below(tmp_path / "stores") == before
 
 
+@pytest.mark.parametrize("per_host", [True, False])
+def test_recovered_lines_take_the_place_that_their_messages_had(spark, tmp_path, monkeypatch, per_host):
+    rig = Rig(spark, tmp_path, per_host=per_host)
+    past_year_9999 = named("E", 0).replace("2024-09", "9999-13")
+    rig.deliver(0, named("A", 0), named("B", 0) + "Z", named("C", 1) + ".5", named("D", 1), past_year_9999, HEADER)
+    rig.run()
+    assert rig.contents() == ("AD", "AD")
+
+    fail_once(monkeypatch, rig.stores.index, "append")
+    with pytest.raises(RuntimeError, match="made up"):
+        recover_quarantined(rig.stores, per_host)
+    assert recover_quarantined(rig.stores, per_host) == 2
+    assert rig.contents() == ("BD", "ABCD")
+
+    before = files_below(tmp_path / "stores")
+    assert recover_quarantined(rig.stores, per_host) == 0
+    assert files_below(tmp_path / "stores") == before
+
+
 @pytest.mark.parametrize("keep", ["all", "first"])
 def test_a_batch_of_noise_writes_nothing(spark, tmp_path, keep):
     rig = Rig(spark, tmp_path, keep=keep)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.documents import ISO_TIME, document
 from fleetgauge.functions.lines import decode_utf8
+from fleetgauge.jobs.expected import complete_sql
+from fleetgauge.jobs.ingestion import recover_quarantined_lines
 from fleetgauge.jobs.parsing import parse_lenient, validate_samples
 from fleetgauge.operators.cells import current_rows, from_rows, to_cells, to_rows
 from fleetgauge.operators.documents import from_documents
 from fleetgauge.operators.parsing import MalformedLineError, classify, drop_noise, rejects, valid_samples
-from fleetgauge.schema import METRIC_COLUMNS, METRICS
+from fleetgauge.schema import METRIC_COLUMNS, METRICS, POSITION
 from tests.support import assert_same_rows, at, frame, line, message, query, records, sample, write_tables
 
 GOLDEN = " 2  1   4096 812344  20480 655360    3    4    12    34  258  512 10  5 72  6  7 2020-04-03 13:02:03 UTC"
@@ -179,3 +181,23 @@ def test_lenient_parser_against_plain_python(spark, request, data):
     expected = [row | parsed for row in lines if (parsed := _parse_leniently(row.pop("line")))]
     assert any(row["recovered"] for row in expected)
     assert_same_rows(parse_lenient(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_recovery_against_a_consumer_that_is_lenient_from_the_start(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    in_write_order = """
+        SELECT src_partition, src_offset, host_id, outcome AS reason, line FROM topic_outcomes
+        WHERE line IS NOT NULL ORDER BY batch_id, src_partition, src_offset
+    """
+    lines = records(query(data_dir, complete_sql(in_write_order)))
+    samples = [row | parsed for row in lines if (parsed := _parse_leniently(row.pop("line")))]
+    shown = {(row["host_id"], row["ts"]): row for row in samples}
+    names = (*POSITION, "host_id", "reason", "ts", *METRIC_COLUMNS)
+    expected = [
+        {name: row[name] for name in names} | {"is_current": shown[row["host_id"], row["ts"]] is row}
+        for row in samples
+        if row["reason"] != "valid"
+    ]
+    assert expected
+    assert_same_rows(from_documents(recover_quarantined_lines(spark, data_dir)).select(*names, "is_current"), expected)
