@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Location
+from fleetgauge.stores.listing import Listing
 
 # This many parts of similar size are merged into one, so a read opens few of them.
 _MERGE_EVERY = 16
@@ -46,6 +47,11 @@ class Part(NamedTuple):
         return f"part={self.first:010d}-{self.last:010d}-{self.label}"
 
 
+def _parse_part(name: str) -> Part | None:
+    match = _PART_NAME.fullmatch(name)
+    return Part(int(match[1]), int(match[2]), match[3]) if match else None
+
+
 def _next_number(parts: Iterable[Part]) -> int:
     return max((part.last + 1 for part in parts), default=0)
 
@@ -56,10 +62,10 @@ class _PartFolder:
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._format = file_format
+        self._listing = Listing(self.folder, _parse_part)
 
-    def _all_parts(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        return [Part(int(match[1]), int(match[2]), match[3]) for match in matches]
+    def _all_parts(self) -> Sequence[Part]:
+        return self._listing.read()
 
     def _path(self, part: Part) -> str:
         return f"{self.folder.path}/{part.name}"
@@ -85,6 +91,7 @@ class _PartFolder:
         if not re.fullmatch(r"[\w.-]+", part.label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {part.label!r}")
         staged.move_to(self.folder / part.name)
+        self._listing.note(part)
 
     def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:

@@ -1,11 +1,13 @@
 """What all streaming jobs share: saved progress, and steps that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.plans.scratch import scratch_scope
+from fleetgauge.stores.listing import Listings, remembering
 
 
 class StreamJob(ABC):
@@ -33,7 +35,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self._run_step)
+            .writeStream.foreachBatch(partial(self._run_step, listings={}))
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
@@ -44,10 +46,10 @@ class StreamJob(ABC):
         """Work off everything that the stream holds beyond the saved progress."""
         self.start(stream).awaitTermination()
 
-    def _run_step(self, rows: DataFrame, number: int) -> None:
+    def _run_step(self, rows: DataFrame, number: int, listings: Listings) -> None:
         # A new checkpoint counts its steps from 0 again, but also has a new query id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
+        with scratch_scope(), remembering(listings):
             self.write_step(rows, f"{query_id}-{number}")
 
 

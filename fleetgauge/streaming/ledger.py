@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.filesystem import Location
 from fleetgauge.schema import METRICS_DDL
+from fleetgauge.stores.listing import Listing
 from fleetgauge.stores.table import Part, Table
 
 _SCHEMA = f"""
@@ -34,6 +35,7 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, path: str, choose: Callable[[DataFrame], DataFrame]):
         self._candidates = Table(spark, f"{path}/candidates", _SCHEMA)
         self._closed = Location(spark, f"{path}/closed")
+        self._closings = Listing(self._closed, int)
         self._stored = Location(spark, f"{path}/stored")
         self._choose = choose
 
@@ -58,6 +60,7 @@ class BatchLedger:
         newest = max(map(_newest_batch, self._candidates.parts()), default=_NOTHING)
         if newest - keep_open > self.closed_through():
             (self._closed / str(newest - keep_open)).make_folder()
+            self._closings.note(newest - keep_open)
             self._store_last_closed(store)
 
     def read(self) -> DataFrame:
@@ -65,7 +68,7 @@ class BatchLedger:
         return self._between(_NOTHING, self.closed_through())
 
     def _marks(self) -> Sequence[int]:
-        return [_NOTHING, *sorted(map(int, self._closed.names()))]
+        return [_NOTHING, *sorted(self._closings.read())]
 
     def _store_last_closed(self, store: Callable[[str, DataFrame], None]) -> None:
         *older, last = self._marks()

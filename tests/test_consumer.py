@@ -1,14 +1,17 @@
 """The consumer across steps, crashes and restarts. All lines are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.filesystem import Location
 from fleetgauge.jobs.expected import expected_sql
 from fleetgauge.jobs.ingestion import ingest_live_topic, ingest_strict_batches
 from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.documents import from_documents
 from fleetgauge.sources.replay import replay
-from fleetgauge.sources.tables import table_path
+from fleetgauge.sources.tables import STEP_BYTES_SETTING, table_path
 from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.consumer import BATCH_CLOSED, Consumer, Policy, Stores
@@ -91,6 +94,24 @@ def test_table_overwrites_and_index_appends(spark, tmp_path, policy, expected):
     assert files_below(tmp_path / "stores") == before
 
 
+@pytest.mark.parametrize("policy", [{"keep": "all"}, {"keep": "first", "grace_seconds": 0}])
+def test_a_running_consumer_lists_each_folder_once(spark, settings, tmp_path, monkeypatch, policy):
+    settings({STEP_BYTES_SETTING: "1"})
+    rig = Rig(spark, tmp_path, **policy)
+    for batch, letter in enumerate("ABCD"):
+        rig.deliver(batch, named(letter, batch), HEADER)
+        os.utime(tmp_path / "topic" / f"{rig.offset}.parquet", (batch + 1, batch + 1))
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
+    consumer = rig.run()
+    assert listed and len(listed) == len(set(listed))
+
+    consumer.close_batches()
+    assert rig.contents() == ("ABCD", "ABCD")
+    assert [part.last for part in rig.stores.index.parts()] == [0, 1, 2, 3]
+    assert len(rig.stores.quarantine.parts()) == 4
+
+
 @pytest.mark.parametrize("per_host", [True, False])
 def test_recovered_lines_take_the_place_that_their_messages_had(spark, tmp_path, monkeypatch, per_host):
     rig = Rig(spark, tmp_path, per_host=per_host)
