@@ -1,57 +1,37 @@
 """Connected components of a graph of any size and diameter."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.scratch import pin
 
-EDGES_PER_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, _depth: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` that has an edge (``a``, ``b``) to another one with its ``component``.
 
     Every vertex merges into the member of its neighbourhood that has the lowest hash, which
     shrinks the graph by a constant factor in expectation. That repeats, with a fresh hash, until
-    the counted edges fit into one task. Vertices are strings.
+    no edge is left. A component's label is one of its vertices.
     """
-    edges = pin(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if edges.count() <= edges_per_task:
-        return _label_in_one_task(edges)
-
-    neighbours = edges.selectExpr("explode(array(a, b)) AS vertex", "a", "b").selectExpr(
-        "vertex", "explode(array(a, b)) AS neighbour"
-    )
-    leaders = pin(
-        neighbours.groupBy("vertex").agg(F.expr(f"min_by(neighbour, xxhash64({_depth}, neighbour)) AS leader"))
-    )
-    contracted = edges
-    for end in ("a", "b"):
-        contracted = contracted.join(leaders.withColumnRenamed("vertex", end), end).drop(end)
-        contracted = contracted.withColumnRenamed("leader", end)
-    labels = connected_components(contracted, edges_per_task, _depth + 1).withColumnRenamed("vertex", "leader")
-    return leaders.join(labels, "leader", "left").selectExpr("vertex", "coalesce(component, leader) AS component")
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(vertex: str) -> str:
-            while parent.setdefault(vertex, vertex) != vertex:
-                parent[vertex] = parent[parent[vertex]]
-                vertex = parent[vertex]
-            return vertex
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                # The lowest vertex becomes the label, so that a retried task gives the same ones.
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pd.DataFrame({"vertex": list(parent), "component": [root(vertex) for vertex in parent]})
-
-    return edges.coalesce(1).mapInPandas(union_find, "vertex STRING, component STRING")
+    merges: list[DataFrame] = []
+    edges = _simplified(edges)
+    while not edges.isEmpty():
+        neighbours = edges.selectExpr("explode(array(a, b)) AS vertex", "a", "b").selectExpr(
+            "vertex", "explode(array(a, b)) AS neighbour"
+        )
+        lowest = F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS leader")
+        merges.append(pin(neighbours.groupBy("vertex").agg(lowest)))
+        for end in ("a", "b"):
+            edges = edges.join(merges[-1].withColumnRenamed("vertex", end), end).drop(end)
+            edges = edges.withColumnRenamed("leader", end)
+        edges = _simplified(edges)
+
+    labels = edges.selectExpr("a AS vertex", "b AS component")
+    for leaders in reversed(merges):
+        joined = leaders.join(labels.withColumnRenamed("vertex", "leader"), "leader", "left")
+        labels = joined.selectExpr("vertex", "coalesce(component, leader) AS component")
+    return labels
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    return pin(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
