@@ -104,10 +104,14 @@ class _BlockParser(HTMLParser):
             self._after_break = True
         if tag in _VOID:
             return
-        for ended in ("a",) if tag == "a" else ("p", *_HEADINGS, *_ENDED_BY_NEXT.get(tag, ())) if tag in _BLOCKS else ():
-            holder = self._stack[-1].holder
-            if ended == "a" or (holder and holder.tag == ended):
-                self.handle_endtag(ended)
+        if tag == "a":
+            self.handle_endtag(tag)
+        elif tag in _BLOCKS:
+            # End tags may be left out: the next block ends a paragraph or heading, the next item an item.
+            for ended in (_HEADINGS | {"p"}, _ENDED_BY_NEXT.get(tag, ())):
+                holder = self._stack[-1].holder
+                if holder and holder.tag in ended:
+                    self.handle_endtag(holder.tag)
         self._stack.append(self._element(tag, dict(attrs)))
         self._open[tag] += 1
 
@@ -131,6 +135,10 @@ class _BlockParser(HTMLParser):
         self._block.link_chars += len(data.strip()) * element.in_link
         self._after_break &= data.isspace()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![...>`` for a comment, as browsers do. The base class raises on a keyword that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._stack[-1]
         names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
@@ -206,7 +214,7 @@ def _inherit(blocks: list[_Block], labels: list[str], edge: str) -> list[bool]:
             return labels[at] == GOOD
         good = [other for other in (before[at], after[at]) if (edge if other is None else labels[other]) == GOOD]
         if len(good) != 1:
-            return bool(good) or edge == GOOD and labels[at] == NEAR_GOOD
+            return bool(good) or (edge == GOOD and labels[at] == NEAR_GOOD)
         holder = blocks[at].element.holder
         introduces = holder is not None and holder.tag in _HEADINGS and good[0] == after[at]
         return edge == GOOD or introduces or blocks[good[0]].container is blocks[at].container
@@ -223,9 +231,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         block.text = " ".join("".join(block.pieces).split())
     blocks = [block for block in parser.blocks if block.text]
     # Some sites wrap the whole page in a form. Any other form is furniture.
-    blocks = [block for block in blocks if not block.element.in_form] or blocks * any(
-        _judge_alone(block, rules) == GOOD for block in blocks
-    )
+    outside_forms = [block for block in blocks if not block.element.in_form]
+    if outside_forms or all(_judge_alone(block, rules) != GOOD for block in blocks):
+        blocks = outside_forms
     article = _marked_article(blocks)
     blocks = article or blocks
     labels = [_judge_alone(block, rules) for block in blocks]
