@@ -43,6 +43,7 @@ _FURNITURE = frozenset(
 _CONTENT = frozenset("article articlebody content entry main post story".split())
 _STATE = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -135,6 +136,12 @@ class _BlockParser(HTMLParser):
         self._block.link_chars += len(data.strip()) * element.in_link
         self._after_break &= data.isspace()
 
+    def close(self) -> None:
+        """Drop a tag or comment that the page ends in, which the base class would pass on as text."""
+        if _OPEN_MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take ``<![...>`` for a comment, as browsers do. The base class raises on a keyword that it does not know."""
         return self.parse_bogus_comment(i, report)

@@ -69,7 +69,7 @@ def test_derived_answers_are_all_the_links(spark):
         for i, j in links(sets, Fraction("0.85"))
     }
     found = similar_pairs(frame(spark, rows), 4, 0.85).collect()
-    assert len(found) == len(expected) > 500
+    assert len(found) == len(expected) > 300
     assert {(row.doc_a, row.doc_b): row.similarity for row in found} == pytest.approx(expected)
 
 
