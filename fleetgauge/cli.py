@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +14,11 @@ from fleetgauge.session import build_session
 from fleetgauge.sources.log_files import stream_log_files
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.sources.topic import FolderTopic, KafkaTopic
+from fleetgauge.stores.archive import Archive
 from fleetgauge.stores.loading import backfill
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.collector import Collector, LogIntake
-from fleetgauge.streaming.consumer import Consumer, Policy, Stores
+from fleetgauge.streaming.consumer import SINGLE_HOST, Consumer, Policy, Stores
 from fleetgauge.streaming.recovery import recover_quarantined
 
 
@@ -58,8 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--keep", choices=("all", "first"), default="all", help="samples to keep of each batch")
     consume.add_argument("--ignore-hosts", action="store_true", help="share row keys and batches among all hosts")
     consume.add_argument("--on-error", choices=("quarantine", "fail_batch", "stop"), default="quarantine")
-    consume.add_argument("--clock", choices=("arrival", "wall"), default="arrival", help="what cuts the batches")
-    consume.add_argument("--grace", type=int, default=10, help="seconds to wait for a batch's last messages")
+    consume.add_argument("--lenient", action="store_true", help="accept rolled-over dates and foreign digits")
+    consume.add_argument("--no-revise", action="store_true", help="never replace a batch's sample by a late one")
+    consume.add_argument(
+        "--single-host",
+        action="store_true",
+        help="short for --start latest --keep first --ignore-hosts --lenient --on-error stop",
+    )
     _add_stream_options(consume)
     consume.set_defaults(command=_consume)
 
@@ -73,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--logs", required=True)
     load.add_argument("--archive", required=True)
     load.set_defaults(command=lambda spark, arguments: backfill(spark, arguments.logs, arguments.archive))
+
+    unused = commands.add_parser("superseded", help="list the folders that stores no longer use, for you to delete")
+    unused.add_argument("--stores", help="folder of a consumer's stores")
+    unused.add_argument("--archive", help="folder of an archive")
+    unused.set_defaults(command=_superseded)
     return parser
 
 
@@ -94,17 +106,19 @@ def _topic(spark: SparkSession, arguments: argparse.Namespace) -> FolderTopic |
 
 def _messages(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     topic = _topic(spark, arguments)
+    start = "latest" if arguments.single_host else arguments.start
     if isinstance(topic, KafkaTopic):
-        return topic.subscribe(arguments.start)
-    if arguments.start == "latest":
+        return topic.subscribe(start)
+    if start == "latest":
         return topic.subscribe_from_latest(f"{arguments.checkpoint}/first_start")
     return topic.subscribe()
 
 
-def _follow(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+def _follow(queries: Sequence[StreamingQuery]) -> None:
     """Run until one of the queries fails or is stopped."""
     try:
-        spark.streams.awaitAnyTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
         for query in queries:
             query.stop()
@@ -133,7 +147,7 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     collector = Collector(spark, _topic(spark, arguments), arguments.audit, arguments.checkpoint)
     lines = stream_files(spark, arguments.lines, SCHEMAS["collector_lines"])
     if arguments.follow:
-        _follow(spark, [*running, *collector.start(lines, arguments.every)])
+        _follow([*running, *collector.start(lines, arguments.every)])
     else:
         collector.drain(lines)
 
@@ -144,19 +158,23 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     index = local.index
     if arguments.es_nodes:
         index = ElasticsearchIndex(arguments.es_nodes, arguments.es_index, topic=arguments.topic)
-    policy = Policy(
-        keep=arguments.keep,
-        per_host=not arguments.ignore_hosts,
-        on_error=arguments.on_error,
-        clock=arguments.clock,
-        grace_seconds=arguments.grace if arguments.follow else None,
-    )
-    consumer = Consumer(spark, Stores(table, index, local.quarantine), arguments.checkpoint, policy)
+    stores = Stores(table, index, local.quarantine)
+    policy = Policy(arguments.keep, not arguments.ignore_hosts, arguments.on_error, arguments.lenient)
+    revise = stores.can_withdraw and not arguments.no_revise
+    policy = replace(SINGLE_HOST if arguments.single_host else policy, revise=revise)
+    consumer = Consumer(spark, stores, arguments.checkpoint, policy)
     if arguments.follow:
-        _follow(spark, [consumer.start(_messages(spark, arguments), arguments.every)])
+        _follow([consumer.start(_messages(spark, arguments), arguments.every)])
     else:
         consumer.drain(_messages(spark, arguments))
-        consumer.close_batches()
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    paths = Archive(spark, arguments.archive).superseded() if arguments.archive else []
+    if arguments.stores:
+        stores = Stores.in_folder(spark, arguments.stores)
+        paths += [path for table in (stores.table.rows, stores.index, stores.quarantine) for path in table.superseded()]
+    print(*paths, sep="\n")
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:

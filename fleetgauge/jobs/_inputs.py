@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.documents import from_documents
-from fleetgauge.operators.series import readings
+from fleetgauge.operators.series import readings, readings_by_day
 from fleetgauge.plans.scratch import scratch_folder
 from fleetgauge.plans.shaping import spread
 from fleetgauge.sources.tables import SCHEMAS, read_table, stream_files, table_path
@@ -30,5 +30,9 @@ def host_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(read_table(spark, data_dir, "machine_samples"))
 
 
+def host_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings_by_day(read_table(spark, data_dir, "machine_samples"))
+
+
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_documents(spread(read_table(spark, data_dir, "indexed_docs")))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs._inputs import host_series, metrics_topic, workspace
+from fleetgauge.jobs._inputs import host_days, metrics_topic, workspace
 from fleetgauge.operators.series import readings, rollup
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.schema import METRIC_COLUMNS
@@ -42,7 +42,7 @@ def expire_old_samples(
 def rollup_minute_hour_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write minute, hour and day summaries of every metric for every host."""
     table = Table(spark, f"{workspace(spark, work_dir)}/rollups", _ROLLUP_SCHEMA)
-    return table.refresh(rollup(host_series(spark, data_dir)))
+    return table.refresh(rollup(host_days(spark, data_dir)))
 
 
 def _restored_archive(spark: SparkSession, data_dir: str, work: str) -> Archive:

@@ -1,19 +1,20 @@
 """The consuming side: from the topic into the keyed table and the document index."""
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import row_key
+from fleetgauge.functions.clock import slot
 from fleetgauge.jobs._inputs import captured_stream, metrics_topic, workspace
 from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.delivery import seen_by_runs
 from fleetgauge.operators.parsing import to_lines
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.schema import BATCH_SECONDS, CAPTURE_POSITION, METRIC_COLUMNS, POSITION, ROW_KEY
-from fleetgauge.sources.replay import replay
+from fleetgauge.sources.replay import Feed, replay
 from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.document_index import DocumentIndex
@@ -21,16 +22,16 @@ from fleetgauge.streaming.collector import Collector
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
 from fleetgauge.streaming.job import copy_stream
 from fleetgauge.streaming.recovery import recover_quarantined
+from fleetgauge.streaming.runs import FragileRuns, LoggedConsumer
 
 # One sample per two seconds for the whole fleet, under a row key made of the time alone.
 FIRST_OF_FLEET = Policy(keep="first", per_host=False)
 
 
 def consume(spark: SparkSession, messages: DataFrame, work: str, policy: Policy) -> Consumer:
-    """Work off a complete stream of messages into stores below ``work``."""
+    """Work off a stream of messages into stores below ``work``."""
     consumer = Consumer(spark, Stores.in_folder(spark, work), f"{work}/consumer", policy)
     consumer.drain(messages)
-    consumer.close_batches()
     return consumer
 
 
@@ -59,7 +60,7 @@ def ingest_from_latest(spark: SparkSession, data_dir: str, work_dir: str | None
     runs = read_table(spark, data_dir, "consumer_runs")
     seen = seen_by_runs(metrics_topic(spark, data_dir).subscribe(), runs).drop("run_id")
     stores = consume(spark, seen, workspace(spark, work_dir), FIRST_OF_FLEET).stores
-    documents = _with_is_current(seen_by_runs(stores.index.read(), runs), stores, ["row_key"])
+    documents = _with_is_current(seen_by_runs(stores.index.read(), runs), stores)
     return documents.select("batch_id", *POSITION, "run_id", "ts", "row_key", "is_current")
 
 
@@ -100,28 +101,64 @@ def recover_quarantined_lines(spark: SparkSession, data_dir: str, work_dir: str
     """
     stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), workspace(spark, work_dir), Policy()).stores
     recover_quarantined(stores)
-    position = list(POSITION)
-    reasons = stores.quarantine.read().select(*position, "reason")
-    shown = stores.table.rows.read().join(reasons, position, "left_semi").selectExpr(*position, "true AS is_current")
-    recovered = stores.index.read().join(reasons, position).join(shown, position, "left").fillna({"is_current": False})
-    return recovered.select(*position, "host_id", "reason", "ts", "doc", "is_current")
+    reasons = stores.quarantine.read().select(*POSITION, "reason")
+    recovered = _with_is_current(stores.index.read().join(reasons, list(POSITION)), stores)
+    return recovered.select(*POSITION, "host_id", "reason", "ts", "doc", "is_current")
 
 
-def ingest_live_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the consumer as deployed, on two-second steps of the wall clock, until it has caught up.
+def ingest_lenient(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest with the lenient parser, once keeping all samples and once each host's first per batch.
 
-    Each step stores the first sample of each host. Returns the stored documents, which depend on
-    where the clock cut the stream. ``python -m fleetgauge consume`` runs the same consumer without
-    end, also against a Kafka topic and remote stores.
+    Returns the documents of both, with ``recovered`` for lines that the strict parser rejects.
     """
     work = workspace(spark, work_dir)
-    consumer = Consumer(spark, Stores.in_folder(spark, work), f"{work}/consumer", Policy(keep="first", clock="wall"))
-    query = consumer.start(metrics_topic(spark, data_dir).subscribe(), every_seconds=BATCH_SECONDS)
+
+    def documents(keep: str) -> DataFrame:
+        policy = Policy(keep=keep, lenient=True)
+        stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), f"{work}/{keep}", policy).stores
+        return _with_is_current(stores.index.read(), stores).select(
+            F.lit(keep).alias("keep_mode"), *POSITION, "host_id", "batch_id", "row_key", "doc", "recovered", "is_current"
+        )
+
+    return reduce(DataFrame.union, map(documents, ("all", "first")))
+
+
+def ingest_until_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each recorded run as a single-host consumer that skips the backlog and stops at a malformed line.
+
+    Returns every batch of every run: written, empty, crashed, or lost because it came after the crash.
+    """
+    work = workspace(spark, None)
+    runs = FragileRuns(spark, Stores.in_folder(spark, work), work, read_table(spark, data_dir, "consumer_runs"))
+    for messages in replay(metrics_topic(spark, data_dir), order=[slot("arrival_ts", BATCH_SECONDS)]):
+        runs.drain(messages)
+    return runs.report()
+
+
+def ingest_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the topic to a consumer that keeps running on a two-second trigger of the wall clock.
+
+    It stores the first sample that it sees of each host and batch. Returns every valid message
+    with the trigger that took it. ``python -m fleetgauge consume --follow`` runs the same consumer
+    without end, also against a Kafka topic and remote stores.
+    """
+    work = workspace(spark, None)
+    stores = Stores.in_folder(spark, work)
+    consumer = LoggedConsumer(spark, stores, f"{work}/consumer", Policy(keep="first", revise=False))
+    feed = Feed(metrics_topic(spark, data_dir), min_steps=3, order=("src_offset", "src_partition"))
+    query = consumer.start(feed.stream, every_seconds=BATCH_SECONDS)
     try:
+        for _ in feed.deliveries():
+            consumer.await_step(query)
         query.processAllAvailable()
     finally:
         query.stop()
-    return consumer.stores.index.read().select("host_id", *POSITION, row_key("ts").alias("row_key"), "doc")
+    consumer.finish_merges()
+    stored = stores.index.read().selectExpr(*POSITION, "true AS is_stored")
+    received = consumer.log.read().join(stored, list(POSITION), "left").fillna({"is_stored": False})
+    return _with_is_current(received, stores).select(
+        *POSITION, "host_id", "batch_id", "row_key", "trigger_ts", "is_stored", "is_current"
+    )
 
 
 class _Outage(RuntimeError):
@@ -177,15 +214,14 @@ def collect_to_stores(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = workspace(spark, work_dir)
     topic = FolderTopic(spark, f"{work}/topic")
     Collector(spark, topic, f"{work}/audit", f"{work}/collector").drain(captured_stream(spark, data_dir))
-    stores = consume(spark, topic.subscribe(), work, Policy(keep="first", order=CAPTURE_POSITION)).stores
-    return _with_is_current(stores.index.read(), stores, ROW_KEY).select(
+    stores = consume(spark, topic.subscribe(), work, Policy(keep="first")).stores
+    return _with_is_current(stores.index.read(), stores).select(
         "host_id", "batch_id", *CAPTURE_POSITION, "row_key", "doc", "is_current"
     )
 
 
-def _with_is_current(documents: DataFrame, stores: Stores, keys: Sequence[str]) -> DataFrame:
-    """Add ``row_key``, and whether the table still shows the document's sample under ``keys``."""
-    shown = stores.table.rows.read().select(*keys, F.col("batch_id").alias("shown_batch_id"))
-    return join_null_safe(documents.withColumn("row_key", row_key("ts")), shown, keys, "left").withColumn(
-        "is_current", F.expr("batch_id <=> shown_batch_id")
-    )
+def _with_is_current(samples: DataFrame, stores: Stores) -> DataFrame:
+    """Add ``row_key``, and whether the table's cells under it come from this message."""
+    shown = stores.table.rows.read().selectExpr(*POSITION, "true AS is_current")
+    keyed = samples.withColumn("row_key", row_key("ts"))
+    return keyed.join(shown, list(POSITION), "left").fillna({"is_current": False})

@@ -20,6 +20,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.alert_episodes(host_series(spark, data_dir), rules, hosts)
 
 
+def backtest_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each alert rule by the reported incidents: how many it catches, how soon, and its false alarms."""
+    rules, hosts, reports = (read_table(spark, data_dir, name) for name in ("alert_rules", "hosts", "incidents"))
+    return detection.backtest_rules(host_series(spark, data_dir), rules, hosts, reports)
+
+
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden CPU spikes, measured against each host's own previous minute."""
     return detection.rolling_spikes(host_series(spark, data_dir))

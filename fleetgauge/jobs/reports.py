@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs._inputs import host_series
+from fleetgauge.jobs._inputs import host_days, host_series
 from fleetgauge.operators import fleet, series
 from fleetgauge.sources.tables import read_table
 
@@ -50,9 +50,9 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each series to the first, last, lowest and highest point of every five minutes."""
-    return series.downsample(host_series(spark, data_dir))
+    return series.downsample(host_days(spark, data_dir))
 
 
 def load_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1, 5 and 15 minute load averages of every host at each of its samples."""
-    return series.load_averages(host_series(spark, data_dir))
+    return series.load_averages(host_days(spark, data_dir))

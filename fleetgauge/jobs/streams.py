@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs._inputs import metrics_topic, workspace
 from fleetgauge.schema import POSITION
-from fleetgauge.sources.replay import replay
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import ordered, summaries
 
@@ -40,23 +39,25 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str, work_dir: str
     return _catch_up(summaries.ReportingSessions(spark, f"{workspace(spark, work_dir)}/sessions"), data_dir)
 
 
-def stream_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic in arrival order, raising and clearing CPU saturation alerts."""
-    alerts = ordered.SaturationAlerts(spark, workspace(spark, None))
-    for messages in replay(metrics_topic(spark, data_dir)):
-        alerts.drain(messages)
+def stream_saturation_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the topic in arrival order, raising and clearing CPU saturation alerts."""
+    alerts = ordered.SaturationAlerts(spark, f"{workspace(spark, work_dir)}/saturation")
+    alerts.drain(_whole_backlog(spark, data_dir))
     return alerts.read()
 
 
-def stream_route_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic in arrival order, sending samples that lag over a minute to a side table."""
-    router = ordered.LateRouter(spark, workspace(spark, None))
-    for messages in replay(metrics_topic(spark, data_dir)):
-        router.drain(messages)
+def stream_route_late_samples(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the topic in arrival order, sending samples that lag over a minute to a side table."""
+    router = ordered.LateRouter(spark, f"{workspace(spark, work_dir)}/routed")
+    router.drain(_whole_backlog(spark, data_dir))
     return router.read().select(*POSITION, "host_id", "ts", "lag_seconds", "route")
 
 
+def _whole_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An export's files are in no order, so all that are new make one step, which is sorted across the cluster."""
+    return metrics_topic(spark, data_dir).subscribe(bounded=False)
+
+
 def _catch_up(summary: summaries.Summary, data_dir: str) -> DataFrame:
     summary.drain(metrics_topic(summary.table.spark, data_dir).subscribe())
-    summary.table.compact()
     return summary.read()

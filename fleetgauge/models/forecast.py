@@ -16,7 +16,6 @@ from fleetgauge.plans.scratch import pin
 FULL_MINUTE = 30
 
 _FEATURES = ("level", "last_5s", "last_15s", "last_30s", "usual")
-_MIN_EXAMPLES = 4 * len(_FEATURES)
 
 
 def forecast_next_minute(series: DataFrame, train_before: date) -> DataFrame:
@@ -24,7 +23,7 @@ def forecast_next_minute(series: DataFrame, train_before: date) -> DataFrame:
 
     A ridge regression predicts the change from this minute's mean. Its inputs say where the minute
     ended and where the host usually is, so it learns both momentum and the return to normal. With
-    too few examples to learn from, the forecast is no change.
+    nothing to learn from, the forecast is no change.
     """
     minutes = (
         series.select("host_id", "ts", busy().alias("busy"))
@@ -65,7 +64,7 @@ def forecast_next_minute(series: DataFrame, train_before: date) -> DataFrame:
     training = examples.where(F.col("change").isNotNull() & (shifted("minute_start", 2 * MINUTE) <= cutoff))
     scored = examples.where(F.col("minute_start") >= cutoff)
     n_examples = training.count()
-    if n_examples < _MIN_EXAMPLES:
+    if not n_examples:
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(labelCol="change", solver="normal", regParam=100 / n_examples)

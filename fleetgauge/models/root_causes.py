@@ -18,6 +18,8 @@ _BASELINE = (-7, -6, -5, -4, -3)
 # Added to a baseline's deviation, in scaled units, so a flat metric needs a real change to score.
 _LEAST_DEVIATION = 0.25
 _RELATIONS = {"hypervisor": "hypervisor_id", "service": "service_id"}
+_GROUPS = ", ".join(f"'{relation}', {column}" for relation, column in _RELATIONS.items())
+_AS_GROUPS = f"stack({len(_RELATIONS)}, {_GROUPS}) AS (relation, group_id)"
 
 
 def rank_root_causes(series: DataFrame, incidents: DataFrame, hosts: DataFrame, places: int = 3) -> DataFrame:
@@ -28,15 +30,16 @@ def rank_root_causes(series: DataFrame, incidents: DataFrame, hosts: DataFrame,
     from the baseline to the onset, in deviations of the baseline. A host without readings in both
     is no candidate.
 
-    Incidents are never paired with all related hosts. The strongest movers are found once per
-    group and time, and incidents join those few.
+    Only the readings of related hosts around an onset are expanded into metrics, and incidents are
+    never paired with all related hosts. The strongest movers are found once per group and time, and
+    incidents join those few.
     """
     onsets = with_inventory(
         incidents.select("incident_id", "host_id", slot("started_ts", _SLOT_SECONDS).alias("onset")),
         hosts,
         *_RELATIONS.values(),
     )
-    shifts = pin(_shifts(series, onsets.select("onset").distinct()))
+    shifts = pin(_shifts(series, watched_hosts(onsets, hosts)))
     evidence = ("metric", "baseline_mean", "onset_mean", "score")
     by_score = [F.desc("score"), "metric", "host_id"]
 
@@ -46,19 +49,17 @@ def rank_root_causes(series: DataFrame, incidents: DataFrame, hosts: DataFrame,
         .selectExpr("incident_id", "'metric' AS candidate", "place", "host_id", "'self' AS relation", *evidence)
     )
 
-    groups = ", ".join(f"'{relation}', {column}" for relation, column in _RELATIONS.items())
-    as_groups = f"stack({len(_RELATIONS)}, {groups}) AS (relation, group_id)"
     group = ["relation", "group_id", "onset"]
     movers = (
         with_inventory(first_row(shifts, ["host_id", "onset"], by_score), hosts, *_RELATIONS.values())
-        .selectExpr("host_id", "onset", *evidence, as_groups)
+        .selectExpr("host_id", "onset", *evidence, _AS_GROUPS)
         .where("group_id IS NOT NULL")
     )
     # One more than needed, since the incident's own host may be among them.
     suspects = (
         top_rows(movers, group, by_score, places + 1)
         .drop("place")
-        .join(onsets.selectExpr("incident_id", "host_id AS own_host_id", "onset", as_groups), group)
+        .join(onsets.selectExpr("incident_id", "host_id AS own_host_id", "onset", _AS_GROUPS), group)
         .where("host_id <> own_host_id")
     )
     related = top_rows(first_row(suspects, ["incident_id", "host_id"], ["relation"]), ["incident_id"], by_score, places)
@@ -67,13 +68,21 @@ def rank_root_causes(series: DataFrame, incidents: DataFrame, hosts: DataFrame,
     )
 
 
-def _shifts(series: DataFrame, onsets: DataFrame) -> DataFrame:
-    """How each metric of each host moved at each of the slots ``onsets``."""
+def watched_hosts(onsets: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each ``onset`` with the hosts that could explain an incident at it: its own and those related to that."""
+    troubled = onsets.selectExpr("onset", _AS_GROUPS).distinct()
+    related = hosts.selectExpr("host_id", _AS_GROUPS).join(troubled, ["relation", "group_id"])
+    return related.select("host_id", "onset").union(onsets.select("host_id", "onset")).distinct()
+
+
+def _shifts(series: DataFrame, watched: DataFrame) -> DataFrame:
+    """How each metric moved for each ``host_id`` and ``onset`` of ``watched``."""
     offsets = ", ".join(map(str, (*_BASELINE, *_ONSET)))
-    around = onsets.selectExpr("onset", f"explode(array({offsets})) AS offset").selectExpr(
-        "onset", "onset + offset AS slot", "offset >= 0 AS is_onset"
+    around = pin(watched).selectExpr("host_id", "onset", f"explode(array({offsets})) AS offset").selectExpr(
+        "host_id", "onset", "onset + offset AS slot", "offset >= 0 AS is_onset"
     )
-    nearby = series.withColumn("slot", slot("ts", _SLOT_SECONDS)).join(around.select("slot"), "slot", "left_semi")
+    place = ["host_id", "slot"]
+    nearby = series.withColumn("slot", slot("ts", _SLOT_SECONDS)).join(around.select(*place), place, "left_semi")
     values = ", ".join(f"'{metric}', {metric}, {scaled(metric)}" for metric in METRIC_COLUMNS)
     moments = (
         nearby.repartition("host_id", "slot")
@@ -88,7 +97,7 @@ def _shifts(series: DataFrame, onsets: DataFrame) -> DataFrame:
     deviation = f"sqrt(greatest({mean('xx', 'NOT is_onset')} - pow({mean('x', 'NOT is_onset')}, 2), 0))"
     change = f"abs({mean('x', 'is_onset')} - {mean('x', 'NOT is_onset')})"
     return (
-        moments.join(around, "slot")
+        moments.join(around, place)
         .groupBy("host_id", "onset", "metric")
         .agg(
             F.expr(f"{mean('raw', 'NOT is_onset')} AS baseline_mean"),

@@ -17,9 +17,9 @@ LINES_PER_TRANSACTION = 1000
 LINES_PER_PUBLISH = 60
 
 
-def assign_batches(lines: DataFrame, clock: str = "arrival_ts") -> DataFrame:
-    """Add ``batch_id``: the number, from the epoch, of the two seconds that hold ``clock``."""
-    return lines.withColumn("batch_id", slot(clock, BATCH_SECONDS))
+def assign_batches(lines: DataFrame) -> DataFrame:
+    """Add ``batch_id``: the number, from the epoch, of the two seconds in which each line arrived."""
+    return lines.withColumn("batch_id", slot("arrival_ts", BATCH_SECONDS))
 
 
 def first_per_batch(samples: DataFrame, per: Sequence[str] = (), order: Sequence[str] = POSITION) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.operators.parsing import NOISE, REASONS, VALID, classify, to_lines
-from fleetgauge.plans.intervals import with_covering_interval
+from fleetgauge.plans.intervals import with_covering_interval, with_covering_intervals
 from fleetgauge.plans.percentiles import exact_percentiles
 from fleetgauge.plans.scans import RANGE, in_ranges, with_earlier, with_look_back
 from fleetgauge.plans.scratch import pin
@@ -55,8 +55,17 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def seen_by_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """The messages that arrived while a consumer was up, with the smallest such ``run_id``."""
-    uptime = runs.selectExpr("run_id", "started_ts AS start_ts", "stopped_ts AS end_ts")
-    return with_covering_interval(messages, "arrival_ts", uptime, "run_id").where("run_id IS NOT NULL")
+    return with_covering_interval(messages, "arrival_ts", _uptime(runs), "run_id").where("run_id IS NOT NULL")
+
+
+def seen_by_each_run(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each message once for every ``run_id`` during which it arrived."""
+    covered = with_covering_intervals(messages, "arrival_ts", _uptime(runs), "run_id")
+    return covered.withColumn("run_id", F.explode("run_id"))
+
+
+def _uptime(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr("run_id", "started_ts AS start_ts", "stopped_ts AS end_ts")
 
 
 def outages(runs: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import MINUTE, slot_start
+from fleetgauge.functions.clock import DAY, MINUTE, shifted, slot, slot_start
 from fleetgauge.functions.load import busy, total
 from fleetgauge.operators.fleet import with_inventory
-from fleetgauge.plans.scans import with_recent
+from fleetgauge.plans.intervals import join_within
+from fleetgauge.plans.joins import join_null_safe
+from fleetgauge.plans.scans import with_earlier, with_recent
+from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.spans import merge_spans
 from fleetgauge.schema import CPU_COLUMNS, METRIC_COLUMNS
 
@@ -35,17 +38,67 @@ def implausible_samples(samples: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def alert_episodes(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pause: int = 5) -> DataFrame:
-    """Every unbroken sequence of readings that breach a rule, if it is long enough for that rule.
+    """Every unbroken sequence of readings that breach a rule, if it is long enough for that rule."""
+    breaches = _breaches(series, _usable(rules), hosts, max_pause).withColumn("began_ts", F.col("last_ts"))
+    return _episodes(breaches, began_ts="min", severity="max", sign="max").selectExpr(
+        "rule_id", "host_id", "began_ts AS first_ts", "last_ts", "n_samples", "int(sign * severity) AS worst_value"
+    )
 
-    Each reading covers the seconds since the one before it, provided that is at most ``max_pause``
-    ago. The covers of two breaches touch exactly when no other reading and no longer pause lies
-    between them, so only breaches have to be merged, and the rules are applied in a single pass.
+
+def backtest_rules(
+    series: DataFrame, rules: DataFrame, hosts: DataFrame, incidents: DataFrame, max_pause: int = 5, near: int = MINUTE
+) -> DataFrame:
+    """For each usable rule, how often it fired, how often for nothing, and how many incidents it caught how soon.
+
+    An episode fires at the reading that makes it long enough. That matches the incidents of its
+    host which start at most ``near`` seconds before or after it.
     """
-    usable = rules.where(
+    rules = _usable(rules).where("min_samples > 0")
+    key = ["rule_id", "host_id"]
+    breaches = pin(_breaches(series, rules, hosts, max_pause).drop("sign", "severity"))
+    # Breaches are numbered per rule and host, so an episode's firing lies a known number after its start.
+    numbered = with_earlier(breaches, key, slot("last_ts", DAY), ["last_ts"], sums={"place": F.lit(1)})
+    numbered = pin(numbered.fillna({"place": 0}))
+    firing_places = _episodes(numbered, place="min").selectExpr(*key, "place + min_samples - 1 AS place")
+    firings = pin(numbered.join(firing_places, [*key, "place"]).selectExpr(*key, "last_ts AS ts"))
+
+    reports = incidents.where("host_id IS NOT NULL").select("incident_id", "host_id", "started_ts")
+    spans = reports.withColumns({"start_ts": shifted("started_ts", -near), "end_ts": shifted("started_ts", near + 1)})
+    delay = F.expr("(unix_micros(ts) - unix_micros(started_ts)) / 1E6")
+    matches = pin(join_within(firings, spans, 2 * near).withColumn("delay", delay).where(f"delay <= {near}"))
+
+    # An incident counts under its host's role, and under null for the rules that cover all hosts.
+    by_role = with_inventory(reports, hosts, "host_role").selectExpr(
+        "explode(array_distinct(array(host_role, NULL))) AS rule_role"
+    )
+    counted = join_null_safe(rules, by_role.groupBy("rule_role").count(), ["rule_role"], "left")
+    caught = matches.groupBy("rule_id", "incident_id").agg(F.min("delay").alias("delay"))
+    for totals in (
+        firings.groupBy("rule_id").agg(F.expr("count(*) AS n_firings")),
+        matches.groupBy("rule_id").agg(F.expr("count(DISTINCT host_id, ts) AS n_true")),
+        caught.groupBy("rule_id").agg(F.expr("count(*) AS n_caught"), F.expr("avg(delay) AS mean_delay_seconds")),
+    ):
+        counted = counted.join(totals, "rule_id", "left")
+    return counted.fillna(0, ["count", "n_firings", "n_true", "n_caught"]).selectExpr(
+        "rule_id", "n_firings", "n_firings - n_true AS n_false", "count AS n_incidents", "n_caught", "mean_delay_seconds"
+    )
+
+
+def _usable(rules: DataFrame) -> DataFrame:
+    return rules.where(
         F.col("metric").isin(*METRIC_COLUMNS)
         & F.expr("direction IN ('above', 'below') AND threshold IS NOT NULL AND min_samples IS NOT NULL")
     ).withColumnRenamed("host_role", "rule_role")
-    watched = sorted(row.metric for row in usable.select("metric").distinct().collect()) or METRIC_COLUMNS[:1]
+
+
+def _breaches(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pause: int) -> DataFrame:
+    """Each reading that breaches a rule, as the span of seconds that it covers.
+
+    Each reading covers the seconds since the one before it, provided that is at most ``max_pause``
+    ago. The covers of two breaches touch exactly when no other reading and no longer pause lies
+    between them, so only breaches have to be merged, and the rules are applied in a single pass.
+    """
+    watched = sorted(row.metric for row in rules.select("metric").distinct().collect()) or METRIC_COLUMNS[:1]
     covers = with_recent(
         series.select("host_id", "ts", *watched), max_pause, lambda window: {"before": F.lag("ts").over(window)}
     ).selectExpr(
@@ -53,10 +106,10 @@ def alert_episodes(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pa
         f"if(unix_seconds(ts) - unix_seconds(before) <= {max_pause}, timestamp_seconds(unix_seconds(before) + 1), ts)"
         " AS first_ts",
     )
-    breaches = (
+    return (
         with_inventory(covers, hosts, "host_role")
         .unpivot(["host_id", "host_role", "first_ts", "ts"], list(watched), "metric", "value")
-        .join(usable, "metric")
+        .join(rules, "metric")
         .where("if(direction = 'above', value > threshold, value < threshold)")
         .where("rule_role IS NULL OR rule_role = host_role")
         .selectExpr(
@@ -66,19 +119,15 @@ def alert_episodes(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pa
             "if(direction = 'above', 1L, -1L) AS sign",
             "first_ts",
             "ts AS last_ts",
-            "ts AS began_ts",
             "1L AS n_samples",
             "sign * value AS severity",
         )
     )
-    measures = {"began_ts": "min", "n_samples": "sum", "severity": "max", "sign": "max", "min_samples": "max"}
-    return (
-        merge_spans(breaches, ["rule_id", "host_id"], 1, measures)
-        .where("n_samples >= min_samples")
-        .selectExpr(
-            "rule_id", "host_id", "began_ts AS first_ts", "last_ts", "n_samples", "int(sign * severity) AS worst_value"
-        )
-    )
+
+
+def _episodes(breaches: DataFrame, **measures: str) -> DataFrame:
+    merged = merge_spans(breaches, ["rule_id", "host_id"], 1, {"n_samples": "sum", "min_samples": "max", **measures})
+    return merged.where("n_samples >= min_samples")
 
 
 def rolling_spikes(series: DataFrame, seconds: int = MINUTE, min_baseline: int = 30, min_z: int = 4) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import lines as text
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE
-from fleetgauge.operators.parsing import N_METRICS
+from fleetgauge.operators.parsing import N_METRICS, VALID
 from fleetgauge.plans.scans import with_earlier
 from fleetgauge.plans.shaping import with_columns_once
 from fleetgauge.schema import CAPTURE_POSITION, METRIC_COLUMNS, METRICS
@@ -17,6 +17,10 @@ from fleetgauge.schema import CAPTURE_POSITION, METRIC_COLUMNS, METRICS
 _HEADER_NAMES = {metric.column: metric.header for metric in METRICS} | {"cpu_guest": "gu"}
 _LINES_PER_BUCKET_BITS = 16
 _LENIENT_STAMP = r"\A(\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?+)(?!\d)"
+_DAYS = "unix_date(add_months(make_date(_fields[0], 1, 1), _fields[1] - 1)) + _fields[2] - 1L"
+_ROLLED_OVER = f"timestamp_seconds(({_DAYS}) * {DAY} + _fields[3] * {HOUR} + _fields[4] * {MINUTE} + _fields[5])"
+# The years 1 to 9999, in seconds from the epoch.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 @functools.cache
@@ -32,8 +36,34 @@ def parse_leniently(lines: DataFrame) -> DataFrame:
     February 30 is read as a day in March, and 24:00:00 as the next midnight. ``recovered`` marks
     the samples that the strict parser would have rejected.
     """
-    in_ascii = F.when(F.expr("length(line) = octet_length(line)"), F.col("line")).otherwise(
-        F.translate("line", *_foreign_digits())
+    return _read_leniently(lines, "line").where("_accepted").selectExpr(
+        *(column for column in lines.columns if column != "line"),
+        *(f"_values[{place}] AS {column}" for place, column in enumerate(METRIC_COLUMNS)),
+        f"{_ROLLED_OVER} AS ts",
+        "recovered",
+    )
+
+
+def accept_leniently(classified: DataFrame) -> DataFrame:
+    """Make valid those rejects of ``classify`` that ``parse_leniently`` reads, and mark them ``recovered``.
+
+    Only lines with a bad integer or time are read again. One whose date rolls over into a year
+    that no row key spells stays malformed.
+    """
+    doubtful = classified.withColumn("_doubtful", F.expr("if(outcome IN ('bad_int', 'bad_timestamp'), line, NULL)"))
+    read = _read_leniently(doubtful, "_doubtful").withColumn("_ts", F.expr(f"if(_accepted, {_ROLLED_OVER}, NULL)"))
+    is_recovered = f"coalesce(unix_seconds(_ts) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, false)"
+    lenient = {"outcome": f"'{VALID}'", "ts": "_ts"} | {name: f"_values[{at}]" for at, name in enumerate(METRIC_COLUMNS)}
+    return read.withColumn("recovered", F.expr(is_recovered)).selectExpr(
+        *(f"if(recovered, {lenient[name]}, {name}) AS {name}" if name in lenient else name for name in classified.columns),
+        "recovered",
+    )
+
+
+def _read_leniently(lines: DataFrame, line: str) -> DataFrame:
+    """Add ``_accepted``, the metrics as ``_values``, the six ``_fields`` of the time, and ``recovered``."""
+    in_ascii = F.when(F.length(line) == F.octet_length(line), F.col(line)).otherwise(
+        F.translate(line, *_foreign_digits())
     )
     tokens = F.col("_tokens")
     numbers = F.slice(tokens, 1, N_METRICS)
@@ -47,23 +77,15 @@ def parse_leniently(lines: DataFrame) -> DataFrame:
     # Digits that were translated in tokens after the time are ignored by both parsers.
     used = N_METRICS + 2
     was_translated = F.when(
-        F.expr("_ascii <> line"), F.slice(text.tokenize("line"), 1, used) != F.slice(tokens, 1, used)
+        F.col("_ascii") != F.col(line), F.slice(text.tokenize(line), 1, used) != F.slice(tokens, 1, used)
     ).otherwise(False)
-    parsed = with_columns_once(
+    return with_columns_once(
         read,
         _accepted=F.expr("_stamp <> ''") & text.are_integers(numbers, "_integers"),
         _values=F.col("_integers"),
         _fields=text.to_integers(F.split("_stamp", "[- :]")),
         recovered=was_translated | text.to_stamp(day, time).isNull(),
     )
-    days = "unix_date(add_months(make_date(_fields[0], 1, 1), _fields[1] - 1)) + _fields[2] - 1L"
-    seconds = f"({days}) * {DAY} + _fields[3] * {HOUR} + _fields[4] * {MINUTE} + _fields[5]"
-    return parsed.where("_accepted").selectExpr(
-        *(column for column in lines.columns if column != "line"),
-        *(f"_values[{place}] AS {column}" for place, column in enumerate(METRIC_COLUMNS)),
-        f"timestamp_seconds({seconds}) AS ts",
-        "recovered",
-    )
 
 
 def parse_by_header(lines: DataFrame) -> DataFrame:

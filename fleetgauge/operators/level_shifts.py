@@ -1,12 +1,14 @@
 """Lasting rises and falls in CPU use, found by a two-sided cumulative-sum test.
 
 The test starts afresh at every shift, so each step depends on all earlier ones of its run. No
-window function can express that, and the scan is the one loop over readings in this library.
+window function can express that. Between two shifts, though, the sums are running sums less their
+running minimum, so the scan takes whole arrays of readings and loops only over the shifts.
 """
 
 import functools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from fleetgauge.operators.detection import RUN_GAP_SECONDS
 from fleetgauge.plans.scratch import pin
 
 _PIECE_SECONDS = 1 << 21
+# How many readings are looked at after a fresh start. That doubles for as long as none is a shift.
+_FIRST_REACH = 128
 _PIECE = ("host_id", "piece")
 # The state of the test after the reading at ``second``. With a ``new_level`` that reading is a shift.
 _STATE = (*_PIECE, "second", "level", "up", "down", "n_samples")
@@ -45,8 +49,8 @@ def level_shifts(
     found, handed_over = [], []
     for depth in range(deepest + 1):
         pieces = points.where(f"depth = {depth}") if deepest else points
-        # A reading has the shape of a state, with a negative count, so both can pass through one sort.
-        readings = pieces.selectExpr(*_PIECE, "second", "level", "0L AS up", "0L AS down", "-1L AS n_samples")
+        # A reading has the shape of the state that starts afresh from it, so both pass through one sort.
+        readings = pieces.selectExpr(*_PIECE, "second", "level", "0L AS up", "0L AS down", "0L AS n_samples")
         scanned = (
             functools.reduce(DataFrame.unionByName, handed_over, readings)
             .repartition(*_PIECE)
@@ -85,29 +89,41 @@ def _scan(slack: int, limit: int, max_gap: int) -> Callable[[Batches], Batches]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([[row[place] for row in rows] for place in range(len(schema))], schema=schema)
 
+    def sums(steps: np.ndarray, start: int) -> np.ndarray:
+        """The values of ``max(0, sum + step)``, one step after the other."""
+        totals = start + steps.cumsum()
+        return totals - np.minimum.accumulate(np.minimum(totals, 0))
+
+    def follow(piece: tuple, seconds: np.ndarray, values: np.ndarray, state: tuple, shifts: list) -> tuple:
+        """Go through an unbroken run of readings, add its ``shifts``, and return the state after it."""
+        (level, up, down, count), at, reach = state, 0, _FIRST_REACH
+        while at < len(values):
+            deviations = values[at : at + reach] - level
+            ups, downs = sums(deviations - slack, up), sums(-deviations - slack, down)
+            beyond = np.flatnonzero(np.maximum(ups, downs) > limit)
+            taken = beyond[0] + 1 if len(beyond) else len(deviations)
+            up, down, count, at, reach = ups[taken - 1], downs[taken - 1], count + taken, at + taken, 2 * reach
+            if len(beyond):
+                shifts.append((*piece, seconds[at - 1], level, up, down, count, values[at - 1]))
+                level, up, down, count, reach = values[at - 1], 0, 0, 0, _FIRST_REACH
+        return level, up, down, count
+
     def scan(batches: Batches) -> Batches:
-        piece = previous = level = up = down = count = None
+        piece = previous = state = None
         for batch in batches:
-            rows = []
-            columns = (column.to_numpy().tolist() for column in batch.columns)
-            for host_id, number, second, value, old_up, old_down, old_count in zip(*columns):
-                if (host_id, number) != piece:
-                    if piece:
-                        rows.append((*piece, previous, level, up, down, count, None))
-                    piece, previous = (host_id, number), None
-                if old_count >= 0:
-                    level, up, down, count = value, old_up, old_down, old_count
-                elif previous is None or second - previous > max_gap:
-                    level, up, down, count = value, 0, 0, 0
-                else:
-                    up, down = max(0, up + value - level - slack), max(0, down + level - value - slack)
-                    count += 1
-                    if up > limit or down > limit:
-                        rows.append((*piece, second, level, up, down, count, value))
-                        level, up, down, count = value, 0, 0, 0
-                previous = second
+            hosts, numbers, seconds, values, ups, downs, counts = (column.to_numpy() for column in batch.columns)
+            breaks = (np.diff(hosts) != 0) | (np.diff(numbers) != 0) | (np.diff(seconds) > max_gap)
+            bounds, rows = [0, *(np.flatnonzero(breaks) + 1), len(seconds)], []
+            for start, end in zip(bounds, bounds[1:]):
+                is_same_piece = (hosts[start], numbers[start]) == piece
+                if piece and not is_same_piece:
+                    rows.append((*piece, previous, *state, None))
+                if not is_same_piece or seconds[start] - previous > max_gap:
+                    piece = hosts[start], numbers[start]
+                    state, start = (values[start], ups[start], downs[start], counts[start]), start + 1
+                state, previous = follow(piece, seconds[start:end], values[start:end], state, rows), seconds[end - 1]
             yield as_batch(rows)
         if piece:
-            yield as_batch([(*piece, previous, level, up, down, count, None)])
+            yield as_batch([(*piece, previous, *state, None)])
 
     return scan

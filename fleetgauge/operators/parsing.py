@@ -83,8 +83,8 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def require_well_formed(classified: DataFrame) -> None:
-    """Raise ``MalformedLineError``, naming one offender, if any line is malformed."""
-    offender = rejects(classified).withColumn("line", F.left("line", F.lit(200))).first()
+def require_well_formed(classified: DataFrame, *order: str) -> None:
+    """Raise ``MalformedLineError``, naming the offender that sorts lowest in ``order``, if any line is malformed."""
+    offender = rejects(classified).withColumn("line", F.left("line", F.lit(200))).orderBy(*order or ["line"]).first()
     if offender is not None:
         raise MalformedLineError(f"malformed line: {offender.asDict()}")

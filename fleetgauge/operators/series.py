@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, slot, slot_start
 from fleetgauge.functions.load import total
 from fleetgauge.plans.scans import with_look_back, with_recent
+from fleetgauge.plans.scratch import pin
 from fleetgauge.schema import METRIC_COLUMNS
 
 RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -36,6 +37,21 @@ def readings(samples: DataFrame, with_unnamed: bool = False, also: Sequence[str]
     )
 
 
+def readings_by_day(samples: DataFrame) -> DataFrame:
+    """``readings`` with their ``day``, in partitions of whole host days. Operators that work by day reuse those."""
+    return (
+        _in_days(samples.where("host_id IS NOT NULL"))
+        .groupBy("host_id", "day", "ts")
+        .agg(*(F.expr(f"max_by({column}, sample_id) AS {column}") for column in METRIC_COLUMNS))
+    )
+
+
+def _in_days(series: DataFrame) -> DataFrame:
+    if "day" in series.columns:
+        return series
+    return series.withColumn("day", slot("ts", DAY)).repartition("host_id", "day")
+
+
 def sampling_gaps(series: DataFrame) -> DataFrame:
     """Every pair of neighbouring readings of a host that lie more than a second apart."""
     neighbours = with_look_back(
@@ -76,7 +92,7 @@ def rollup(series: DataFrame) -> DataFrame:
     One shuffle brings a host's day together. Its minutes are summed up there, and the coarser
     periods from the minutes.
     """
-    days = series.withColumn("day", slot("ts", DAY)).repartition("host_id", "day")
+    days = _in_days(series)
     totals = [(function, column) for column in METRIC_COLUMNS for function in ("min", "max", "sum")]
     minutes = days.groupBy("host_id", "day", slot_start("ts", MINUTE).alias("minute")).agg(
         F.expr("count(*) AS n"), *(F.expr(f"{function}({c}) AS {function}_{c}") for function, c in totals)
@@ -116,18 +132,20 @@ def downsample(series: DataFrame, bucket_seconds: int = 5 * MINUTE) -> DataFrame
     A line through these points looks like the full series at one bucket per pixel column. Among
     equal values the earliest is kept.
     """
+    if DAY % bucket_seconds:
+        raise ValueError(f"a day must be a whole number of buckets, not of {bucket_seconds} seconds")
     # Rows are brought together while they are wide, before each becomes 17 points.
     buckets = (
-        series.withColumn("bucket_start", slot_start("ts", bucket_seconds))
-        .repartition("host_id", "bucket_start")
+        _in_days(series)
+        .withColumn("bucket_start", slot_start("ts", bucket_seconds))
         .withColumn("second", F.expr("unix_seconds(ts) - unix_seconds(bucket_start)"))
     )
     points = buckets.selectExpr(
-        "host_id", "bucket_start", "second", f"posexplode(array({', '.join(METRIC_COLUMNS)})) AS (place, value)"
+        "host_id", "day", "bucket_start", "second", f"posexplode(array({', '.join(METRIC_COLUMNS)})) AS (place, value)"
     )
     # Value and second share one number, which keeps the aggregation in a hash table.
     point = f"value * {bucket_seconds}L + second"
-    chosen = points.groupBy("host_id", "bucket_start", "place").agg(
+    chosen = points.groupBy("host_id", "day", "bucket_start", "place").agg(
         F.expr(
             f"array_distinct(array(min_by({point}, second), max_by({point}, second), min({point}),"
             f" max_by({point}, value * {bucket_seconds}L - second))) AS points"
@@ -154,17 +172,18 @@ def load_averages(series: DataFrame) -> DataFrame:
     averaged as if the host had started there, as a running sum of weighted readings. What its
     true starting value differs by is then found from one row per period, and decays from there.
     """
-    tasks = series.select(
+    tasks = _in_days(series).select(
         "host_id",
+        "day",
         "ts",
         slot("ts", _LOAD_PERIOD).alias("period"),
         F.unix_seconds("ts").alias("second"),
         total("procs_runnable", "procs_blocked").alias("n_tasks"),
     )
-    within = "OVER (PARTITION BY host_id, period ORDER BY second ROWS UNBOUNDED PRECEDING)"
+    within = "OVER (PARTITION BY host_id, day, period ORDER BY second ROWS UNBOUNDED PRECEDING)"
     elapsed = f"pmod(second, {_LOAD_PERIOD})"
     local = tasks.selectExpr(
-        "*", "second - lag(second) OVER (PARTITION BY host_id, period ORDER BY second) AS waited"
+        "*", "second - lag(second) OVER (PARTITION BY host_id, day, period ORDER BY second) AS waited"
     ).selectExpr(
         "*",
         *(
@@ -173,6 +192,7 @@ def load_averages(series: DataFrame) -> DataFrame:
             for name, t in LOAD_AVERAGES.items()
         ),
     )
+    local = pin(local.drop("day", "waited"))
     periods = local.groupBy("host_id", "period").agg(
         F.expr("min(second) AS first"),
         F.expr("max(second) AS last"),

@@ -3,34 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, slot
+from fleetgauge.functions.clock import slot
 
+# A calendar is cut into at most this many buckets.
+_MAX_BUCKETS = 256
 
-def with_covering_interval(rows: DataFrame, at: str, intervals: DataFrame, tag: str) -> DataFrame:
-    """Add the smallest ``tag`` of the intervals with ``start_ts <= at < end_ts``, or null.
+
+def with_covering_intervals(rows: DataFrame, at: str, intervals: DataFrame, tag: str) -> DataFrame:
+    """Add ``tag`` as the list of the tags of all intervals with ``start_ts <= at < end_ts``.
 
     A null ``start_ts`` or ``end_ts`` leaves that side open. This is meant for a calendar such as
-    a consumer's runs, with few intervals a day: each row joins the one list for its day, so
-    ``rows`` may be a stream.
+    a consumer's runs. It is cut into buckets at its own starts, however far apart those lie. Each
+    row joins the one list for its bucket, so ``rows`` may be a stream. The key also holds a salt,
+    so that no bucket is a hot key if the calendar is too large for Spark to broadcast.
     """
-    start_day, end_day = slot("start_ts", DAY), slot("end_ts", DAY)
-    limits = intervals.agg(F.min(F.least(start_day, end_day)), F.max(F.greatest(start_day, end_day))).first()
-    first_day, last_day = (F.lit(day or 0).cast("long") for day in limits)
+    quantiles = ", ".join(str(n / _MAX_BUCKETS) for n in range(_MAX_BUCKETS))
+    starts = intervals.selectExpr(f"percentile_approx(unix_micros(start_ts), array({quantiles}))").first()[0]
+    cuts = sorted(set(starts or []))
+
+    def bucket(time: str, low: int = 0, high: int = len(cuts)) -> str:
+        """The number of cuts up to ``time``, by binary search."""
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(unix_micros({time}) < {cuts[middle]}, {bucket(time, low, middle)}, {bucket(time, middle + 1, high)})"
+
+    n_salts = rows.sparkSession.sparkContext.defaultParallelism
+    touched = f"sequence(if(start_ts IS NULL, 0, {bucket('start_ts')}), {bucket('end_ts')})"
     calendar = (
         intervals.where("coalesce(start_ts < end_ts, true)")
-        .withColumn("_day", F.explode(F.sequence(F.coalesce(start_day, first_day), F.coalesce(end_day, last_day))))
-        .groupBy("_day")
+        .withColumn("_bucket", F.explode(F.expr(touched)))
+        .groupBy("_bucket")
         .agg(F.collect_list(F.struct(tag, "start_ts", "end_ts")).alias("_intervals"))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     )
     covers = f"coalesce(i.start_ts <= {at}, true) AND coalesce({at} < i.end_ts, true)"
     return (
-        rows.withColumn("_day", F.least(F.greatest(slot(at, DAY), first_day), last_day))
-        .join(calendar, "_day", "left")
-        .withColumn(tag, F.expr(f"array_min(transform(_intervals, i -> if({covers}, i.{tag}, NULL)))"))
-        .drop("_day", "_intervals")
+        rows.withColumns({"_bucket": F.expr(bucket(at)), "_salt": F.pmod(F.hash(at), F.lit(n_salts))})
+        .join(calendar, ["_bucket", "_salt"], "left")
+        .withColumn(tag, F.expr(f"filter(_intervals, i -> {covers}).{tag}"))
+        .drop("_bucket", "_salt", "_intervals")
     )
 
 
+def with_covering_interval(rows: DataFrame, at: str, intervals: DataFrame, tag: str) -> DataFrame:
+    """Add the smallest ``tag`` of ``with_covering_intervals``, or null."""
+    return with_covering_intervals(rows, at, intervals, tag).withColumn(tag, F.array_min(tag))
+
+
 def join_within(series: DataFrame, spans: DataFrame, bucket_seconds: int) -> DataFrame:
     """Pair each row of ``series`` with the spans of its host that have ``start_ts <= ts < end_ts``.
 

@@ -49,6 +49,11 @@ ARRIVAL_ORDER = ("arrival_ts", *POSITION)
 # Where a line lies in the output of its collector.
 CAPTURE_POSITION = ("capture_id", "line_no")
 
+# Which of two lines of a batch comes first. Where messages carry their place in a capture that
+# decides, so the order does not depend on how they were dealt to partitions.
+LINE_ORDER = (*CAPTURE_POSITION, *POSITION)
+LINE_ORDER_DDL = "capture_id BIGINT, line_no BIGINT, src_partition INT, src_offset BIGINT"
+
 # What identifies a row of the keyed table, and a cell in it.
 ROW_KEY = ("host_id", "row_key")
 CELL_KEY = (*ROW_KEY, "family", "qualifier")

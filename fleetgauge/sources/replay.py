@@ -1,9 +1,9 @@
 """Replaying an exported topic in the order in which its messages arrived."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import Location
@@ -15,35 +15,48 @@ from fleetgauge.sources.topic import FolderTopic
 # A step is written as one file per core, as far as that keeps a file between these sizes.
 _FILE_BYTES = (1 << 20, 64 << 20)
 
+Order = Sequence[Column | str]
 
-def replay(export: FolderTopic, min_steps: int = 1) -> Iterator[DataFrame]:
+
+def _count_steps(export: FolderTopic, min_steps: int) -> int:
+    return max(min_steps, math.ceil(Location(export.spark, export.path).size() / step_bytes(export.spark)))
+
+
+class Feed:
+    """An export that is delivered to ``stream`` in stretches of ``order``, of about ``step_bytes`` each."""
+
+    def __init__(self, export: FolderTopic, min_steps: int = 1, order: Order = ARRIVAL_ORDER):
+        spark, steps = export.spark, _count_steps(export, min_steps)
+        workspace = Location(spark, scratch_folder(spark, "replay"))
+        self._waiting, self._delivered = workspace / "waiting", workspace / "delivered"
+        step_size = Location(spark, export.path).size() / steps
+        most, fewest = (math.ceil(step_size / file_bytes) for file_bytes in _FILE_BYTES)
+        files_per_step = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+        (
+            export.read()
+            .repartitionByRange(steps * files_per_step, *order)
+            .withColumn("step", F.expr(f"spark_partition_id() DIV {files_per_step}"))
+            .write.parquet(self._waiting.path, partitionBy="step")
+        )
+        self._delivered.make_folder()
+        self.stream = FolderTopic(spark, self._delivered.path, export.name).subscribe(bounded=False)
+
+    def deliveries(self) -> Iterator[int]:
+        """Deliver one stretch at a time, and yield its number."""
+        for step in sorted(int(name[5:]) for name in self._waiting.names() if name.startswith("step=")):
+            (self._waiting / f"step={step}").move_to(self._delivered / f"step-{step}")
+            yield step
+
+
+def replay(export: FolderTopic, min_steps: int = 1, order: Order = ARRIVAL_ORDER) -> Iterator[DataFrame]:
     """Deliver an export step by step, and yield the stream to drain after each delivery.
 
-    The files of an export are in no order, but some jobs depend on what arrived first. The export
-    is cut into stretches of arrival order of about ``step_bytes`` each. One that fits into a single
-    step needs no cutting and is streamed where it lies.
+    The files of an export are in no order, but some jobs depend on what arrived first. One that
+    fits into a single step needs no cutting and is streamed where it lies.
     """
-    spark = export.spark
-    size = Location(spark, export.path).size()
-    steps = max(min_steps, math.ceil(size / step_bytes(spark)))
-    if steps == 1:
+    if _count_steps(export, min_steps) == 1:
         yield export.subscribe(bounded=False)
         return
-
-    workspace = Location(spark, scratch_folder(spark, "replay"))
-    waiting, delivered = workspace / "waiting", workspace / "delivered"
-    most, fewest = (math.ceil(size / steps / file_bytes) for file_bytes in _FILE_BYTES)
-    files_per_step = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
-    (
-        export.read()
-        .repartitionByRange(steps * files_per_step, *ARRIVAL_ORDER)
-        .withColumn("step", F.expr(f"spark_partition_id() DIV {files_per_step}"))
-        .write.parquet(waiting.path, partitionBy="step")
-    )
-    delivered.make_folder()
-    stream = FolderTopic(spark, delivered.path, export.name).subscribe(bounded=False)
-    for step in range(steps):
-        stretch = waiting / f"step={step}"
-        if stretch.exists():
-            stretch.move_to(delivered / f"step-{step}")
-        yield stream
+    feed = Feed(export, min_steps, order)
+    for _ in feed.deliveries():
+        yield feed.stream

@@ -48,14 +48,15 @@ class FolderTopic:
     def subscribe_from_latest(self, bookmark_path: str, as_of: Column | None = None) -> DataFrame:
         """Stream only what lies beyond the topic's end at the first call with this ``bookmark_path``.
 
-        With ``as_of`` the end is that of the messages which had arrived before that time.
+        With ``as_of`` the end is that of the messages which had arrived before that time. The
+        bookmark has one row per partition of the topic, so it is broadcast.
         """
         backlog = self.read() if as_of is None else self.read().where(F.col("arrival_ts") < as_of)
         bookmark = Table(self.spark, bookmark_path, "src_partition INT, next_offset BIGINT")
         bookmark.add("first-start", _next_offsets(backlog))
         return (
             self.subscribe()
-            .join(bookmark.read(), "src_partition", "left")
+            .join(F.broadcast(bookmark.read()), "src_partition", "left")
             .where("coalesce(src_offset >= next_offset, true)")
             .drop("next_offset")
         )

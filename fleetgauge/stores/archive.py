@@ -1,6 +1,5 @@
 """The typed archive: one row per host and second, split by day, with merge and retention."""
 
-import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,7 +10,7 @@ from fleetgauge.functions.clock import MINUTE, slot_start, utc_date
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.scratch import pin
 from fleetgauge.schema import METRIC_COLUMNS, METRICS_DDL
-from fleetgauge.stores.table import DayTable, Table
+from fleetgauge.stores.table import DayTable, Table, new_label
 
 KEY = ("host_id", "ts")
 
@@ -20,12 +19,16 @@ LATEST_ARRIVAL = {"arrival_ts": "TIMESTAMP"}
 LATEST_CAPTURE = {"capture_id": "BIGINT", "line_no": "BIGINT"}
 
 _SUMMARY_MEASURES = ("n_samples", *METRIC_COLUMNS)
-_SUMMARY_SCHEMA = "host_id BIGINT, period_start TIMESTAMP, " + ", ".join(f"{c} BIGINT" for c in _SUMMARY_MEASURES)
+# ``counted`` has a bit for each second of the minute whose sample is in the sums.
+_SUMMARY_SCHEMA = "host_id BIGINT, period_start TIMESTAMP, " + ", ".join(
+    f"{column} BIGINT" for column in (*_SUMMARY_MEASURES, "counted")
+)
+_OWN_BIT = f"shiftleft(1L, int(pmod(unix_seconds(ts), {MINUTE})))"
 
 
 def _add_up(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("host_id", "period_start").agg(
-        *(F.expr(f"sum({column}) AS {column}") for column in _SUMMARY_MEASURES)
+        *(F.expr(f"sum({column}) AS {column}") for column in _SUMMARY_MEASURES), F.expr("bit_or(counted) AS counted")
     )
 
 
@@ -37,7 +40,8 @@ class Archive:
     """Per-second samples, and the per-minute sums that replace them once they have expired.
 
     A stored sample gives way only to one that is strictly greater in the ``precedence`` columns.
-    Merging is therefore safe to repeat, and the order of merges does not matter.
+    Merging is therefore safe to repeat, and the order of merges does not matter. A second that has
+    gone into its minute's sums is final: any further sample for it is stale.
     """
 
     def __init__(self, spark: SparkSession, path: str, precedence: Mapping[str, str] = LATEST_ARRIVAL):
@@ -60,17 +64,17 @@ class Archive:
         incoming = pin(
             samples.select(*KEY, *self.precedence, *METRIC_COLUMNS).withColumn("sample_date", utc_date("ts"))
         )
-        if not self.seconds.day_folders():
+        if not self.seconds.day_folders() and not self.minutes.parts():
             self.seconds.replace_days(incoming)
             return incoming.select(*KEY, F.lit("inserted").alias("merge_action"))
 
         rank = F.struct(*self.precedence)
         stored = self.seconds.read(_days_of(incoming)).select(*KEY, rank.alias("_stored"))
-        action = F.when(F.col("_stored").isNull(), "inserted").when(rank > F.col("_stored"), "updated")
+        action = F.when(F.col("_is_counted"), "stale").when(F.isnull("_stored"), "inserted")
         judged = pin(
-            join_null_safe(incoming, stored, KEY, "left")
-            .withColumn("merge_action", action.otherwise("stale"))
-            .drop("_stored")
+            join_null_safe(self._with_is_counted(incoming), stored, KEY, "left")
+            .withColumn("merge_action", action.when(rank > F.col("_stored"), "updated").otherwise("stale"))
+            .drop("_stored", "_is_counted")
         )
         winners = judged.where("merge_action <> 'stale'").drop("merge_action")
         changed_days = _days_of(winners)
@@ -83,19 +87,39 @@ class Archive:
     def expire(self, before: date) -> None:
         """Replace the samples of all days before ``before`` by per-minute summaries.
 
-        The days are removed only once their summaries are stored. Those are labelled after the
-        folders that they sum up, so running again after a crash in between counts nothing twice.
+        The days are removed only once their summaries are stored. Those know which seconds they
+        hold, so running again after a crash in between counts nothing twice.
         """
-        expired = {day: folder for day, folder in sorted(self.seconds.day_folders().items()) if day < before}
+        expired = [day for day in self.seconds.day_folders() if day < before]
         if not expired:
             return
-        versions = " ".join(folder.removeprefix(self.seconds.folder.path) for folder in expired.values())
-        samples = self.seconds.read(expired).withColumns(
-            {"period_start": slot_start("ts", MINUTE), "n_samples": F.lit(1)}
-        )
-        self.minutes.add(hashlib.sha256(versions.encode()).hexdigest(), _add_up(samples))
+        samples = self._with_is_counted(self.seconds.read(expired)).where("NOT _is_counted")
+        summands = {"period_start": slot_start("ts", MINUTE), "n_samples": F.lit(1), "counted": F.expr(_OWN_BIT)}
+        self.minutes.add(new_label(), _add_up(samples.withColumns(summands)))
         self.seconds.remove_days(expired)
 
+    def superseded(self) -> list[str]:
+        """The folders of expired and replaced days and of merged summaries, which a clean-up may delete."""
+        return self.seconds.superseded() + self.minutes.superseded()
+
+    def _with_is_counted(self, samples: DataFrame) -> DataFrame:
+        """Add ``_is_counted``: whether a sample's second is in the sums of its minute."""
+        parts = self.minutes.parts()
+        if not parts:
+            return samples.withColumn("_is_counted", F.lit(False))
+        minute = ["host_id", "period_start"]
+        placed = samples.withColumn("period_start", slot_start("ts", MINUTE))
+        first, last = placed.selectExpr("unix_seconds(min(period_start))", "unix_seconds(max(period_start))").first()
+        masks = (
+            self.minutes.read_unfolded(parts)
+            .where(F.col("period_start").between(*(F.timestamp_seconds(F.lit(end or 0)) for end in (first, last))))
+            .groupBy(*minute)
+            .agg(F.expr("bit_or(counted) AS counted"))
+        )
+        is_counted = F.expr(f"coalesce((counted & {_OWN_BIT}) <> 0, false)")
+        joined = join_null_safe(placed, masks, minute, "left")
+        return joined.withColumn("_is_counted", is_counted).drop("period_start", "counted")
+
     def read_all_resolutions(self) -> DataFrame:
         """Expired minutes as means, and the remaining samples as they are."""
         minutes = self.minutes.read().selectExpr(

@@ -1,20 +1,20 @@
-"""The document index: JSON lines that are only ever appended."""
+"""The document index: JSON lines that are appended and never overwritten."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
 from fleetgauge.schema import METRICS_TOPIC
-from fleetgauge.stores.table import Table
+from fleetgauge.stores.table import SampleTable
 
 # A document's text is stored as a string, so that even a broken one is kept exactly. The other
 # fields say where it came from, as far as that is known.
 _SCHEMA = """
     doc_id STRING, host_id BIGINT, doc STRING, ts TIMESTAMP, indexed_ts TIMESTAMP, arrival_ts TIMESTAMP,
-    batch_id BIGINT, src_partition INT, src_offset BIGINT, capture_id BIGINT, line_no BIGINT
+    batch_id BIGINT, src_partition INT, src_offset BIGINT, capture_id BIGINT, line_no BIGINT, recovered BOOLEAN
 """
 
 
-class DocumentIndex(Table):
+class DocumentIndex(SampleTable):
     """One document per sample, created on first use. Equal samples stay separate documents."""
 
     def __init__(self, spark: SparkSession, path: str, topic: str = METRICS_TOPIC, time_format: str = DISPLAY_TIME):

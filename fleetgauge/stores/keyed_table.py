@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.cells import current_rows, current_versions, holds_metric, to_cells, to_rows
 from fleetgauge.plans.picks import last_row
-from fleetgauge.schema import CELLS_DDL, POSITION, ROW_KEY
-from fleetgauge.stores.table import Table
+from fleetgauge.schema import CELLS_DDL, LINE_ORDER, LINE_ORDER_DDL, ROW_KEY
+from fleetgauge.stores.table import SampleTable, Table
 
 # What makes one write later than another. Rows that the table was created with have none.
-WRITE_ORDER = ("batch_id", *POSITION)
+WRITE_ORDER = ("batch_id", *LINE_ORDER)
 
-_ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, src_partition INT, src_offset BIGINT"
+_ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, {LINE_ORDER_DDL}"
 _CELL_SCHEMA = "host_id BIGINT, row_key STRING, family STRING, qualifier STRING, cell_value BINARY"
 
 
@@ -30,7 +30,9 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = Table(spark, f"{path}/rows", _ROW_SCHEMA, fold=lambda rows: last_row(rows, ROW_KEY, WRITE_ORDER))
+        self.rows = SampleTable(
+            spark, f"{path}/rows", _ROW_SCHEMA, fold=lambda rows: last_row(rows, ROW_KEY, WRITE_ORDER)
+        )
         self.other_cells = Table(spark, f"{path}/other_cells", _CELL_SCHEMA)
 
     def create_if_absent(self, history: DataFrame | None = None) -> None:
@@ -44,6 +46,10 @@ class KeyedTable:
         """Write each sample's cells under its ``host_id`` and the row key of its ``ts``."""
         self.rows.add(label, to_rows(latest_writes(samples), ["host_id", *WRITE_ORDER]))
 
+    def withdraw(self, label: str, messages: DataFrame) -> None:
+        """Take back the cells that these messages wrote. What they overwrote must be written again."""
+        self.rows.withdraw(label, messages)
+
     def read(self) -> DataFrame:
         """The current version of every cell."""
         return to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)

@@ -1,52 +1,61 @@
-"""Listing folders that gain an entry with every step of a stream.
+"""What a running stream keeps about its stores from one step to the next.
 
-At two seconds a step that is 43,200 entries a day, and listing them soon takes longer than the
-step itself. A running stream is the only writer of its folders, so it lists each of them once and
-from then on notes what it adds. Everyone else, and the same job after a restart, lists afresh.
+At two seconds a step a store gains 43,200 parts a day, and listing them soon takes longer than the
+step itself. A running stream is the only writer of its stores, so it lists each of them once and
+then follows its own writes. It also merges small parts between its steps, on a thread of its own.
+Everyone else, and the same job after a restart, lists afresh and merges at once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Generic, TypeVar
-
-from fleetgauge.filesystem import Location
-
-Entry = TypeVar("Entry")
-Listings = dict[str, list]
-
-_remembered: ContextVar[Listings | None] = ContextVar("remembered_listings", default=None)
-
-
-@contextmanager
-def remembering(listings: Listings) -> Iterator[None]:
-    """Answer from ``listings`` inside the block. Nobody else may add to those folders meanwhile."""
-    token = _remembered.set(listings)
-    try:
-        yield
-    finally:
-        _remembered.reset(token)
-
-
-class Listing(Generic[Entry]):
-    """The entries of ``folder``. ``parse`` reads one from its name, or gives None to skip it."""
-
-    def __init__(self, folder: Location, parse: Callable[[str], Entry | None]):
-        self._folder = folder
-        self._parse = parse
-
-    def read(self) -> Sequence[Entry]:
-        listings = self._listings()
-        if self._folder.path not in listings:
-            entries = map(self._parse, self._folder.names())
-            listings[self._folder.path] = [entry for entry in entries if entry is not None]
-        return listings[self._folder.path]
-
-    def note(self, entry: Entry) -> None:
-        """Record an entry that has just been made."""
-        self._listings().get(self._folder.path, []).append(entry)
-
-    @staticmethod
-    def _listings() -> Listings:
-        listings = _remembered.get()
-        return {} if listings is None else listings
+from typing import TypeVar
+
+Listing = TypeVar("Listing")
+
+_running: ContextVar["Upkeep | None"] = ContextVar("upkeep", default=None)
+
+
+class Upkeep:
+    """The listings and pending merges of one run of a stream."""
+
+    def __init__(self) -> None:
+        self.listings: dict[str, object] = {}
+        self.due: list[Callable[[], None]] = []
+        self._worker = ThreadPoolExecutor(1, "merges")
+        self._started: list[Future] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Run a step, and then start the merges that it made due. One that has failed fails the next step."""
+        self.wait(block=False)
+        token = _running.set(self)
+        try:
+            yield
+        finally:
+            _running.reset(token)
+        self._started += map(self._worker.submit, self.due)
+        self.due.clear()
+
+    def wait(self, block: bool = True) -> None:
+        while self._started and (block or self._started[0].done()):
+            self._started.pop(0).result()
+
+
+def remembered(path: str, list_afresh: Callable[[], Listing]) -> Listing:
+    upkeep = _running.get()
+    if upkeep is None:
+        return list_afresh()
+    if path not in upkeep.listings:
+        upkeep.listings[path] = list_afresh()
+    return upkeep.listings[path]
+
+
+def when_idle(merge: Callable[[], None]) -> None:
+    """Do ``merge`` after the current step of a stream, or now if there is none."""
+    upkeep = _running.get()
+    if upkeep is None:
+        merge()
+    else:
+        upkeep.due.append(merge)

@@ -3,16 +3,19 @@
 A table is a folder of parts. Each write goes to a hidden folder and becomes a part by one
 rename, so readers never see half of it. A part carries the label of the write that made it,
 which makes a retried write a no-op. Parts are never changed or deleted: a DataFrame stays valid
-while the table moves on, and ``superseded`` lists what a clean-up policy may remove.
+while the table moves on, and ``superseded`` lists what a clean-up policy may remove. Small parts
+are merged into a hidden subfolder, so other tools that read the folder still see each row once.
 
 This needs one writer per table and a file system that renames folders atomically, as Spark's
 own streaming checkpoints do.
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Location
-from fleetgauge.stores.listing import Listing
+from fleetgauge.stores.listing import remembered, when_idle
 
 # This many parts of similar size are merged into one, so a read opens few of them.
 _MERGE_EVERY = 16
+_MERGED = "_merged"
 _PART_NAME = re.compile(r"part=(\d+)-(\d+)-(.+)")
 _OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}, "parquet": {}}
 # The rename already shows that a part is complete.
@@ -41,19 +45,48 @@ class Part(NamedTuple):
     first: int
     last: int
     label: str
+    is_merged: bool = False
 
     @property
     def name(self) -> str:
-        return f"part={self.first:010d}-{self.last:010d}-{self.label}"
+        return f"{f'{_MERGED}/' if self.is_merged else ''}part={self.first:010d}-{self.last:010d}-{self.label}"
 
 
-def _parse_part(name: str) -> Part | None:
-    match = _PART_NAME.fullmatch(name)
-    return Part(int(match[1]), int(match[2]), match[3]) if match else None
+def _list_parts(folder: Location) -> list[Part]:
+    """All parts that were ever written, in the order of their numbers."""
+    names = [(name, False) for name in folder.names()]
+    if (_MERGED, False) in names:
+        names += [(name, True) for name in (folder / _MERGED).names()]
+    matches = ((_PART_NAME.fullmatch(name), is_merged) for name, is_merged in names)
+    return sorted(Part(int(match[1]), int(match[2]), match[3], is_merged) for match, is_merged in matches if match)
 
 
-def _next_number(parts: Iterable[Part]) -> int:
-    return max((part.last + 1 for part in parts), default=0)
+class _Contents:
+    """The parts that make up a table now. Merging keeps them few, however many were written."""
+
+    def __init__(self, written: Sequence[Part]):
+        self.parts = self._current(written)
+        self._earlier_labels = {part.label for part in written}
+        self._lock = threading.Lock()
+
+    @property
+    def next_number(self) -> int:
+        return self.parts[-1].last + 1 if self.parts else 0
+
+    def has(self, label: str) -> bool:
+        return label in self._earlier_labels or any(part.label == label for part in self.parts)
+
+    def note(self, part: Part) -> None:
+        with self._lock:
+            self.parts = self._current([*self.parts, part])
+
+    @staticmethod
+    def _current(parts: Iterable[Part]) -> list[Part]:
+        current: list[Part] = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last, not part.is_merged)):
+            if not current or part.last > current[-1].last:
+                current.append(part)
+        return current
 
 
 class _PartFolder:
@@ -62,10 +95,9 @@ class _PartFolder:
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._format = file_format
-        self._listing = Listing(self.folder, _parse_part)
 
-    def _all_parts(self) -> Sequence[Part]:
-        return self._listing.read()
+    def _contents(self) -> _Contents:
+        return remembered(self.folder.path, lambda: _Contents(_list_parts(self.folder)))
 
     def _path(self, part: Part) -> str:
         return f"{self.folder.path}/{part.name}"
@@ -87,11 +119,13 @@ class _PartFolder:
         writer.save(staged.path, self._format, partitionBy=split_by or None)
         return staged
 
-    def _publish(self, staged: Location, part: Part) -> None:
+    def _publish(self, staged: Location, part: Part, contents: _Contents) -> None:
         if not re.fullmatch(r"[\w.-]+", part.label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {part.label!r}")
+        if part.is_merged:
+            (self.folder / _MERGED).make_folder()
         staged.move_to(self.folder / part.name)
-        self._listing.note(part)
+        contents.note(part)
 
     def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
@@ -122,14 +156,10 @@ class Table(_PartFolder):
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now, oldest first."""
-        current: list[Part] = []
-        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
-            if not current or part.last > current[-1].last:
-                current.append(part)
-        return current
+        return self._contents().parts
 
     def has(self, label: str) -> bool:
-        return any(part.label == label for part in self._all_parts())
+        return self._contents().has(label)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table as it is now, or just the given parts. An absent table is empty."""
@@ -143,21 +173,22 @@ class Table(_PartFolder):
 
     def add(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, creating the table on first use, unless ``label`` was added before."""
-        written = self._all_parts()
-        if any(part.label == label for part in written):
+        contents = self._contents()
+        if contents.has(label):
             return
-        number = _next_number(written)
-        self._write(Part(number, number, label), rows)
+        number = contents.next_number
+        self._write(Part(number, number, label), rows, contents)
         span = 1
-        while self._fold and (number + 1) % (span * _MERGE_EVERY) == 0:
+        while (number + 1) % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY
         if span > 1:
-            self._merge([part for part in self.parts() if part.first > number - span])
+            when_idle(partial(self._merge, number - span + 1, number, contents))
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
-        if not self.has(label):
-            self._write(Part(0, _next_number(self._all_parts()), label), rows)
+        contents = self._contents()
+        if not contents.has(label):
+            self._write(Part(0, contents.next_number, label), rows, contents)
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
@@ -165,21 +196,59 @@ class Table(_PartFolder):
         return self.read()
 
     def compact(self) -> None:
-        """Fold all parts into one, so that reading needs no shuffle."""
-        if self._fold:
-            self._merge(self.parts())
+        """Merge all parts into one, so that reading needs no shuffle."""
+        contents = self._contents()
+        self._merge(0, contents.next_number, contents)
 
     def superseded(self) -> list[str]:
         """Paths that the table no longer uses."""
-        current = set(self.parts())
-        return [self._path(part) for part in self._all_parts() if part not in current]
+        written = _list_parts(self.folder)
+        current = set(_Contents(written).parts)
+        return [self._path(part) for part in written if part not in current]
 
-    def _write(self, part: Part, rows: DataFrame) -> None:
-        self._publish(self._stage(self._conform(rows)), part)
+    def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
+        self._publish(self._stage(self._conform(rows)), part, contents)
 
-    def _merge(self, parts: Sequence[Part]) -> None:
+    def _merge(self, first: int, last: int, contents: _Contents) -> None:
+        parts = [part for part in contents.parts if first <= part.first and part.last <= last]
         if len(parts) > 1:
-            self._write(Part(parts[0].first, parts[-1].last, parts[-1].label), self.read(parts))
+            merged = Part(parts[0].first, parts[-1].last, parts[-1].label, is_merged=True)
+            self._write(merged, self.read(parts).hint("rebalance"), contents)
+
+
+class SampleTable(Table):
+    """A table from which the rows of single messages can be withdrawn again. Reading and merging leave them out."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, **options):
+        super().__init__(spark, path, schema, **options)
+        self._withdrawn = Table(spark, f"{path}/_withdrawn", "src_partition INT, src_offset BIGINT")
+
+    def withdraw(self, label: str, messages: DataFrame) -> None:
+        self._withdrawn.add(label, messages)
+
+    def read_unfolded(self, parts: Sequence[Part]) -> DataFrame:
+        rows, withdrawals = super().read_unfolded(parts), self._withdrawn.parts()
+        if not withdrawals:
+            return rows
+        return rows.join(self._withdrawn.read(withdrawals), self._withdrawn.schema.names, "left_anti").select(
+            *self.schema.names
+        )
+
+
+class DaySplitTable(Table):
+    """A table whose parts have a folder for each ``sample_date``, so that days are read without opening others."""
+
+    def read_unfolded(self, parts: Sequence[Part], days: Iterable[date] | None = None) -> DataFrame:
+        paths = [self._path(part) for part in parts]
+        if days is not None:
+            wanted = {f"day={(day - date(1970, 1, 1)).days}" for day in days}
+            listed = ((part, (self.folder / part.name).names()) for part in parts)
+            paths = [f"{self._path(part)}/{name}" for part, names in listed for name in names if name in wanted]
+        return self._load(paths, recursiveFileLookup="true")
+
+    def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
+        by_day = self._conform(rows).withColumn("day", F.unix_date("sample_date")).hint("rebalance", F.col("day"))
+        self._publish(self._stage(by_day, ["day"]), part, contents)
 
 
 class DayTable(_PartFolder):
@@ -190,7 +259,7 @@ class DayTable(_PartFolder):
 
     def _history(self) -> Iterable[tuple[date, str | None]]:
         """Each version of each day, oldest first: its folder, or None for a removal."""
-        for part in self._all_parts():
+        for part in _list_parts(self.folder):
             for name in (self.folder / part.name).names():
                 if name.startswith(self._DAY):
                     yield date.fromisoformat(name.removeprefix(self._DAY)), f"{self._path(part)}/{name}"
@@ -226,5 +295,5 @@ class DayTable(_PartFolder):
         return [path for _, path in self._history() if path and path not in current]
 
     def _commit(self, staged: Location, label: str) -> None:
-        number = _next_number(self._all_parts())
-        self._publish(staged, Part(number, number, label))
+        contents = self._contents()
+        self._publish(staged, Part(contents.next_number, contents.next_number, label), contents)

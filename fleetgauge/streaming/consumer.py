@@ -1,14 +1,14 @@
 """The consumer: parse the topic, choose samples, and write the keyed table and then the index."""
 
-import math
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import row_key
-from fleetgauge.operators.batching import assign_batches, first_per_batch
+from fleetgauge.operators.batching import assign_batches
+from fleetgauge.operators.dialects import accept_leniently
 from fleetgauge.operators.parsing import (
     IS_MALFORMED,
     NOISE,
@@ -20,8 +20,7 @@ from fleetgauge.operators.parsing import (
     valid_samples,
 )
 from fleetgauge.plans.scratch import cached
-from fleetgauge.plans.shaping import spread
-from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
+from fleetgauge.schema import LINE_ORDER, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.keyed_table import KeyedTable
 from fleetgauge.stores.quarantine import Quarantine
@@ -29,42 +28,41 @@ from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.ledger import BatchLedger
 
-# The quarantine's reason for a valid line that came after its batch had been stored.
-BATCH_CLOSED = "batch_closed"
-
 
 @dataclass(frozen=True)
 class Policy:
     """What a consumer stores. The defaults lose nothing.
 
-    keep: every sample, or only the first of each two-second batch.
+    keep: every sample, or only the first of each two seconds of arrival time.
     per_host: whether each host has its own row keys and batches, or the whole fleet shares them.
-    on_error: a malformed line is quarantined, or also fails its batch, or stops the job.
-    clock: batches are cut by each message's arrival time, or are the steps of the wall clock.
-    order: the columns that decide which line is first.
-    grace_seconds: how far arrivals must have moved past a batch before it is closed and stored.
-        None keeps batches open until ``Consumer.close_batches``, which suits an unordered export.
+    on_error: a malformed line is quarantined, or also fails its batch, or also stops the job there.
+    lenient: whether rolled-over dates, suffixed times and digits of any script are accepted.
+    revise: whether a line that comes late but lies earlier in its batch replaces the stored one.
+        That makes the stores independent of how the stream is cut, but needs stores in folders.
     """
 
     keep: Literal["all", "first"] = "all"
     per_host: bool = True
     on_error: Literal["quarantine", "fail_batch", "stop"] = "quarantine"
-    clock: Literal["arrival", "wall"] = "arrival"
-    order: tuple[str, ...] = POSITION
-    grace_seconds: int | None = None
+    lenient: bool = False
+    revise: bool = True
 
     def __post_init__(self) -> None:
-        choices = {
-            "keep": ("all", "first"),
-            "on_error": ("quarantine", "fail_batch", "stop"),
-            "clock": ("arrival", "wall"),
-        }
-        for name, allowed in choices.items():
+        for name, allowed in {"keep": ("all", "first"), "on_error": ("quarantine", "fail_batch", "stop")}.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         if self.on_error == "fail_batch" and self.keep != "first":
             raise ValueError("on_error='fail_batch' needs keep='first'")
 
+    def read_lines(self, messages: DataFrame) -> DataFrame:
+        """Each message as a classified line with its batch."""
+        lines = classify(to_lines(assign_batches(messages)))
+        return accept_leniently(lines) if self.lenient else lines
+
+
+# For a topic with one host: one sample per batch, read leniently, and a stop at whatever stays malformed.
+SINGLE_HOST = Policy(keep="first", per_host=False, on_error="stop", lenient=True)
+
 
 @dataclass(frozen=True)
 class Stores:
@@ -80,89 +78,104 @@ class Stores:
             Quarantine(spark, f"{path}/quarantine"),
         )
 
+    @property
+    def can_withdraw(self) -> bool:
+        return isinstance(self.table, KeyedTable) and isinstance(self.index, DocumentIndex)
+
     def write(self, label: str, samples: DataFrame, per_host: bool = True) -> None:
         """Write the table and then the index. Without ``per_host`` all hosts share the row keys."""
-        self.table.upsert(label, samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long")))
+        self.upsert(label, samples, per_host)
         self.index.append(label, samples)
 
+    def upsert(self, label: str, samples: DataFrame, per_host: bool) -> None:
+        self.table.upsert(label, samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long")))
+
 
 class Consumer(StreamJob):
-    """Takes a stream of topic messages. A step or batch without a sample writes nothing."""
+    """Takes a stream of topic messages, and stores each step at once. One without a sample writes nothing."""
 
     def __init__(self, spark: SparkSession, stores: Stores, checkpoint: str, policy: Policy = Policy()):
         super().__init__(checkpoint)
+        if policy.keep == "first" and policy.revise and not stores.can_withdraw:
+            raise ValueError("a remote store cannot take a sample back, so keep='first' needs revise=False")
         self.stores = stores
         self.policy = policy
-        waits_for_batches = policy.keep == "first" and policy.clock == "arrival"
-        self._ledger = BatchLedger(spark, f"{checkpoint}/batches", self._choose) if waits_for_batches else None
+        self._hosts = ["host_id"] if policy.per_host else []
+        self._ledger = BatchLedger(spark, f"{checkpoint}/choices", ["batch_id", *self._hosts])
+        self._stops = Quarantine(spark, f"{checkpoint}/stops")
         stores.table.create_if_absent()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a stream the current time is that of the step, and stays the same when it is repeated.
-        clock = "arrival_ts" if self.policy.clock == "arrival" else "current_timestamp()"
-        return classify(to_lines(assign_batches(stream, clock)))
+        return self.policy.read_lines(stream)
 
     def write_step(self, rows: DataFrame, label: str) -> None:
-        if self._ledger is None or not self._ledger.has(label):
-            with cached(self._mark_late(rows)) as lines:
-                self._write_lines(lines, label)
-        if self._ledger and self.policy.grace_seconds is not None:
-            self._ledger.close(1 + math.ceil(self.policy.grace_seconds / BATCH_SECONDS), self._store_chosen)
-
-    def close_batches(self) -> None:
-        """Store the batches that are still open. Call this once no more of their messages can come."""
-        if self._ledger:
-            self._ledger.close(0, self._store_chosen)
+        with cached(rows.withColumn("line", F.expr(f"if({IS_MALFORMED}, line, NULL)"))) as lines:
+            self.write_lines(lines, label)
 
     def batch_report(self) -> DataFrame:
-        """What became of each closed batch: written, failed with its first bad line, or empty.
+        """What became of each batch: written, failed with its first bad line, or empty.
 
         Batches without a sample are listed only under ``on_error='fail_batch'``.
         """
-        if self._ledger is None:
-            raise ValueError("batches are recorded only for keep='first' with clock='arrival'")
+        if self.policy.keep != "first":
+            raise ValueError("batches are recorded only for keep='first'")
         return self._ledger.read().select(
             "batch_id",
-            *(["host_id"] if self.policy.per_host else []),
+            *self._hosts,
             F.expr(f"CASE outcome WHEN '{VALID}' THEN 'written' WHEN '{NOISE}' THEN 'empty' ELSE 'failed' END status"),
             *(F.expr(f"if(outcome = '{NOISE}', NULL, {column}) AS {column}") for column in POSITION),
             F.when(F.col("outcome") == VALID, row_key("ts")).alias("row_key"),
             F.expr(f"if({IS_MALFORMED}, outcome, NULL) AS reason"),
         )
 
-    def _mark_late(self, lines: DataFrame) -> DataFrame:
-        """Reject the samples of closed batches. Only rejects keep their text."""
-        if self._ledger:
-            is_late = f"outcome = '{VALID}' AND batch_id <= {self._ledger.closed_through()}"
-            lines = lines.withColumn("outcome", F.expr(f"if({is_late}, '{BATCH_CLOSED}', outcome)"))
-        return lines.withColumn("line", F.expr(f"if({IS_MALFORMED}, line, NULL)"))
-
-    def _write_lines(self, lines: DataFrame, label: str) -> None:
-        n_valid, n_rejects, newest_batch = lines.selectExpr(
-            f"count_if(outcome = '{VALID}')", f"count_if({IS_MALFORMED})", "max(batch_id)"
-        ).first()
-        if n_rejects:
+    def write_lines(self, lines: DataFrame, label: str) -> None:
+        step = self._summary(lines)
+        if step.first_bad_batch is not None and (self.policy.on_error == "stop" or self._stops.has(label)):
+            # The batches before a stop are a step of their own, so that a consumer which is
+            # restarted with another policy goes on from the bad line and repeats nothing.
+            before = lines.where(f"batch_id < {step.first_bad_batch}")
+            self._store(before, f"{label}-before-stop", self._summary(before))
+            lines = lines.where(f"coalesce(batch_id >= {step.first_bad_batch}, true)")
+            self._stops.add(label, rejects(lines).orderBy("batch_id", *LINE_ORDER).limit(1))
+            step = self._summary(lines)
+        if step.n_rejects:
             if self.policy.on_error == "stop":
-                require_well_formed(lines.where(f"outcome <> '{BATCH_CLOSED}'"))
+                require_well_formed(lines, "batch_id", *LINE_ORDER)
             self.stores.quarantine.add(label, rejects(lines))
-        if self._ledger:
-            if newest_batch is not None:
-                self._ledger.enter(label, lines.where(f"batch_id > {self._ledger.closed_through()}"), newest_batch)
-        elif n_valid and self.policy.keep == "all":
-            self.stores.write(label, valid_samples(lines), self.policy.per_host)
-        elif n_valid:
-            self._store_chosen(label, self._choose(lines))
-
-    def _choose(self, lines: DataFrame) -> DataFrame:
-        """The line that speaks for each batch. If a bad line fails a batch, that line comes first."""
-        order = [*self.policy.order, *(column for column in POSITION if column not in self.policy.order)]
-        if self.policy.on_error == "fail_batch":
-            order.insert(0, F.expr(f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END"))
-        else:
-            lines = lines.where(f"outcome = '{VALID}'")
-        return first_per_batch(lines, ["host_id"] if self.policy.per_host else [], order)
-
-    def _store_chosen(self, label: str, chosen: DataFrame) -> None:
-        with cached(spread(valid_samples(chosen))) as samples:
-            if samples.count():
-                self.stores.write(label, samples, self.policy.per_host)
+        self._store(lines, label, step)
+
+    @staticmethod
+    def _summary(lines: DataFrame) -> Row:
+        return lines.selectExpr(
+            f"count_if(outcome = '{VALID}') AS n_valid",
+            f"count_if({IS_MALFORMED}) AS n_rejects",
+            f"min(batch_id) FILTER (WHERE {IS_MALFORMED}) AS first_bad_batch",
+            "min(batch_id) AS first_batch",
+            "max(batch_id) AS last_batch",
+        ).first()
+
+    def _store(self, lines: DataFrame, label: str, step: Row) -> None:
+        if self.policy.keep == "all":
+            if step.n_valid:
+                self.stores.write(label, valid_samples(lines), self.policy.per_host)
+        elif step.first_batch is not None and not self._ledger.has(label):
+            contenders = "batch_id IS NOT NULL" if self.policy.on_error == "fail_batch" else f"outcome = '{VALID}'"
+            lines = lines.where(contenders).drop("line")
+            with cached(self._ledger.changes(lines, step.first_batch, step.last_batch, self.policy.revise)) as changes:
+                self._store_changes(changes, label)
+
+    def _store_changes(self, changes: DataFrame, label: str) -> None:
+        """The ledger is written last. Until then a repeated step comes to the same changes."""
+        n_changes, n_samples, n_displaced = changes.selectExpr(
+            "count(*)", f"count_if(outcome = '{VALID}')", "count(displaces)"
+        ).first()
+        if n_samples:
+            self.stores.write(label, valid_samples(changes.drop("displaces")), self.policy.per_host)
+        if n_displaced:
+            displaced = changes.where("displaces IS NOT NULL").select("displaces.*")
+            uncovered = self._ledger.samples_under(displaced.select(*self._hosts, "ts"), but=displaced)
+            self.stores.table.withdraw(label, displaced)
+            self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
+            self.stores.index.withdraw(label, displaced)
+        if n_changes:
+            self._ledger.add(label, changes)

@@ -1,13 +1,12 @@
 """What all streaming jobs share: saved progress, and steps that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.plans.scratch import scratch_scope
-from fleetgauge.stores.listing import Listings, remembering
+from fleetgauge.stores.listing import Upkeep
 
 
 class StreamJob(ABC):
@@ -21,6 +20,7 @@ class StreamJob(ABC):
 
     def __init__(self, checkpoint: str):
         self.checkpoint = checkpoint
+        self._upkeep = Upkeep()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the stream itself."""
@@ -33,9 +33,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
         """Start a step ``every_seconds``, or without that work off what is there and then stop."""
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        self._upkeep.wait()
+        self._upkeep = Upkeep()
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(partial(self._run_step, listings={}))
+            .writeStream.foreachBatch(self._run_step)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
@@ -45,11 +47,16 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> None:
         """Work off everything that the stream holds beyond the saved progress."""
         self.start(stream).awaitTermination()
+        self.finish_merges()
 
-    def _run_step(self, rows: DataFrame, number: int, listings: Listings) -> None:
+    def finish_merges(self) -> None:
+        """Wait for the merges that the steps left to the background. Others may write the stores after this."""
+        self._upkeep.wait()
+
+    def _run_step(self, rows: DataFrame, number: int) -> None:
         # A new checkpoint counts its steps from 0 again, but also has a new query id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(), remembering(listings):
+        with scratch_scope(), self._upkeep.step():
             self.write_step(rows, f"{query_id}-{number}")
 
 

@@ -1,84 +1,64 @@
-"""Which line speaks for each batch, when batches are cut by arrival time.
+"""Which line speaks for each two-second batch.
 
-The steps of a stream and the two-second batches do not line up: a batch's messages may come in
-several steps. Each step therefore only enters its candidates here, and a batch reaches the stores
-when it is closed. That is why the stores' content does not depend on how the stream is cut.
+The steps of a stream and the batches do not line up: a batch's messages may come in several steps,
+in any order and any time later. The ledger therefore never closes a batch. It holds each batch's
+choice so far, and a step changes only the batches for which it has a better line.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.filesystem import Location
-from fleetgauge.schema import METRICS_DDL
-from fleetgauge.stores.listing import Listing
-from fleetgauge.stores.table import Part, Table
-
-_SCHEMA = f"""
-    batch_id BIGINT, host_id BIGINT, src_partition INT, src_offset BIGINT, capture_id BIGINT, line_no BIGINT,
-    arrival_ts TIMESTAMP, outcome STRING, ts TIMESTAMP, {METRICS_DDL}
-"""
-_NOTHING = -(2**62)
-
-
-def _step_label(part: Part) -> str:
-    return part.label.rpartition(".")[0]
-
-
-def _newest_batch(part: Part) -> int:
-    return int(part.label.rpartition(".")[2])
+from fleetgauge.operators.parsing import NOISE, VALID
+from fleetgauge.plans.joins import join_null_safe
+from fleetgauge.plans.picks import first_row
+from fleetgauge.schema import LINE_ORDER, LINE_ORDER_DDL, METRICS_DDL, POSITION
+from fleetgauge.stores.table import Table
 
+_SCHEMA = f"batch_id BIGINT, host_id BIGINT, {LINE_ORDER_DDL}, outcome STRING, ts TIMESTAMP, {METRICS_DDL}"
 
-class BatchLedger:
-    """``choose`` reduces lines to one per batch, and must give the same when applied in stages."""
 
-    def __init__(self, spark: SparkSession, path: str, choose: Callable[[DataFrame], DataFrame]):
-        self._candidates = Table(spark, f"{path}/candidates", _SCHEMA)
-        self._closed = Location(spark, f"{path}/closed")
-        self._closings = Listing(self._closed, int)
-        self._stored = Location(spark, f"{path}/stored")
-        self._choose = choose
+def precedence() -> Column:
+    """The line with the lowest speaks for its batch: a malformed one, else a valid one, each in line order."""
+    kind = F.expr(f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END AS kind")
+    return F.struct(kind, *LINE_ORDER)
 
-    def has(self, label: str) -> bool:
-        return any(_step_label(part) == label for part in self._candidates.parts())
 
-    def enter(self, label: str, lines: DataFrame, newest_batch: int) -> None:
-        """Enter the candidates among a step's lines, all of which belong to open batches."""
-        self._candidates.add(f"{label}.{newest_batch}", self._choose(lines))
+class BatchLedger(Table):
+    """One line for each value of ``keys``, which are ``batch_id`` and possibly ``host_id``."""
 
-    def closed_through(self) -> int:
-        """The newest closed batch. All older ones are closed as well."""
-        return self._marks()[-1]
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, _SCHEMA, fold=self._choose)
+        self._keys = keys
 
-    def close(self, keep_open: int, store: Callable[[str, DataFrame], None]) -> None:
-        """Close all but the ``keep_open`` newest batches and pass their lines to ``store``.
+    def changes(self, lines: DataFrame, first_batch: int, last_batch: int, revise: bool) -> DataFrame:
+        """Those of a step's lines that now speak for their batch, each with the sample that it ``displaces``, if any.
 
-        The decision is written down first. If ``store`` then fails, the next call repeats it with
-        the same label and lines before it closes anything else.
+        Without ``revise`` a batch keeps the line that it has, unless that is noise. Only entries
+        from ``first_batch`` to ``last_batch`` are read, so a step costs little however long the past.
         """
-        self._store_last_closed(store)
-        newest = max(map(_newest_batch, self._candidates.parts()), default=_NOTHING)
-        if newest - keep_open > self.closed_through():
-            (self._closed / str(newest - keep_open)).make_folder()
-            self._closings.note(newest - keep_open)
-            self._store_last_closed(store)
-
-    def read(self) -> DataFrame:
-        """The line that speaks for each closed batch."""
-        return self._between(_NOTHING, self.closed_through())
-
-    def _marks(self) -> Sequence[int]:
-        return [_NOTHING, *sorted(self._closings.read())]
-
-    def _store_last_closed(self, store: Callable[[str, DataFrame], None]) -> None:
-        *older, last = self._marks()
-        receipt = self._stored / str(last)
-        if older and not receipt.exists():
-            first_step = _step_label(self._candidates.parts()[0])
-            store(f"{first_step}-through-{last}", self._between(older[-1], last))
-            receipt.make_folder()
-
-    def _between(self, after: int, through: int) -> DataFrame:
-        parts = [part for part in self._candidates.parts() if _newest_batch(part) > after]
-        lines = self._candidates.read(parts).where(f"batch_id > {after} AND batch_id <= {through}")
-        return self._choose(lines) if len(parts) > 1 else lines
+        entered = self.read_unfolded(self.parts()).where(F.col("batch_id").between(first_batch, last_batch))
+        standing = self._choose(entered).select(
+            *self._keys,
+            precedence().alias("_standing"),
+            F.when(F.col("outcome") == VALID, F.struct(*POSITION, "host_id", "ts")).alias("displaces"),
+        )
+        may_change = F.lit(True) if revise else F.expr("_standing.kind = 2")
+        contested = join_null_safe(self._choose(lines), standing, self._keys, "left")
+        wins = F.isnull("_standing") | (may_change & (precedence() < F.col("_standing")))
+        return contested.where(wins).drop("_standing")
+
+    def samples_under(self, keys: DataFrame, but: DataFrame) -> DataFrame:
+        """The chosen samples that agree with a row of ``keys`` in all its columns, except the messages ``but``.
+
+        An entry that a later one has replaced may match as well, so each match's whole batch is read.
+        """
+        entered = self.read_unfolded(self.parts())
+        batches = join_null_safe(entered, keys, keys.columns, "left_semi").select(*self._keys)
+        chosen = self._choose(join_null_safe(entered, batches, self._keys, "left_semi"))
+        matching = join_null_safe(chosen.where(F.col("outcome") == VALID), keys, keys.columns, "left_semi")
+        return matching.join(but, list(POSITION), "left_anti")
+
+    def _choose(self, lines: DataFrame) -> DataFrame:
+        return first_row(lines, self._keys, [precedence()])

@@ -1,7 +1,7 @@
 """Giving quarantined lines a second chance."""
 
-from fleetgauge.functions.cells import row_key, row_key_time
-from fleetgauge.operators.dialects import parse_leniently
+from fleetgauge.operators.dialects import accept_leniently
+from fleetgauge.operators.parsing import classify, valid_samples
 from fleetgauge.plans.scratch import pin, scratch_scope
 from fleetgauge.schema import POSITION
 from fleetgauge.stores.table import new_label
@@ -17,11 +17,9 @@ def recover_quarantined(stores: Stores, per_host: bool = True) -> int:
 
     The stores must be folders, and their consumer must be stopped: a store has one writer.
     """
-    lines = stores.quarantine.read().where("reason IN ('bad_int', 'bad_timestamp')")
-    # A date can roll over into a year that no row key spells.
-    readable = parse_leniently(lines).withColumn("row_key", row_key("ts")).where(row_key_time("row_key").isNotNull())
+    lines = stores.quarantine.read().where("reason IN ('bad_int', 'bad_timestamp')").drop("n_tokens")
     with scratch_scope():
-        samples = pin(readable)
+        samples = pin(valid_samples(accept_leniently(classify(lines))))
         # Narrowing the index to these few positions first spares it a shuffle.
         indexed = stores.index.read().select(*POSITION).join(samples, list(POSITION), "left_semi")
         unseen = pin(samples.join(indexed, list(POSITION), "left_anti"))

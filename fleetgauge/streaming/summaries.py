@@ -21,7 +21,7 @@ from fleetgauge.plans.picks import first_row, last_row
 from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.spans import merge_across_days, merge_within_days
 from fleetgauge.schema import ARRIVAL_ORDER, BATCH_SECONDS, METRIC_COLUMNS, METRICS_DDL, POSITION
-from fleetgauge.stores.table import Table
+from fleetgauge.stores.table import DaySplitTable, Table
 from fleetgauge.streaming.job import StreamJob
 
 
@@ -33,10 +33,11 @@ class Summary(StreamJob):
     """A table at ``path`` and, inside it, the progress of the stream that feeds it."""
 
     schema: str
+    layout: type[Table] = Table
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(f"{path}/_checkpoint")
-        self.table = Table(spark, path, self.schema, self.fold)
+        self.table = self.layout(spark, path, self.schema, self.fold)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """One step's partial result, from its prepared rows."""
@@ -187,6 +188,7 @@ class ResendFilter(Summary):
         src_partition INT, src_offset BIGINT, host_id BIGINT, arrival_ts TIMESTAMP, ts TIMESTAMP, {METRICS_DDL},
         sample_date DATE
     """
+    layout = DaySplitTable
     _IDENTITY = ("host_id", "ts", *METRIC_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -202,8 +204,7 @@ class ResendFilter(Summary):
         seconds = pin(samples.select("sample_date", "ts").distinct())
         days = [row.sample_date for row in seconds.select("sample_date").distinct().collect()]
         stored = (
-            self.table.read_unfolded(parts)
-            .where(F.col("sample_date").isin(days))
+            self.table.read_unfolded(parts, days)
             .join(seconds, "ts", "left_semi")
             .groupBy(*self._IDENTITY)
             .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_stored"))

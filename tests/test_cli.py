@@ -1,11 +1,16 @@
 """The command line, from shipped lines to stored samples."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from fleetgauge.cli import main
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.streaming.consumer import Stores
-from tests.support import at, line, message, write_file
+from tests.support import at, line, message, sample, write_file
 
 
 def test_list_describes_every_job(capsys):
@@ -56,3 +61,49 @@ def test_text_logs_reach_the_stores_once_as_they_are_shipped(spark, tmp_path):
     indexed = stores.index.read().select("host_id", "capture_id", "line_no").collect()
     assert sorted(map(tuple, indexed)) == [(7, 1, 3), (7, 1, 4), (7, 2, 3), (7, 2, 4)]
     assert (stores.table.rows.read().count(), stores.quarantine.read().count()) == (3, 2)
+
+
+@pytest.mark.parametrize("cores", [1, 5])
+def test_a_log_of_a_minute_stores_the_same_thirty_samples_at_any_core_count(spark, tmp_path, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "host_id=7.capture_id=1.log").write_text("".join(f"{line(at(n))}\n" for n in range(60)))
+    topic = f"--topic-folder={tmp_path}/topic"
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("logs", "lines", "audit")]
+    main(["collect", *folders, topic, f"--checkpoint={tmp_path}/collector"])
+    main(["consume", f"--stores={tmp_path}/stores", "--keep=first", topic, f"--checkpoint={tmp_path}/consumer"])
+    stored = Stores.in_folder(spark, f"{tmp_path}/stores").index.read()
+    assert sorted(row.line_no for row in stored.collect()) == list(range(1, 60, 2))
+
+
+def test_a_following_single_host_consumer_skips_the_backlog_and_stops_at_a_bad_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: spark)
+    write_file(tmp_path / "topic", "backlog", "topic_messages", [message(0, 0, line(at(0)))])
+    options = [f"--stores={tmp_path}/stores", f"--topic-folder={tmp_path}/topic", f"--checkpoint={tmp_path}/progress"]
+    texts = [line(at(2)).replace("09-30", "02-30"), line(at(3)), line(at(4)), "cut off 1", line(at(6))]
+    write_file(tmp_path, "live", "topic_messages", [message(n, n, text) for n, text in enumerate(texts, start=2)])
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(main, ["consume", "--single-host", "--follow", *options])
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (tmp_path / "live.parquet").rename(tmp_path / "topic" / "live.parquet")
+        with pytest.raises(StreamingQueryException, match="cut off 1"):
+            running.result(timeout=300)
+    rows = Stores.in_folder(spark, f"{tmp_path}/stores").table.rows.read().collect()
+    assert [(row.host_id, row.row_key) for row in rows] == [(None, "2024-3-01 23:59:02")]
+
+
+def test_an_alert_raised_in_one_run_is_cleared_in_the_next(spark, tmp_path):
+    for run, (idle, is_open) in enumerate([(0, True), (50, False)]):
+        rows = [message(n, n, line(at(n), cpu_idle=idle)) for n in range(5 * run, 5 * run + 5)]
+        write_file(tmp_path / "topic_messages.parquet", str(run), "topic_messages", rows)
+        out = f"{tmp_path}/alerts-{run}"
+        main(["run", "stream_saturation_alerts", f"--data={tmp_path}", f"--work={tmp_path}/work", f"--out={out}"])
+        assert [row.cleared_ts is None for row in spark.read.parquet(out).collect()] == [is_open]
+
+
+def test_expired_days_are_listed_as_superseded(spark, tmp_path, capsys):
+    write_file(tmp_path, "machine_samples", "machine_samples", [sample(1, 1, at(0))])
+    main(["run", "expire_old_samples", f"--data={tmp_path}", f"--work={tmp_path}/work", f"--out={tmp_path}/out"])
+    main(["superseded", f"--archive={tmp_path}/work/archive"])
+    assert [path.rpartition("/")[2] for path in capsys.readouterr().out.split()] == ["sample_date=2024-09-30"]

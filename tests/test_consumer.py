@@ -1,22 +1,29 @@
 """The consumer across steps, crashes and restarts. All lines are made up for the tests."""
 
 import os
+from collections import defaultdict
+from threading import current_thread
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.filesystem import Location
-from fleetgauge.jobs.expected import expected_sql
+from fleetgauge.jobs.catalog import all_jobs
+from fleetgauge.jobs.expected import complete_sql, expected_sql
 from fleetgauge.jobs.ingestion import ingest_live_topic, ingest_strict_batches
 from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.documents import from_documents
-from fleetgauge.sources.replay import replay
 from fleetgauge.sources.tables import STEP_BYTES_SETTING, table_path
-from fleetgauge.sources.topic import FolderTopic
+from fleetgauge.sources.topic import FolderTopic, KafkaTopic
+from fleetgauge.stores import table as tables
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
-from fleetgauge.streaming.consumer import BATCH_CLOSED, Consumer, Policy, Stores
+from fleetgauge.streaming.consumer import Consumer, Policy, Stores
 from fleetgauge.streaming.recovery import recover_quarantined
-from tests.support import assert_same_rows, at, files_below, line, message, query, write_file
+from tests.support import assert_same_rows, at, files_below, frame, line, message, query, records, write_file
 
 HEADER = " r b swpd free buff cache si so bi bo in cs us sy id wa st UTC"
 
@@ -76,25 +83,24 @@ def fail_once(monkeypatch, target, method: str) -> None:
     [
         ({"keep": "all"}, ("BCDEF", "ABCDEF")),
         ({"keep": "first", "per_host": False}, ("CE", "ACE")),
-        ({"keep": "first", "grace_seconds": 0}, ("CE", "ACE")),
-        ({"keep": "first", "clock": "wall"}, ("CE", "ACE")),
+        ({"keep": "first"}, ("CE", "ACE")),
+        ({"keep": "first", "revise": False}, ("CE", "ACE")),
     ],
 )
 def test_table_overwrites_and_index_appends(spark, tmp_path, policy, expected):
     rig = Rig(spark, tmp_path, **policy)
     for batch, texts in enumerate(BATCHES):
         rig.deliver(batch, *texts)
-        consumer = rig.run()
-    consumer.close_batches()
+        rig.run()
     assert rig.contents() == expected
     assert rig.stores.table.read().count() == 17 * len(expected[0])
 
     before = files_below(tmp_path / "stores")
-    rig.run().close_batches()
+    rig.run()
     assert files_below(tmp_path / "stores") == before
 
 
-@pytest.mark.parametrize("policy", [{"keep": "all"}, {"keep": "first", "grace_seconds": 0}])
+@pytest.mark.parametrize("policy", [{"keep": "all"}, {"keep": "first"}])
 def test_a_running_consumer_lists_each_folder_once(spark, settings, tmp_path, monkeypatch, policy):
     settings({STEP_BYTES_SETTING: "1"})
     rig = Rig(spark, tmp_path, **policy)
@@ -103,15 +109,28 @@ def test_a_running_consumer_lists_each_folder_once(spark, settings, tmp_path, mo
         os.utime(tmp_path / "topic" / f"{rig.offset}.parquet", (batch + 1, batch + 1))
     listed, names = [], Location.names
     monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
-    consumer = rig.run()
+    rig.run()
     assert listed and len(listed) == len(set(listed))
-
-    consumer.close_batches()
     assert rig.contents() == ("ABCD", "ABCD")
     assert [part.last for part in rig.stores.index.parts()] == [0, 1, 2, 3]
     assert len(rig.stores.quarantine.parts()) == 4
 
 
+def test_parts_are_merged_outside_the_steps_and_other_tools_see_each_row_once(spark, settings, tmp_path, monkeypatch):
+    settings({STEP_BYTES_SETTING: "1"})
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    threads, merge = set(), tables.Table._merge
+    monkeypatch.setattr(tables.Table, "_merge", lambda *args: threads.add(current_thread().name) or merge(*args))
+    rig = Rig(spark, tmp_path, keep="first")
+    for batch, letter in enumerate("ABCDE"):
+        rig.deliver(batch, named(letter, batch))
+    rig.run()
+    assert threads == {"merges_0"}
+    assert [(part.first, part.last) for part in rig.stores.index.parts()] == [(0, 3), (4, 4)]
+    assert rig.contents() == ("ABCDE", "ABCDE")
+    assert spark.read.json(str(tmp_path / "stores" / "index")).count() == 5
+
+
 @pytest.mark.parametrize("per_host", [True, False])
 def test_recovered_lines_take_the_place_that_their_messages_had(spark, tmp_path, monkeypatch, per_host):
     rig = Rig(spark, tmp_path, per_host=per_host)
@@ -135,41 +154,80 @@ def test_recovered_lines_take_the_place_that_their_messages_had(spark, tmp_path,
 def test_a_batch_of_noise_writes_nothing(spark, tmp_path, keep):
     rig = Rig(spark, tmp_path, keep=keep)
     rig.deliver(0, "", "procs")
-    rig.run().close_batches()
+    rig.run()
     assert files_below(tmp_path / "stores") == {}
     assert (tmp_path / "stores" / "table").is_dir()
 
 
 @pytest.mark.parametrize(("on_error", "stored"), [("quarantine", "GH"), ("fail_batch", "H")])
 def test_a_bad_line_in_a_later_step_of_its_batch(spark, tmp_path, on_error, stored):
-    rig = Rig(spark, tmp_path, keep="first", on_error=on_error, grace_seconds=0)
+    rig = Rig(spark, tmp_path, keep="first", on_error=on_error)
     for batch, text in ((0, named("G", 5)), (0, HEADER), (1, named("H", 6))):
         rig.deliver(batch, text)
-        consumer = rig.run()
-    consumer.close_batches()
+        rig.run()
     assert rig.contents() == (stored, stored)
     assert rig.reasons() == ["too_few_tokens"]
 
 
-def test_stopping_on_a_bad_line_writes_nothing_of_its_step(spark, tmp_path):
-    rig = Rig(spark, tmp_path, on_error="stop")
-    rig.deliver(0, named("G", 5), None)
+@pytest.mark.parametrize("keep", ["all", "first"])
+def test_a_stop_stores_the_batches_before_the_bad_line_and_a_restart_the_rest(spark, tmp_path, keep):
+    rig = Rig(spark, tmp_path, keep=keep, on_error="stop")
+    for batch, texts in enumerate([[named("F", 4)], [named("G", 5), None], [named("H", 6), HEADER]]):
+        rig.deliver(batch, *texts)
     with pytest.raises(StreamingQueryException, match="null_value"):
         rig.run()
-    assert files_below(tmp_path / "stores") == {}
+    assert rig.contents() == ("F", "F")
+    rig.policy = Policy(keep=keep)
+    rig.run()
+    assert rig.contents() == ("FGH", "FGH") and rig.reasons() == ["null_value", "too_few_tokens"]
 
 
-def test_batches_are_stored_as_they_close_and_latecomers_are_quarantined(spark, tmp_path):
-    rig = Rig(spark, tmp_path, keep="first", grace_seconds=2)
-    steps = [(0, "B", 1, ""), (1, "C", 0, ""), (0, "A", 0, ""), (2, "D", 0, "A"), (0, "Z", 0, "A"), (9, "E", 0, "ACD")]
-    for batch, letter, partition, stored in steps:
+@pytest.mark.parametrize(("revise", "stored"), [(True, ["B", "BC", "AC", "AC"]), (False, ["B", "BC", "BC", "BC"])])
+def test_a_late_line_that_lies_earlier_in_its_batch(spark, tmp_path, revise, stored):
+    rig = Rig(spark, tmp_path, keep="first", revise=revise)
+    for (batch, letter, partition), expected in zip([(0, "B", 1), (900, "C", 0), (0, "A", 0), (0, "Z", 0)], stored):
         rig.deliver(batch, named(letter, ord(letter)), partition=partition)
         rig.run()
-        assert rig.contents() == (stored, stored)
-    assert rig.reasons() == [BATCH_CLOSED]
+        assert rig.contents() == (expected, expected)
+    assert rig.reasons() == []
+
+
+def test_a_withdrawn_sample_uncovers_the_one_that_it_overwrote(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, keep="first")
+    rig.deliver(0, named("A", 0))
+    rig.deliver(1, named("B", 0), partition=1)
+    rig.run()
+    assert rig.contents() == ("B", "AB")
+    rig.deliver(1, named("C", 1))
+    fail_once(monkeypatch, rig.stores.index, "withdraw")
+    with pytest.raises(StreamingQueryException, match="made up"):
+        rig.run()
+    rig.run()
+    assert rig.contents() == ("AC", "AC")
+    rig.stores.table.rows.compact()
+    assert rig.contents() == ("AC", "AC")
 
 
-@pytest.mark.parametrize("policy", [{"keep": "all"}, {"keep": "first", "grace_seconds": 0}])
+def test_a_message_dated_a_year_ahead_costs_no_other_sample(spark, tmp_path):
+    rig = Rig(spark, tmp_path, keep="first")
+    rig.deliver(16_000_000, "procs", named("Z", 99))
+    rig.run()
+    for batch, letter in enumerate("AB"):
+        rig.deliver(batch, named(letter, batch))
+    rig.run()
+    assert rig.contents() == ("ABZ", "ABZ") and rig.reasons() == []
+
+
+@pytest.mark.parametrize("keep", ["all", "first"])
+def test_a_lenient_consumer_stores_february_30(spark, tmp_path, keep):
+    rig = Rig(spark, tmp_path, keep=keep, lenient=True)
+    rig.deliver(0, HEADER, named("A", 0).replace("09-30", "02-30"))
+    rig.run()
+    assert [row.row_key for row in rig.stores.table.rows.read().collect()] == ["2024-3-01 23:59:00"]
+    assert rig.contents() == ("A", "A") and rig.reasons() == ["too_few_tokens"]
+
+
+@pytest.mark.parametrize("policy", [{"keep": "all"}, {"keep": "first"}])
 @pytest.mark.parametrize(("store", "method"), [("quarantine", "add"), ("table", "upsert"), ("index", "append")])
 def test_a_crash_before_any_write_is_repaired_by_a_restart(spark, tmp_path, monkeypatch, policy, store, method):
     rig = Rig(spark, tmp_path, **policy)
@@ -179,24 +237,11 @@ def test_a_crash_before_any_write_is_repaired_by_a_restart(spark, tmp_path, monk
     with pytest.raises(StreamingQueryException, match="made up"):
         rig.run()
     rig.deliver(2, named("C", 2))
-    rig.run().close_batches()
+    rig.run()
     assert rig.contents() == ("ABC", "ABC")
     assert rig.reasons() == ["too_few_tokens"]
 
 
-def test_a_crash_while_closing_is_repaired_before_more_is_closed(spark, tmp_path, monkeypatch):
-    rig = Rig(spark, tmp_path, keep="first")
-    rig.deliver(0, named("A", 0))
-    consumer = rig.run()
-    fail_once(monkeypatch, rig.stores.index, "append")
-    with pytest.raises(RuntimeError):
-        consumer.close_batches()
-    assert rig.contents() == ("A", "")
-    rig.deliver(1, named("B", 1))
-    rig.run().close_batches()
-    assert rig.contents() == ("AB", "AB")
-
-
 def test_runs_without_saved_progress_skip_the_backlog_and_share_the_stores(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     for run, (missed, seen) in enumerate(("AB", "CD")):
@@ -207,14 +252,26 @@ def test_runs_without_saved_progress_skip_the_backlog_and_share_the_stores(spark
     assert rig.contents() == ("BD", "BD")
 
 
-def test_closing_as_the_stream_goes_gives_the_same_batches(spark, awkward_data, tmp_path):
-    policy = Policy(keep="first", per_host=False, on_error="fail_batch", grace_seconds=0)
-    consumer = Consumer(spark, Stores.in_folder(spark, str(tmp_path)), str(tmp_path / "progress"), policy)
-    for messages in replay(FolderTopic(spark, table_path(awkward_data, "topic_messages")), min_steps=5):
-        consumer.drain(messages)
-    consumer.close_batches()
-    assert len(consumer.stores.index.parts()) > 3
-    assert_same_rows(consumer.batch_report(), query(awkward_data, expected_sql("ingest_strict_batches")))
+@pytest.mark.parametrize(
+    ("name", "table", "late"),
+    [
+        ("ingest_first_per_batch", "topic_messages", pc.field("src_partition") == 0),
+        ("ingest_first_per_batch_documents", "topic_messages", pc.field("src_partition") == 0),
+        ("ingest_strict_batches", "topic_messages", pc.field("src_partition") == 0),
+        ("collect_to_stores", "collector_lines", pc.bit_wise_and(pc.field("line_no"), 1) == 0),
+    ],
+)
+def test_rows_that_come_in_a_second_run_give_the_same_stores(spark, small_data, tmp_path, name, table, late):
+    rows, folder = pq.read_table(table_path(small_data, table)), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for number, part in enumerate((rows.filter(~late), rows.filter(late))):
+        pq.write_table(part, folder / f"{number}.parquet")
+        result = all_jobs()[name](spark, str(tmp_path), str(tmp_path / "work"))
+    if name == "ingest_first_per_batch_documents":
+        expected = complete_sql("SELECT batch_id, src_partition, src_offset, doc FROM first_samples")
+        assert_same_rows(result.drop("doc_id"), query(small_data, expected))
+    else:
+        assert_same_rows(result, query(small_data, expected_sql(name)))
 
 
 def test_index_holds_one_document_per_written_batch(spark, small_data, tmp_path):
@@ -223,12 +280,22 @@ def test_index_holds_one_document_per_written_batch(spark, small_data, tmp_path)
     assert_same_rows(Stores.in_folder(spark, str(tmp_path)).index.read().select(columns), written.select(columns))
 
 
-def test_live_consumer_stores_each_hosts_first_sample_of_the_step(spark, small_data):
-    first = f"""
-        SELECT host_id, src_partition, src_offset FROM ({expected_sql("parse_samples")})
-        QUALIFY row_number() OVER (PARTITION BY host_id ORDER BY src_partition, src_offset) = 1
-    """
-    assert_same_rows(ingest_live_topic(spark, small_data).drop("row_key", "doc"), query(small_data, first))
+def test_the_live_consumer_stores_one_sample_per_host_and_batch_wherever_the_clock_cuts(spark, small_data):
+    rows = records(ingest_live_topic(spark, small_data))
+    assert len(rows) == query(small_data, expected_sql("parse_samples")).num_rows
+    assert len({row["trigger_ts"] for row in rows}) >= 3
+
+    batches, keys, partitions = defaultdict(list), defaultdict(list), defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row["src_partition"], row["src_offset"])):
+        batches[row["host_id"], row["batch_id"]].append(row)
+        keys[row["host_id"], row["row_key"]].append(row)
+        partitions[row["src_partition"]].append(row["trigger_ts"])
+    for batch in batches.values():
+        assert [row for row in batch if row["is_stored"]] == [min(batch, key=lambda row: row["trigger_ts"])]
+    for versions in keys.values():
+        stored = sorted((row for row in versions if row["is_stored"]), key=lambda row: row["batch_id"])
+        assert [row for row in versions if row["is_current"]] == stored[-1:]
+    assert all(triggers == sorted(triggers) for triggers in partitions.values())
 
 
 def test_rows_handed_to_the_remote_connectors(spark, tmp_path):
@@ -249,7 +316,53 @@ def test_rows_handed_to_the_remote_connectors(spark, tmp_path):
     assert {document.timestamp for document in documents} == {"Sep 30, 2024 11:59:00 PM"}
 
 
-@pytest.mark.parametrize("policy", [{"keep": "last"}, {"on_error": "fail_batch"}, {"clock": "sundial"}])
+def test_options_handed_to_the_connectors(spark, tmp_path, monkeypatch):
+    """The reader and writer only record what they are given."""
+    given = defaultdict(dict)
+    lines = frame(spark, "collector_lines", [{"host_id": 7, "line": named("A", 0)}])
+    broker_records = spark.createDataFrame(
+        [], "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT,"
+        " headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+    )
+    rig = Rig(spark, tmp_path)
+    rig.deliver(0, named("A", 0))
+    samples = Policy().read_lines(rig.topic.read())
+    for kind, end, result in ((DataStreamReader, "load", broker_records), (DataFrameWriter, "save", None)):
+        monkeypatch.setattr(kind, "format", lambda self, name: setattr(self, "connector", name) or self)
+        monkeypatch.setattr(kind, "options", lambda self, **options: given[self.connector].update(options) or self)
+        monkeypatch.setattr(kind, end, lambda self, result=result: result)
+
+    topic = KafkaTopic(spark, "broker.invalid:9092", "metrics")
+    assert set(topic.subscribe("latest", 60).columns) == set(rig.topic.read().columns)
+    topic.publish("step", lines)
+    table = HBaseTable("samples")
+    table.create_if_absent()
+    Stores(table, ElasticsearchIndex("search.invalid", "docs"), rig.stores.quarantine).write("step", samples)
+    assert given["kafka"] == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "metrics",
+        "topic": "metrics",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 60,
+        "includeHeaders": True,
+    }
+    assert given[HBaseTable.connector].items() >= {"hbase.table": "samples", "newtable": "5"}.items()
+    assert given[ElasticsearchIndex.connector] == {
+        "es.nodes": "search.invalid",
+        "es.resource": "docs",
+        "es.index.auto.create": "true",
+        "es.mapping.id": "doc_id",
+        "es.mapping.exclude": "doc_id",
+    }
+
+
+def test_remote_stores_cannot_revise(spark, tmp_path):
+    stores = Stores(HBaseTable("samples"), ElasticsearchIndex("search.invalid", "docs"), None)
+    with pytest.raises(ValueError, match="revise=False"):
+        Consumer(spark, stores, str(tmp_path), Policy(keep="first"))
+
+
+@pytest.mark.parametrize("policy", [{"keep": "last"}, {"on_error": "fail_batch"}, {"on_error": "shrug"}])
 def test_impossible_policies_are_refused(policy):
     with pytest.raises(ValueError):
         Policy(**policy)

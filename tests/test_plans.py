@@ -8,8 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs._inputs import host_days
 from fleetgauge.jobs.catalog import all_jobs
+from fleetgauge.models.root_causes import watched_hosts
+from fleetgauge.operators.series import downsample, rollup
 from fleetgauge.plans.components import connected_components
+from fleetgauge.plans.intervals import with_covering_intervals
 from fleetgauge.plans.percentiles import exact_percentiles
 from fleetgauge.plans.scans import RANGE, in_ranges, with_earlier
 from fleetgauge.plans.scratch import pin, scratch_folder, scratch_scope
@@ -57,6 +61,36 @@ def test_joins_have_keys(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(name))
 
 
+@pytest.mark.parametrize("operator", [rollup, downsample])
+def test_summaries_of_the_series_shuffle_it_once(spark, small_data, capsys, operator):
+    operator(host_days(spark, small_data)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_load_averages_scan_the_samples_once(spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr("fleetgauge.operators.series.pin", lambda rows: rows.explain() or pin(rows))
+    JOBS["load_averages"](spark, small_data).explain()
+    assert capsys.readouterr().out.count("ReadSchema: struct<sample_id") == 1
+
+
+def test_root_causes_are_sought_only_among_related_hosts(spark):
+    groups = [(1, 10, 20), (2, 10, 21), (3, 11, 20), (4, 11, 21), (5, None, None)]
+    hosts = spark.createDataFrame(groups, "host_id LONG, hypervisor_id LONG, service_id LONG")
+    onsets = hosts.where("host_id IN (1, 5)").withColumn("onset", 100 * F.col("host_id"))
+    assert sorted(map(tuple, watched_hosts(onsets, hosts).collect())) == [(1, 100), (2, 100), (3, 100), (5, 500)]
+
+
+def test_a_calendar_does_not_grow_with_the_time_that_it_spans(spark):
+    spans = [(1, 0, 10), (2, 5, None), (3, None, 0), (4, 20, 253_402_300_799), (5, 7, 7)]
+    intervals = spark.createDataFrame(spans, "id INT, a LONG, b LONG").selectExpr(
+        "id", "timestamp_seconds(a) AS start_ts", "timestamp_seconds(b) AS end_ts"
+    )
+    times = spark.range(-2, 23).selectExpr("id AS second", "timestamp_seconds(id) AS at")
+    for row in with_covering_intervals(times, "at", intervals, "id").collect():
+        covering = [id for id, a, b in spans if (a is None or a <= row.second) and (b is None or row.second < b)]
+        assert sorted(row.id) == covering
+
+
 def test_one_key_in_one_instant_is_still_split(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranged = in_ranges(spark.range(4000).selectExpr("1 AS key", "0 AS instant", "id"), ["key"], ["instant", "id"])
@@ -76,11 +110,10 @@ def test_exact_percentiles_across_bins(spark):
     assert not groups
 
 
-@pytest.mark.parametrize("edges_per_task", [10**6, 10])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     groups = [[f"chain{n}" for n in range(300)], [f"star{n}" for n in range(200)], ["a", "b"], ["c", "d"]]
     edges = [*zip(groups[0], groups[0][1:]), *((groups[1][9], leaf) for leaf in groups[1]), ("a", "b"), ("d", "c")]
-    labelled = connected_components(spark.createDataFrame(edges * 2, "a STRING, b STRING"), edges_per_task)
+    labelled = connected_components(spark.createDataFrame(edges * 2, "a STRING, b STRING"))
     found = labelled.groupBy("component").agg(F.collect_list("vertex").alias("members")).collect()
     assert sorted(sorted(row.members) for row in found) == sorted(map(sorted, groups))
 

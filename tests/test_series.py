@@ -1,10 +1,14 @@
 """Recurrences and estimates that SQL cannot state, against sequential versions in plain Python."""
 
+import cProfile
 import math
+import pstats
 import random
 from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from fleetgauge.functions.clock import DAY, HOUR
 from fleetgauge.jobs import monitoring, reports
 from fleetgauge.operators.detection import rolling_spikes
 from fleetgauge.operators.fleet import active_hosts, metric_correlations
-from fleetgauge.operators.level_shifts import level_shifts
+from fleetgauge.operators.level_shifts import _scan, level_shifts
 from fleetgauge.operators.series import fill_short_gaps, readings
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.tables import read_table
@@ -74,6 +78,16 @@ def test_level_shifts_are_handed_from_piece_to_piece_and_batch_to_batch(spark, s
     assert_same_rows(level_shifts(series, piece_seconds=70), list(sequential_level_shifts(awkward_data)))
 
 
+def test_level_shifts_take_no_python_step_per_reading():
+    n = 100_000
+    zeros, values = np.zeros(n, np.int64), np.repeat([10, 90], n // 2)
+    batch = pa.record_batch([zeros, zeros, np.arange(n), values, zeros, zeros, zeros], list("abcdefg"))
+    with cProfile.Profile() as profile:
+        shifts, _ = _scan(10, 100, 60)(iter([batch]))
+    assert shifts["second"].to_pylist() == [n // 2 + 1]
+    assert pstats.Stats(profile).total_calls < n // 20
+
+
 def test_a_reading_exactly_at_the_limit_is_no_spike(spark):
     baseline = [(second, 10 + 6 * (second % 2)) for second in range(60)]
     rows = [

@@ -117,6 +117,15 @@ def test_expiry_removes_nothing_before_its_summary_is_stored(spark, tmp_path, mo
     assert [(row.resolution, row.n_samples, row.cpu_user) for row in stored] == [("minute", 3, 2), ("second", 1, 60)]
 
 
+def test_merging_again_after_expiry_counts_no_sample_twice(spark, small_data, tmp_path):
+    def merge_and_expire() -> int:
+        JOBS["merge_into_archive"](spark, small_data, str(tmp_path))
+        return JOBS["expire_old_samples"](spark, small_data, str(tmp_path)).agg(F.sum("n_samples")).first()[0]
+
+    n_samples = JOBS["merge_into_archive"](spark, small_data, str(tmp_path)).count()
+    assert merge_and_expire() == merge_and_expire() == n_samples
+
+
 def write_log(folder: Path, name: str, content: bytes) -> None:
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes(content)

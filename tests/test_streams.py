@@ -64,6 +64,18 @@ def test_a_resend_is_not_written_after_a_restart(spark, tmp_path):
     assert sorted(row.src_offset for row in job.table.read_unfolded(job.table.parts()).collect()) == [0, 11]
 
 
+def test_a_step_of_the_resend_filter_opens_only_the_files_of_its_own_days(spark, tmp_path):
+    topic, job = FolderTopic(spark, str(tmp_path / "topic")), summaries.ResendFilter(spark, str(tmp_path / "kept"))
+    write_file(tmp_path / "topic", "0", "topic_messages", [message(n, n, line(at(n * 86_400))) for n in range(3)])
+    job.drain(topic.subscribe())
+    # The files of the other days are damaged on purpose, so opening one would fail the step.
+    for path in sorted((tmp_path / "kept").glob("part=*/day=*/*.parquet"))[1:]:
+        path.write_bytes(b"damaged")
+    write_file(tmp_path / "topic", "1", "topic_messages", [message(8, 8, line(at(0))), message(9, 9, line(at(1)))])
+    job.drain(topic.subscribe())
+    assert [row.src_offset for row in job.table.read(job.table.parts()[1:]).collect()] == [9]
+
+
 def sequential_alerts(samples: list[tuple[int, int, int]]) -> list[dict]:
     alerts, newest, streaks, open_alerts = [], {}, {}, {}
     for host_id, second, idle in samples:
