@@ -25,7 +25,8 @@ GOOD, NEAR_GOOD, UNDECIDED, BAD = "good", "near good", "undecided", "bad"
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    footer form header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset(

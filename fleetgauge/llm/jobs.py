@@ -108,9 +108,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, and whether its label was held out from learning."""
     docs = read(spark, data_dir)
     score = quality_model(docs, read(spark, data_dir, "labels")).score(F.col("text"))
-    return with_columns_once(identified(docs), score=score).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    )
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    scored = with_columns_once(identified(docs), score=score)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def _is_held_out() -> Column:

@@ -129,9 +129,12 @@ def fit_rates(
         budget = min(sum(masses), *limits)
 
     rated = members.withColumn("rate", F.lit(min(budget / sum(masses), float(max_rate))))
+    missing = [math.inf] * len(shares)
     for step in range(1, max_steps + 1):
-        missing = [share * budget - total for share, total in zip(shares, expected_tokens(rated, F.col("rate")))]
-        if max(map(abs, missing)) <= tolerance * budget:
+        totals = expected_tokens(rated, F.col("rate"))
+        before, missing = missing, [share * budget - total for share, total in zip(shares, totals)]
+        # Targets that cannot be met show as a step that changes next to nothing.
+        if min(math.hypot(*missing), 10 * math.dist(before, missing)) <= tolerance * budget:
             break
         descent = sum(p * (gap / max(mass, 1.0)) for p, gap, mass in zip(posteriors, missing, masses))
         rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") + descent, F.lit(0.0)), F.lit(max_rate)))

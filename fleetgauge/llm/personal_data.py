@@ -162,7 +162,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(_sortable_span()))["span"].alias("spans"))
     )
-    return rows.join(spans, "row_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"), "text_hash")
+    found = rows.join(spans, "row_id", "left")
+    return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"), "text_hash")
 
 
 def _sortable_span() -> Column:

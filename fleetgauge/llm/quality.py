@@ -114,7 +114,7 @@ class RuleEnsemble:
         """The probability that ``text`` is good. Null counts as empty."""
 
         def probability(statistics: Column) -> Column:
-            terms = (F.when(_rule_holds(rule, statistics), weight).otherwise(0.0) for rule, weight in self.weights.items())
+            terms = (_rule_holds(rule, statistics).cast("int") * weight for rule, weight in self.weights.items())
             return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
         return let(text_statistics(F.coalesce(text, F.lit(""))), probability)
@@ -165,8 +165,9 @@ def _boosted_rules(statistics: dict[str, np.ndarray], good: np.ndarray, n_trees:
 def _cut_points(values: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values: at quantiles, and in the widest gaps, where classes tend to part."""
     distinct = np.unique(values)
-    at_quantiles = np.searchsorted(distinct, np.quantile(values, np.linspace(0, 1, _CUTS_PER_STATISTIC), method="lower"))
-    after = np.union1d(at_quantiles[at_quantiles < len(distinct) - 1], np.argsort(np.diff(distinct))[-_CUTS_PER_STATISTIC:])
+    quantiles = np.quantile(values, np.linspace(0, 1, _CUTS_PER_STATISTIC), method="lower")
+    widest = np.argsort(np.diff(distinct))[-_CUTS_PER_STATISTIC:]
+    after = np.union1d(np.searchsorted(distinct, quantiles[quantiles < distinct[-1]]), widest)
     return (distinct[after] + distinct[after + 1]) / 2
 
 

@@ -22,7 +22,8 @@ def brute_force(rows: list[dict]) -> list[tuple]:
     for normal, members in groups.items():
         members.sort(key=lambda row: (-len(row["text"] or ""), row["doc_id"] is None, row["doc_id"] or 0))
         digest = hashlib.sha256(normal.encode()).hexdigest()
-        result += [(row["doc_id"], members[0]["doc_id"], len(members), not at, digest) for at, row in enumerate(members)]
+        keep_id = members[0]["doc_id"]
+        result += [(row["doc_id"], keep_id, len(members), at == 0, digest) for at, row in enumerate(members)]
     return in_order(result)
 
 

@@ -35,7 +35,7 @@ def texts_of(*pieces: str):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(texts_of("token", "Api_Key", "paſsword", "=", ": ", '"', " ", "AKIA", "0123abcd", "ABCDEFG", "x/", "😀", "\n"))
+@given(texts_of("token", "Api_Key", "paſsword", "=", ": ", '"', " ", "AKIA", "0123abcd", "ABCDEFG", "x/", "é", "\n"))
 def test_base_secrets_equal_the_plain_patterns(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     expected = {
