@@ -116,9 +116,8 @@ def ingest_lenient(spark: SparkSession, data_dir: str, work_dir: str | None = No
     def documents(keep: str) -> DataFrame:
         policy = Policy(keep=keep, lenient=True)
         stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), f"{work}/{keep}", policy).stores
-        return _with_is_current(stores.index.read(), stores).select(
-            F.lit(keep).alias("keep_mode"), *POSITION, "host_id", "batch_id", "row_key", "doc", "recovered", "is_current"
-        )
+        stored = _with_is_current(stores.index.read(), stores).withColumn("keep_mode", F.lit(keep))
+        return stored.select("keep_mode", *POSITION, "host_id", "batch_id", "row_key", "doc", "recovered", "is_current")
 
     return reduce(DataFrame.union, map(documents, ("all", "first")))
 

@@ -80,7 +80,12 @@ def backtest_rules(
     ):
         counted = counted.join(totals, "rule_id", "left")
     return counted.fillna(0, ["count", "n_firings", "n_true", "n_caught"]).selectExpr(
-        "rule_id", "n_firings", "n_firings - n_true AS n_false", "count AS n_incidents", "n_caught", "mean_delay_seconds"
+        "rule_id",
+        "n_firings",
+        "n_firings - n_true AS n_false",
+        "count AS n_incidents",
+        "n_caught",
+        "mean_delay_seconds",
     )
 
 

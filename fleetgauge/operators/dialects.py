@@ -53,11 +53,11 @@ def accept_leniently(classified: DataFrame) -> DataFrame:
     doubtful = classified.withColumn("_doubtful", F.expr("if(outcome IN ('bad_int', 'bad_timestamp'), line, NULL)"))
     read = _read_leniently(doubtful, "_doubtful").withColumn("_ts", F.expr(f"if(_accepted, {_ROLLED_OVER}, NULL)"))
     is_recovered = f"coalesce(unix_seconds(_ts) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, false)"
-    lenient = {"outcome": f"'{VALID}'", "ts": "_ts"} | {name: f"_values[{at}]" for at, name in enumerate(METRIC_COLUMNS)}
-    return read.withColumn("recovered", F.expr(is_recovered)).selectExpr(
-        *(f"if(recovered, {lenient[name]}, {name}) AS {name}" if name in lenient else name for name in classified.columns),
-        "recovered",
-    )
+    lenient = {name: f"_values[{place}]" for place, name in enumerate(METRIC_COLUMNS)}
+    lenient |= {"outcome": f"'{VALID}'", "ts": "_ts"}
+    amended = {name: F.expr(f"if(recovered, {value}, {name})") for name, value in lenient.items()}
+    marked = read.withColumn("recovered", F.expr(is_recovered))
+    return marked.withColumns(amended).select(*classified.columns, "recovered")
 
 
 def _read_leniently(lines: DataFrame, line: str) -> DataFrame:

@@ -26,7 +26,8 @@ def with_covering_intervals(rows: DataFrame, at: str, intervals: DataFrame, tag:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        return f"if(unix_micros({time}) < {cuts[middle]}, {bucket(time, low, middle)}, {bucket(time, middle + 1, high)})"
+        before, after = bucket(time, low, middle), bucket(time, middle + 1, high)
+        return f"if(unix_micros({time}) < {cuts[middle]}, {before}, {after})"
 
     n_salts = rows.sparkSession.sparkContext.defaultParallelism
     touched = f"sequence(if(start_ts IS NULL, 0, {bucket('start_ts')}), {bucket('end_ts')})"

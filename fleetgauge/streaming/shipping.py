@@ -27,8 +27,9 @@ def replay_logs(spark: SparkSession, log_folder: str, topic_folder: str, stores_
     stores, policy = Stores.in_folder(spark, stores_folder), Policy(keep="first")
     Consumer(spark, stores, f"{stores_folder}/progress/consumer", policy).drain(topic.subscribe())
 
-    published = policy.read_lines(topic.read()).join(stores.index.read().select(*POSITION, "doc"), list(POSITION), "left")
-    outcome = F.expr(f"CASE WHEN doc IS NOT NULL THEN 'stored' WHEN outcome = '{VALID}' THEN 'skipped' ELSE outcome END")
+    documents = stores.index.read().select(*POSITION, "doc")
+    published = policy.read_lines(topic.read()).join(documents, list(POSITION), "left")
+    outcome = F.when(F.isnotnull("doc"), "stored").otherwise(F.expr(f"if(outcome = '{VALID}', 'skipped', outcome)"))
     return published.select(
         "capture_id",
         F.col("line_no").alias("file_line"),

@@ -320,10 +320,11 @@ def test_options_handed_to_the_connectors(spark, tmp_path, monkeypatch):
     """The reader and writer only record what they are given."""
     given = defaultdict(dict)
     lines = frame(spark, "collector_lines", [{"host_id": 7, "line": named("A", 0)}])
-    broker_records = spark.createDataFrame(
-        [], "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT,"
-        " headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
-    )
+    record = """
+        key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT,
+        headers ARRAY<STRUCT<key: STRING, value: BINARY>>
+    """
+    broker_records = spark.createDataFrame([], record)
     rig = Rig(spark, tmp_path)
     rig.deliver(0, named("A", 0))
     samples = Policy().read_lines(rig.topic.read())
