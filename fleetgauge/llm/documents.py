@@ -14,6 +14,7 @@ from fleetgauge.plans.shaping import spread
 IDENTITY = ("doc_id", "text_hash")
 # Rows that a task holds as Python objects at one time.
 SLICE_ROWS = 256
+_SIEVE_WORDS = 1 << 20
 
 
 def identified(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -44,6 +45,23 @@ def select_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return named.dropDuplicates(["identity"]).select("document.*")
 
 
+def sift(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that ``chosen`` names, and of a few others, found without a shuffle.
+
+    That spares ``select_rows`` moving texts which it will not keep. The bitmap that does it has at
+    most ``_SIEVE_WORDS`` rows, and lets more through as it fills up.
+    """
+
+    def place(doc_id: Column, text_hash: Column) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(doc_id.cast("long"), text_hash), F.lit(64 * _SIEVE_WORDS))
+        return F.shiftright(position, 6).alias("word"), (position % 64).cast("int").alias("bit")
+
+    marks = chosen.select(*place(*map(F.col, IDENTITY)))
+    bitmap = marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+    placed = docs.select("doc_id", "text", *place(F.col("doc_id"), F.xxhash64("text")))
+    return placed.join(F.broadcast(bitmap), "word").where("getbit(bits, bit) = 1").select("doc_id", "text")
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):

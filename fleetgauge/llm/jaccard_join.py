@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from fleetgauge.llm.documents import IDENTITY, identified, map_texts, select_rows
+from fleetgauge.llm.documents import IDENTITY, identified, map_texts, select_rows, sift
 from fleetgauge.llm.storage import keeps_only_result, materialize
 from fleetgauge.plans.components import connected_components
 
@@ -94,7 +94,9 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     linked = materialize(labels.join(join.sets.select("set_id", "set_key", "first"), "set_id"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     by_set = join.distinct.join(linked.join(leaders, "component").select("set_key", "leader"), "set_key", "left")
-    rows = join.rows.join(by_set.select("set_key", F.coalesce("leader", "first").alias("leader")), "set_key", "left")
+    # Spark splits the hot key of a large group of copies only in a join of plain tables.
+    by_set = materialize(by_set.select("set_key", F.coalesce("leader", "first").alias("leader")))
+    rows = join.rows.join(by_set, "set_key", "left")
     leader = F.coalesce("leader", _precedence())
     return rows.select(
         "doc_id",
@@ -150,7 +152,8 @@ class _SetJoin:
         self.distinct = materialize(
             self.rows.where("size > 0").groupBy("set_key", "size").agg(F.min(_precedence()).alias("first"))
         )
-        self.sets = materialize(self._load_sets(select_rows(docs.select("doc_id", "text"), self._not_alone()), width))
+        not_alone = self._not_alone()
+        self.sets = materialize(self._load_sets(select_rows(sift(docs, not_alone), not_alone), width))
         self.postings = materialize(self._post_prefixes())
         self.members = materialize(self._follow_anchors())
         self.families = materialize(
