@@ -9,8 +9,6 @@ a stream, so there is one shuffle, and a repeated task gives the same sequences.
 """
 
 import math
-import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,15 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetgauge.llm.documents import IDENTITY, arrow_schema, identified, record_batch, slices
+from fleetgauge.llm.documents import IDENTITY, SLICE_ROWS, arrow_schema, identified, record_batch
+from fleetgauge.llm.tokens import ID_BYTES, Encoder, id_bytes
 
 _PIECES = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, token_ids BINARY
 """
-_ID_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
 
 
 class SumOfSquaresPacker:
@@ -60,32 +56,6 @@ class SumOfSquaresPacker:
         return int(levels[np.argmin(leaving + entering)])
 
 
-class _Encoder:
-    """Texts to little-endian 32-bit ids. If the tokenizer drops white space, each distinct word is encoded once."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
-        probe = b"It is\n\t so,  1 2 "
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
-
-    def __call__(self, text: bytes) -> bytes:
-        if not self._by_word:
-            return self._encode([text])[0]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.split()
-        unknown = list(set(words).difference(self._known))
-        self._known.update(zip(unknown, self._encode(unknown)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in encoded]
-
-
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, lane_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -98,29 +68,32 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one with
     a null id, and an empty table gives no pieces. Larger lanes leave less padding.
     """
-    size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ID_BYTES)).first()[0]
+    size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ID_BYTES)).first()[0]
     n_lanes = math.ceil((size or 1) / lane_bytes)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    schema, end = arrow_schema(_PIECES), array("I", [end_id]).tobytes()
+    schema, end = arrow_schema(_PIECES), id_bytes([end_id])
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = _Encoder(definition.value), SumOfSquaresPacker(capacity)
-        for batch in slices(batches):
-            pieces = []
-            for lane, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = encode(text) + end
-                n_ids = len(ids) // _ID_BYTES
+        encoder, packer, pieces = Encoder(definition.value), SumOfSquaresPacker(capacity), []
+        for batch in batches:
+            rows = zip(batch["lane"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+            for lane, doc_id, ids in rows:
+                ids += end
+                n_ids = len(ids) // ID_BYTES
                 for start in range(0, n_ids, capacity):
                     length = min(capacity, n_ids - start)
                     window, offset = packer.place(length)
-                    piece = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
+                    piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     pieces.append((doc_id, start, length, n_ids, lane << 32 | window, offset, piece))
-            yield record_batch(pieces, schema)
+                if len(pieces) >= SLICE_ROWS:
+                    yield record_batch(pieces, schema)
+                    pieces.clear()
+        yield record_batch(pieces, schema)
 
     turn = F.xxhash64(*IDENTITY)
     dealt = identified(docs).withColumn("lane", F.pmod(turn, F.lit(n_lanes)).cast("int"))
     lanes = dealt.repartitionById(n_lanes, "lane").sortWithinPartitions(turn, *IDENTITY)
-    return lanes.select("lane", "doc_id", F.col("text").cast("binary")).mapInArrow(pack_lane, _PIECES)
+    return lanes.select("lane", "doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(pack_lane, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -134,5 +107,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
     padded_length = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(capacity).cast("int")
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
-    padded = F.rpad(ids, padded_length * _ID_BYTES, F.lit(array("I", [pad_id]).tobytes()))
+    padded = F.rpad(ids, padded_length * ID_BYTES, F.lit(id_bytes([pad_id])))
     return sequences.select("sequence_id", "length", F.col("pieces.offset").alias("offsets"), padded.alias("token_ids"))

@@ -1,13 +1,18 @@
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetgauge.llm.jobs import END_ID, TOKENIZER_FILE, pack_sequences
 from fleetgauge.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
+from fleetgauge.llm.tokens import Encoder
 from tests.llm.support import frame, numbered, odd_rows, prose, rows_of
 
 
@@ -19,6 +24,20 @@ def ids_of(packed: bytes) -> tuple[int, ...]:
     return tuple(np.frombuffer(packed, "<u4").tolist())
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    encoder, tokenizer = Encoder(Path(tokenizer_path()).read_text()), Tokenizer.from_file(tokenizer_path())
+    pieces = ["it", "Ünïß", "'s", "'", ".", "!?", "7", " ", "\n", "\xa0", "\x1c", "\u0301", "İ", "Σ", "<|endoftext|>"]
+    assert encoder.by_word
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(pieces) | st.text(max_size=2), max_size=20).map("".join), max_size=9))
+    def check(texts):
+        expected = [tuple(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert list(map(ids_of, encoder.encode(pa.array(texts, pa.string())))) == expected
+
+    check()
+
+
 def test_each_item_goes_where_the_sum_of_squares_is_least():
     draw, packer, levels = random.Random(1), SumOfSquaresPacker(20), {}
 
@@ -68,5 +87,6 @@ def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark):
 
 
 def test_the_corpus_needs_little_padding(spark, small_data):
-    n_ids, n_sequences = pack_sequences(spark, small_data).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    pieces = pack_sequences(spark, small_data)
+    n_ids, n_sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert n_ids / (4096 * n_sequences) > 0.97
