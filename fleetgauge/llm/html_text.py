@@ -44,6 +44,7 @@ _FURNITURE = frozenset(
 _CONTENT = frozenset("article articlebody content entry main post story".split())
 _STATE = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MAX_READINGS = 4
 _OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -62,11 +63,15 @@ class BlockRules:
 
 @dataclass(eq=False)
 class _Element:
-    """``holder`` is the innermost block element, and ``region`` the innermost one that marks content."""
+    """``holder`` is the innermost block element, and ``region`` the outermost one that marks content.
+
+    ``muted_as`` has the names of the outermost element that is taken for furniture by its names.
+    """
 
     tag: str
     parent: "_Element | None" = None
     muted: bool = False
+    muted_as: tuple[str, ...] = ()
     in_link: bool = False
     in_form: bool = False
     holder: "_Element | None" = None
@@ -88,10 +93,16 @@ class _Block:
 
 
 class _BlockParser(HTMLParser):
-    """Tolerates unclosed and stray tags, and takes linear time however deep they nest."""
+    """Tolerates unclosed and stray tags, and takes linear time however deep they nest.
+
+    The names in ``wrappers`` are no sign of furniture. Those that mute a main heading or ``main``
+    element are noted in ``suspects``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[tuple[str, ...]]):
         super().__init__(convert_charrefs=True)
+        self.suspects = set(wrappers)
+        self._wrappers = wrappers
         self.blocks: list[_Block] = []
         self._stack = [_Element("")]
         self._open: Counter[str] = Counter()
@@ -116,6 +127,8 @@ class _BlockParser(HTMLParser):
                     self.handle_endtag(holder.tag)
         self._stack.append(self._element(tag, dict(attrs)))
         self._open[tag] += 1
+        if tag in ("h1", "main") and self._stack[-1].muted_as:
+            self.suspects.add(self._stack[-1].muted_as)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -149,13 +162,14 @@ class _BlockParser(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._stack[-1]
-        names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
+        names = tuple(" ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split())
         hints = {part.lower() for name in names if not _STATE.match(name) for part in _NAME_PART.findall(name)}
         if tag in ("html", "body", "main"):
             hints.clear()
+        is_named_furniture = not hints.isdisjoint(_FURNITURE) and names not in self._wrappers
         muted = (
             tag in _NEVER_TEXT
-            or not hints.isdisjoint(_FURNITURE)
+            or is_named_furniture
             or ((tag == "header" or "header" in hints) and not parent.region and hints.isdisjoint(_CONTENT))
             # By the standard, an article within an article is a comment on it.
             or (tag == "article" and parent.article is not None)
@@ -164,6 +178,7 @@ class _BlockParser(HTMLParser):
             or bool(_HIDING.search(attrs.get("style") or ""))
         )
         element = _Element(tag, parent, parent.muted or muted)
+        element.muted_as = parent.muted_as or (names if is_named_furniture else ())
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.in_form = parent.in_form or tag == "form"
         element.holder = element if tag in _BLOCKS else parent.holder
@@ -231,13 +246,27 @@ def _inherit(blocks: list[_Block], labels: list[str], edge: str) -> list[bool]:
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The blocks that stay, in page order and one to a line, with each run of white space as one space."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    for block in parser.blocks:
+    """The blocks that stay, in page order and one to a line, with each run of white space as one space.
+
+    If nothing stays because the main heading lies in something named like ``content-sidebar``, that
+    is taken for a wrapper of the whole page, and the page is read again.
+    """
+    wrappers: frozenset[tuple[str, ...]] = frozenset()
+    for _ in range(_MAX_READINGS):
+        parser = _BlockParser(wrappers)
+        parser.feed(html)
+        parser.close()
+        text = _select(parser.blocks, rules)
+        if text or parser.suspects == wrappers:
+            break
+        wrappers = frozenset(parser.suspects)
+    return text
+
+
+def _select(blocks: list[_Block], rules: BlockRules) -> str:
+    for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    blocks = [block for block in parser.blocks if block.text]
+    blocks = [block for block in blocks if block.text]
     # Some sites wrap the whole page in a form. Any other form is furniture.
     outside_forms = [block for block in blocks if not block.element.in_form]
     if outside_forms or all(_judge_alone(block, rules) != GOOD for block in blocks):

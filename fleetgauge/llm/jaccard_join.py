@@ -294,5 +294,6 @@ class _SetJoin:
             "anchor AS b", "1 + pmod(xxhash64(set_id), n_blocks) AS block", "set_id AS set_b", "size", "delta"
         )
         distance = "CAST(size(gap) + size(delta) - 2 * size(array_intersect(gap, delta)) AS BIGINT) AS distance"
-        met = halfway.join(far, ["b", "block"]).selectExpr("a", "b", "set_a", "set_b", "size_a + size AS sizes", distance)
+        met = halfway.join(far, ["b", "block"])
+        met = met.selectExpr("a", "b", "set_a", "set_b", "size_a + size AS sizes", distance)
         return met.where(self.test.by_distance(F.col("distance"), F.col("sizes")))

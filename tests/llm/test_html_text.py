@@ -24,6 +24,7 @@ STORY_TEXT = f"Title\n{FIRST}\nShort one.\n{SECOND}\nThe end."
         f"<article>{STORY}<article><p>{OTHER}</article></article><article><h2>Next</h2><p>Teaser</article>",
         f"<body class='has-sidebar'><form><div>{STORY}</div></form><script>x = '<p>{OTHER}</p>'</script>",
         f"<div class='page with-sidebar'>{STORY.replace('</p>', '')}<div hidden>{OTHER}</div></div>",
+        f"<div class='menu-open'><div class='content-sidebar'>{STORY}<div class='sidebar'>{OTHER}</div></div></div>",
         f"<article>{STORY.replace('<p>Short', '<div class=ad>Buy</div><p>Short')}<!-- {OTHER} --></article>",
     ],
 )
