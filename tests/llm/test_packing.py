@@ -26,7 +26,7 @@ def ids_of(packed: bytes) -> tuple[int, ...]:
 
 def test_encoding_by_word_equals_encoding_whole_texts():
     encoder, tokenizer = Encoder(Path(tokenizer_path()).read_text()), Tokenizer.from_file(tokenizer_path())
-    pieces = ["it", "Ünïß", "'s", "'", ".", "!?", "7", " ", "\n", "\xa0", "\x1c", "\u0301", "İ", "Σ", "<|endoftext|>"]
+    pieces = ["it", "Ünïß", "'s", "!?", "<|endoftext|>", *"'.7 \n\xa0\x1c\u0301İΣ"]
     assert encoder.by_word
 
     @settings(max_examples=300, deadline=None)
