@@ -9,7 +9,7 @@ from fleetgauge.filesystem import Location
 from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import CAPTURE_POSITION, METRICS_TOPIC
 from fleetgauge.sources.tables import SCHEMAS, stream_files
-from fleetgauge.stores.table import Part, Table
+from fleetgauge.stores.table import Table
 
 # Which host printed a line, and where in its output, travels in the message's headers.
 HEADERS = ("host_id", *CAPTURE_POSITION)
@@ -31,7 +31,7 @@ class FolderTopic:
         self.name = name
         self._partitions = partitions or spark.sparkContext.defaultParallelism
         self._next_offsets: dict[int, int] = {}
-        self._counted: set[Part] = set()
+        self._counted_through = -1
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -97,10 +97,10 @@ class FolderTopic:
 
     def _count_published(self, log: Table) -> list[int]:
         """Each partition's next offset, reading only the parts that were not counted before."""
-        fresh = [part for part in log.parts() if part not in self._counted]
+        fresh = [part for part in log.parts() if part.last > self._counted_through]
         if fresh:
             self._next_offsets.update(map(tuple, _next_offsets(self._own(log.read(fresh))).collect()))
-            self._counted.update(fresh)
+            self._counted_through = fresh[-1].last
         return [self._next_offsets.get(partition, 0) for partition in range(self._partitions)]
 
 

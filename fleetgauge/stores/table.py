@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from fleetgauge.stores.listing import remembered, when_idle
 
 # This many parts of similar size are merged into one, so a read opens few of them.
 _MERGE_EVERY = 16
+# Rows that are not folded gain nothing from a merge beyond this size.
+_MAX_MERGED_BYTES = 1 << 30
 _MERGED = "_merged"
 _PART_NAME = re.compile(r"part=(\d+)-(\d+)-(.+)")
 _OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}, "parquet": {}}
@@ -182,7 +185,7 @@ class Table(_PartFolder):
         while (number + 1) % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY
         if span > 1:
-            when_idle(partial(self._merge, number - span + 1, number, contents))
+            when_idle(partial(self._merge_if_useful, number - span + 1, number, contents))
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
@@ -198,7 +201,7 @@ class Table(_PartFolder):
     def compact(self) -> None:
         """Merge all parts into one, so that reading needs no shuffle."""
         contents = self._contents()
-        self._merge(0, contents.next_number, contents)
+        self._merge(contents.parts, contents)
 
     def superseded(self) -> list[str]:
         """Paths that the table no longer uses."""
@@ -209,8 +212,13 @@ class Table(_PartFolder):
     def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
         self._publish(self._stage(self._conform(rows)), part, contents)
 
-    def _merge(self, first: int, last: int, contents: _Contents) -> None:
+    def _merge_if_useful(self, first: int, last: int, contents: _Contents) -> None:
         parts = [part for part in contents.parts if first <= part.first and part.last <= last]
+        sizes = accumulate((self.folder / part.name).size() for part in parts)
+        if self._fold or all(size <= _MAX_MERGED_BYTES for size in sizes):
+            self._merge(parts, contents)
+
+    def _merge(self, parts: Sequence[Part], contents: _Contents) -> None:
         if len(parts) > 1:
             merged = Part(parts[0].first, parts[-1].last, parts[-1].label, is_merged=True)
             self._write(merged, self.read(parts).hint("rebalance"), contents)

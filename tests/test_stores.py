@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.sources.log_files import read_log_files
+from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.archive import Archive
 from fleetgauge.stores.keyed_table import KeyedTable
 from fleetgauge.stores.loading import backfill
@@ -42,6 +43,15 @@ def test_parts_are_merged_as_a_folding_table_grows(spark, tmp_path):
     assert (len(table.parts()), table.read().first().id, early.first().id) == (1, sum(range(18)), sum(range(4)))
 
 
+def test_a_topic_keeps_its_offsets_and_messages_when_its_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetgauge.stores.table._MERGE_EVERY", 2)
+    topic = FolderTopic(spark, str(tmp_path), partitions=1)
+    for step in range(3):
+        topic.publish(f"step-{step}", frame(spark, "collector_lines", [{"line": "a"}, {"line": "b"}]))
+    assert (tmp_path / "_merged").is_dir()
+    assert sorted(row.src_offset for row in topic.read().collect()) == list(range(6))
+
+
 def test_an_existing_keyed_table_is_left_as_it_is(spark, tmp_path):
     def cells(value: bytes):
         return frame(spark, "stored_cells", [{"row_key": "k", "family": "f", "qualifier": "q", "cell_value": value}])
