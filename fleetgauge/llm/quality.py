@@ -47,6 +47,8 @@ def text_statistics(text: Column) -> Column:
     def measure(parts: Column) -> Column:
         n_chars, n_words, n_lines = parts["n_chars"], F.size(parts["words"]), F.size(parts["lines"])
         stop_words = F.filter(parts["words"], lambda word: word.isin(*sorted(STOP_WORDS)))
+        # Unlike the share of distinct words, that of words which repeat the last does not fall with length.
+        stutters = F.filter(parts["words"], lambda word, at: word == F.get(parts["words"], at - 1))
         ratios = {
             "n_words": (n_words, F.lit(1)),
             "chars_per_word": (n_chars, n_words),
@@ -56,7 +58,7 @@ def text_statistics(text: Column) -> Column:
             "digit_share": (count_matches(text, "[0-9]"), n_chars),
             "exclamations_per_word": (count_matches(text, "[!?]"), n_words),
             "stop_word_share": (F.size(stop_words), n_words),
-            "distinct_word_share": (F.size(F.array_distinct(parts["words"])), n_words),
+            "stutter_share": (F.size(stutters), n_words),
             "distinct_line_share": (F.size(F.array_distinct(parts["lines"])), n_lines),
         }
         return F.struct(*((top / F.greatest(bottom, F.lit(1))).alias(name) for name, (top, bottom) in ratios.items()))
@@ -80,7 +82,7 @@ class RuleEnsemble:
         max_examples: int = 30_000,
         n_trees: int = 30,
         depth: int = 3,
-        penalty: float = 0.002,
+        penalty: float = 0.0005,
     ) -> "RuleEnsemble":
         """Learn from at most ``max_examples`` documents, chosen by hash among those that ``labels`` marks.
 

@@ -20,6 +20,14 @@ def test_held_out_documents_are_judged_well(spark, small_data):
     assert np.mean([row.predicted == row.quality for row in scored if row.held_out]) > 0.95
 
 
+def test_what_is_learned_on_short_texts_keeps_long_good_ones(spark, small_data, large_data):
+    model = quality_model(read(spark, small_data), read(spark, small_data, "labels"))
+    long_good = read(spark, large_data).join(read(spark, large_data, "labels"), "doc_id")
+    long_good = long_good.where("quality = 1 AND n_chars > 15000")
+    n_texts, lowest = long_good.select(F.count("*"), F.min(model.score(F.col("text")))).first()
+    assert n_texts > 10 and lowest > 0.5
+
+
 def test_held_out_labels_teach_nothing(spark, small_data):
     docs, labels = read(spark, small_data), read(spark, small_data, "labels")
     flipped = labels.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"))
