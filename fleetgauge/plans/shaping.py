@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 128 << 10
+_ROWS_WORTH_A_FILE = 10_000
 
 
 def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
@@ -21,6 +22,11 @@ def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
 
 
+def packed(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Cached ``rows`` in no more partitions than their number is worth. Spark does not merge those of a cache."""
+    return rows.coalesce(n_rows // _ROWS_WORTH_A_FILE + 1)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that later filters on them cannot evaluate them again.
 

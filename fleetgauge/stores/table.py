@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Location
 from fleetgauge.stores.listing import remembered, when_idle
+from fleetgauge.stores.overlap import stage_and_publish
 
 # This many parts of similar size are merged into one, so a read opens few of them.
 _MERGE_EVERY = 16
@@ -176,16 +177,8 @@ class Table(_PartFolder):
 
     def add(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, creating the table on first use, unless ``label`` was added before."""
-        contents = self._contents()
-        if contents.has(label):
-            return
-        number = contents.next_number
-        self._write(Part(number, number, label), rows, contents)
-        span = 1
-        while (number + 1) % (span * _MERGE_EVERY) == 0:
-            span *= _MERGE_EVERY
-        if span > 1:
-            when_idle(partial(self._merge_if_useful, number - span + 1, number, contents))
+        if not self.has(label):
+            stage_and_publish(self.spark, partial(self._stage_part, rows), partial(self._publish_next, label))
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
@@ -209,8 +202,21 @@ class Table(_PartFolder):
         current = set(_Contents(written).parts)
         return [self._path(part) for part in written if part not in current]
 
+    def _stage_part(self, rows: DataFrame) -> Location:
+        return self._stage(self._conform(rows))
+
     def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
-        self._publish(self._stage(self._conform(rows)), part, contents)
+        self._publish(self._stage_part(rows), part, contents)
+
+    def _publish_next(self, label: str, staged: Location) -> None:
+        contents = self._contents()
+        number = contents.next_number
+        self._publish(staged, Part(number, number, label), contents)
+        span = 1
+        while (number + 1) % (span * _MERGE_EVERY) == 0:
+            span *= _MERGE_EVERY
+        if span > 1:
+            when_idle(partial(self._merge_if_useful, number - span + 1, number, contents))
 
     def _merge_if_useful(self, first: int, last: int, contents: _Contents) -> None:
         parts = [part for part in contents.parts if first <= part.first and part.last <= last]
@@ -254,9 +260,9 @@ class DaySplitTable(Table):
             paths = [f"{self._path(part)}/{name}" for part, names in listed for name in names if name in wanted]
         return self._load(paths, recursiveFileLookup="true")
 
-    def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
+    def _stage_part(self, rows: DataFrame) -> Location:
         by_day = self._conform(rows).withColumn("day", F.unix_date("sample_date")).hint("rebalance", F.col("day"))
-        self._publish(self._stage(by_day, ["day"]), part, contents)
+        return self._stage(by_day, ["day"])
 
 
 class DayTable(_PartFolder):

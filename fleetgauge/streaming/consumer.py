@@ -1,5 +1,6 @@
 """The consumer: parse the topic, choose samples, and write the keyed table and then the index."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Literal
 
@@ -20,9 +21,11 @@ from fleetgauge.operators.parsing import (
     valid_samples,
 )
 from fleetgauge.plans.scratch import cached
+from fleetgauge.plans.shaping import packed
 from fleetgauge.schema import LINE_ORDER, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.keyed_table import KeyedTable
+from fleetgauge.stores.overlap import overlapping_writes
 from fleetgauge.stores.quarantine import Quarantine
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.job import StreamJob
@@ -103,6 +106,8 @@ class Consumer(StreamJob):
         self._hosts = ["host_id"] if policy.per_host else []
         self._ledger = BatchLedger(spark, f"{checkpoint}/choices", ["batch_id", *self._hosts])
         self._stops = Quarantine(spark, f"{checkpoint}/stops")
+        # A write to a remote store shows at once, so there only waiting keeps the order.
+        self._overlapping = overlapping_writes if stores.can_withdraw else nullcontext
         stores.table.create_if_absent()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,11 +143,12 @@ class Consumer(StreamJob):
             lines = lines.where(f"coalesce(batch_id >= {step.first_bad_batch}, true)")
             self._stops.add(label, rejects(lines).orderBy("batch_id", *LINE_ORDER).limit(1))
             step = self._summary(lines)
-        if step.n_rejects:
-            if self.policy.on_error == "stop":
-                require_well_formed(lines, "batch_id", *LINE_ORDER)
-            self.stores.quarantine.add(label, rejects(lines))
-        self._store(lines, label, step)
+        if step.n_rejects and self.policy.on_error == "stop":
+            require_well_formed(lines, "batch_id", *LINE_ORDER)
+        with self._overlapping():
+            if step.n_rejects:
+                self.stores.quarantine.add(label, rejects(lines))
+            self._store(lines, label, step)
 
     @staticmethod
     def _summary(lines: DataFrame) -> Row:
@@ -165,17 +171,21 @@ class Consumer(StreamJob):
                 self._store_changes(changes, label)
 
     def _store_changes(self, changes: DataFrame, label: str) -> None:
-        """The ledger is written last. Until then a repeated step comes to the same changes."""
+        """The ledger is published last. Until then a repeated step comes to the same changes."""
         n_changes, n_samples, n_displaced = changes.selectExpr(
             "count(*)", f"count_if(outcome = '{VALID}')", "count(displaces)"
         ).first()
-        if n_samples:
-            self.stores.write(label, valid_samples(changes.drop("displaces")), self.policy.per_host)
-        if n_displaced:
-            displaced = changes.where("displaces IS NOT NULL").select("displaces.*")
-            uncovered = self._ledger.samples_under(displaced.select(*self._hosts, "ts"), but=displaced)
-            self.stores.table.withdraw(label, displaced)
-            self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
-            self.stores.index.withdraw(label, displaced)
-        if n_changes:
-            self._ledger.add(label, changes)
+        changes = packed(changes, n_changes)
+        with self._overlapping():
+            if n_samples:
+                self.stores.write(label, valid_samples(changes.drop("displaces")), self.policy.per_host)
+            if n_displaced:
+                self._withdraw(changes.where("displaces IS NOT NULL").select("displaces.*"), label)
+            if n_changes:
+                self._ledger.add(label, changes)
+
+    def _withdraw(self, displaced: DataFrame, label: str) -> None:
+        uncovered = self._ledger.samples_under(displaced.select(*self._hosts, "ts"), but=displaced)
+        self.stores.table.withdraw(label, displaced)
+        self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
+        self.stores.index.withdraw(label, displaced)

@@ -17,12 +17,13 @@ from fleetgauge.schema import LINE_ORDER, LINE_ORDER_DDL, METRICS_DDL, POSITION
 from fleetgauge.stores.table import Table
 
 _SCHEMA = f"batch_id BIGINT, host_id BIGINT, {LINE_ORDER_DDL}, outcome STRING, ts TIMESTAMP, {METRICS_DDL}"
+_KIND = f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END"
+_PRECEDENCE = f"struct({_KIND} AS kind, {', '.join(LINE_ORDER)})"
 
 
 def precedence() -> Column:
     """The line with the lowest speaks for its batch: a malformed one, else a valid one, each in line order."""
-    kind = F.expr(f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END AS kind")
-    return F.struct(kind, *LINE_ORDER)
+    return F.expr(_PRECEDENCE)
 
 
 class BatchLedger(Table):
@@ -39,15 +40,17 @@ class BatchLedger(Table):
         from ``first_batch`` to ``last_batch`` are read, so a step costs little however long the past.
         """
         entered = self.read_unfolded(self.parts()).where(F.col("batch_id").between(first_batch, last_batch))
-        standing = self._choose(entered).select(
-            *self._keys,
-            precedence().alias("_standing"),
-            F.when(F.col("outcome") == VALID, F.struct(*POSITION, "host_id", "ts")).alias("displaces"),
-        )
-        may_change = F.lit(True) if revise else F.expr("_standing.kind = 2")
-        contested = join_null_safe(self._choose(lines), standing, self._keys, "left")
-        wins = F.isnull("_standing") | (may_change & (precedence() < F.col("_standing")))
-        return contested.where(wins).drop("_standing")
+        sample = f"if(outcome = '{VALID}', struct({', '.join(POSITION)}, host_id, ts), NULL)"
+        holders = entered.selectExpr(*self._keys, f"{_PRECEDENCE} AS standing", f"{sample} AS displaces")
+        challengers = lines.selectExpr(*self._keys, f"{_PRECEDENCE} AS claim", "struct(*) AS challenger")
+        # One shuffle finds both the best new line and the standing one.
+        best = ("min(claim) claim", "min_by(challenger, claim) challenger")
+        held = ("min(standing) standing", "min_by(displaces, standing) displaces")
+        contenders = challengers.unionByName(holders, allowMissingColumns=True)
+        contests = contenders.groupBy(*self._keys).agg(*map(F.expr, best + held))
+        may_change = "true" if revise else "standing.kind = 2"
+        wins = f"claim IS NOT NULL AND (standing IS NULL OR {may_change} AND claim < standing)"
+        return contests.where(wins).selectExpr("challenger.*", "displaces")
 
     def samples_under(self, keys: DataFrame, but: DataFrame) -> DataFrame:
         """The chosen samples that agree with a row of ``keys`` in all its columns, except the messages ``but``.

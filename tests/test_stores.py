@@ -13,6 +13,7 @@ from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.archive import Archive
 from fleetgauge.stores.keyed_table import KeyedTable
 from fleetgauge.stores.loading import backfill
+from fleetgauge.stores.overlap import overlapping_writes
 from fleetgauge.stores.quarantine import Quarantine
 from fleetgauge.stores.table import Table
 from tests.support import assert_same_rows, at, files_below, frame, line, records, sample
@@ -170,3 +171,22 @@ def test_backfill_gives_the_same_table_in_any_order_and_twice(spark, tmp_path):
         assert [(row["ts"], row["cpu_user"]) for row in stored] == [(at(0), 3), (at(59), 2), (at(60), 4)]
         (rejected,) = Quarantine(spark, str(tmp_path / name / "quarantine")).read().collect()
         assert rejected.file.endswith("capture_id=1/out.log") and rejected.reason == "too_few_tokens"
+
+
+def test_overlapping_writes_show_in_their_order_once_the_block_ends(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id BIGINT")
+    with overlapping_writes():
+        table.add("large", spark.range(200_000).repartition(3))
+        table.add("small", spark.range(1))
+        assert not table.parts()
+    assert [(part.first, part.label) for part in table.parts()] == [(0, "large"), (1, "small")]
+    assert table.read().count() == 200_001
+
+
+def test_a_failed_overlapping_write_holds_back_those_after_it(spark, tmp_path):
+    before, failing, after = (Table(spark, str(tmp_path / name), "id BIGINT") for name in "abc")
+    with pytest.raises(Exception, match="made up"), overlapping_writes():
+        before.add("step", spark.range(1))
+        failing.add("step", spark.range(1).where("raise_error('failure made up by the test') IS NULL"))
+        after.add("step", spark.range(1))
+    assert [table.has("step") for table in (before, failing, after)] == [True, False, False]
