@@ -27,22 +27,25 @@ def identified(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    # Unlike a bare null id, a struct that holds one equals itself in a join.
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return docs.select(key.alias("identity"), F.struct("*").alias("document"))
+def _identity(doc_id: Column | str, text_hash: Column | str) -> Column:
+    # One string that is never null. Structs that differ in nullability would be cast for the join, and shuffled again.
+    return F.concat_ws(":", doc_id, text_hash).alias("identity")
+
+
+def _distinct(docs: DataFrame) -> DataFrame:
+    """Each distinct row as the struct ``document``. Repeats go before the one shuffle, which a join then reuses."""
+    identity = _identity(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return docs.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
 
 
 def join_rows(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Each row of ``facts`` with its document as the struct ``document``, taken once if it is repeated."""
-    distinct = _keyed(docs).dropDuplicates(["identity"])
-    return distinct.join(facts.withColumn("identity", F.struct(*IDENTITY)), "identity").drop("identity")
+    return _distinct(docs).join(facts.select("*", _identity(*IDENTITY)), "identity").drop("identity")
 
 
 def select_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``text_hash``, each once, with all columns."""
-    named = _keyed(docs).join(chosen.select(F.struct(*IDENTITY).alias("identity")), "identity", "semi")
-    return named.dropDuplicates(["identity"]).select("document.*")
+    return _distinct(docs).join(chosen.select(_identity(*IDENTITY)), "identity", "semi").select("document.*")
 
 
 def sift(docs: DataFrame, chosen: DataFrame) -> DataFrame:
