@@ -34,14 +34,9 @@ def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def upsert_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the topic's samples into an existing table, and say where each cell now comes from."""
     table = _restored_table(spark, data_dir, work_dir)
-    before = table.rows.read()
+    before = table.rows.parts()
     table.upsert(new_label(), parse_messages(assign_batches(metric_messages(spark, data_dir))))
-    untouched = table.other_cells.read().withColumn("origin", F.lit("kept"))
-    return (
-        cells.cells_with_origin(table.rows.read(), before)
-        .unionByName(untouched, allowMissingColumns=True)
-        .selectExpr(*CELL_KEY, _VALUE_HEX, "origin")
-    )
+    return table.read_against(before).selectExpr(*CELL_KEY, _VALUE_HEX, "origin")
 
 
 def compact_keyed_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import decode_value, encode_value, row_key, row_key_time, sortable_row_key
 from fleetgauge.functions.clock import MINUTE, midnight, slot_start
-from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import last_row
 from fleetgauge.schema import CELL_FAMILY, CELL_KEY, METRIC_COLUMNS, METRICS, QUALIFIERS, ROW_KEY
 
@@ -47,20 +46,22 @@ def to_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def cells_with_origin(rows: DataFrame, before: DataFrame) -> DataFrame:
-    """The cells of ``rows`` with their ``origin``, given the rows ``before`` samples were written.
+def cells_with_origin(earlier: DataFrame, written: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The current cells with their ``origin``, from a table's ``earlier`` rows and those ``written`` since.
 
-    It is kept if no sample wrote the cell, replaced if it existed before, and else inserted.
+    A cell is kept if no sample wrote it, replaced if it existed before, and else inserted. The one
+    shuffle that picks each key's last row by ``order`` also gathers a bit for each earlier cell.
     """
-    present = ", ".join(f"if({qualifier} IS NULL, NULL, '{qualifier}')" for qualifier in QUALIFIERS)
-    earlier = before.selectExpr(*ROW_KEY, f"array({present}) AS existed")
-    origin = """
-        CASE WHEN batch_id IS NULL THEN 'kept'
-             WHEN array_contains(existed, qualifier) THEN 'replaced'
-             ELSE 'inserted' END
-    """
-    compared = join_null_safe(rows, earlier, ROW_KEY, "left")
-    return to_cells(compared).withColumn("origin", F.expr(origin)).drop("existed")
+    present = " | ".join(f"if({qualifier} IS NULL, 0, {1 << bit})" for bit, qualifier in enumerate(QUALIFIERS))
+    versions = earlier.withColumn("existed", F.expr(present)).unionByName(written.withColumn("existed", F.lit(0)))
+    current = versions.groupBy(*ROW_KEY).agg(
+        F.max_by(F.struct("batch_id", *QUALIFIERS), F.struct(*order)).alias("latest"),
+        F.bit_or("existed").alias("existed"),
+    )
+    bit = F.array_position(F.lit(list(QUALIFIERS)), F.col("qualifier")).cast("int") - 1
+    origin = F.when(F.isnull("batch_id"), "kept").when(F.getbit("existed", bit) == 1, "replaced").otherwise("inserted")
+    cells = to_cells(current.select(*ROW_KEY, "latest.*", "existed"))
+    return cells.withColumn("origin", origin).drop("batch_id", "existed")
 
 
 def holds_metric(columns: Sequence[str] = METRIC_COLUMNS) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.scratch import pin
+
 _BIN_BITS = 16
 
 
@@ -12,10 +14,10 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     """Per group, ``n_values`` and each named percentile of the integer column ``value``.
 
     Percentile p is the value at rank ceil(p * n / 100), so 0 is the minimum and 100 the maximum.
-    A histogram of coarse bins locates each rank, and then only those bins are put in order. Keys
-    and values must not be null.
+    A histogram of coarse bins locates each rank, and then only those bins are put in order. Both
+    steps read stored counts, so ``rows`` are computed once. Keys and values must not be null.
     """
-    counts = rows.groupBy(*keys, value).count().withColumn("_bin", F.shiftright(value, _BIN_BITS))
+    counts = pin(rows.groupBy(*keys, value).count()).withColumn("_bin", F.shiftright(value, _BIN_BITS))
     group = Window.partitionBy(*keys)
     ranks = {name: f"greatest(({percent} * n_values + 99) DIV 100, 1)" for name, percent in percents.items()}
     wanted_bins = (

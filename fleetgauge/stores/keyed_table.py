@@ -1,11 +1,14 @@
 """The keyed table: one row key per second, 17 binary cells per sample, last write wins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.cells import current_rows, current_versions, holds_metric, to_cells, to_rows
+from fleetgauge.operators.cells import cells_with_origin, current_rows, current_versions, holds_metric, to_cells, to_rows
 from fleetgauge.plans.picks import last_row
 from fleetgauge.schema import CELLS_DDL, LINE_ORDER, LINE_ORDER_DDL, ROW_KEY
-from fleetgauge.stores.table import SampleTable, Table
+from fleetgauge.stores.table import Part, SampleTable, Table
 
 # What makes one write later than another. Rows that the table was created with have none.
 WRITE_ORDER = ("batch_id", *LINE_ORDER)
@@ -53,3 +56,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current version of every cell."""
         return to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)
+
+    def read_against(self, earlier: Sequence[Part]) -> DataFrame:
+        """The current cells, each with its ``origin`` since ``rows`` consisted of the parts ``earlier``."""
+        written = [part for part in self.rows.parts() if part not in earlier]
+        compared = cells_with_origin(self.rows.read_unfolded(earlier), self.rows.read_unfolded(written), WRITE_ORDER)
+        return compared.unionByName(self.other_cells.read().withColumn("origin", F.lit("kept")))

@@ -67,12 +67,21 @@ def test_summaries_of_the_series_shuffle_it_once(spark, small_data, capsys, oper
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
-def test_load_averages_scan_the_samples_once(spark, small_data, monkeypatch, capsys):
-    monkeypatch.setattr("fleetgauge.operators.series.pin", lambda rows: rows.explain() or pin(rows))
-    JOBS["load_averages"](spark, small_data).explain()
+@pytest.mark.parametrize(
+    ("name", "module"), [("load_averages", "operators.series"), ("host_capacity_percentiles", "plans.percentiles")]
+)
+def test_the_samples_are_scanned_once(spark, small_data, monkeypatch, capsys, name, module):
+    monkeypatch.setattr(f"fleetgauge.{module}.pin", lambda rows: rows.explain() or pin(rows))
+    JOBS[name](spark, small_data).explain()
     assert capsys.readouterr().out.count("ReadSchema: struct<sample_id") == 1
 
 
+def test_the_origin_of_upserted_cells_takes_one_shuffle_and_no_join(plan):
+    text = plan("upsert_cells")
+    assert text.count("Exchange") == 1
+    assert "Join" not in text
+
+
 def test_root_causes_are_sought_only_among_related_hosts(spark):
     groups = [(1, 10, 20), (2, 10, 21), (3, 11, 20), (4, 11, 21), (5, None, None)]
     hosts = spark.createDataFrame(groups, "host_id LONG, hypervisor_id LONG, service_id LONG")
