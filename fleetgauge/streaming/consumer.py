@@ -172,20 +172,25 @@ class Consumer(StreamJob):
 
     def _store_changes(self, changes: DataFrame, label: str) -> None:
         """The ledger is published last. Until then a repeated step comes to the same changes."""
-        n_changes, n_samples, n_displaced = changes.selectExpr(
-            "count(*)", f"count_if(outcome = '{VALID}')", "count(displaces)"
+        n_changes, n_samples, n_displaced, *displaced_seconds = changes.selectExpr(
+            "count(*)",
+            f"count_if(outcome = '{VALID}')",
+            "count(displaces)",
+            "unix_seconds(min(displaces.ts))",
+            "unix_seconds(max(displaces.ts))",
         ).first()
         changes = packed(changes, n_changes)
         with self._overlapping():
             if n_samples:
                 self.stores.write(label, valid_samples(changes.drop("displaces")), self.policy.per_host)
             if n_displaced:
-                self._withdraw(changes.where("displaces IS NOT NULL").select("displaces.*"), label)
+                self._withdraw(changes.where("displaces IS NOT NULL").select("displaces.*"), label, *displaced_seconds)
             if n_changes:
                 self._ledger.add(label, changes)
 
-    def _withdraw(self, displaced: DataFrame, label: str) -> None:
-        uncovered = self._ledger.samples_under(displaced.select(*self._hosts, "ts"), but=displaced)
+    def _withdraw(self, displaced: DataFrame, label: str, first_second: int, last_second: int) -> None:
         self.stores.table.withdraw(label, displaced)
-        self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
+        uncovered = self._ledger.samples_under(displaced, first_second, last_second)
+        if uncovered is not None:
+            self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
         self.stores.index.withdraw(label, displaced)

@@ -52,16 +52,25 @@ class BatchLedger(Table):
         wins = f"claim IS NOT NULL AND (standing IS NULL OR {may_change} AND claim < standing)"
         return contests.where(wins).selectExpr("challenger.*", "displaces")
 
-    def samples_under(self, keys: DataFrame, but: DataFrame) -> DataFrame:
-        """The chosen samples that agree with a row of ``keys`` in all its columns, except the messages ``but``.
+    def samples_under(self, displaced: DataFrame, first_second: int, last_second: int) -> DataFrame | None:
+        """The other chosen samples with the row key of a ``displaced`` one, or None if none was ever entered.
 
-        An entry that a later one has replaced may match as well, so each match's whole batch is read.
+        That is the usual case, and shows from the entries timed ``first_second`` to ``last_second``
+        of the epoch. A match may have been replaced since, so its whole batch is then read.
         """
+        row_key = [*(key for key in self._keys if key != "batch_id"), "ts"]
         entered = self.read_unfolded(self.parts())
-        batches = join_null_safe(entered, keys, keys.columns, "left_semi").select(*self._keys)
-        chosen = self._choose(join_null_safe(entered, batches, self._keys, "left_semi"))
-        matching = join_null_safe(chosen.where(F.col("outcome") == VALID), keys, keys.columns, "left_semi")
-        return matching.join(but, list(POSITION), "left_anti")
+        span = f"ts BETWEEN timestamp_seconds({first_second}) AND timestamp_seconds({last_second})"
+        same_key = " AND ".join(f"{column} <=> displaced.{column}" for column in row_key)
+        other_message = " OR ".join(f"{column} <> displaced.{column}" for column in POSITION)
+        rivals = entered.where(span).join(
+            displaced.selectExpr("struct(*) AS displaced"), F.expr(f"{same_key} AND ({other_message})"), "left_semi"
+        )
+        if not rivals.count():
+            return None
+        chosen = self._choose(join_null_safe(entered, rivals.select(*self._keys), self._keys, "left_semi"))
+        matching = join_null_safe(chosen.where(F.col("outcome") == VALID), displaced, row_key, "left_semi")
+        return matching.join(displaced, list(POSITION), "left_anti")
 
     def _choose(self, lines: DataFrame) -> DataFrame:
         return first_row(lines, self._keys, [precedence()])
