@@ -26,12 +26,16 @@ def captured_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "collector_lines"), SCHEMAS["collector_lines"])
 
 
+def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "machine_samples")
+
+
 def host_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings(read_table(spark, data_dir, "machine_samples"))
+    return readings(raw_samples(spark, data_dir))
 
 
 def host_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings_by_day(read_table(spark, data_dir, "machine_samples"))
+    return readings_by_day(raw_samples(spark, data_dir))
 
 
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs._inputs import host_series
+from fleetgauge.jobs._inputs import host_series, raw_samples
 from fleetgauge.operators import detection, incidents
 from fleetgauge.operators.level_shifts import level_shifts
 from fleetgauge.sources.tables import read_table
@@ -17,18 +17,18 @@ def implausible_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the alert rules over all history and list every sustained breach."""
     rules, hosts = (read_table(spark, data_dir, name) for name in ("alert_rules", "hosts"))
-    return detection.alert_episodes(host_series(spark, data_dir), rules, hosts)
+    return detection.alert_episodes(raw_samples(spark, data_dir), rules, hosts)
 
 
 def backtest_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each alert rule by the reported incidents: how many it catches, how soon, and its false alarms."""
     rules, hosts, reports = (read_table(spark, data_dir, name) for name in ("alert_rules", "hosts", "incidents"))
-    return detection.backtest_rules(host_series(spark, data_dir), rules, hosts, reports)
+    return detection.backtest_rules(raw_samples(spark, data_dir), rules, hosts, reports)
 
 
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden CPU spikes, measured against each host's own previous minute."""
-    return detection.rolling_spikes(host_series(spark, data_dir))
+    return detection.rolling_spikes(raw_samples(spark, data_dir))
 
 
 def memory_trend_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs._inputs import host_days, host_series
+from fleetgauge.jobs._inputs import host_days, host_series, raw_samples
 from fleetgauge.operators import fleet, series
 from fleetgauge.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each host's series regular by interpolating up to nine missing seconds in a row."""
-    return series.fill_short_gaps(host_series(spark, data_dir))
+    return series.fill_short_gaps(raw_samples(spark, data_dir))
 
 
 def downsample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:

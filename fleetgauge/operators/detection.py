@@ -1,4 +1,7 @@
-"""Finding trouble in samples: impossible values, breached rules, spikes and leaks."""
+"""Finding trouble in samples: impossible values, breached rules, spikes and leaks.
+
+The operators for rules and spikes take raw samples as well as a series.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -6,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, MINUTE, shifted, slot, slot_start
 from fleetgauge.functions.load import busy, total
 from fleetgauge.operators.fleet import with_inventory
+from fleetgauge.operators.series import with_recent_readings
 from fleetgauge.plans.intervals import join_within
 from fleetgauge.plans.joins import join_null_safe
-from fleetgauge.plans.scans import with_earlier, with_recent
+from fleetgauge.plans.scans import with_earlier
 from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.spans import merge_spans
 from fleetgauge.schema import CPU_COLUMNS, METRIC_COLUMNS
@@ -104,9 +108,7 @@ def _breaches(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pause:
     between them, so only breaches have to be merged, and the rules are applied in a single pass.
     """
     watched = sorted(row.metric for row in rules.select("metric").distinct().collect()) or METRIC_COLUMNS[:1]
-    covers = with_recent(
-        series.select("host_id", "ts", *watched), max_pause, lambda window: {"before": F.lag("ts").over(window)}
-    ).selectExpr(
+    covers = with_recent_readings(series, max_pause, lambda window: {"before": F.lag("ts").over(window)}).selectExpr(
         "*",
         f"if(unix_seconds(ts) - unix_seconds(before) <= {max_pause}, timestamp_seconds(unix_seconds(before) + 1), ts)"
         " AS first_ts",
@@ -157,7 +159,7 @@ def rolling_spikes(series: DataFrame, seconds: int = MINUTE, min_baseline: int =
 
     exact = "CAST({} AS DECIMAL(18))".format
     scaled = (
-        with_recent(series.select("host_id", "ts", busy().alias("busy")), seconds, baseline)
+        with_recent_readings(series.withColumn("busy", busy()), seconds, baseline)
         .where(f"n >= {min_baseline} AND n * busy - total > {min_z} * n")
         .selectExpr(
             "*",

@@ -5,9 +5,9 @@ content of an ``Archive``. Any period of one host therefore holds a bounded numb
 is what lets these operators split even the busiest host by time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, slot, slot_start
@@ -46,6 +46,15 @@ def readings_by_day(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_recent_readings(
+    rows: DataFrame, seconds: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+) -> DataFrame:
+    """``with_recent`` for a series, or for raw samples, which become ``readings`` without a shuffle of their own."""
+    if "sample_id" not in rows.columns:
+        return with_recent(rows, seconds, columns)
+    return with_recent(rows.where("host_id IS NOT NULL"), seconds, columns, latest_by="sample_id")
+
+
 def _in_days(series: DataFrame) -> DataFrame:
     if "day" in series.columns:
         return series
@@ -69,7 +78,7 @@ def sampling_gaps(series: DataFrame) -> DataFrame:
 
 def fill_short_gaps(series: DataFrame, max_seconds: int = 10) -> DataFrame:
     """Interpolate the missing seconds between readings that lie at most ``max_seconds`` apart."""
-    paired = with_recent(
+    paired = with_recent_readings(
         series, max_seconds, lambda window: {"before": F.lag(F.struct("ts", *METRIC_COLUMNS)).over(window)}
     )
     steps = paired.selectExpr("*", "unix_seconds(ts) - unix_seconds(before.ts) AS distance").selectExpr(

@@ -84,15 +84,22 @@ def with_look_back(
 
 
 def with_recent(
-    series: DataFrame, seconds: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    series: DataFrame, seconds: int, columns: Callable[[WindowSpec], Mapping[str, Column]], latest_by: str | None = None
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``seconds`` back in each host's series.
 
     The series has at most one row per ``host_id`` and second of ``ts``, which bounds a day's
     window. The last rows of a day are lent to the next one, so one shuffle is enough. The window
     is ordered by epoch seconds and so supports range frames.
+
+    With ``latest_by``, a second may have several rows. The one that is greatest in that column
+    counts, and is picked in the same shuffle.
     """
     day = slot("ts", DAY)
     lent = series.withColumn("_day", F.explode(F.sequence(day, slot("ts", DAY, shift=seconds))))
+    if latest_by:
+        keys = ["host_id", "_day", "ts"]
+        latest = (F.max_by(name, latest_by).alias(name) for name in series.columns if name not in keys)
+        lent = lent.repartition("host_id", "_day").groupBy(*keys).agg(*latest)
     window = Window.partitionBy("host_id", "_day").orderBy(F.unix_seconds("ts"))
     return lent.withColumns(columns(window)).where(F.col("_day") == day).drop("_day")

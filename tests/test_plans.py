@@ -76,6 +76,12 @@ def test_the_samples_are_scanned_once(spark, small_data, monkeypatch, capsys, na
     assert capsys.readouterr().out.count("ReadSchema: struct<sample_id") == 1
 
 
+@pytest.mark.parametrize("name", ["alert_episodes", "rolling_spikes", "fill_short_gaps"])
+def test_samples_become_readings_in_the_shuffle_of_their_window(plan, name):
+    keys = re.findall(r"Exchange hashpartitioning\(host_id#\d+L, ([a-z_]+)#", plan(name))
+    assert "_day" in keys and "ts" not in keys
+
+
 def test_the_origin_of_upserted_cells_takes_one_shuffle_and_no_join(plan):
     text = plan("upsert_cells")
     assert text.count("Exchange") == 1
