@@ -1,7 +1,7 @@
 """The operators with their production settings, as jobs over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``pages`` (page_id, url, html).
+and ``pages`` (page_id, url, html). The reports on conversations and embeddings take their rows as a DataFrame.
 """
 
 import os
@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import personal_data, secret_scan
 from fleetgauge.llm.documents import identified
 from fleetgauge.llm.exact_dedup import find_copies
+from fleetgauge.llm.hard_negatives import mine_hard_negatives
 from fleetgauge.llm.html_text import extract_main_text
 from fleetgauge.llm.jaccard_join import similar_groups
 from fleetgauge.llm.line_rules import judge_documents
 from fleetgauge.llm.mixing import plan_mixture
 from fleetgauge.llm.packing import pack_documents
+from fleetgauge.llm.prefix_trie import build_prefix_trie, with_end_digests
 from fleetgauge.llm.quality import RuleEnsemble
+from fleetgauge.llm.sentence_pieces import decode_ids, encode_documents
 from fleetgauge.llm.sharding import assign_shards
 from fleetgauge.llm.text import format_spans, spans_of
 from fleetgauge.plans.shaping import with_columns_once
 from fleetgauge.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 2
+ROWS_PER_ANCHOR = 50
 MIN_QUALITY = 0.3
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
@@ -113,6 +118,27 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number and hash of each document's SentencePiece ids, and the hash of the text that they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    return encode_documents(read(spark, data_dir), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
+    )
+
+
+def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with what sharing saves below it and a hash of those that end there."""
+    return with_end_digests(build_prefix_trie(turns, conv_ids)).drop("role", "text")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every anchor, which is one id in fifty."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 

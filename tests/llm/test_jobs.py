@@ -23,6 +23,7 @@ JOBS = [
     jobs.find_exact_copies,
     jobs.mix_languages,
     jobs.score_quality,
+    jobs.encode_and_decode,
     corpus_pipeline.run,
 ]
 
