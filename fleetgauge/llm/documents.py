@@ -27,24 +27,45 @@ def identified(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def _identity(doc_id: Column | str, text_hash: Column | str) -> Column:
+def other_columns() -> Column:
+    """A row's columns apart from ``text``, spelled as JSON."""
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": micros, "timestampNTZFormat": micros, "timeZone": "UTC"}
+    return F.to_json(F.struct("*").dropFields("text"), formats)
+
+
+def row_hash() -> Column:
+    """What tells apart rows that agree in id and text, but not in another column."""
+    return F.xxhash64(other_columns()).alias("row_hash")
+
+
+def _identity(*parts: Column | str) -> Column:
     # One string that is never null. Structs that differ in nullability would be cast for the join, and shuffled again.
-    return F.concat_ws(":", doc_id, text_hash).alias("identity")
+    return F.concat_ws(":", *parts).alias("identity")
 
 
-def _distinct(docs: DataFrame) -> DataFrame:
-    """Each distinct row as the struct ``document``. Repeats go before the one shuffle, which a join then reuses."""
-    identity = _identity(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return docs.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
+def _distinct(docs: DataFrame, *more: Column) -> DataFrame:
+    """One row of each identity as the struct ``document``. Repeats go before the shuffle, which a join then reuses."""
+    identity = _identity(F.col("doc_id").cast("long"), F.xxhash64("text"), *more)
+    rows = docs.select(identity, F.struct("*").alias("document"), other_columns().alias("spelled"))
+    return rows.groupBy("identity").agg(F.min_by("document", "spelled").alias("document"))
 
 
 def join_rows(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each row of ``facts`` with its document as the struct ``document``, taken once if it is repeated."""
-    return _distinct(docs).join(facts.select("*", _identity(*IDENTITY)), "identity").drop("identity")
+    """Each row of ``facts`` with its document as the struct ``document``.
+
+    With a column ``row_hash`` each fact gets exactly its own row. Without it, ties are broken as in ``select_rows``.
+    """
+    is_exact = "row_hash" in facts.columns
+    named = facts.select("*", _identity(*IDENTITY, *["row_hash"] * is_exact))
+    return _distinct(docs, *[row_hash()] * is_exact).join(named, "identity").drop("identity")
 
 
 def select_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``text_hash``, each once, with all columns."""
+    """The rows of ``docs`` that ``chosen`` names by ``doc_id`` and ``text_hash``, each once, with all columns.
+
+    Of rows that agree in id and text, the one whose ``other_columns`` sort lowest is taken.
+    """
     return _distinct(docs).join(chosen.select(_identity(*IDENTITY)), "identity", "semi").select("document.*")
 
 

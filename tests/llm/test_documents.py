@@ -2,9 +2,9 @@
 
 import pytest
 
-from fleetgauge.llm.documents import identified, join_rows, select_rows
+from fleetgauge.llm.documents import identified, join_rows, row_hash, select_rows
 from fleetgauge.llm.storage import materialize
-from tests.llm.support import frame, in_order, odd_rows, rows_of
+from tests.llm.support import document, frame, in_order, odd_rows, rows_of
 
 
 @pytest.fixture
@@ -26,6 +26,14 @@ def test_every_fact_gets_its_own_document(docs):
     assert rows_of(joined, "doc_id", "document.text") == rows_of(docs, "doc_id", "text")
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_rows_that_differ_only_in_another_column(spark, sources):
+    docs = frame(spark, [document(1, "same", source=source) for source in sources], 1)
+    facts = identified(docs, row_hash()).drop("text")
+    assert rows_of(join_rows(docs, facts), "document.source") == [("a",), ("b",), ("c",)]
+    assert rows_of(select_rows(docs, facts), "source") == [("a",)]
+
+
 @pytest.mark.parametrize("find", [select_rows, join_rows])
 def test_each_side_is_shuffled_once(docs, capsys, find):
     find(docs, materialize(identified(docs).drop("text"))).explain()
