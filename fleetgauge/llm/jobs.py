@@ -17,7 +17,7 @@ from fleetgauge.llm.hard_negatives import mine_hard_negatives
 from fleetgauge.llm.html_text import extract_main_text
 from fleetgauge.llm.jaccard_join import similar_groups
 from fleetgauge.llm.line_rules import judge_documents
-from fleetgauge.llm.mixing import plan_mixture
+from fleetgauge.llm.mixing import Fitting, plan_mixture
 from fleetgauge.llm.packing import pack_documents
 from fleetgauge.llm.prefix_trie import build_prefix_trie, with_end_digests
 from fleetgauge.llm.quality import RuleEnsemble
@@ -55,7 +55,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
 
 def language_mixture(docs: DataFrame, max_rate: float) -> DataFrame:
     """Rates that meet ``LANGUAGE_WEIGHTS``. Rows with a ``lang`` teach the classifier; it judges all by their text."""
-    return plan_mixture(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS, max_rate=max_rate)
+    fitting = Fitting(max_rate=max_rate)
+    return plan_mixture(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS, fitting)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of each document, and whether it is kept once its source's boilerplate is gone."""
-    judged = judge_documents(read(spark, data_dir))
-    return judged.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines", "text_hash")
+    judged = judge_documents(read(spark, data_dir)).drop("text_hash", "row_hash")
+    return judged.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +104,11 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language posteriors of each document, and how often it is taken, four times at most."""
-    posteriors = (F.col("posteriors")[k].alias(f"p_{lang}") for k, lang in enumerate(LANGUAGE_WEIGHTS))
+    """The language posteriors of each document, how often it is taken (four times at most), and what the mix lacks."""
+    posteriors = (F.col("posteriors")[k].alias(f"p_{lang}") for k, lang in enumerate([*LANGUAGE_WEIGHTS, "other"]))
+    shortfalls = (F.col("shortfalls")[k].alias(f"shortfall_{lang}") for k, lang in enumerate(LANGUAGE_WEIGHTS))
     plan = language_mixture(read(spark, data_dir), max_rate=4.0)
-    return plan.select("doc_id", "n_rows", "tokens", *posteriors, "rate", "copies")
+    return plan.select("doc_id", "n_rows", "tokens", *posteriors, "rate", "copies", *shortfalls, "converged")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

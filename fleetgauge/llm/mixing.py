@@ -4,16 +4,20 @@ A naive Bayes classifier, counted from a table of labelled texts, gives each doc
 over the domains. A document then adds ``rate * tokens * posterior`` expected tokens to each domain,
 and projected gradient descent on the squared error finds rates that meet the targets.
 Tokens are the words between white space.
+
+The targets are fixed beforehand. A domain that cannot fill its own is reported as a shortfall, and
+costs the other domains nothing.
 """
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.documents import IDENTITY, identified, join_rows
+from fleetgauge.llm.documents import IDENTITY, identified, join_rows, row_hash
 from fleetgauge.llm.storage import keeps_only_result, materialize
 from fleetgauge.llm.text import unit_hash, words
 from fleetgauge.plans.shaping import spread
@@ -21,34 +25,39 @@ from fleetgauge.plans.shaping import spread
 # Words are hashed into this many features, which bounds the model that every executor holds.
 _FEATURES = 1 << 15
 _SMOOTHING = 0.1
+# The prior of a domain that the labelled table does not show. All features are equally likely in it.
+_UNKNOWN_PRIOR = 0.01
 # A budget that needs every document of the scarcest domain at its limit leaves the fit no room.
 _HEADROOM = 0.95
 _STEPS_PER_TABLE = 8
 
 
 def _feature(word: str) -> Column:
-    return F.pmod(F.hash(word), F.lit(_FEATURES)).alias("feature")
+    """Case and closing punctuation say nothing about the domain."""
+    return F.pmod(F.hash(F.lower(F.rtrim(word, F.lit(string.punctuation)))), F.lit(_FEATURES)).alias("feature")
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``likelihoods`` has one row per feature, with its log probability in each domain."""
+    """``evidence`` has one row per feature, with the log of how much likelier it is in each class than by chance.
+
+    The classes are the domains, then all other labelled domains as one. ``priors`` ends with that of an unknown domain.
+    """
 
-    domains: Sequence[str]
     priors: Sequence[float]
-    likelihoods: DataFrame
+    evidence: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame, domains: Sequence[str], max_examples: int = 20_000) -> "DomainClassifier":
         """Count the words of about ``max_examples`` rows of ``text`` and ``domain``, chosen by hash.
 
-        Rows of other or null domains are ignored. A domain without rows is never predicted, unless
-        there are no rows at all: then all domains are equally likely.
+        Rows with a null domain are ignored. A domain without rows is never predicted, unless there
+        are no rows at all: then the given domains are equally likely.
         """
-        is_in = [F.col("domain") == domain for domain in domains]
+        is_in = [*(F.col("domain") == domain for domain in domains), ~F.col("domain").isin(*domains)]
         n_rows = labelled.select(*map(F.count_if, is_in)).first()
-        shares = [max_examples / len(domains) / max(n, 1) for n in n_rows]
-        share = F.coalesce(*(F.when(here, value) for here, value in zip(is_in, shares)))
+        per_class = max_examples / max(sum(map(bool, n_rows)), 1)
+        share = F.coalesce(*(F.when(here, per_class / max(n, 1)) for here, n in zip(is_in, n_rows)))
         examples = spread(labelled).where(unit_hash("text") < share)
         counts = materialize(
             examples.select("domain", F.explode(words(F.col("text"))).alias("word"))
@@ -57,61 +66,79 @@ class DomainClassifier:
         )
         columns = counts.columns[1:]
         totals = counts.select(*map(F.sum, columns)).first()
-        likelihoods = counts.select(
+        evidence = counts.select(
             "feature",
             *(
-                F.log((1 - _SMOOTHING) * F.col(column) / (total or 1) + _SMOOTHING / _FEATURES).alias(column)
+                F.log((1 - _SMOOTHING) * _FEATURES * F.col(column) / (total or 1) + _SMOOTHING).alias(column)
                 for column, total in zip(columns, totals)
             ),
         )
-        return cls(tuple(domains), [n / sum(n_rows) if any(n_rows) else 1.0 for n in n_rows], likelihoods)
+        if not any(n_rows):
+            return cls([*[1.0] * len(domains), 0.0, 0.0], evidence)
+        return cls([*(n / sum(n_rows) for n in n_rows), _UNKNOWN_PRIOR], evidence)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """One row per distinct document: ``n_rows`` that repeat it, ``tokens`` and ``posteriors``.
+        """One row per distinct row of ``docs``: ``n_rows`` that repeat it, ``tokens`` and ``posteriors``.
 
-        Words are far from independent, so their evidence is divided by the root of their number.
-        A text without words gets the priors.
+        The posteriors follow the order of the domains, and end with that of any other domain. Words
+        are far from independent, so their evidence is divided by the root of their number. A text
+        without words gets the priors.
         """
-        columns = self.likelihoods.columns[1:]
-        occurrences = identified(docs).select(*IDENTITY, F.posexplode_outer(words(F.col("text"))).alias("at", "word"))
-        features = occurrences.select(*IDENTITY, "at", F.when(F.isnotnull("at"), _feature("word")).alias("feature"))
+        columns, keys = self.evidence.columns[1:], [*IDENTITY, "row_hash"]
+        placed_words = F.posexplode_outer(words(F.col("text"))).alias("at", "word")
+        occurrences = identified(docs, row_hash()).select(*keys, placed_words)
+        features = occurrences.select(*keys, "at", F.when(F.isnotnull("at"), _feature("word")).alias("feature"))
+        unseen = F.when(F.isnotnull("at"), math.log(_SMOOTHING)).otherwise(0.0)
         sums = (
-            features.join(F.broadcast(self.likelihoods), "feature", "left")
-            .groupBy(*IDENTITY)
+            features.join(F.broadcast(self.evidence), "feature", "left")
+            .groupBy(*keys)
             .agg(
                 F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_rows"),
                 F.coalesce(F.max("at") + 1, F.lit(0)).cast("long").alias("tokens"),
-                *(F.coalesce(F.sum(column), F.lit(0.0)).alias(column) for column in columns),
+                *(F.sum(F.coalesce(column, unseen)).alias(column) for column in columns),
             )
         )
         damping = F.col("n_rows") * F.sqrt(F.greatest("tokens", F.lit(1)))
         logits = [
-            F.col(column) / damping + (math.log(prior) if prior else -math.inf)
-            for column, prior in zip(columns, self.priors)
+            evidence / damping + (math.log(prior) if prior else -math.inf)
+            for evidence, prior in zip([*map(F.col, columns), F.lit(0.0)], self.priors)
         ]
         odds = sums.withColumn("logits", F.array(*logits)).withColumn(
             "odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))")
         )
-        posteriors = F.expr("transform(odds, one -> one / aggregate(odds, 0D, (total, other) -> total + other))")
-        return odds.select(*IDENTITY, "n_rows", "tokens", posteriors.alias("posteriors"))
+        merged = "array_append(slice(odds, 1, size(odds) - 2), element_at(odds, -2) + element_at(odds, -1))"
+        posteriors = F.expr(f"transform({merged}, one -> one / aggregate(odds, 0D, (total, other) -> total + other))")
+        return odds.select(*keys, "n_rows", "tokens", posteriors.alias("posteriors"))
 
 
-def fit_rates(
-    members: DataFrame,
-    weights: Sequence[float],
-    budget: float | None = None,
-    max_rate: float = 4.0,
-    tolerance: float = 1e-4,
-    max_steps: int = 64,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Fitting:
+    """How rates are fitted.
+
+    budget: the tokens wanted in all. It defaults to those that the corpus has in the weighted domains.
+    exact_shares: lower the budget until every domain can fill its share. One scarce domain then
+        discards most of the corpus, and a missing one all of it.
+    tolerance: the fit has converged once it misses the targets by this share of the budget, or a
+        step moves it by less than a tenth of that.
+    """
+
+    budget: float | None = None
+    max_rate: float = 4.0
+    exact_shares: bool = False
+    tolerance: float = 1e-4
+    max_steps: int = 200
+
+
+def fit_rates(members: DataFrame, weights: Sequence[float], fitting: Fitting = Fitting()) -> DataFrame:
     """Add to the result of ``predict`` a ``rate`` from 0 to ``max_rate`` that fits the weights best.
 
-    ``budget`` is the number of tokens wanted. It defaults to the corpus's own, or less if the
-    scarcest domain cannot fill its share. The weights of domains without tokens go to the others.
+    Every row also tells how the fit went: ``shortfalls`` has the tokens that each domain lacks, negative
+    for a surplus, and ``converged`` is false if the descent was cut off at ``max_steps``.
 
     Each step sums the domains' tokens over all documents, moves every rate against its gradient
-    and projects it back into its range. Scaling each domain's error by the domain's mass, and each
-    gradient by the document's tokens, makes a step of length 1 safe.
+    and projects it back into its range. A domain's squared error is divided by its tokens or its
+    target, whichever is more, and each gradient by the document's tokens, which makes a step of
+    length 1 safe. Rates start in proportion to the chance of being in any weighted domain.
     """
     posteriors = [F.col("posteriors")[k] for k in range(len(weights))]
 
@@ -119,28 +146,28 @@ def fit_rates(
         sums = rows.select(*(F.sum(rate * F.col("n_rows") * F.col("tokens") * p) for p in posteriors)).first()
         return [total or 0.0 for total in sums]
 
-    masses = expected_tokens(members, F.lit(1.0))
-    weights = [weight if mass >= 1 else 0.0 for weight, mass in zip(weights, masses)]
-    if not any(weights):
-        return members.withColumn("rate", F.lit(min(1.0, max_rate)))
-    shares = [weight / sum(weights) for weight in weights]
-    if budget is None:
-        limits = [_HEADROOM * max_rate * mass / share for mass, share in zip(masses, shares) if share]
-        budget = min(sum(masses), *limits)
+    def projected(rate: Column) -> Column:
+        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(fitting.max_rate))
+
+    masses, shares = expected_tokens(members, F.lit(1.0)), [weight / sum(weights) for weight in weights]
+    budget = sum(masses) if fitting.budget is None else fitting.budget
+    if fitting.exact_shares:
+        budget = min(budget, *(_HEADROOM * fitting.max_rate * m / share for m, share in zip(masses, shares) if share))
+    scales = [max(mass, share * budget, 1.0) for mass, share in zip(masses, shares)]
 
-    rated = members.withColumn("rate", F.lit(min(budget / sum(masses), float(max_rate))))
+    rated = members.withColumn("rate", projected(sum(posteriors) * (budget / sum(masses) if any(masses) else 1.0)))
     missing = [math.inf] * len(shares)
-    for step in range(1, max_steps + 1):
+    for step in range(fitting.max_steps + 1):
         totals = expected_tokens(rated, F.col("rate"))
         before, missing = missing, [share * budget - total for share, total in zip(shares, totals)]
-        # Targets that cannot be met show as a step that changes next to nothing.
-        if min(math.hypot(*missing), 10 * math.dist(before, missing)) <= tolerance * budget:
+        converged = min(math.hypot(*missing), 10 * math.dist(before, missing)) <= fitting.tolerance * budget
+        if converged or step == fitting.max_steps:
             break
-        descent = sum(p * (gap / max(mass, 1.0)) for p, gap, mass in zip(posteriors, missing, masses))
-        rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") + descent, F.lit(0.0)), F.lit(max_rate)))
-        if step % _STEPS_PER_TABLE == 0:
+        descent = sum(p * (gap / scale) for p, gap, scale in zip(posteriors, missing, scales))
+        rated = rated.withColumn("rate", projected(F.col("rate") + descent))
+        if (step + 1) % _STEPS_PER_TABLE == 0:
             rated = materialize(rated)
-    return rated
+    return rated.withColumns({"shortfalls": F.lit(missing), "converged": F.lit(converged)})
 
 
 @keeps_only_result
@@ -148,28 +175,29 @@ def plan_mixture(
     docs: DataFrame,
     labelled: DataFrame,
     weights: Mapping[str, float],
-    budget: float | None = None,
-    max_rate: float = 4.0,
+    fitting: Fitting = Fitting(),
     max_examples: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per distinct document, with its ``posteriors``, ``rate`` and number of ``copies`` in the mix.
+    """One row per distinct row of ``docs``, with the columns of ``fit_rates`` and its number of ``copies`` in the mix.
 
     ``labelled`` has the columns ``text`` and ``domain``, and the classifier learns from about
-    ``max_examples`` of its rows. ``posteriors`` follows the order of ``weights``. ``copies`` is the
-    rate times ``n_rows``, rounded up or down by a hash, so it is right on average and repeatable.
+    ``max_examples`` of its rows. ``posteriors`` follows the order of ``weights``, and ends with that of
+    any other domain, whose texts fill no target. ``copies`` is the rate times ``n_rows``, rounded up
+    or down by a hash of id and text, so it is right on average and repeatable.
 
-    A null or wordless text has no tokens and takes the rate of an average document. Null ids are
-    allowed, repeated rows are counted in ``n_rows``, and an empty table gives no rows.
+    A null or wordless text has no tokens and takes the rate of an average document; a long one is
+    read and taken whole. Null ids are allowed. Rows that are equal in all columns are counted in
+    ``n_rows``, and those that differ in any are planned apart. An empty table gives no rows.
     """
     if not weights or min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError(f"weights must not be negative, and one must be positive: {dict(weights)}")
     members = materialize(DomainClassifier.fit(labelled, list(weights), max_examples).predict(docs))
-    rated = fit_rates(members, list(weights.values()), budget, max_rate)
+    rated = fit_rates(members, list(weights.values()), fitting)
     return rated.withColumn("copies", F.floor(F.col("rate") * F.col("n_rows") + unit_hash(*IDENTITY, F.lit(seed))))
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``plan`` says."""
-    wanted = plan.where("copies > 0").select(*IDENTITY, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return join_rows(docs, wanted).select("document.*")
+    copies = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    return join_rows(docs, plan.where("copies > 0").select(*IDENTITY, "row_hash", copies)).select("document.*")

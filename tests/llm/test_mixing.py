@@ -1,9 +1,13 @@
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.jobs import LANGUAGE_WEIGHTS, mix_languages, read
-from fleetgauge.llm.mixing import DomainClassifier, apply_mixture, fit_rates, plan_mixture
+from fleetgauge.llm import mixing
+from fleetgauge.llm.jobs import LANGUAGE_WEIGHTS, language_mixture, mix_languages, read
+from fleetgauge.llm.mixing import DomainClassifier, Fitting, apply_mixture, fit_rates, plan_mixture
+from fleetgauge.llm.storage import materialize
 from tests.llm.support import document, frame, odd_rows, prose
 
 
@@ -15,27 +19,76 @@ def test_the_classifier_recognises_held_out_documents(spark, small_data):
     docs, domains = read(spark, small_data), list(LANGUAGE_WEIGHTS)
     classifier = DomainClassifier.fit(labelled(docs.where("doc_id % 2 = 0")), domains, max_examples=200)
     rows = classifier.predict(docs.where("doc_id % 2 = 1")).join(docs, "doc_id").select("posteriors", "lang").collect()
-    assert np.mean([domains[np.argmax(row.posteriors)] == row.lang for row in rows]) > 0.95
+    assert np.mean([[*domains, "other"][np.argmax(row.posteriors)] == row.lang for row in rows]) > 0.95
 
 
-@pytest.mark.parametrize("weights", [[0.3, 0.3, 0.4], [0.9, 0.1, 0.0]])
-def test_rates_fit_soft_members_as_well_as_a_long_descent(spark, weights):
+def soft_members(spark, n: int):
     draw = np.random.default_rng(1)
-    posteriors, tokens = draw.dirichlet([0.6, 0.3, 0.2], 200), draw.integers(1, 500, 200)
-    rows = [(1, int(n), p.tolist()) for n, p in zip(tokens, posteriors)]
+    posteriors, tokens = draw.dirichlet([0.3, 0.2, 0.1], n), draw.integers(100, 500, n)
+    rows = [(1, int(count), p.tolist()) for count, p in zip(tokens, posteriors)]
     members = spark.createDataFrame(rows, "n_rows LONG, tokens LONG, posteriors ARRAY<DOUBLE>")
-    rated = fit_rates(members, weights, budget=30_000, max_rate=2.0, max_steps=24).collect()
-    assert all(0 <= row.rate <= 2 for row in rated)
+    return materialize(members.coalesce(1)), (posteriors * tokens[:, None]).T
+
+
+def best_totals(matrix: np.ndarray, targets: np.ndarray, max_rate: float) -> np.ndarray:
+    """The exact optimum: try every rate at either bound or free, and solve for the free ones."""
+    scale, reachable = np.maximum(matrix.sum(axis=1), targets) ** -0.5, []
+    for choice in itertools.product((0.0, max_rate, np.nan), repeat=matrix.shape[1]):
+        free, rates = np.isnan(choice), np.nan_to_num(choice)
+        rates[free] = np.linalg.lstsq(scale[:, None] * matrix[:, free], scale * (targets - matrix @ rates))[0]
+        if 0 <= rates.min() and rates.max() <= max_rate:
+            reachable.append(matrix @ rates)
+    return min(reachable, key=lambda totals: np.linalg.norm(scale * (totals - targets)))
 
-    matrix, targets, rates = (posteriors * tokens[:, None]).T, 30_000 * np.array(weights), np.ones(200)
-    for _ in range(3000):
-        rates = np.clip(rates + posteriors @ ((targets - matrix @ rates) / matrix.sum(axis=1)), 0, 2)
+
+@pytest.mark.parametrize("weights", [[0.3, 0.3, 0.4], [0.9, 0.1, 0.0]])
+def test_rates_reach_the_optimum_that_brute_force_finds(spark, weights):
+    members, matrix = soft_members(spark, 7)
+    rated, targets = fit_rates(members, weights, Fitting(3000, max_rate=2.0)).collect(), 3000 * np.array(weights)
+    assert all(0 <= row.rate <= 2 and row.converged for row in rated)
     totals = sum(row.rate * row.tokens * np.array(row.posteriors) for row in rated)
-    assert np.linalg.norm(totals - targets) < np.linalg.norm(matrix @ rates - targets) + 0.05 * 30_000
+    assert totals == pytest.approx(best_totals(matrix, targets, 2.0), abs=3)
+    assert rated[0].shortfalls == pytest.approx(targets - totals)
+
+
+def test_a_descent_that_is_cut_off_says_so(spark):
+    assert not fit_rates(soft_members(spark, 7)[0], [1, 1, 1], Fitting(max_steps=1)).first().converged
+
+
+def test_one_document_of_a_missing_domain_costs_the_others_nothing(spark, small_data):
+    docs = read(spark, small_data)
+    others = docs.where("lang <> 'es'")
+    one_more = materialize(others.union(docs.where("lang = 'es' AND n_chars > 1000").orderBy("doc_id").limit(1)))
+    measures = ("sum(rate * tokens) / sum(tokens)", "first(shortfalls[3]) / sum(tokens)")
+    (kept, lacking), (kept_then, lacking_then) = (
+        language_mixture(corpus, 1.0).selectExpr(*measures).first() for corpus in (others, one_more)
+    )
+    assert kept > 0.6 and kept_then == pytest.approx(kept, abs=0.02)
+    assert [lacking, lacking_then] == pytest.approx([LANGUAGE_WEIGHTS["es"]] * 2, abs=0.01)
+
+
+def test_exact_shares_shrink_the_mix_only_on_request(spark):
+    rows = [(1, 900, [1.0, 0.0]), (1, 100, [0.0, 1.0])]
+    members = materialize(spark.createDataFrame(rows, "n_rows LONG, tokens LONG, posteriors ARRAY<DOUBLE>"))
+    for exact_shares, expected in ((False, [500, 100]), (True, [95, 95])):
+        rated = fit_rates(members, [1, 1], Fitting(max_rate=1.0, exact_shares=exact_shares)).orderBy(F.desc("tokens"))
+        assert [row.rate * row.tokens for row in rated.collect()] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("lang", ["ru", None])
+def test_texts_of_another_domain_fill_no_target(spark, lang):
+    foreign = [document(-n, " ".join(f"слово{n * k % 97}" for k in range(80)), lang) for n in range(1, 40)]
+    docs = frame(spark, [*(document(n, prose(n, 80)) for n in range(20)), *foreign])
+    plan = plan_mixture(docs, labelled(docs), {"en": 1}).collect()
+    assert all(row.rate == pytest.approx(int(row.doc_id >= 0), abs=0.01) for row in plan)
+    assert all(row.posteriors[-1] == pytest.approx(int(row.doc_id < 0), abs=0.01) for row in plan)
 
 
-def test_the_corpus_meets_its_weights_without_python(spark, small_data):
+def test_the_corpus_meets_its_weights_without_python(spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr(mixing, "materialize", lambda rows: rows.explain() or materialize(rows))
     plan = mix_languages(spark, small_data)
+    plans = capsys.readouterr().out
+    assert "Generate" in plans and "Python" not in plans and "Arrow" not in plans
     totals = np.array(plan.select(*(F.expr(f"sum(rate * tokens * p_{lang})") for lang in LANGUAGE_WEIGHTS)).first())
     assert totals / totals.sum() == pytest.approx(list(LANGUAGE_WEIGHTS.values()), abs=1e-3)
     assert plan.selectExpr("sum(copies) / sum(rate)").first()[0] == pytest.approx(1, abs=0.05)
