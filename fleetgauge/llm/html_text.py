@@ -1,57 +1,46 @@
-"""Extract the main text of web pages by rules on blocks (after Pomikálek, 2011).
+"""Extract the main text of web pages by two passes of rules on blocks (after Pomikálek, 2011).
 
-A page is cut into blocks at block-level tags. Whatever the markup itself calls a menu, advert,
-form or comment is left out. The first pass judges each other block alone, by its length, link
-density and stop-word density. The second lets the blocks that this leaves undecided, mostly short
-ones, inherit from their nearest decided neighbours. If the page marks its article, the edges of
-the article stand in for good neighbours, and otherwise the edges of the page for bad ones.
+The first pass judges every block of the page alone, by its link density, length and stop-word
+density. The second lets the blocks that this leaves undecided, mostly short ones, inherit from
+their nearest decided neighbours.
+
+Prose can also be a notice, an advert or a reader's comment. Between the passes the markup is
+therefore heard as evidence against whole blocks. How far it is believed depends on the first
+pass: an element that is named like furniture but holds the page's prose is only a wrapper.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import map_texts
+from fleetgauge.llm.html_blocks import COMMENTS, FURNITURE, HEADINGS, TOPIC, WRAPPER, Block, Element, cut_blocks
 from fleetgauge.llm.text import STOP_WORDS
 from fleetgauge.plans.shaping import spread
 
 GOOD, NEAR_GOOD, UNDECIDED, BAD = "good", "near good", "undecided", "bad"
 
-# Elements of HTML, by what they mean for the text.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER_TEXT = frozenset(
-    """aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg
-    template textarea title video""".split()
-)
-_ENDED_BY_NEXT = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-# Words in a class, id or role that name the furniture of a site, and those that name its content.
-_FURNITURE = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split()
+# How much the prose of an element counts towards its being the article, by what its markup suggests,
+# and how many times more if it holds a main heading or an article element.
+_CREDIT = {None: 1.0, TOPIC: 1.0, WRAPPER: 0.5, FURNITURE: 0.1, COMMENTS: 0.0001}
+_MARKED = 8
+# Elements that hold running text, as opposed to the boxes of a layout.
+_TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# Short lines that open reader comments, and those that open or close a single one.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(?:(?:\d+|no|one|readers?'?|user) )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
+    r"|(?:\d+|one) (?:comments?|responses?|reply|replies|thoughts?)(?: (?:on|to) .*)?"
+    r"|(?:leave|add|post|write) a (?:comment|reply)|join the (?:discussion|conversation)"
 )
-_CONTENT = frozenset("article articlebody content entry main post story".split())
-_STATE = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MAX_READINGS = 4
-_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_BYLINE = re.compile(r"(?i).*\b(?:says|wrote|replied|schrieb|sagt|a écrit|dice)\b.*:|.*\d \w+ ago|reply|posted by .*")
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters. Densities are shares of a block's characters (links) or words (stop words)."""
+    """Lengths are in UTF-8 bytes, which weighs dense scripts fairly. Densities are shares of characters or words."""
 
     short: int = 70
     long: int = 200
@@ -61,235 +50,182 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-@dataclass(eq=False)
-class _Element:
-    """``holder`` is the innermost block element, and ``region`` the outermost one that marks content.
+def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
+    """One row per row of ``pages``: ``page_id``, ``url``, the main ``text`` of ``html`` and its ``n_chars``.
 
-    ``muted_as`` has the names of the outermost element that is taken for furniture by its names.
+    The text is empty if the page is null, empty or all furniture. A page of any length is read whole,
+    in linear time. Pages are judged one by one, with no shuffle, so null and repeated ids and URLs
+    pass through. An empty table gives no rows.
     """
 
-    tag: str
-    parent: "_Element | None" = None
-    muted: bool = False
-    muted_as: tuple[str, ...] = ()
-    in_link: bool = False
-    in_form: bool = False
-    holder: "_Element | None" = None
-    region: "_Element | None" = None
-    article: "_Element | None" = None
-
+    def extract(html: bytes) -> tuple[str, int]:
+        text = main_text(html.decode(errors="replace"), rules)
+        return text, len(text)
 
-@dataclass
-class _Block:
-    element: _Element
-    pieces: list[str] = field(default_factory=list)
-    link_chars: int = 0
-    text: str = ""
+    sources = spread(pages).select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
+    return map_texts(sources, extract, "text STRING, n_chars BIGINT")
 
-    @property
-    def container(self) -> _Element | None:
-        holder = self.element.holder
-        return holder.parent.holder if holder and holder.parent else None
 
+def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
+    """The blocks that stay, in page order and one to a line."""
+    blocks, page_title = cut_blocks(html)
+    labels = judge_alone(blocks, rules)
+    labels = _without_furniture(labels)
+    labels = _from_the_title(labels, page_title)
+    labels = _before_comments(labels, rules)
+    labels, is_marked = _within_article(labels)
+    return "\n".join(block.text for block in inherit(labels, is_marked))
 
-class _BlockParser(HTMLParser):
-    """Tolerates unclosed and stray tags, and takes linear time however deep they nest.
 
-    The names in ``wrappers`` are no sign of furniture. Those that mute a main heading or ``main``
-    element are noted in ``suspects``.
-    """
+def judge_alone(blocks: list[Block], rules: BlockRules) -> dict[Block, str]:
+    """The first pass. If most of the page has no known stop words, length and links alone decide."""
 
-    def __init__(self, wrappers: frozenset[tuple[str, ...]]):
-        super().__init__(convert_charrefs=True)
-        self.suspects = set(wrappers)
-        self._wrappers = wrappers
-        self.blocks: list[_Block] = []
-        self._stack = [_Element("")]
-        self._open: Counter[str] = Counter()
-        self._block: _Block | None = None
-        self._after_break = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS or (tag == "br" and self._after_break):
-            self._block = None
-        elif tag == "br":
-            self.handle_data(" ")
-            self._after_break = True
-        if tag in _VOID:
-            return
-        if tag == "a":
-            self.handle_endtag(tag)
-        elif tag in _BLOCKS:
-            # End tags may be left out: the next block ends a paragraph or heading, the next item an item.
-            for ended in (_HEADINGS | {"p"}, _ENDED_BY_NEXT.get(tag, ())):
-                holder = self._stack[-1].holder
-                if holder and holder.tag in ended:
-                    self.handle_endtag(holder.tag)
-        self._stack.append(self._element(tag, dict(attrs)))
-        self._open[tag] += 1
-        if tag in ("h1", "main") and self._stack[-1].muted_as:
-            self.suspects.add(self._stack[-1].muted_as)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._block = None
-        while self._open[tag]:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if element.muted or (self._block is None and data.isspace()):
-            return
-        if self._block is None:
-            self.blocks.append(block := _Block(element))
-            self._block = block
-        self._block.pieces.append(data)
-        self._block.link_chars += len(data.strip()) * element.in_link
-        self._after_break &= data.isspace()
-
-    def close(self) -> None:
-        """Drop a tag or comment that the page ends in, which the base class would pass on as text."""
-        if _OPEN_MARKUP.match(self.rawdata):
-            self.rawdata = ""
-        super().close()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take ``<![...>`` for a comment, as browsers do. The base class raises on a keyword that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        parent = self._stack[-1]
-        names = tuple(" ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split())
-        hints = {part.lower() for name in names if not _STATE.match(name) for part in _NAME_PART.findall(name)}
-        if tag in ("html", "body", "main"):
-            hints.clear()
-        is_named_furniture = not hints.isdisjoint(_FURNITURE) and names not in self._wrappers
-        muted = (
-            tag in _NEVER_TEXT
-            or is_named_furniture
-            or ((tag == "header" or "header" in hints) and not parent.region and hints.isdisjoint(_CONTENT))
-            # By the standard, an article within an article is a comment on it.
-            or (tag == "article" and parent.article is not None)
-            or "hidden" in attrs
-            or attrs.get("aria-hidden") == "true"
-            or bool(_HIDING.search(attrs.get("style") or ""))
-        )
-        element = _Element(tag, parent, parent.muted or muted)
-        element.muted_as = parent.muted_as or (names if is_named_furniture else ())
-        element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        element.in_form = parent.in_form or tag == "form"
-        element.holder = element if tag in _BLOCKS else parent.holder
-        element.article = element if tag == "article" else parent.article
-        marks_content = tag in ("article", "main") or not hints.isdisjoint(_CONTENT)
-        element.region = parent.region or (element if marks_content else None)
-        return element
-
-
-def _judge_alone(block: _Block, rules: BlockRules) -> str:
-    link_density = block.link_chars / len(block.text)
-    if link_density > rules.max_link_density:
-        return BAD
-    if len(block.text) < rules.short:
-        return UNDECIDED
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long:
-        return GOOD
-    return NEAR_GOOD if stop_density >= rules.low_stop_density else UNDECIDED
-
-
-def _marked_article(blocks: list[_Block]) -> list[_Block]:
-    """The blocks of the article element, or else content element, with the most text outside links.
-
-    A mark counts only if it holds a fifth of the page's text or its main heading, as a teaser does not.
-    """
-    page_weight = sum(len(block.text) - block.link_chars for block in blocks)
-    for mark in ("article", "region"):
-        weights: Counter[_Element] = Counter()
-        for block in blocks:
-            if element := getattr(block.element, mark):
-                is_title = block.element.holder and block.element.holder.tag == "h1" and not block.link_chars
-                weights[element] += len(block.text) - block.link_chars + (page_weight if is_title else 0)
-        for element, weight in weights.most_common(1):
-            inside = [block for block in blocks if getattr(block.element, mark) is element]
-            if 5 * weight >= page_weight and (len(inside) > 1 or 2 * len(inside[0].text) >= page_weight):
-                return inside
-    return []
+    def stop_density(block: Block) -> float:
+        words = block.text.lower().split()
+        return sum(map(rules.stop_words.__contains__, words)) / len(words)
 
+    def is_bad(block: Block) -> bool:
+        return block.link_chars > rules.max_link_density * len(block.text) or block.text.startswith("©")
 
-def _inherit(blocks: list[_Block], labels: list[str], edge: str) -> list[bool]:
-    """Whether each block stays. Between a good and a bad neighbour, it takes a sign of belonging to the good one."""
+    lengths = {block: len(block.text.encode(errors="replace")) for block in blocks if not is_bad(block)}
+    densities = {block: stop_density(block) for block, length in lengths.items() if length >= rules.short}
+    foreign = sum(lengths[block] for block, density in densities.items() if density < rules.low_stop_density)
+    list_fits = 3 * foreign <= 2 * sum(map(lengths.get, densities))
 
-    def nearest(order: range) -> dict[int, int | None]:
-        found, last = {}, None
-        for at in order:
-            found[at] = last
-            last = at if labels[at] in (GOOD, BAD) else last
-        return found
+    def judge(block: Block) -> str:
+        if block not in densities:
+            return UNDECIDED if block in lengths else BAD
+        density = densities[block] if list_fits else 1.0
+        if density >= rules.high_stop_density and lengths[block] >= rules.long:
+            return GOOD
+        return NEAR_GOOD if density >= rules.low_stop_density else UNDECIDED
 
-    before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
+    return {block: judge(block) for block in blocks}
 
-    def stays(at: int) -> bool:
-        if labels[at] in (GOOD, BAD):
-            return labels[at] == GOOD
-        good = [other for other in (before[at], after[at]) if (edge if other is None else labels[other]) == GOOD]
-        if len(good) != 1:
-            return bool(good) or (edge == GOOD and labels[at] == NEAR_GOOD)
-        holder = blocks[at].element.holder
-        introduces = holder is not None and holder.tag in _HEADINGS and good[0] == after[at]
-        return edge == GOOD or introduces or blocks[good[0]].container is blocks[at].container
 
-    return [stays(at) for at in range(len(blocks))]
+def inherit(labels: dict[Block, str], is_marked: bool) -> list[Block]:
+    """The second pass. The ends of a marked article count as good neighbours, those of a page as bad ones.
 
-
-def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The blocks that stay, in page order and one to a line, with each run of white space as one space.
-
-    If nothing stays because the main heading lies in something named like ``content-sidebar``, that
-    is taken for a wrapper of the whole page, and the page is read again.
+    Between a good and a bad neighbour, a block needs a sign of belonging to the good one. A page
+    without a good block takes its nearly good ones for good.
     """
-    wrappers: frozenset[tuple[str, ...]] = frozenset()
-    for _ in range(_MAX_READINGS):
-        parser = _BlockParser(wrappers)
-        parser.feed(html)
-        parser.close()
-        text = _select(parser.blocks, rules)
-        if text or parser.suspects == wrappers:
-            break
-        wrappers = frozenset(parser.suspects)
-    return text
-
-
-def _select(blocks: list[_Block], rules: BlockRules) -> str:
-    for block in blocks:
-        block.text = " ".join("".join(block.pieces).split())
-    blocks = [block for block in blocks if block.text]
-    # Some sites wrap the whole page in a form. Any other form is furniture.
-    outside_forms = [block for block in blocks if not block.element.in_form]
-    if outside_forms or all(_judge_alone(block, rules) != GOOD for block in blocks):
-        blocks = outside_forms
-    article = _marked_article(blocks)
-    blocks = article or blocks
-    labels = [_judge_alone(block, rules) for block in blocks]
-    if not article and GOOD not in labels:
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    stays = _inherit(blocks, labels, GOOD if article else BAD)
-    return "\n".join(block.text for block, kept in zip(blocks, stays) if kept)
+    if GOOD not in labels.values():
+        labels = {block: GOOD if label == NEAR_GOOD else label for block, label in labels.items()}
 
+    def nearest(blocks: list[Block]) -> dict[Block, Block | None]:
+        found, last = {}, None
+        for block in blocks:
+            found[block] = last
+            last = block if labels[block] in (GOOD, BAD) else last
+        return found
 
-def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
-    """One row per row of ``pages``: ``page_id``, ``url``, the main ``text`` of ``html`` and its ``n_chars``.
-
-    The text is empty if the page is null, empty or all furniture. Pages are judged one by one, with
-    no shuffle, so null and repeated ids and URLs pass through. An empty table gives no rows.
+    before, after = nearest(list(labels)), nearest(list(reversed(labels)))
+
+    def stays(block: Block) -> bool:
+        if labels[block] in (GOOD, BAD):
+            return labels[block] == GOOD
+        good = [other for other in (before[block], after[block]) if (labels[other] == GOOD if other else is_marked)]
+        if len(good) != 1 or is_marked:
+            return bool(good) or (is_marked and labels[block] == NEAR_GOOD)
+        (neighbour,) = good
+        if block.tag in HEADINGS and neighbour is after[block]:
+            return True
+        is_text = block.tag in _TEXT_TAGS or block.tag == neighbour.tag or labels[block] == NEAR_GOOD
+        return is_text and (block.number in neighbour.container.blocks or neighbour.tag in HEADINGS)
+
+    return list(filter(stays, labels))
+
+
+def _prose(labels: dict[Block, str]) -> list[Block]:
+    return [block for block, label in labels.items() if label in (GOOD, NEAR_GOOD)]
+
+
+def _weight(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _without_furniture(labels: dict[Block, str]) -> dict[Block, str]:
+    """Drop the blocks in elements that suggest furniture, except the element with the article and those around it."""
+    zones: dict[Element, dict[Block, str]] = defaultdict(dict)
+    for block, label in labels.items():
+        if label != BAD:
+            zones[block.element.zone][block] = label
+
+    def claim(zone: Element) -> float:
+        own, prose = zones[zone], _prose(zones[zone])
+        titles = [block for block in own if block.tag == "h1"]
+        articles = {block.element.article for block in prose}
+        is_marked = bool(titles) or (len(articles) == 1 and None not in articles and not zone.article)
+        n_parts = len(own) if is_marked else len(prose) + any(block.tag in HEADINGS for block in own)
+        if zone.suggestion and n_parts < 2:
+            return 0.0
+        return _weight([*prose, *titles]) * _CREDIT[zone.suggestion] * (_MARKED if is_marked else 1)
+
+    acquitted: set[Element] = set()
+    element = max(filter(claim, zones), key=claim, default=None)
+    while element:
+        acquitted.add(element)
+        element = element.parent
+
+    def is_clear(zone: Element) -> bool:
+        return not zone.suggestion or zone in acquitted
+
+    topics = [zone for zone, own in zones.items() if zone.suggestion == TOPIC and _prose(own)]
+    acquitted.update([zone for zone in topics if is_clear(zone.parent.zone)])
+    return {block: label for block, label in labels.items() if is_clear(block.element.zone)}
+
+
+def _from_the_title(labels: dict[Block, str], page_title: str) -> dict[Block, str]:
+    """The article's heading is good and begins the text, unless most of the prose comes before it."""
+    headings = [block for block, label in labels.items() if block.tag in HEADINGS and label != BAD]
+    named = [block for block in headings if block.text in page_title and 2 * len(block.text) > len(page_title)]
+    for title in [*named, *(block for block in headings if block.tag == "h1")][:1]:
+        prose = _prose(labels)
+        earlier = [block for block in prose if block.number < title.number]
+        if 3 * _weight(earlier) <= _weight(prose) or (named and len(earlier) == 1):
+            return {block: label for block, label in labels.items() if block.number >= title.number} | {title: GOOD}
+    return labels
+
+
+def _before_comments(labels: dict[Block, str], rules: BlockRules) -> dict[Block, str]:
+    """End the text where reader comments begin: at a line that announces them, or at a thread of signed entries."""
+    prose = [block for block in _prose(labels) if block.tag not in HEADINGS]
+    if not prose:
+        return labels
+    short = [block for block in labels if block.number > prose[0].number and len(block.text) < rules.short]
+    starts = [block for block in short if block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)]
+    threads: dict[Element | None, list[Block]] = defaultdict(list)
+    for block in short:
+        entry = block.element.holder if len(block.element.holder.blocks) > 1 else block.container
+        opens_entry = entry.blocks.start == block.number and len(entry.blocks) > 1 and entry.tag in ("div", "li")
+        is_apart = block.number not in prose[0].container.blocks
+        if is_apart and labels[block] != BAD and _COMMENTS_HEADING.fullmatch(block.text):
+            starts.append(block)
+        elif _BYLINE.fullmatch(block.text) and (opens_entry or is_apart):
+            threads[None].append(block)
+        elif opens_entry and is_apart and block.tag not in HEADINGS and not block.text.endswith((".", "!", "?")):
+            threads[entry.parent].append(block)
+    starts += [entries[0] for entries in threads.values() if len(entries) > 1]
+    end = min((block.number for block in starts), default=None)
+    return {block: label for block, label in labels.items() if end is None or block.number < end}
+
+
+def _within_article(labels: dict[Block, str]) -> tuple[dict[Block, str], bool]:
+    """The blocks of the article element, or else content element, that has the most prose, and whether there is one.
+
+    A mark counts only if it holds a fifth of the prose or the title, as a teaser does not.
     """
-
-    def extract(html: bytes) -> tuple[str, int]:
-        text = main_text(html.decode(errors="replace"), rules)
-        return text, len(text)
-
-    sources = spread(pages).select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
-    return map_texts(sources, extract, "text STRING, n_chars BIGINT")
+    prose = _prose(labels) or [block for block, label in labels.items() if label != BAD]
+    total = _weight(prose)
+    for mark in ("article", "region"):
+        weights: Counter[Element] = Counter()
+        for block in prose:
+            if element := getattr(block.element, mark):
+                is_title = block.tag == "h1" and element.tag in ("article", "main")
+                weights[element] += len(block.text) + (total if is_title else 0)
+        for element, weight in weights.most_common(1):
+            inside = {block: label for block, label in labels.items() if block.number in element.blocks}
+            if 5 * weight >= total and (len(inside) > 1 or 2 * weight >= total):
+                titles = {block: GOOD for block in prose[:1] if block.tag in HEADINGS and labels[block] == GOOD}
+                return dict(sorted((titles | inside).items(), key=lambda item: item[0].number)), True
+    return labels, False

@@ -1,6 +1,10 @@
+"""All pages that are spelled out here, and the readers who comment on them, are made up for the tests."""
+
 import html
+import itertools
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.llm.html_text import extract_main_text, main_text
@@ -32,6 +36,54 @@ def test_the_story_is_found_in_many_layouts(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("title", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{LINKS}<article class='post comments-open'>{STORY}</article><footer>{OTHER}</footer>",
+        f"<div class='content-sidebar-wrap'><article>{STORY}</article><div class=sidebar><p>{OTHER}</div></div>",
+        f"<div class='content-sidebar-wrap'><div>{STORY}</div><aside><h3>About</h3><p>{OTHER * 3}</aside></div>",
+        f"<a href='#top'>Skip</a><form><div>{STORY}</div><footer>{OTHER}</footer></form>",
+        "".join(f"<div class='{name}'>" for name in ["nav", "ads", "sidebar", "widget", "promo"] * 9) + STORY,
+        f"<div>{STORY}</div><div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
+        f"<div>{STORY}</div><div><div><b>Ann</b><p>{OTHER}</div><div><b>Bo, 3 May</b><p>{OTHER * 3}</div></div>",
+        f"<main>{STORY}<ol><li>Ann says:<p>{OTHER}<li>Bo wrote on Monday:<p>{OTHER}</ol></main>",
+        f"<div>{STORY}</div><div id=comments><h3>Opinions</h3>{f'<article><p>{OTHER}</article>' * 3}</div>",
+    ],
+)
+def test_names_are_only_evidence_and_comments_need_none(page, title):
+    assert main_text(page.replace("h1>", f"{title}>")) == STORY_TEXT
+
+
+def test_a_name_inside_the_article_costs_no_text():
+    page = f"""
+        <article><p>{FIRST}<p>Use the <span class="menu">File</span> entry<div><span class="ad">Buy</span></div>
+        <div id="cookie-recipes"><p>{OTHER}</div><div class="social-icons">Follow us</div>
+        <section id="social-impact"><h2>Social impact</h2><p>It is small.</section></article>
+    """
+    assert main_text(page) == f"{FIRST}\nUse the File entry\n{OTHER}\nSocial impact\nIt is small."
+
+
+@pytest.mark.parametrize("sentence", ["Утром над рекой стоял густой туман.", "清晨的河面上笼罩着浓雾。"])
+def test_without_a_fitting_stop_list_length_and_links_decide(sentence):
+    text = " ".join([sentence] * 6)
+    page = f"<div>Hello</div>{LINKS}<div><p>{text}<p>{sentence}<p>{text}</div>{LINKS}<div>Imprint</div>"
+    assert main_text(page) == f"{text}\n{sentence}\n{text}"
+
+
+def test_a_page_of_nothing_but_furniture_is_empty():
+    assert main_text(f"<header><h1>Site</h1></header><div class=cookies>{FIRST}</div><footer>{OTHER}</footer>") == ""
+
+
+def test_every_order_of_unmarked_blocks_follows_the_two_passes():
+    """Good, bad and short blocks, each in a box of its own. A short one stays only between two good ones."""
+    texts = {"G": FIRST, "B": "<a href='/'>Home</a>", "s": "Short one."}
+    for kinds in map("".join, itertools.product(texts, repeat=6)):
+        page = "".join(f"<div><p>{texts[kind]}</div>" for kind in kinds)
+        kept = "".join(re.findall("G(?:s*G)*", kinds))
+        assert main_text(page) == "\n".join(texts[kind] for kind in kept)
+
+
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
     page = f"{LINKS}<div><p>Lost</div>{LINKS}<div><p>{FIRST}</div><div><p>Kept</div><div><p>{SECOND}</div>{LINKS}"
     assert main_text(page) == f"{FIRST}\nKept\n{SECOND}"
@@ -58,11 +110,20 @@ def test_odd_rows(spark):
     assert lengths == [(1, 0), (1, 0), (2, 0), (3, 3000 * (len(FIRST) + 1) - 1), (None, 0)]
 
 
+def article(page: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
 def test_the_pages_give_exactly_their_articles(spark, small_data):
-    def article(page: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
+    pages = rows_of(read(spark, small_data, "pages"), "page_id", "url", "html")
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert rows_of(extract_articles(spark, small_data), "*") == expected
+
 
-    expected = {row.page_id: article(row.html) for row in read(spark, small_data, "pages").collect()}
-    assert {row.page_id: row.text for row in extract_articles(spark, small_data).collect()} == expected
+@pytest.mark.parametrize("article_tag", ["", r"<\1div>"])
+def test_the_pages_give_their_articles_without_any_telling_tag_or_name(large_data, article_tag):
+    for page in pq.read_table(f"{large_data}/pages.parquet")["html"].to_pylist():
+        plain = re.sub(r"<(/?)(?:nav|footer)>", r"<\1div>", re.sub(' class="[^"]*"', "", page))
+        assert main_text(re.sub("<(/?)article>", article_tag, plain)) == article(page)
