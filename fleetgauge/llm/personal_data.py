@@ -47,7 +47,6 @@ class Bootstrap:
     ``doubt``. It extracts from ``min_confidence`` on, which by default takes six seeds or so.
     """
 
-    iterations: int = 3
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     doubt: float = 2.0
@@ -115,7 +114,10 @@ def find_mentions(text: str) -> list[tuple]:
 
 
 def score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The ``kind`` and ``confidence`` of every seed and every ``instance`` that trusted patterns extract."""
+    """The ``kind`` and ``confidence`` of every seed and every ``instance`` that trusted patterns extract.
+
+    Patterns and instances score each other until an iteration finds no more instances than the last.
+    """
     graph = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     seeds = mentions.where("kind IS NOT NULL").select("instance", F.lit(1.0).alias("confidence"), "kind")
 
@@ -125,7 +127,7 @@ def score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
     known = seeds = strongest(seeds)
     n_known = known.count()
-    for _ in range(bootstrap.iterations):
+    while True:
         votes = (
             graph.join(known, "instance", "left")
             .groupBy("pattern", "kind")
@@ -136,9 +138,8 @@ def score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         patterns = votes.withColumn("confidence", F.col("support") / (F.col("support") + against))
         trusted = materialize(patterns.where(F.col("confidence") >= bootstrap.min_confidence))
         known = strongest(graph.join(trusted, "pattern").select(*seeds.columns).union(seeds))
-        if n_known == (n_known := known.count()):
-            break
-    return known
+        if n_known >= (n_known := known.count()):
+            return known
 
 
 @keeps_only_result
@@ -148,8 +149,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Places count code points, and the end is exclusive. An identifier that patterns discover is
     marked wherever it stands, as ``learned_`` and the kind whose contexts it shares.
 
-    A null or empty text has no spans, and null ids are allowed. Patterns count distinct instances,
-    so copies and repeated rows add no trust, and get equal results. An empty table gives no rows.
+    A null or empty text has no spans, a long one is scanned whole in linear time, and null ids are
+    allowed. Patterns count distinct instances, so copies and repeated rows add no trust, and get
+    equal results. An empty table gives no rows.
     """
     scanned = map_texts(identified(docs), lambda text: (find_mentions(text.decode(errors="replace")),), _MENTIONS)
     rows = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
