@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return rows of ``docs`` unchanged, with every column. A null text counts as empty, null ids
-are allowed, and an empty table stays empty.
+are allowed, and an empty table stays empty. Every stage reads whole texts, however long, and only
+packing cuts one. Where a stage keeps one of several rows that agree in id and text, it is the one
+whose other columns, spelled as JSON, sort lowest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +35,16 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out languages that exceed their weight. No document is repeated, as copies were just removed."""
+    """Thin out languages that exceed their weight, and drop those that have none.
+
+    No document is repeated, as copies were just removed, so a scarce language stays below its weight
+    and costs the others nothing. Of repeated rows, their rate's share stays.
+    """
     return apply_mixture(docs, jobs.language_mixture(docs, max_rate=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, in pieces that are placed in sequences of 4,096."""
+    """The token ids of every document, repeated rows too, in pieces that are placed in sequences of 4,096."""
     return jobs.packed_pieces(docs)
 
 
