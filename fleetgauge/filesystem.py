@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark is configured to reach."""
 
 import copy
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._hadoop.Path(self.path)
+        self._hadoop_path = self._class("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
@@ -21,6 +21,10 @@ class Location:
         child._hadoop_path = self._hadoop_path.suffix(f"/{name}")
         return child
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -35,17 +39,29 @@ class Location:
         """Sorted names of the entries of this folder; none if it is absent."""
         if not self.exists():
             return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._hadoop_path))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
         # One call for the whole listing: fetching entry by entry takes seconds in a large folder.
-        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        parent = self._fs.makeQualified(self._hadoop_path).toString()
-        return sorted(f",{listing}".split(f",{parent}/")[1:])
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{self.uri()}/")[1:])
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a new, small file."""
+        with closing(self._fs.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
     def move_to(self, target: "Location") -> None:
-        """Rename this folder in one step. The target must not exist."""
+        """Rename this file or folder in one step. The target must not exist."""
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def _class(self, name: str):
+        """A Java class by one call, where spelling out its name takes one for each package."""
+        return getattr(self.spark._jvm, name)

@@ -74,11 +74,11 @@ def repair_index_from_table(spark: SparkSession, data_dir: str, work_dir: str |
     rows = from_rows(current_rows(read_table(spark, data_dir, "stored_cells")))
     missing = reconciliation.missing_from_index(rows, documents.from_documents(index.read()))
     repair_id = F.sha2(F.concat(F.lit("repair/"), sortable_row_key("host_id", "ts")), 256)
-    index.add(new_label(), missing.withColumns({"doc_id": repair_id, "doc": document()}))
-    return index.read(index.parts()[-1:]).select("host_id", "ts", "doc")
+    index.add(label := new_label(), missing.withColumns({"doc_id": repair_id, "doc": document()}))
+    return index.read(label).select("host_id", "ts", "doc")
 
 
 def _restored_index(spark: SparkSession, data_dir: str, work_dir: str | None) -> DocumentIndex:
     index = DocumentIndex(spark, f"{workspace(spark, work_dir)}/index")
-    index.add("restored", spread(read_table(spark, data_dir, "indexed_docs")))
+    index.add("restored", read_table(spark, data_dir, "indexed_docs"))
     return index

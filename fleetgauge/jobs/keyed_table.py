@@ -27,16 +27,16 @@ def unpivot_cells(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Create the keyed table from the exported cells unless it exists, and return what it holds."""
+    """Create the keyed table in the catalog from the exported cells unless it exists, and return what it holds."""
     return _restored_table(spark, data_dir, work_dir).read().selectExpr(*CELL_KEY, _VALUE_HEX)
 
 
 def upsert_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the topic's samples into an existing table, and say where each cell now comes from."""
     table = _restored_table(spark, data_dir, work_dir)
-    before = table.rows.parts()
+    table.rows.compact()
     table.upsert(new_label(), parse_messages(assign_batches(metric_messages(spark, data_dir))))
-    return table.read_against(before).selectExpr(*CELL_KEY, _VALUE_HEX, "origin")
+    return table.read_with_origin().selectExpr(*CELL_KEY, _VALUE_HEX, "origin")
 
 
 def compact_keyed_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

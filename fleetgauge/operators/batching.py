@@ -16,6 +16,14 @@ from fleetgauge.schema import BATCH_SECONDS, CAPTURE_POSITION, POSITION
 LINES_PER_TRANSACTION = 1000
 LINES_PER_PUBLISH = 60
 
+# What classified lines add up to.
+LINE_COUNTS = (
+    "count(*) AS n_messages",
+    f"count_if(outcome = '{NOISE}') AS n_noise",
+    f"count_if({IS_MALFORMED}) AS n_malformed",
+    f"count_if(outcome = '{VALID}') AS n_samples",
+)
+
 
 def assign_batches(lines: DataFrame) -> DataFrame:
     """Add ``batch_id``: the number, from the epoch, of the two seconds in which each line arrived."""
@@ -32,13 +40,7 @@ def first_per_batch(samples: DataFrame, per: Sequence[str] = (), order: Sequence
 
 def count_per_batch(classified: DataFrame) -> DataFrame:
     """Each batch's messages, noise, malformed lines, samples and bytes."""
-    return classified.groupBy("batch_id").agg(
-        F.expr("count(*) AS n_messages"),
-        F.expr(f"count_if(outcome = '{NOISE}') AS n_noise"),
-        F.expr(f"count_if({IS_MALFORMED}) AS n_malformed"),
-        F.expr(f"count_if(outcome = '{VALID}') AS n_samples"),
-        F.expr("coalesce(sum(n_bytes), 0) AS n_bytes"),
-    )
+    return classified.groupBy("batch_id").agg(*map(F.expr, [*LINE_COUNTS, "coalesce(sum(n_bytes), 0) AS n_bytes"]))
 
 
 def sampling_loss(samples: DataFrame) -> DataFrame:

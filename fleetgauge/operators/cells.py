@@ -46,22 +46,16 @@ def to_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def cells_with_origin(earlier: DataFrame, written: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The current cells with their ``origin``, from a table's ``earlier`` rows and those ``written`` since.
+def cells_with_origin(rows: DataFrame) -> DataFrame:
+    """The cells of rows that know the ``stored`` row under their key, and whether they are a new one (``is_new``).
 
-    A cell is kept if no sample wrote it, replaced if it existed before, and else inserted. The one
-    shuffle that picks each key's last row by ``order`` also gathers a bit for each earlier cell.
+    A cell's ``origin`` is kept if no sample wrote it, replaced if it existed before, and else inserted.
     """
-    present = " | ".join(f"if({qualifier} IS NULL, 0, {1 << bit})" for bit, qualifier in enumerate(QUALIFIERS))
-    versions = earlier.withColumn("existed", F.expr(present)).unionByName(written.withColumn("existed", F.lit(0)))
-    current = versions.groupBy(*ROW_KEY).agg(
-        F.max_by(F.struct("batch_id", *QUALIFIERS), F.struct(*order)).alias("latest"),
-        F.bit_or("existed").alias("existed"),
-    )
+    present = " | ".join(f"if(stored.{name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(QUALIFIERS))
+    cells = to_cells(rows.selectExpr(*ROW_KEY, *QUALIFIERS, "is_new", f"{present} AS existed"))
     bit = F.array_position(F.lit(list(QUALIFIERS)), F.col("qualifier")).cast("int") - 1
-    origin = F.when(F.isnull("batch_id"), "kept").when(F.getbit("existed", bit) == 1, "replaced").otherwise("inserted")
-    cells = to_cells(current.select(*ROW_KEY, "latest.*", "existed"))
-    return cells.withColumn("origin", origin).drop("batch_id", "existed")
+    origin = F.when(~F.col("is_new"), "kept").when(F.getbit("existed", bit) == 1, "replaced").otherwise("inserted")
+    return cells.withColumn("origin", origin).drop("is_new", "existed")
 
 
 def holds_metric(columns: Sequence[str] = METRIC_COLUMNS) -> Column:

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import Location
 
@@ -78,3 +79,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def observed(rows: DataFrame, *measures: str) -> Row:
+    """Named aggregates, gathered while ``rows`` are computed once. That fills a cache in one job, without a shuffle."""
+    seen = Observation()
+    rows.observe(seen, *map(F.expr, measures)).select(F.lit(0)).write.format("noop").mode("append").save()
+    return Row(**seen.get)

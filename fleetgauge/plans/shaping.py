@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 128 << 10
-_ROWS_WORTH_A_FILE = 10_000
+_ROWS_TO_BROADCAST = 200_000
+
+ROWS_WORTH_A_FILE = 10_000
 
 
 def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
@@ -24,7 +26,12 @@ def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
 
 def packed(rows: DataFrame, n_rows: int) -> DataFrame:
     """Cached ``rows`` in no more partitions than their number is worth. Spark does not merge those of a cache."""
-    return rows.coalesce(n_rows // _ROWS_WORTH_A_FILE + 1)
+    return rows.coalesce(n_rows // ROWS_WORTH_A_FILE + 1)
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Narrow ``rows`` that were counted, marked for a broadcast if they are few. Otherwise Spark picks the join."""
+    return F.broadcast(rows) if n_rows <= _ROWS_TO_BROADCAST else rows
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,10 +1,24 @@
-"""The document index: JSON lines that are appended and never overwritten."""
+"""The document index: plain JSON lines in one folder per day of arrival.
 
-from pyspark.sql import DataFrame, SparkSession
+A file's name begins with the first and last batch that its write held. A document is withdrawn by
+rewriting the file that holds it, which those ranges find without opening the rest of its day.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
-from fleetgauge.schema import METRICS_TOPIC
-from fleetgauge.stores.table import SampleTable
+from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE
+from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
+from fleetgauge.stores.open_folder import OpenFolder, Staged
+from fleetgauge.stores.overlap import stage_and_publish
+from fleetgauge.stores.table import FORMAT_OPTIONS, conform
 
 # A document's text is stored as a string, so that even a broken one is kept exactly. The other
 # fields say where it came from, as far as that is known.
@@ -12,23 +26,108 @@ _SCHEMA = """
     doc_id STRING, host_id BIGINT, doc STRING, ts TIMESTAMP, indexed_ts TIMESTAMP, arrival_ts TIMESTAMP,
     batch_id BIGINT, src_partition INT, src_offset BIGINT, capture_id BIGINT, line_no BIGINT, recovered BOOLEAN
 """
+_EPOCH = date(1970, 1, 1)
+_LAST_DAY = (date.max - _EPOCH).days
+_ARRIVED = f"coalesce(batch_id * {BATCH_SECONDS}, unix_seconds(coalesce(arrival_ts, indexed_ts, ts)))"
+_DAY = f"date_from_unix_date(int(least(greatest({_ARRIVED} DIV {DAY}, 0), {_LAST_DAY}))) AS day"
+# So many files of small writes to one day are rewritten as one. That happens once to each document.
+_SMALL_FILES = 64
 
 
-class DocumentIndex(SampleTable):
-    """One document per sample, created on first use. Equal samples stay separate documents."""
+class DocumentIndex:
+    """One document per sample, created on first use. Equal samples stay separate documents.
+
+    Every write has a label, and repeating a label changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, topic: str = METRICS_TOPIC, time_format: str = DISPLAY_TIME):
-        super().__init__(spark, path, _SCHEMA, file_format="json")
+        self._spark = spark
+        self._files = OpenFolder(spark, path)
+        self._schema = StructType.fromDDL(_SCHEMA)
         self._topic = topic
         self._time_format = time_format
+        self.folder = self._files.location
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """All documents, or those of the write ``label`` as long as its files stand. An absent index is empty."""
+        if not self.folder.exists():
+            return conform(self._spark.range(0), self._schema)
+        return self._load([""], recursiveFileLookup="true", pathGlobFilter=f"*_{label}_*" if label else "*")
+
+    def read_days_of(self, samples: DataFrame) -> DataFrame:
+        """The documents of the days on which ``samples`` arrived. This is for the index's writer."""
+        days = self._with_day(samples).selectExpr("unix_date(day)").distinct().collect()
+        return self._load(self._files_of(day for (day,) in days))
 
     def append(self, label: str, samples: DataFrame) -> None:
-        """Append the samples of a stream step. Repeating ``label`` adds nothing."""
-        self.add(label, self._documents(samples))
+        """Append the samples of a stream step, without a shuffle: each task writes a file for each of its days."""
+        self._write(label, lambda: self._stage(label, self._with_day(self._documents(samples))))
 
     def append_unseen(self, label: str, samples: DataFrame) -> None:
         """Append the samples whose messages are not indexed yet, under whichever label."""
+        self._files.recover()
         self.add(label, self._documents(samples).join(self.read().select("doc_id"), "doc_id", "left_anti"))
 
+    def add(self, label: str, documents: DataFrame) -> None:
+        """Add finished documents, which may be of any days."""
+        self._write(label, lambda: self._stage(label, self._with_day(documents).hint("rebalance", F.col("day"))))
+
+    def withdraw(self, label: str, messages: DataFrame, days: Iterable[int], batches: range) -> None:
+        """Take the documents of ``messages`` out of the files. All lie in these ``batches`` and days of the epoch."""
+        files = [file for file in self._files_of(days) if _may_hold(file, batches)]
+
+        def rewrite() -> Staged:
+            holders = files
+            if len(files) > 1:
+                placed = self._load(files).selectExpr(*POSITION, "substring_index(_metadata.file_path, '/', -2) AS file")
+                found = placed.join(messages, list(POSITION), "left_semi").select("file").distinct()
+                holders = [row.file for row in found.collect()]
+            others = self._load(holders).join(messages, list(POSITION), "left_anti")
+            return self._stage(label, self._with_day(others), holders)
+
+        if files:
+            self._write(label, rewrite)
+
+    def merge_small_files(self, label: str, days: Iterable[int]) -> None:
+        """Rewrite the files of small writes as one in each of these days of the epoch that has many."""
+        for day in days:
+            small = [file for file in self._files_of([day]) if file.split("_")[2] == "small"]
+            if len(small) >= _SMALL_FILES:
+                merged = self._with_day(self._load(small)).hint("rebalance")
+                self._write(f"{label}-{day}", partial(self._stage, label, merged, small, "merged"))
+
+    def superseded(self) -> list[str]:
+        """Paths that the index no longer uses."""
+        return self._files.superseded()
+
+    def _write(self, label: str, stage: Callable[[], Staged]) -> None:
+        if not self._files.has(label):
+            stage_and_publish(self._spark, stage, partial(self._files.publish, label))
+
+    def _stage(self, label: str, documents: DataFrame, replaces: Sequence[str] = (), kind: str | None = None) -> Staged:
+        staging, seen = self._files.new_staging(), Observation()
+        extent = map(F.expr, ("count(*) AS n", "coalesce(min(batch_id), 0) AS low", "coalesce(max(batch_id), 0) AS high"))
+        documents.observe(seen, *extent).write.options(**FORMAT_OPTIONS["json"]).partitionBy("day").json(staging.path)
+        n_documents, low, high = (seen.get.get(name, 0) for name in ("n", "low", "high"))
+        kind = kind or ("small" if n_documents < ROWS_WORTH_A_FILE else "large")
+        return Staged(staging, f"{low}_{high}_{kind}_{label}_", replaces)
+
+    def _files_of(self, days: Iterable[int]) -> list[str]:
+        names = {f"day={_EPOCH + timedelta(min(max(day, 0), _LAST_DAY))}" for day in days}
+        self._files.recover()
+        return sorted(file for name in names for file in self._files.files(name))
+
+    def _load(self, files: Sequence[str], **options: str) -> DataFrame:
+        reader = self._spark.read.options(**FORMAT_OPTIONS["json"], **options)
+        return reader.load([f"{self.folder.path}/{file}" for file in files], "json", self._schema)
+
+    def _with_day(self, documents: DataFrame) -> DataFrame:
+        return conform(documents, self._schema).selectExpr("*", _DAY)
+
     def _documents(self, samples: DataFrame) -> DataFrame:
         return samples.withColumns({"doc_id": document_id(self._topic), "doc": document(self._time_format)})
+
+
+def _may_hold(file: str, batches: range) -> bool:
+    low, high = map(int, file.partition("/")[2].split("_")[:2])
+    return low < batches.stop and batches.start <= high

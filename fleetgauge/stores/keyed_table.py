@@ -1,20 +1,22 @@
 """The keyed table: one row key per second, 17 binary cells per sample, last write wins."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.operators.cells import cells_with_origin, current_rows, current_versions, holds_metric, to_cells, to_rows
 from fleetgauge.plans.picks import last_row
-from fleetgauge.schema import CELLS_DDL, LINE_ORDER, LINE_ORDER_DDL, ROW_KEY
-from fleetgauge.stores.table import Part, SampleTable, Table
+from fleetgauge.plans.scratch import cached
+from fleetgauge.schema import LINE_ORDER, POSITION
+from fleetgauge.stores.snapshot import ROW_SCHEMA, Snapshot, table_key
+from fleetgauge.stores.table import Table, conform
 
 # What makes one write later than another. Rows that the table was created with have none.
 WRITE_ORDER = ("batch_id", *LINE_ORDER)
 
-_ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, {LINE_ORDER_DDL}"
 _CELL_SCHEMA = "host_id BIGINT, row_key STRING, family STRING, qualifier STRING, cell_value BINARY"
+# Upserts between two merges. At two seconds a step, that is about a minute if others read the table by its name.
+_MERGE_NAMED_EVERY, _MERGE_UNNAMED_EVERY = 32, 1024
 
 
 def latest_writes(samples: DataFrame) -> DataFrame:
@@ -22,6 +24,91 @@ def latest_writes(samples: DataFrame) -> DataFrame:
     return last_row(samples, ["host_id", "ts"], WRITE_ORDER)
 
 
+class KeyedRows:
+    """One row of cells per host and row key: a ``Snapshot``, and a log of the changes that it does not hold yet.
+
+    Reading shuffles only the changes. Merging them rewrites only the snapshot's files that they
+    touch, and is safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None, merge_every: int):
+        self.snapshot = Snapshot(spark, f"{path}/snapshot", name)
+        self._log = Table(spark, f"{path}/rows", f"{ROW_SCHEMA}, is_withdrawal BOOLEAN")
+        self._merge_every = merge_every
+        self.schema = StructType.fromDDL(ROW_SCHEMA)
+        self.folder = self._log.folder
+
+    def add(self, label: str, changes: DataFrame) -> None:
+        """Log at most one new row per key, and any withdrawals of earlier ones."""
+        is_due = (self._log.n_writes() + 1) % self._merge_every == 0
+        self._log.add(label, changes)
+        if is_due:
+            self.compact()
+
+    def is_untouched(self) -> bool:
+        return not self._log.n_writes() and self.snapshot.is_untouched()
+
+    def read(self) -> DataFrame:
+        """The rows as they are now, changes included."""
+        parts = self._log.parts()
+        if self.snapshot.exists():
+            rows = self.read_with_earlier() if parts else self.snapshot.read()
+        elif self._log.n_writes() > 1:
+            rows = _net_changes(self._log.read(parts)).where("is_live")
+        else:
+            rows = self._log.read(parts)
+        return rows.select(*self.schema.names)
+
+    def read_with_earlier(self) -> DataFrame:
+        """The rows, each with the snapshot's row under its key as ``stored``, and whether it ``is_new``."""
+        changes = _net_changes(self._log.read())
+        return self._apply(self.snapshot.read(), changes)
+
+    def compact(self) -> None:
+        """Merge the changes into the snapshot: now, or after the current step of a stream."""
+        self._log.hand_over(self._merge)
+
+    def superseded(self) -> list[str]:
+        """Paths that the table no longer uses."""
+        return [*self._log.superseded(), *self.snapshot.superseded()]
+
+    def _merge(self, logged: DataFrame) -> None:
+        with cached(_net_changes(logged)) as changes:
+            files = self.snapshot.files_to_rewrite(changes)
+            self.snapshot.replace(files, self._apply(self.snapshot.read(files), changes).drop("stored", "is_new"))
+
+    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Columns that someone has added to the snapshot keep their values."""
+
+        def of(side: str, columns: tuple[str, ...]) -> str:
+            return f"struct({', '.join(f'{side}.{column} AS {column}' for column in columns)})"
+
+        sides = stored.selectExpr("key", "struct(*) AS stored"), changes.selectExpr("key", "struct(*) AS change")
+        stands = f"stored IS NOT NULL AND NOT coalesce(array_contains(change.withdrawn, {of('stored', POSITION)}), false)"
+        is_later = f"{of('change', WRITE_ORDER)} >= {of('stored', WRITE_ORDER)}"
+        return (
+            sides[0]
+            .join(self.snapshot.align(sides[1]), "key", "full")
+            .selectExpr("*", f"{stands} AS stands", f"change.is_live <=> true AND (NOT stands OR {is_later}) AS is_new")
+            .where("stands OR is_new")
+            .selectExpr(
+                *(f"if(is_new, change.{name}, stored.{name}) AS {name}" for name in self.schema.names),
+                *(f"stored.`{name}`" for name in stored.columns if name not in ("key", *self.schema.names)),
+                "stored",
+                "is_new",
+            )
+        )
+
+
+def _net_changes(logged: DataFrame) -> DataFrame:
+    """For each ``key``, the positions that were ``withdrawn``, and the last row that ``is_live``, if there is one."""
+    position = f"struct({', '.join(POSITION)})"
+    withdrawn = F.expr(f"collect_set(if(is_withdrawal, {position}, NULL))").over(Window.partitionBy("key"))
+    marked = logged.select("*", table_key()).withColumn("withdrawn", withdrawn)
+    judged = marked.selectExpr("*", f"NOT array_contains(withdrawn, {position}) AS is_live")
+    return last_row(judged, ["key"], ["is_live", *WRITE_ORDER])
+
+
 class KeyedTable:
     """Cells by host, row key, family and qualifier.
 
@@ -30,35 +117,47 @@ class KeyedTable:
 
     An upsert costs only what it writes. Versions are compared by where their message lay in the
     topic, not by when they were written, so neither retries nor late steps can turn a cell back.
+
+    With a ``name``, anyone can read the rows as that table of Spark's catalog. It is brought up to
+    date by ``publish`` and after every ``merge_every`` upserts.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.rows = SampleTable(
-            spark, f"{path}/rows", _ROW_SCHEMA, fold=lambda rows: last_row(rows, ROW_KEY, WRITE_ORDER)
-        )
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, merge_every: int | None = None):
+        self._is_named = name is not None
+        merge_every = merge_every or (_MERGE_NAMED_EVERY if self._is_named else _MERGE_UNNAMED_EVERY)
+        self.rows = KeyedRows(spark, path, name, merge_every)
         self.other_cells = Table(spark, f"{path}/other_cells", _CELL_SCHEMA)
 
     def create_if_absent(self, history: DataFrame | None = None) -> None:
         """Create the table, empty or from a ``history`` of cell versions. An existing one is left as it is."""
-        if history is not None and not self.rows.parts():
+        if self._is_named:
+            self.rows.snapshot.ensure()
+        if history is not None and self.rows.is_untouched():
             self.other_cells.add("initial", current_versions(history.where(~holds_metric())))
-            self.rows.add("initial", current_rows(history))
+            self.rows.snapshot.load(conform(current_rows(history), self.rows.schema))
         self.rows.folder.make_folder()
 
-    def upsert(self, label: str, samples: DataFrame) -> None:
-        """Write each sample's cells under its ``host_id`` and the row key of its ``ts``."""
-        self.rows.add(label, to_rows(latest_writes(samples), ["host_id", *WRITE_ORDER]))
+    def upsert(self, label: str, samples: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Write each sample's cells under its ``host_id`` and the row key of its ``ts``.
+
+        The same write takes back the cells of the ``withdrawn`` samples. What those had overwritten
+        must be among ``samples`` again.
+        """
+        changes = latest_writes(samples).withColumn("is_withdrawal", F.lit(False))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn("is_withdrawal", F.lit(True)), allowMissingColumns=True)
+        self.rows.add(label, to_rows(changes, ["host_id", *WRITE_ORDER, "is_withdrawal"]))
 
-    def withdraw(self, label: str, messages: DataFrame) -> None:
-        """Take back the cells that these messages wrote. What they overwrote must be written again."""
-        self.rows.withdraw(label, messages)
+    def publish(self) -> None:
+        """Let those who read the table by its name see all upserts so far."""
+        if self._is_named:
+            self.rows.compact()
 
     def read(self) -> DataFrame:
         """The current version of every cell."""
         return to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)
 
-    def read_against(self, earlier: Sequence[Part]) -> DataFrame:
-        """The current cells, each with its ``origin`` since ``rows`` consisted of the parts ``earlier``."""
-        written = [part for part in self.rows.parts() if part not in earlier]
-        compared = cells_with_origin(self.rows.read_unfolded(earlier), self.rows.read_unfolded(written), WRITE_ORDER)
-        return compared.unionByName(self.other_cells.read().withColumn("origin", F.lit("kept")))
+    def read_with_origin(self) -> DataFrame:
+        """The current cells, each with its ``origin`` since the last merge: kept, replaced or inserted."""
+        others = self.other_cells.read().withColumn("origin", F.lit("kept"))
+        return cells_with_origin(self.rows.read_with_earlier()).unionByName(others)

@@ -1,26 +1,26 @@
 """Writes that run side by side, and still become visible one after another.
 
 A small write spends its time waiting for its job to be planned, scheduled and committed, and a
-step of the consumer makes up to seven. Only the rename that publishes each has to wait its turn.
+step of the consumer makes up to five. Only the rename that publishes each has to wait its turn.
 """
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from fleetgauge.filesystem import Location
+Written = TypeVar("Written")
 
 _MAX_WRITERS = 8
 
 
 class _Block(NamedTuple):
     writers: ThreadPoolExecutor
-    started: list[tuple[Future, Callable[[Location], None]]]
+    started: list[tuple[Future, Callable]]
 
 
 _block: ContextVar[_Block | None] = ContextVar("overlapping_writes", default=None)
@@ -44,7 +44,7 @@ def overlapping_writes() -> Iterator[None]:
                 publish(staging.result())
 
 
-def stage_and_publish(spark: SparkSession, stage: Callable[[], Location], publish: Callable[[Location], None]) -> None:
+def stage_and_publish(spark: SparkSession, stage: Callable[[], Written], publish: Callable[[Written], None]) -> None:
     """Do both now, or as part of the enclosing ``overlapping_writes``."""
     block = _block.get()
     if block is None:

@@ -33,6 +33,9 @@ class HBaseTable:
         """Have the connector create the table, with this many regions, if a write finds none."""
         self.options.setdefault("newtable", "5")
 
+    def publish(self) -> None:
+        """Every write shows at once."""
+
     def upsert(self, label: str, samples: DataFrame) -> None:
         rows = latest_writes(samples).select(
             F.concat_ws("|", "host_id", row_key("ts")).alias("row_key"),

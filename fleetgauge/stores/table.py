@@ -13,7 +13,7 @@ own streaming checkpoints do.
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from datetime import date
 from functools import partial
 from itertools import accumulate
@@ -33,9 +33,25 @@ _MERGE_EVERY = 16
 _MAX_MERGED_BYTES = 1 << 30
 _MERGED = "_merged"
 _PART_NAME = re.compile(r"part=(\d+)-(\d+)-(.+)")
-_OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}, "parquet": {}}
-# The rename already shows that a part is complete.
+# The label of an empty part that stands for rows which were handed over.
+_HANDED_OVER = "handed-over"
+# The rename already shows that a write is complete.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+FORMAT_OPTIONS = {
+    "parquet": _NO_SUCCESS_MARKER,
+    "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", **_NO_SUCCESS_MARKER},
+}
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, with null for any that ``rows`` lack."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schema
+        )
+    )
 
 
 def new_label() -> str:
@@ -87,7 +103,7 @@ class _Contents:
     @staticmethod
     def _current(parts: Iterable[Part]) -> list[Part]:
         current: list[Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last, not part.is_merged)):
+        for part in sorted(parts, key=lambda p: (p.first, -p.last, not p.is_merged, p.label != _HANDED_OVER)):
             if not current or part.last > current[-1].last:
                 current.append(part)
         return current
@@ -106,20 +122,9 @@ class _PartFolder:
     def _path(self, part: Part) -> str:
         return f"{self.folder.path}/{part.name}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, with null for any that they lack."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in self.schema
-            )
-        )
-
     def _stage(self, rows: DataFrame, split_by: Sequence[str] = ()) -> Location:
         staged = self.folder / f"_staging/{new_label()}"
-        writer = rows.write.options(**_OPTIONS[self._format], **_NO_SUCCESS_MARKER)
+        writer = rows.write.options(**FORMAT_OPTIONS[self._format])
         writer.save(staged.path, self._format, partitionBy=split_by or None)
         return staged
 
@@ -133,8 +138,8 @@ class _PartFolder:
 
     def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
-            return self._conform(self.spark.range(0).drop("id"))
-        reader = self.spark.read.options(**_OPTIONS[self._format], **options)
+            return conform(self.spark.range(0).drop("id"), self.schema)
+        reader = self.spark.read.options(**FORMAT_OPTIONS[self._format], **options)
         return reader.load(list(paths), self._format, self.schema).select(*self.schema.names)
 
 
@@ -160,7 +165,10 @@ class Table(_PartFolder):
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now, oldest first."""
-        return self._contents().parts
+        return [part for part in self._contents().parts if part.label != _HANDED_OVER]
+
+    def n_writes(self) -> int:
+        return self._contents().next_number
 
     def has(self, label: str) -> bool:
         return self._contents().has(label)
@@ -180,6 +188,10 @@ class Table(_PartFolder):
         if not self.has(label):
             stage_and_publish(self.spark, partial(self._stage_part, rows), partial(self._publish_next, label))
 
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that writing them leaves files of a good size."""
+        return rows.hint("rebalance")
+
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
         contents = self._contents()
@@ -196,6 +208,18 @@ class Table(_PartFolder):
         contents = self._contents()
         self._merge(contents.parts, contents)
 
+    def hand_over(self, take: Callable[[DataFrame], None]) -> None:
+        """Pass all rows to ``take`` and then drop them, now or after the current step. A crash may pass them again."""
+        contents = self._contents()
+
+        def empty() -> None:
+            if parts := [part for part in contents.parts if part.label != _HANDED_OVER]:
+                take(self.read(parts))
+                (nothing := self.folder / f"_staging/{new_label()}").make_folder()
+                self._publish(nothing, Part(0, parts[-1].last, _HANDED_OVER, is_merged=True), contents)
+
+        when_idle(empty)
+
     def superseded(self) -> list[str]:
         """Paths that the table no longer uses."""
         written = _list_parts(self.folder)
@@ -203,7 +227,7 @@ class Table(_PartFolder):
         return [self._path(part) for part in written if part not in current]
 
     def _stage_part(self, rows: DataFrame) -> Location:
-        return self._stage(self._conform(rows))
+        return self._stage(conform(rows, self.schema))
 
     def _write(self, part: Part, rows: DataFrame, contents: _Contents) -> None:
         self._publish(self._stage_part(rows), part, contents)
@@ -227,42 +251,46 @@ class Table(_PartFolder):
     def _merge(self, parts: Sequence[Part], contents: _Contents) -> None:
         if len(parts) > 1:
             merged = Part(parts[0].first, parts[-1].last, parts[-1].label, is_merged=True)
-            self._write(merged, self.read(parts).hint("rebalance"), contents)
+            self._write(merged, self.in_few_files(self.read(parts)), contents)
 
 
-class SampleTable(Table):
-    """A table from which the rows of single messages can be withdrawn again. Reading and merging leave them out."""
+class DaySplitTable(Table):
+    """A table whose parts have a folder for each day, so that days are read without opening others.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **options):
-        super().__init__(spark, path, schema, **options)
-        self._withdrawn = Table(spark, f"{path}/_withdrawn", "src_partition INT, src_offset BIGINT")
+    ``day`` is an expression that counts days from the epoch, and files are sorted by ``order``. Each
+    task of a write makes a file for each of its days, so pass rows of many days through ``in_few_files``.
+    """
 
-    def withdraw(self, label: str, messages: DataFrame) -> None:
-        self._withdrawn.add(label, messages)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        day: str = "unix_date(sample_date)",
+        *order: str,
+    ):
+        super().__init__(spark, path, schema, fold)
+        self._day = F.expr(day)
+        self._order = order
 
-    def read_unfolded(self, parts: Sequence[Part]) -> DataFrame:
-        rows, withdrawals = super().read_unfolded(parts), self._withdrawn.parts()
-        if not withdrawals:
-            return rows
-        return rows.join(self._withdrawn.read(withdrawals), self._withdrawn.schema.names, "left_anti").select(
-            *self.schema.names
-        )
+    def folders(self, parts: Sequence[Part], days: Container[int]) -> list[str]:
+        def days_of(part: Part) -> list[int]:
+            return [int(name[4:]) for name in (self.folder / part.name).names() if name.startswith("day=")]
 
+        listed = ((part, remembered(self._path(part), partial(days_of, part))) for part in parts)
+        return [f"{self._path(part)}/day={day}" for part, held in listed for day in held if day in days]
 
-class DaySplitTable(Table):
-    """A table whose parts have a folder for each ``sample_date``, so that days are read without opening others."""
-
-    def read_unfolded(self, parts: Sequence[Part], days: Iterable[date] | None = None) -> DataFrame:
-        paths = [self._path(part) for part in parts]
-        if days is not None:
-            wanted = {f"day={(day - date(1970, 1, 1)).days}" for day in days}
-            listed = ((part, (self.folder / part.name).names()) for part in parts)
-            paths = [f"{self._path(part)}/{name}" for part, names in listed for name in names if name in wanted]
+    def read_unfolded(self, parts: Sequence[Part], days: Container[int] | None = None) -> DataFrame:
+        paths = list(map(self._path, parts)) if days is None else self.folders(parts, days)
         return self._load(paths, recursiveFileLookup="true")
 
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", self._day).hint("rebalance", F.col("day"))
+
     def _stage_part(self, rows: DataFrame) -> Location:
-        by_day = self._conform(rows).withColumn("day", F.unix_date("sample_date")).hint("rebalance", F.col("day"))
-        return self._stage(by_day, ["day"])
+        by_day = conform(rows, self.schema).withColumn("day", self._day)
+        return self._stage(by_day.sortWithinPartitions("day", *self._order), ["day"])
 
 
 class DayTable(_PartFolder):
@@ -293,7 +321,7 @@ class DayTable(_PartFolder):
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each day that occurs in them."""
         # Rebalancing gives a small day one file and lets many tasks share a large one.
-        balanced = self._conform(rows).hint("rebalance", F.col("sample_date"))
+        balanced = conform(rows, self.schema).hint("rebalance", F.col("sample_date"))
         self._commit(self._stage(balanced, ["sample_date"]), "replace")
 
     def remove_days(self, days: Iterable[date]) -> None:

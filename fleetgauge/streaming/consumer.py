@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import row_key
-from fleetgauge.operators.batching import assign_batches
+from fleetgauge.functions.clock import DAY
+from fleetgauge.operators.batching import LINE_COUNTS, assign_batches
 from fleetgauge.operators.dialects import accept_leniently
 from fleetgauge.operators.parsing import (
     IS_MALFORMED,
@@ -20,8 +21,8 @@ from fleetgauge.operators.parsing import (
     to_lines,
     valid_samples,
 )
-from fleetgauge.plans.scratch import cached
-from fleetgauge.plans.shaping import packed
+from fleetgauge.plans.scratch import cached, observed
+from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, broadcast_if_few, packed
 from fleetgauge.schema import LINE_ORDER, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.keyed_table import KeyedTable
@@ -29,7 +30,25 @@ from fleetgauge.stores.overlap import overlapping_writes
 from fleetgauge.stores.quarantine import Quarantine
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.job import StreamJob
-from fleetgauge.streaming.ledger import BatchLedger
+from fleetgauge.streaming.ledger import BATCH_DAY, BATCHES_PER_DAY, BatchLedger
+
+_STEP = (
+    *LINE_COUNTS,
+    f"min(if({IS_MALFORMED}, batch_id, NULL)) AS first_bad_batch",
+    "min(batch_id) AS first_batch",
+    "max(batch_id) AS last_batch",
+)
+_CHANGES = (
+    "count(*) AS n_changes",
+    f"count_if(outcome = '{VALID}') AS n_samples",
+    "count(displaces) AS n_displaced",
+    "min(nvl2(displaces, batch_id, NULL)) AS first_batch",
+    "max(nvl2(displaces, batch_id, NULL)) AS last_batch",
+    f"collect_set(nvl2(displaces, {BATCH_DAY}, NULL)) AS batch_days",
+    "min(unix_seconds(displaces.ts)) AS first_second",
+    "max(unix_seconds(displaces.ts)) AS last_second",
+    f"collect_set(floor(unix_seconds(displaces.ts) / {DAY})) AS sample_days",
+)
 
 
 @dataclass(frozen=True)
@@ -74,10 +93,18 @@ class Stores:
     quarantine: Quarantine
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, path: str, topic: str = METRICS_TOPIC) -> "Stores":
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        path: str,
+        topic: str = METRICS_TOPIC,
+        table_name: str | None = None,
+        index_folder: str | None = None,
+    ) -> "Stores":
+        """All three below ``path``. For other tools, the table can have a name and the index a folder elsewhere."""
         return cls(
-            KeyedTable(spark, f"{path}/table"),
-            DocumentIndex(spark, f"{path}/index", topic),
+            KeyedTable(spark, f"{path}/table", table_name),
+            DocumentIndex(spark, index_folder or f"{path}/index", topic),
             Quarantine(spark, f"{path}/quarantine"),
         )
 
@@ -87,15 +114,26 @@ class Stores:
 
     def write(self, label: str, samples: DataFrame, per_host: bool = True) -> None:
         """Write the table and then the index. Without ``per_host`` all hosts share the row keys."""
-        self.upsert(label, samples, per_host)
-        self.index.append(label, samples)
+        self.table.upsert(label, _keyed(samples, per_host))
+        self.index.append(label, _by_day(samples))
+
+
+def _keyed(samples: DataFrame, per_host: bool) -> DataFrame:
+    return samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long"))
+
 
-    def upsert(self, label: str, samples: DataFrame, per_host: bool) -> None:
-        self.table.upsert(label, samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long")))
+def _by_day(lines: DataFrame, step: Row | None = None) -> DataFrame:
+    """Lines for a write that makes a file per task and day. Only a large step over several days needs a shuffle."""
+    if step and (step.n_messages < ROWS_WORTH_A_FILE or step.last_batch - step.first_batch < BATCHES_PER_DAY):
+        return lines
+    return lines.withColumn("day", F.expr(BATCH_DAY)).hint("rebalance", F.col("day"))
 
 
 class Consumer(StreamJob):
-    """Takes a stream of topic messages, and stores each step at once. One without a sample writes nothing."""
+    """Takes a stream of topic messages, and stores each step at once. One without a sample writes nothing.
+
+    Each step's messages, noise, malformed lines and samples show in the stream's progress, as the metric ``lines``.
+    """
 
     def __init__(self, spark: SparkSession, stores: Stores, checkpoint: str, policy: Policy = Policy()):
         super().__init__(checkpoint)
@@ -111,11 +149,16 @@ class Consumer(StreamJob):
         stores.table.create_if_absent()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.policy.read_lines(stream)
+        return self.policy.read_lines(stream).observe("lines", *map(F.expr, LINE_COUNTS))
 
     def write_step(self, rows: DataFrame, label: str) -> None:
         with cached(rows.withColumn("line", F.expr(f"if({IS_MALFORMED}, line, NULL)"))) as lines:
-            self.write_lines(lines, label)
+            step = observed(lines, *_STEP)
+            self.write_lines(packed(lines, step.n_messages), label, step)
+
+    def finish_merges(self) -> None:
+        super().finish_merges()
+        self.stores.table.publish()
 
     def batch_report(self) -> DataFrame:
         """What became of each batch: written, failed with its first bad line, or empty.
@@ -133,64 +176,61 @@ class Consumer(StreamJob):
             F.expr(f"if({IS_MALFORMED}, outcome, NULL) AS reason"),
         )
 
-    def write_lines(self, lines: DataFrame, label: str) -> None:
-        step = self._summary(lines)
+    def write_lines(self, lines: DataFrame, label: str, step: Row) -> None:
         if step.first_bad_batch is not None and (self.policy.on_error == "stop" or self._stops.has(label)):
             # The batches before a stop are a step of their own, so that a consumer which is
             # restarted with another policy goes on from the bad line and repeats nothing.
             before = lines.where(f"batch_id < {step.first_bad_batch}")
-            self._store(before, f"{label}-before-stop", self._summary(before))
+            self._store(before, f"{label}-before-stop", observed(before, *_STEP))
             lines = lines.where(f"coalesce(batch_id >= {step.first_bad_batch}, true)")
             self._stops.add(label, rejects(lines).orderBy("batch_id", *LINE_ORDER).limit(1))
-            step = self._summary(lines)
-        if step.n_rejects and self.policy.on_error == "stop":
+            step = observed(lines, *_STEP)
+        if step.n_malformed and self.policy.on_error == "stop":
             require_well_formed(lines, "batch_id", *LINE_ORDER)
         with self._overlapping():
-            if step.n_rejects:
+            if step.n_malformed:
                 self.stores.quarantine.add(label, rejects(lines))
             self._store(lines, label, step)
-
-    @staticmethod
-    def _summary(lines: DataFrame) -> Row:
-        return lines.selectExpr(
-            f"count_if(outcome = '{VALID}') AS n_valid",
-            f"count_if({IS_MALFORMED}) AS n_rejects",
-            f"min(batch_id) FILTER (WHERE {IS_MALFORMED}) AS first_bad_batch",
-            "min(batch_id) AS first_batch",
-            "max(batch_id) AS last_batch",
-        ).first()
+        if step.n_samples and step.last_batch is not None and isinstance(self.stores.index, DocumentIndex):
+            days = {step.first_batch // BATCHES_PER_DAY, step.last_batch // BATCHES_PER_DAY}
+            self.stores.index.merge_small_files(f"{label}-merge", days)
 
     def _store(self, lines: DataFrame, label: str, step: Row) -> None:
         if self.policy.keep == "all":
-            if step.n_valid:
-                self.stores.write(label, valid_samples(lines), self.policy.per_host)
+            if step.n_samples:
+                samples = valid_samples(lines)
+                self.stores.table.upsert(label, _keyed(samples, self.policy.per_host))
+                self.stores.index.append(label, samples if step.first_batch is None else _by_day(samples, step))
         elif step.first_batch is not None and not self._ledger.has(label):
-            contenders = "batch_id IS NOT NULL" if self.policy.on_error == "fail_batch" else f"outcome = '{VALID}'"
-            lines = lines.where(contenders).drop("line")
-            with cached(self._ledger.changes(lines, step.first_batch, step.last_batch, self.policy.revise)) as changes:
-                self._store_changes(changes, label)
-
-    def _store_changes(self, changes: DataFrame, label: str) -> None:
+            contenders = "batch_id IS NOT NULL"
+            if self.policy.on_error != "fail_batch":
+                contenders += f" AND outcome = '{VALID}'"
+            lines, batches = lines.where(contenders).drop("line"), range(step.first_batch, step.last_batch + 1)
+            with cached(self._ledger.changes(lines, step.n_messages, batches, self.policy.revise)) as changes:
+                self._store_changes(changes, label, step)
+
+    def _store_changes(self, changes: DataFrame, label: str, step: Row) -> None:
         """The ledger is published last. Until then a repeated step comes to the same changes."""
-        n_changes, n_samples, n_displaced, *displaced_seconds = changes.selectExpr(
-            "count(*)",
-            f"count_if(outcome = '{VALID}')",
-            "count(displaces)",
-            "unix_seconds(min(displaces.ts))",
-            "unix_seconds(max(displaces.ts))",
-        ).first()
-        changes = packed(changes, n_changes)
+        seen = observed(changes, *_CHANGES)
+        changes = packed(changes, seen.n_changes)
+        samples = valid_samples(changes.drop("displaces"))
         with self._overlapping():
-            if n_samples:
-                self.stores.write(label, valid_samples(changes.drop("displaces")), self.policy.per_host)
-            if n_displaced:
-                self._withdraw(changes.where("displaces IS NOT NULL").select("displaces.*"), label, *displaced_seconds)
-            if n_changes:
-                self._ledger.add(label, changes)
-
-    def _withdraw(self, displaced: DataFrame, label: str, first_second: int, last_second: int) -> None:
-        self.stores.table.withdraw(label, displaced)
-        uncovered = self._ledger.samples_under(displaced, first_second, last_second)
+            if seen.n_displaced:
+                displaced = changes.where("displaces IS NOT NULL").select("displaces.*")
+                self._replace(broadcast_if_few(displaced, seen.n_displaced), samples, label, seen)
+            elif seen.n_samples:
+                self.stores.table.upsert(label, _keyed(samples, self.policy.per_host))
+            if seen.n_samples:
+                self.stores.index.append(label, _by_day(samples, step))
+            if seen.n_changes:
+                self._ledger.add(label, _by_day(changes, step))
+
+    def _replace(self, displaced: DataFrame, samples: DataFrame, label: str, seen: Row) -> None:
+        """Upsert ``samples`` and whatever the ``displaced`` ones had overwritten, and take those out of both stores."""
+        seconds, per_host = range(seen.first_second, seen.last_second + 1), self.policy.per_host
+        uncovered = self._ledger.samples_under(displaced, seen.sample_days, seconds)
         if uncovered is not None:
-            self.stores.upsert(f"{label}-uncovered", uncovered, self.policy.per_host)
-        self.stores.index.withdraw(label, displaced)
+            samples = samples.unionByName(uncovered, allowMissingColumns=True)
+        self.stores.table.upsert(label, _keyed(samples, per_host), _keyed(displaced, per_host))
+        batches = range(seen.first_batch, seen.last_batch + 1)
+        self.stores.index.withdraw(f"{label}-withdrawal", displaced, seen.batch_days, batches)

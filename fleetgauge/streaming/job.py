@@ -32,7 +32,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
         """Start a step ``every_seconds``, or without that work off what is there and then stop."""
-        trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         self._upkeep.wait()
         self._upkeep = Upkeep()
         return (
@@ -60,6 +60,13 @@ class StreamJob(ABC):
             self.write_step(rows, f"{query_id}-{number}")
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has taken in all that its source holds now."""
+    # The first wait may be ended by a step that had looked at the source just before.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def copy_stream(stream: DataFrame, path: str) -> DataFrame:
     """Work off a stream into a Parquet table with Spark's own file sink, and return the table."""
     writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint").trigger(availableNow=True)

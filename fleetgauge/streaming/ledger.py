@@ -3,22 +3,35 @@
 The steps of a stream and the batches do not line up: a batch's messages may come in several steps,
 in any order and any time later. The ledger therefore never closes a batch. It holds each batch's
 choice so far, and a step changes only the batches for which it has a better line.
+
+A step looks its own batches up. Entries are filed by day and sorted by batch, so it opens only the
+folders of its days, has the scan skip to its stretches of batches, and keeps only the entries of its
+keys before anything is shuffled. A state store would keep all of history on the executors instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import DAY, HOUR
 from fleetgauge.operators.parsing import NOISE, VALID
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import first_row
-from fleetgauge.schema import LINE_ORDER, LINE_ORDER_DDL, METRICS_DDL, POSITION
-from fleetgauge.stores.table import Table
+from fleetgauge.plans.shaping import broadcast_if_few
+from fleetgauge.schema import BATCH_SECONDS, LINE_ORDER, LINE_ORDER_DDL, METRICS_DDL, POSITION
+from fleetgauge.stores.table import DaySplitTable
+
+BATCHES_PER_DAY = DAY // BATCH_SECONDS
+BATCH_DAY = f"floor(batch_id / {BATCHES_PER_DAY})"
 
-_SCHEMA = f"batch_id BIGINT, host_id BIGINT, {LINE_ORDER_DDL}, outcome STRING, ts TIMESTAMP, {METRICS_DDL}"
+_SCHEMA = f"""
+    batch_id BIGINT, host_id BIGINT, {LINE_ORDER_DDL}, outcome STRING, ts TIMESTAMP, {METRICS_DDL}, filed_under BIGINT
+"""
 _KIND = f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END"
 _PRECEDENCE = f"struct({_KIND} AS kind, {', '.join(LINE_ORDER)})"
+# A step within so many batches is one stretch, which needs no job to find. A scan is given at most so many stretches.
+_ONE_STRETCH, _MAX_STRETCHES = 16, 64
 
 
 def precedence() -> Column:
@@ -26,22 +39,36 @@ def precedence() -> Column:
     return F.expr(_PRECEDENCE)
 
 
-class BatchLedger(Table):
+class BatchLedger:
     """One line for each value of ``keys``, which are ``batch_id`` and possibly ``host_id``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, _SCHEMA, fold=self._choose)
         self._keys = keys
+        self._table = DaySplitTable(
+            spark, path, _SCHEMA, lambda entries: self._choose(entries, "filed_under"), "filed_under", "batch_id"
+        )
+
+    def has(self, label: str) -> bool:
+        return self._table.has(label)
+
+    def add(self, label: str, lines: DataFrame) -> None:
+        """Enter lines under the day of their batch, and also under that of their own time if it is another."""
+        days = f"array({BATCH_DAY}, coalesce(floor(unix_seconds(ts) / {DAY}), {BATCH_DAY}))"
+        self._table.add(label, lines.selectExpr("*", f"explode(array_distinct({days})) AS filed_under"))
+
+    def read(self) -> DataFrame:
+        return self._table.read().where(f"filed_under = {BATCH_DAY}")
 
-    def changes(self, lines: DataFrame, first_batch: int, last_batch: int, revise: bool) -> DataFrame:
+    def changes(self, lines: DataFrame, n_lines: int, batches: range, revise: bool) -> DataFrame:
         """Those of a step's lines that now speak for their batch, each with the sample that it ``displaces``, if any.
 
-        Without ``revise`` a batch keeps the line that it has, unless that is noise. Only entries
-        from ``first_batch`` to ``last_batch`` are read, so a step costs little however long the past.
+        Without ``revise`` a batch keeps the line that it has, unless that is noise.
         """
-        entered = self.read_unfolded(self.parts()).where(F.col("batch_id").between(first_batch, last_batch))
         sample = f"if(outcome = '{VALID}', struct({', '.join(POSITION)}, host_id, ts), NULL)"
-        holders = entered.selectExpr(*self._keys, f"{_PRECEDENCE} AS standing", f"{sample} AS displaces")
+        entries = self.entries_of(lines, n_lines, batches)
+        if entries is None:
+            return self._choose(lines).selectExpr("*", f"if(false, {sample}, NULL) AS displaces")
+        holders = entries.selectExpr(*self._keys, f"{_PRECEDENCE} AS standing", f"{sample} AS displaces")
         challengers = lines.selectExpr(*self._keys, f"{_PRECEDENCE} AS claim", "struct(*) AS challenger")
         # One shuffle finds both the best new line and the standing one.
         best = ("min(claim) claim", "min_by(challenger, claim) challenger")
@@ -52,25 +79,53 @@ class BatchLedger(Table):
         wins = f"claim IS NOT NULL AND (standing IS NULL OR {may_change} AND claim < standing)"
         return contests.where(wins).selectExpr("challenger.*", "displaces")
 
-    def samples_under(self, displaced: DataFrame, first_second: int, last_second: int) -> DataFrame | None:
+    def entries_of(self, lines: DataFrame, n_lines: int, batches: range) -> DataFrame | None:
+        """The entries under the keys of at most ``n_lines`` lines in ``batches``, or None if their days have none."""
+        parts = self._table.parts()
+        stretches = _stretches(lines, batches) if parts else []
+        days = {batch // BATCHES_PER_DAY for stretch in stretches for batch in stretch}
+        if not self._table.folders(parts, days):
+            return None
+        near = " OR ".join(f"batch_id BETWEEN {first} AND {last}" for first, last in _coarsened(stretches))
+        keys = broadcast_if_few(lines.select(*self._keys), n_lines)
+        return join_null_safe(self._table.read_unfolded(parts, days).where(near), keys, self._keys, "left_semi")
+
+    def samples_under(self, displaced: DataFrame, days: Collection[int], seconds: range) -> DataFrame | None:
         """The other chosen samples with the row key of a ``displaced`` one, or None if none was ever entered.
 
-        That is the usual case, and shows from the entries timed ``first_second`` to ``last_second``
-        of the epoch. A match may have been replaced since, so its whole batch is then read.
+        That is the usual case, and shows from the entries of those ``days`` and ``seconds`` of the
+        epoch in which the displaced samples lie. A match may have been replaced since, so its batch is then looked up.
         """
         row_key = [*(key for key in self._keys if key != "batch_id"), "ts"]
-        entered = self.read_unfolded(self.parts())
-        span = f"ts BETWEEN timestamp_seconds({first_second}) AND timestamp_seconds({last_second})"
+        span = f"ts >= timestamp_seconds({seconds.start}) AND ts < timestamp_seconds({seconds.stop})"
         same_key = " AND ".join(f"{column} <=> displaced.{column}" for column in row_key)
         other_message = " OR ".join(f"{column} <> displaced.{column}" for column in POSITION)
-        rivals = entered.where(span).join(
+        near = self._table.read_unfolded(self._table.parts(), days).where(span)
+        rivals = near.join(
             displaced.selectExpr("struct(*) AS displaced"), F.expr(f"{same_key} AND ({other_message})"), "left_semi"
         )
-        if not rivals.count():
+        n_rivals, first, last = rivals.selectExpr("count(*)", "min(batch_id)", "max(batch_id)").first()
+        if not n_rivals:
             return None
-        chosen = self._choose(join_null_safe(entered, rivals.select(*self._keys), self._keys, "left_semi"))
+        chosen = self._choose(self.entries_of(rivals, n_rivals, range(first, last + 1)))
         matching = join_null_safe(chosen.where(F.col("outcome") == VALID), displaced, row_key, "left_semi")
         return matching.join(displaced, list(POSITION), "left_anti")
 
-    def _choose(self, lines: DataFrame) -> DataFrame:
-        return first_row(lines, self._keys, [precedence()])
+    def _choose(self, lines: DataFrame, *more_keys: str) -> DataFrame:
+        return first_row(lines, [*self._keys, *more_keys], [precedence()])
+
+
+def _stretches(lines: DataFrame, batches: range) -> list[tuple[int, int]]:
+    """The first and last batch of the lines in each hour that has any."""
+    if len(batches) <= _ONE_STRETCH:
+        return [(batches[0], batches[-1])]
+    by_hour = lines.groupBy(F.expr(f"floor(batch_id / {HOUR // BATCH_SECONDS})"))
+    return sorted((first, last) for _, first, last in by_hour.agg(F.min("batch_id"), F.max("batch_id")).collect())
+
+
+def _coarsened(stretches: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches with all but their widest gaps closed."""
+    gaps = [(before[1], after[0]) for before, after in zip(stretches, stretches[1:])]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1])
+    bounds = [stretches[0][0], *(bound for gap in widest for bound in gap), stretches[-1][1]]
+    return list(zip(bounds[::2], bounds[1::2]))

@@ -2,7 +2,7 @@
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,8 +32,8 @@ class LoggedConsumer(Consumer):
         # In a stream the current time is that of the step, and stays the same when it is repeated.
         return super().prepare(stream).withColumn("trigger_ts", slot_start("current_timestamp()", BATCH_SECONDS))
 
-    def write_lines(self, lines: DataFrame, label: str) -> None:
-        super().write_lines(lines, label)
+    def write_lines(self, lines: DataFrame, label: str, step: Row) -> None:
+        super().write_lines(lines, label, step)
         self.log.add(label, valid_samples(lines))
         self._steps_done.release()
 

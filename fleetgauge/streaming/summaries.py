@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, slot, slot_start, utc_date
 from fleetgauge.functions.load import busy, is_saturated, total
-from fleetgauge.operators.batching import assign_batches, count_per_batch
+from fleetgauge.operators.batching import LINE_COUNTS, assign_batches, count_per_batch
 from fleetgauge.operators.fleet import with_inventory
 from fleetgauge.operators.parsing import VALID, classify, parse_messages, to_lines
 from fleetgauge.plans.joins import join_null_safe
@@ -57,13 +57,14 @@ class Summary(StreamJob):
 
 
 class BatchCounts(Summary):
-    """What each two-second batch carried."""
+    """What each two-second batch carried. Each step's totals show in the stream's progress, as the metric ``lines``."""
 
     _COUNTS = ("n_messages", "n_noise", "n_malformed", "n_samples", "n_bytes")
     schema = ", ".join(f"{column} BIGINT" for column in ("batch_id", *_COUNTS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return classify(to_lines(assign_batches(stream))).select("batch_id", "outcome", "n_bytes")
+        lines = classify(to_lines(assign_batches(stream))).select("batch_id", "outcome", "n_bytes")
+        return lines.observe("lines", *map(F.expr, LINE_COUNTS))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return count_per_batch(rows)
@@ -198,11 +199,11 @@ class ResendFilter(Summary):
         samples = self.fold(rows)
         parts = self.table.parts()
         if not parts:
-            return samples
+            return self.table.in_few_files(samples)
         samples = pin(samples)
         # Once stored, the seconds have a known size, so Spark sifts the days by them without a shuffle.
         seconds = pin(samples.select("sample_date", "ts").distinct())
-        days = [row.sample_date for row in seconds.select("sample_date").distinct().collect()]
+        days = {day for (day,) in seconds.select(F.unix_date("sample_date")).distinct().collect()}
         stored = (
             self.table.read_unfolded(parts, days)
             .join(seconds, "ts", "left_semi")
@@ -210,7 +211,8 @@ class ResendFilter(Summary):
             .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_stored"))
         )
         is_earlier = F.struct(*ARRIVAL_ORDER) < F.col("_stored")
-        return join_null_safe(samples, stored, self._IDENTITY, "left").where(F.isnull("_stored") | is_earlier)
+        unseen = join_null_safe(samples, stored, self._IDENTITY, "left").where(F.isnull("_stored") | is_earlier)
+        return self.table.in_few_files(unseen)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return first_row(rows, self._IDENTITY, ARRIVAL_ORDER)

@@ -112,21 +112,23 @@ def test_a_running_consumer_lists_each_folder_once(spark, settings, tmp_path, mo
     rig.run()
     assert listed and len(listed) == len(set(listed))
     assert rig.contents() == ("ABCD", "ABCD")
-    assert [part.last for part in rig.stores.index.parts()] == [0, 1, 2, 3]
+    assert len(rig.stores.index.read().inputFiles()) == 4
     assert len(rig.stores.quarantine.parts()) == 4
 
 
 def test_parts_are_merged_outside_the_steps_and_other_tools_see_each_row_once(spark, settings, tmp_path, monkeypatch):
     settings({STEP_BYTES_SETTING: "1"})
     monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    monkeypatch.setattr("fleetgauge.stores.document_index._SMALL_FILES", 4)
     threads, merge = set(), tables.Table._merge
     monkeypatch.setattr(tables.Table, "_merge", lambda *args: threads.add(current_thread().name) or merge(*args))
     rig = Rig(spark, tmp_path, keep="first")
     for batch, letter in enumerate("ABCDE"):
-        rig.deliver(batch, named(letter, batch))
+        rig.deliver(batch, named(letter, batch), HEADER)
     rig.run()
     assert threads == {"merges_0"}
-    assert [(part.first, part.last) for part in rig.stores.index.parts()] == [(0, 3), (4, 4)]
+    assert [(part.first, part.last) for part in rig.stores.quarantine.parts()] == [(0, 3), (4, 4)]
+    assert len(rig.stores.index.read().inputFiles()) == 2
     assert rig.contents() == ("ABCDE", "ABCDE")
     assert spark.read.json(str(tmp_path / "stores" / "index")).count() == 5
 
