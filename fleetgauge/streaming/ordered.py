@@ -1,121 +1,214 @@
 """Streaming jobs whose answer for a sample depends on what its host sent before.
 
-Steps must come in arrival order; ``sources.replay`` delivers an export that way. Spark's stateful
-operators would give all of a host's rows in a step to one task. These jobs instead keep a few
-rows per host in a table and put them in front of the next step's rows, which are then scanned in
-parallel. That memory is written last, so it also marks a step as finished.
+Spark's stateful operators would give all of a host's rows in a step to one task, and cannot take
+an answer back. These jobs instead keep a few rows per host in a table and put them in front of the
+next step's rows, which are then scanned in parallel. That memory is written last, so it also marks
+a step as finished, and only for the hosts that the step has.
+
+Steps may come in any order. The memory has each host's last place in arrival order. If a step has a
+row before that, the host is *rewound*: its stored samples from there on are scanned again with the
+new ones. Only the days from that row on are opened.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, MINUTE, slot
 from fleetgauge.functions.load import SATURATED_BELOW_IDLE
 from fleetgauge.operators.parsing import parse_messages
-from fleetgauge.plans.picks import first_row, top_rows
+from fleetgauge.plans.joins import join_null_safe
+from fleetgauge.plans.picks import last_row, top_rows
 from fleetgauge.plans.scans import RANGE, in_ranges, with_earlier, with_look_back
 from fleetgauge.plans.scratch import cached, pin
-from fleetgauge.schema import ARRIVAL_ORDER, METRIC_COLUMNS, METRICS_DDL
-from fleetgauge.stores.table import Table
+from fleetgauge.schema import ARRIVAL_ORDER, METRIC_COLUMNS, METRICS_DDL, POSITION
+from fleetgauge.stores.overlap import overlapping_writes
+from fleetgauge.stores.table import DaySplitTable, Part, Table
 from fleetgauge.streaming.job import StreamJob
 
+_HOST = ["host_id"]
+_PLACE = f"struct({', '.join(ARRIVAL_ORDER)})"
+_PLACE_DDL = "arrival_ts TIMESTAMP, src_partition INT, src_offset BIGINT"
+# ``newest_ts`` is the host's newest time before the sample.
+_SAMPLE_DDL = f"{_PLACE_DDL}, host_id BIGINT, ts TIMESTAMP, newest_ts TIMESTAMP"
+# The kinds of row in the memory: a host's newest time and last place, its last samples, and its open alert.
+_NEWEST, _SAMPLE, _ALERT = "newest", "sample", "alert"
+_MEMORY_DDL = f"host_id BIGINT, step BIGINT, kind STRING, ts TIMESTAMP, cpu_idle INT, last STRUCT<{_PLACE_DDL}>"
 
-def _with_newest_before(samples: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The remembered rows, then the samples, each with its host's ``newest_ts`` before it.
 
-    Remembered rows are those with a null ``arrival_ts``.
-    """
-    with cached(samples):
-        ranged = in_ranges(samples.unionByName(remembered, allowMissingColumns=True), ["host_id"], ARRIVAL_ORDER)
-    scanned = with_earlier(ranged, ["host_id"], F.col(RANGE), ARRIVAL_ORDER, maxima={"newest_ts": F.col("ts")})
-    return scanned.drop(RANGE)
+class _Rewind(NamedTuple):
+    """The rewound ``hosts``, each with its newest ``ts`` at that place, and the second of the earliest such place."""
+
+    hosts: DataFrame
+    since: int
+
+
+class _OrderedJob(StreamJob):
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(f"{path}/_checkpoint")
+        self._memory = Table(spark, f"{path}/hosts", _MEMORY_DDL, _latest_memory)
+
+    @abstractmethod
+    def _stored_samples(self, label: str, since: int) -> DataFrame:
+        """Every version, written before the step ``label``, of the samples that arrived from the second ``since`` on."""
 
+    @abstractmethod
+    def _answer(self, scanned: DataFrame, memory: DataFrame, rewind: _Rewind | None, label: str) -> DataFrame | None:
+        """Write the answers for the ``scanned`` samples, and return what else to remember of their hosts.
+
+        ``memory`` is that of the step's hosts which are not rewound.
+        """
+
+    def write_step(self, rows: DataFrame, label: str) -> None:
+        if self._memory.has(label):
+            return
+        with cached(rows):
+            memory, rewind, again = self._recall(rows, label)
+            starts = memory.where(f"kind = '{_NEWEST}'").select("host_id", "ts")
+            if rewind:
+                starts = starts.union(rewind.hosts).unionByName(again, allowMissingColumns=True)
+            ranged = in_ranges(rows.unionByName(starts, allowMissingColumns=True), _HOST, ARRIVAL_ORDER)
+        scanned = with_earlier(ranged, _HOST, F.col(RANGE), ARRIVAL_ORDER, maxima={"newest_ts": F.col("ts")})
+        ends = ranged.groupBy("host_id").agg(
+            F.lit(_NEWEST).alias("kind"), F.max("ts").alias("ts"), F.expr(f"max({_PLACE}) AS last")
+        )
+        with overlapping_writes():
+            more = self._answer(pin(scanned.where("arrival_ts IS NOT NULL")), memory, rewind, label)
+            remembered = ends if more is None else ends.unionByName(more, allowMissingColumns=True)
+            self._memory.add(label, remembered.withColumn("step", F.lit(self._memory.n_writes())))
 
-class LateRouter(StreamJob):
+    def _recall(self, rows: DataFrame, label: str) -> tuple[DataFrame, _Rewind | None, DataFrame | None]:
+        """The memory of the step's hosts that carry on, the others, and the samples that those have to scan again."""
+        if not self._memory.parts():
+            return self._memory.read(), None, None
+        firsts = rows.groupBy("host_id").agg(F.expr(f"min({_PLACE}) AS first"))
+        memory = pin(join_null_safe(self._memory.read(), firsts, _HOST))
+        overtaken = memory.where("first < last").select("host_id", "first")
+        (since,) = overtaken.selectExpr("unix_seconds(min(first.arrival_ts))").first()
+        if since is None:
+            return memory, None, None
+        later = join_null_safe(self._stored_samples(label, since), overtaken, _HOST).where(f"{_PLACE} > first")
+        again = pin(_latest_versions(later).select(*rows.columns, F.col("newest_ts").alias("was_newest_ts")))
+        hosts = pin(again.groupBy("host_id").agg(F.expr(f"min_by(was_newest_ts, {_PLACE}) AS ts")))
+        carrying_on = join_null_safe(memory, overtaken.select(_HOST), _HOST, "left_anti")
+        return carrying_on, _Rewind(hosts, since), again.withColumn("is_stored", F.lit(True))
+
+
+class LateRouter(_OrderedJob):
     """Sends each sample to the timely or the late table, by its lag behind its own host's newest.
 
     Unlike a watermark this drops nothing, and one host's wrong clock cannot affect another host.
+    A sample whose lag grows through a rewind is written again, and its last version counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_lag_seconds: int = MINUTE):
-        super().__init__(f"{path}/_checkpoint")
-        schema = f"""
-            src_partition INT, src_offset BIGINT, host_id BIGINT, arrival_ts TIMESTAMP, ts TIMESTAMP,
-            lag_seconds BIGINT, {METRICS_DDL}
-        """
-        self.timely = Table(spark, f"{path}/timely", schema)
-        self.late = Table(spark, f"{path}/late", schema)
-        self._memory = Table(spark, f"{path}/newest", "host_id BIGINT, ts TIMESTAMP")
+        super().__init__(spark, path)
+        self._timely, self._late = (
+            _sample_table(spark, f"{path}/{route}", f"lag_seconds BIGINT, {METRICS_DDL}") for route in ("timely", "late")
+        )
         self._max_lag_seconds = max_lag_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_messages(stream).select("host_id", "ts", *ARRIVAL_ORDER, *METRIC_COLUMNS)
 
-    def write_step(self, rows: DataFrame, label: str) -> None:
-        if self._memory.has(label):
-            return
-        lag = F.expr("unix_seconds(greatest(newest_ts, ts)) - unix_seconds(ts)")
-        scanned = _with_newest_before(rows, self._memory.read()).withColumn("lag_seconds", lag)
-        with cached(scanned):
-            samples = scanned.where("arrival_ts IS NOT NULL")
-            self.timely.add(label, samples.where(f"lag_seconds <= {self._max_lag_seconds}"))
-            self.late.add(label, samples.where(f"lag_seconds > {self._max_lag_seconds}"))
-            self._memory.replace(label, scanned.groupBy("host_id").agg(F.max("ts").alias("ts")))
-
     def read(self) -> DataFrame:
         """Both tables, told apart by ``route``."""
-        timely = self.timely.read().withColumn("route", F.lit("timely"))
-        return timely.unionByName(self.late.read().withColumn("route", F.lit("late")))
+        timely = self._timely.read().where(self._is_timely("newest_ts")).withColumn("route", F.lit("timely"))
+        return timely.unionByName(self._late.read().withColumn("route", F.lit("late")))
+
+    def _stored_samples(self, label: str, since: int) -> DataFrame:
+        return _arrived_since(self._timely, label, since).union(_arrived_since(self._late, label, since))
+
+    def _answer(self, scanned: DataFrame, memory: DataFrame, rewind: _Rewind | None, label: str) -> None:
+        samples = scanned.withColumn("lag_seconds", _lag("newest_ts"))
+        in_timely_table = self._is_timely("newest_ts")
+        if rewind:
+            samples = samples.where("is_stored IS NULL OR NOT newest_ts <=> was_newest_ts")
+            # A sample that has turned late gets a version in the timely table too, which hides it there.
+            in_timely_table |= F.isnotnull("is_stored") & self._is_timely("was_newest_ts")
+        self._timely.add(label, self._timely.in_few_files(samples.where(in_timely_table)))
+        self._late.add(label, self._late.in_few_files(samples.where(~self._is_timely("newest_ts"))))
 
+    def _is_timely(self, newest_ts: str) -> Column:
+        return _lag(newest_ts) <= self._max_lag_seconds
 
-class SaturationAlerts(StreamJob):
+
+class SaturationAlerts(_OrderedJob):
     """Raises an alert after ``streak`` saturated samples in a row, and clears it after as many calm ones.
 
     Between the two thresholds a sample is neither, which keeps an alert from flapping. Samples
-    that do not advance their host's time are skipped.
+    that do not advance their host's time are skipped. A rewind voids the alerts after its place,
+    and the scan raises those again that still hold.
     """
 
+    _ADVANCES = "newest_ts IS NULL OR ts > newest_ts"
+
     def __init__(self, spark: SparkSession, path: str, streak: int = 5, calm_from_idle: int = 20):
-        super().__init__(f"{path}/_checkpoint")
-        self.table = Table(
-            spark,
-            f"{path}/alerts",
-            "host_id BIGINT, raised_ts TIMESTAMP, cleared_ts TIMESTAMP, min_idle INT",
-            fold=lambda alerts: first_row(alerts, ["host_id", "raised_ts"], [F.desc("cleared_ts"), "min_idle"]),
-        )
-        # Each host's last samples, and its open alert as the time it was raised and its lowest idle.
-        self._memory = Table(spark, f"{path}/hosts", "host_id BIGINT, ts TIMESTAMP, cpu_idle INT, is_alert BOOLEAN")
+        super().__init__(spark, path)
+        schema = "host_id BIGINT, raised_ts TIMESTAMP, cleared_ts TIMESTAMP, min_idle INT, step BIGINT, stands BOOLEAN"
+        self._alerts = Table(spark, f"{path}/alerts", schema, _latest_alerts)
+        self._samples = _sample_table(spark, f"{path}/samples", "cpu_idle INT")
         self._streak = streak
         self._calm_from_idle = calm_from_idle
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_messages(stream.where("host_id IS NOT NULL")).select("host_id", "ts", *ARRIVAL_ORDER, "cpu_idle")
 
-    def write_step(self, rows: DataFrame, label: str) -> None:
-        if self._memory.has(label):
-            return
-        memory = self._memory.read()
-        last_samples = memory.where("NOT is_alert").drop("is_alert")
-        series = pin(
-            _with_newest_before(rows, last_samples)
-            .where("arrival_ts IS NULL OR newest_ts IS NULL OR ts > newest_ts")
-            .selectExpr("host_id", "ts", "cpu_idle", "arrival_ts IS NOT NULL AS is_new")
-        )
-        with cached(self._alerts(series, memory.where("is_alert"))) as alerts:
-            self.table.add(label, alerts)
-            tails = top_rows(series, ["host_id"], [F.desc("ts")], self._streak).selectExpr(
-                "host_id", "ts", "cpu_idle", "false AS is_alert"
-            )
-            still_open = alerts.where("cleared_ts IS NULL").selectExpr(
-                "host_id", "raised_ts AS ts", "min_idle AS cpu_idle", "true AS is_alert"
-            )
-            self._memory.replace(label, tails.unionByName(still_open))
-
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._alerts.read().where("stands").drop("step", "stands")
+
+    def _stored_samples(self, label: str, since: int) -> DataFrame:
+        return _arrived_since(self._samples, label, since)
+
+    def _answer(self, scanned: DataFrame, memory: DataFrame, rewind: _Rewind | None, label: str) -> DataFrame:
+        self._samples.add(label, self._samples.in_few_files(scanned))
+        memory = memory.select("host_id", "ts", "cpu_idle", "kind")
+        if rewind:
+            earlier = self._alerts.read(_parts_before(self._alerts, label)).where("stands")
+            unsettled = pin(earlier.join(rewind.hosts, "host_id").where("NOT coalesce(cleared_ts <= ts, false)"))
+            memory = memory.union(self._memory_at(rewind, unsettled.where("raised_ts <= ts"), label))
+        series = scanned.where(self._ADVANCES).selectExpr("host_id", "ts", "cpu_idle", "NULL AS kind")
+        series = series.union(memory.where(f"kind = '{_SAMPLE}'"))
+        alerts = pin(self._find_alerts(series, memory.where(f"kind = '{_ALERT}'")))
+
+        step = F.lit(self._memory.n_writes())
+        versions = alerts.withColumns({"step": step, "stands": F.lit(True)})
+        if rewind:
+            voided = unsettled.drop("ts").withColumns({"step": step, "stands": F.lit(False)})
+            versions = _latest_alerts(versions.unionByName(voided))
+        self._alerts.add(label, versions)
+        still_open = alerts.where("cleared_ts IS NULL").select("host_id", "raised_ts", "min_idle", F.lit(_ALERT))
+        return self._last_samples(series).union(still_open)
+
+    def _last_samples(self, series: DataFrame) -> DataFrame:
+        last = top_rows(series, _HOST, [F.desc("ts")], self._streak)
+        return last.select("host_id", "ts", "cpu_idle", F.lit(_SAMPLE).alias("kind"))
+
+    def _memory_at(self, rewind: _Rewind, open_alerts: DataFrame, label: str) -> DataFrame:
+        """What was remembered of the rewound hosts at their place.
+
+        That takes a host's last streak of samples, and those of its open alert. They usually lie in
+        the minute before, so the search starts there and widens only for the hosts that lack some.
+        """
+        raised = open_alerts.select("host_id", "raised_ts")
+        lacking = rewind.hosts.where("ts IS NOT NULL").withColumnRenamed("ts", "until").join(raised, "host_id", "left")
+        has_enough = f"any(newest_ts IS NULL) OR count(*) >= {self._streak} AND coalesce(any(ts <= raised_ts), true)"
+        found, reach = None, MINUTE
+        while found is None or not lacking.isEmpty():
+            versions = self._stored_samples(label, rewind.since - reach).join(lacking, "host_id").where("ts <= until")
+            before = pin(_latest_versions(versions).where(self._ADVANCES))
+            done = pin(before.groupBy("host_id").agg(F.expr(f"{has_enough} AS is_done")).where("is_done"))
+            complete = before.join(done, "host_id", "left_semi")
+            found = complete if found is None else found.union(complete)
+            lacking, reach = lacking.join(done, "host_id", "left_anti"), 32 * reach
+        lowest = found.where("ts >= raised_ts").groupBy("host_id", "raised_ts").agg(F.min("cpu_idle"), F.lit(_ALERT))
+        return pin(self._last_samples(found).union(lowest))
 
-    def _alerts(self, series: DataFrame, open_alerts: DataFrame) -> DataFrame:
-        """The alerts that are open at any time during the new samples of ``series``.
+    def _find_alerts(self, series: DataFrame, open_alerts: DataFrame) -> DataFrame:
+        """The alerts that are open at any time during those samples of ``series`` that are of no remembered kind.
 
         A host is alerted whenever its latest full streak was a saturated one, so no state machine
         has to run: the samples of an alert are those that share the calm streak before them.
@@ -127,11 +220,11 @@ class SaturationAlerts(StreamJob):
             calm = F.expr(f"count_if(cpu_idle >= {self._calm_from_idle})").over(last_samples)
             return {"raises": saturated == self._streak, "clears": calm == self._streak}
 
-        judged = with_look_back(series, ["host_id"], slot("ts", DAY), "ts", self._streak, streaks).where("is_new")
+        judged = with_look_back(series, _HOST, slot("ts", DAY), "ts", self._streak, streaks).where("kind IS NULL")
         resumed = open_alerts.selectExpr("host_id", "ts", "cpu_idle", "true AS raises", "false AS clears")
         scanned = with_earlier(
-            pin(judged.drop("is_new").unionByName(resumed)),
-            ["host_id"],
+            pin(judged.drop("kind").unionByName(resumed)),
+            _HOST,
             slot("ts", DAY),
             ["ts"],
             maxima={"last_raise": F.expr("if(raises, ts, NULL)"), "last_clear": F.expr("if(clears, ts, NULL)")},
@@ -146,3 +239,36 @@ class SaturationAlerts(StreamJob):
             )
             .drop("last_clear")
         )
+
+
+def _sample_table(spark: SparkSession, path: str, more_columns: str) -> DaySplitTable:
+    day = f"floor(unix_seconds(arrival_ts) / {DAY})"
+    return DaySplitTable(spark, path, f"{_SAMPLE_DDL}, {more_columns}", _latest_versions, day, "arrival_ts")
+
+
+def _arrived_since(table: DaySplitTable, label: str, since: int) -> DataFrame:
+    stored = table.read_unfolded(_parts_before(table, label), days=range(since // DAY, 2**31))
+    return stored.where(f"arrival_ts >= timestamp_seconds({since})")
+
+
+def _parts_before(table: Table, label: str) -> Sequence[Part]:
+    """A step that is repeated must not see what it wrote the first time."""
+    return [part for part in table.parts() if part.label != label]
+
+
+def _lag(newest_ts: str) -> Column:
+    return F.expr(f"unix_seconds(greatest({newest_ts}, ts)) - unix_seconds(ts)")
+
+
+def _latest_versions(samples: DataFrame) -> DataFrame:
+    """Samples that turn up later can only raise the newest time before another one."""
+    return last_row(samples, POSITION, ["newest_ts"])
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    return last_row(alerts, ["host_id", "raised_ts"], ["step", "stands"])
+
+
+def _latest_memory(rows: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("host_id").orderBy(F.desc("step")))
+    return rows.withColumn("_age", age).where("_age = 1")
