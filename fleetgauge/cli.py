@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,15 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC
 from fleetgauge.session import build_session
+from fleetgauge.sources.growing_logs import follow_log_files
 from fleetgauge.sources.log_files import stream_log_files
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.sources.topic import FolderTopic, KafkaTopic
 from fleetgauge.stores.archive import Archive
 from fleetgauge.stores.loading import backfill
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
+from fleetgauge.streaming.backlog import BoundedConsumer
 from fleetgauge.streaming.collector import Collector, LogIntake
 from fleetgauge.streaming.consumer import SINGLE_HOST, Consumer, Policy, Stores
-from fleetgauge.streaming.recovery import recover_quarantined
+from fleetgauge.streaming.follower import LogFollower
+from fleetgauge.streaming.recovery import recover_quarantined, replay_missed
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,12 +55,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_stream_options(collect)
     collect.set_defaults(command=_collect)
 
+    tail = commands.add_parser("tail", help="ship the lines of logs that are still being written")
+    tail.add_argument("--logs", required=True, help="folder in which the collectors write their logs")
+    tail.add_argument("--pattern", default="*", help="names of the live logs, as opposed to rotated ones")
+    tail.add_argument("--audit", required=True, help="folder of the audit log")
+    _add_stream_options(tail)
+    tail.set_defaults(command=_tail)
+
     consume = commands.add_parser("consume", help="store the topic's samples in the keyed table and the index")
-    consume.add_argument("--stores", required=True, help="folder of the table, the index and the quarantine")
+    _add_store_options(consume)
     consume.add_argument("--hbase-table", help="write this HBase table instead of the folder's")
     consume.add_argument("--es-nodes", help="write the index on these Elasticsearch nodes instead of the folder's")
     consume.add_argument("--es-index", default="samples")
     consume.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="on the first run")
+    consume.add_argument("--max-messages", type=int, help="per step: of each partition of a folder, or of all on Kafka")
     consume.add_argument("--keep", choices=("all", "first"), default="all", help="samples to keep of each batch")
     consume.add_argument("--ignore-hosts", action="store_true", help="share row keys and batches among all hosts")
     consume.add_argument("--on-error", choices=("quarantine", "fail_batch", "stop"), default="quarantine")
@@ -71,23 +83,42 @@ def _parser() -> argparse.ArgumentParser:
     consume.set_defaults(command=_consume)
 
     recover = commands.add_parser("recover", help="store the quarantined lines that the lenient parser can read")
-    recover.add_argument("--stores", required=True, help="folder of a consumer that is not running")
+    _add_store_options(recover)
     recover.add_argument("--topic", default=METRICS_TOPIC)
     recover.add_argument("--ignore-hosts", action="store_true", help="as given to that consumer")
     recover.set_defaults(command=_recover)
 
+    missed = commands.add_parser("replay-missed", help="store the messages that arrived while no consumer was up")
+    _add_store_options(missed)
+    missed.add_argument("--topic-folder", required=True, help="folder of a file-backed topic, or an export")
+    missed.add_argument("--topic", default=METRICS_TOPIC)
+    missed.add_argument("--runs", required=True, help="Parquet table of the consumer's runs")
+    missed.add_argument("--lenient", action="store_true", help="as given to that consumer")
+    missed.set_defaults(command=_replay_missed)
+
     load = commands.add_parser("backfill", help="load a folder of log files into an archive")
     load.add_argument("--logs", required=True)
     load.add_argument("--archive", required=True)
-    load.set_defaults(command=lambda spark, arguments: backfill(spark, arguments.logs, arguments.archive))
+    load.add_argument("--zone", default="UTC", help="whose wall clock the logs print, like Europe/Berlin")
+    load.set_defaults(command=lambda spark, given: backfill(spark, given.logs, given.archive, given.zone))
 
     unused = commands.add_parser("superseded", help="list the folders that stores no longer use, for you to delete")
-    unused.add_argument("--stores", help="folder of a consumer's stores")
+    _add_store_options(unused, required=False)
     unused.add_argument("--archive", help="folder of an archive")
-    unused.set_defaults(command=_superseded)
+    unused.set_defaults(command=_superseded, topic=METRICS_TOPIC)
     return parser
 
 
+def _add_store_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--stores", required=required, help="folder of the table, the index and the quarantine")
+    parser.add_argument("--table", help="name under which the keyed table is kept in Spark's catalog")
+    parser.add_argument("--index-folder", help="keep the index here instead")
+
+
+def _stores(spark: SparkSession, arguments: argparse.Namespace) -> Stores:
+    return Stores.in_folder(spark, arguments.stores, arguments.topic, arguments.table, arguments.index_folder)
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic-folder", help="folder of a file-backed topic")
@@ -108,7 +139,7 @@ def _messages(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     topic = _topic(spark, arguments)
     start = "latest" if arguments.single_host else arguments.start
     if isinstance(topic, KafkaTopic):
-        return topic.subscribe(start)
+        return topic.subscribe(start, arguments.max_messages) if arguments.max_messages else topic.subscribe(start)
     if start == "latest":
         return topic.subscribe_from_latest(f"{arguments.checkpoint}/first_start")
     return topic.subscribe()
@@ -152,8 +183,17 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
         collector.drain(lines)
 
 
+def _tail(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    follower = LogFollower(spark, _topic(spark, arguments), arguments.audit, arguments.checkpoint)
+    lines = follow_log_files(spark, arguments.logs, arguments.pattern)
+    if arguments.follow:
+        _follow([follower.start(lines, arguments.every)])
+    else:
+        follower.drain(lines)
+
+
 def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    local = Stores.in_folder(spark, arguments.stores, arguments.topic)
+    local = _stores(spark, arguments)
     table = HBaseTable(arguments.hbase_table) if arguments.hbase_table else local.table
     index = local.index
     if arguments.es_nodes:
@@ -162,23 +202,53 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     policy = Policy(arguments.keep, not arguments.ignore_hosts, arguments.on_error, arguments.lenient)
     revise = stores.can_withdraw and not arguments.no_revise
     policy = replace(SINGLE_HOST if arguments.single_host else policy, revise=revise)
+    if arguments.max_messages is not None and arguments.topic_folder:
+        _consume_bounded(spark, arguments, stores, policy)
+        return
     consumer = Consumer(spark, stores, arguments.checkpoint, policy)
     if arguments.follow:
-        _follow([consumer.start(_messages(spark, arguments), arguments.every)])
+        try:
+            _follow([consumer.start(_messages(spark, arguments), arguments.every)])
+        finally:
+            consumer.finish_merges()
     else:
         consumer.drain(_messages(spark, arguments))
 
 
+def _consume_bounded(spark: SparkSession, arguments: argparse.Namespace, stores: Stores, policy: Policy) -> None:
+    if arguments.single_host or arguments.start == "latest":
+        raise SystemExit("--max-messages works off a folder's backlog, so it cannot start at the topic's end")
+    topic, checkpoint = _topic(spark, arguments), arguments.checkpoint
+    consumer = BoundedConsumer(spark, topic, stores, checkpoint, arguments.max_messages, policy)
+    consumer.work_off()
+    while arguments.follow:
+        time.sleep(arguments.every)
+        consumer.work_off()
+
+
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     paths = Archive(spark, arguments.archive).superseded() if arguments.archive else []
     if arguments.stores:
-        stores = Stores.in_folder(spark, arguments.stores)
+        stores = _stores(spark, arguments)
         paths += [path for table in (stores.table.rows, stores.index, stores.quarantine) for path in table.superseded()]
     print(*paths, sep="\n")
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stores = Stores.in_folder(spark, arguments.stores, arguments.topic)
+    n_samples = recover_quarantined(_existing_stores(spark, arguments), per_host=not arguments.ignore_hosts)
+    print(f"samples recovered: {n_samples}")
+
+
+def _replay_missed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    messages = FolderTopic(spark, arguments.topic_folder, arguments.topic).read()
+    runs = spark.read.schema(SCHEMAS["consumer_runs"]).parquet(arguments.runs)
+    outcomes = replay_missed(messages, runs, _existing_stores(spark, arguments), arguments.lenient)
+    for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {count}")
+
+
+def _existing_stores(spark: SparkSession, arguments: argparse.Namespace) -> Stores:
+    stores = _stores(spark, arguments)
     if not stores.table.rows.folder.exists():
         raise SystemExit(f"{arguments.stores} holds no keyed table")
-    print(f"samples recovered: {recover_quarantined(stores, per_host=not arguments.ignore_hosts)}")
+    return stores

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.cells import row_key
 from fleetgauge.functions.clock import slot
 from fleetgauge.jobs._inputs import captured_stream, metrics_topic, workspace
+from fleetgauge.operators.batching import LINES_PER_TRANSACTION
 from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.delivery import seen_by_runs
 from fleetgauge.operators.parsing import to_lines
@@ -18,6 +19,7 @@ from fleetgauge.sources.replay import Feed, replay
 from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.topic import FolderTopic
 from fleetgauge.stores.document_index import DocumentIndex
+from fleetgauge.streaming.backlog import BoundedConsumer
 from fleetgauge.streaming.collector import Collector
 from fleetgauge.streaming.consumer import Consumer, Policy, Stores
 from fleetgauge.streaming.job import copy_stream
@@ -208,6 +210,19 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(rejected, allowMissingColumns=True)
 
 
+def drain_backlog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Work off the topic in steps of at most 1,000 messages per partition, and return each step's counts and lag.
+
+    The consumer stops after one step, as a trial would, and a new one carries on from the saved offsets.
+    """
+    work = workspace(spark, work_dir)
+    for max_steps in (1, None):
+        topic, stores = metrics_topic(spark, data_dir), Stores.in_folder(spark, work)
+        consumer = BoundedConsumer(spark, topic, stores, f"{work}/consumer", LINES_PER_TRANSACTION)
+        consumer.work_off(max_steps)
+    return consumer.progress.read().withColumnsRenamed({"n_malformed": "n_quarantined", "n_samples": "n_documents"})
+
+
 def collect_to_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run collector and consumer for a fleet, storing one sample per host and two-second batch."""
     work = workspace(spark, work_dir)

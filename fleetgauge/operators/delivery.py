@@ -12,6 +12,7 @@ from fleetgauge.plans.scratch import pin
 
 _OFFSETS_PER_BUCKET_BITS = 20
 _NEVER = 2**63 - 1
+_RUNS_IN_FILTER = 64
 
 
 def line_quality(classified: DataFrame) -> DataFrame:
@@ -58,6 +59,16 @@ def seen_by_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return with_covering_interval(messages, "arrival_ts", _uptime(runs), "run_id").where("run_id IS NOT NULL")
 
 
+def missed_by_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The messages that arrived while no consumer was up. The longest runs become a filter that the scan skips by."""
+    spans = runs.selectExpr("unix_micros(started_ts) AS up", "unix_micros(stopped_ts) AS down")
+    longest = spans.orderBy(F.desc_nulls_first(F.expr("down - up"))).limit(_RUNS_IN_FILTER).collect()
+    term = "(arrival_ts < timestamp_micros({}) OR arrival_ts >= timestamp_micros({}))"
+    outside = (term.format(up, "NULL" if down is None else down) for up, down in longest)
+    maybe = messages.where(" AND ".join(outside) or "true")
+    return with_covering_interval(maybe, "arrival_ts", _uptime(runs), "run_id").where("run_id IS NULL").drop("run_id")
+
+
 def seen_by_each_run(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Each message once for every ``run_id`` during which it arrived."""
     covered = with_covering_intervals(messages, "arrival_ts", _uptime(runs), "run_id")

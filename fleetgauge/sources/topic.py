@@ -1,6 +1,6 @@
 """The message topic, in a folder or on a Kafka cluster. Both give rows of ``MESSAGE_SCHEMA``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.filesystem import Location
 from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import CAPTURE_POSITION, METRICS_TOPIC
+from fleetgauge.sources.offsets import from_offsets
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.stores.table import Table
 
@@ -33,10 +34,14 @@ class FolderTopic:
         self._next_offsets: dict[int, int] = {}
         self._counted_through = -1
 
-    def read(self) -> DataFrame:
-        """All messages that the topic holds now."""
-        files = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
-        return self._own(files)
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """All messages that the topic holds now, or those in some of its files."""
+        reader = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        return self._own(reader.parquet(*files or [self.path]))
+
+    def next_offsets(self) -> dict[int, int]:
+        """The topic's end in each partition that has a message."""
+        return dict(_next_offsets(self.read()).collect())
 
     def subscribe(self, bounded: bool = True) -> DataFrame:
         """Stream all partitions from their start."""
@@ -49,17 +54,12 @@ class FolderTopic:
         """Stream only what lies beyond the topic's end at the first call with this ``bookmark_path``.
 
         With ``as_of`` the end is that of the messages which had arrived before that time. The
-        bookmark has one row per partition of the topic, so it is broadcast.
+        bookmark has one offset per partition and becomes a filter of the scan, which skips the backlog unread.
         """
         backlog = self.read() if as_of is None else self.read().where(F.col("arrival_ts") < as_of)
         bookmark = Table(self.spark, bookmark_path, "src_partition INT, next_offset BIGINT")
         bookmark.add("first-start", _next_offsets(backlog))
-        return (
-            self.subscribe()
-            .join(F.broadcast(bookmark.read()), "src_partition", "left")
-            .where("coalesce(src_offset >= next_offset, true)")
-            .drop("next_offset")
-        )
+        return self.subscribe().where(from_offsets(dict(bookmark.read().collect())))
 
     def create_if_absent(self) -> None:
         self._log().folder.make_folder()

@@ -1,30 +1,52 @@
-"""Batch loads into the archive, from log files or from a topic. Each is safe to run again."""
+"""Batch loads of typed samples, from log files or from a topic. Each is safe to run again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import utc_text
+from fleetgauge.operators.local_times import resolve_local_times
 from fleetgauge.operators.parsing import classify, rejects, to_lines, valid_samples
 from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import spread
-from fleetgauge.schema import ARRIVAL_ORDER, CAPTURE_POSITION, POSITION
+from fleetgauge.schema import ARRIVAL_ORDER, CAPTURE_POSITION, METRICS_DDL, POSITION
 from fleetgauge.sources.log_files import read_log_files
 from fleetgauge.stores.archive import KEY, LATEST_CAPTURE, Archive
 from fleetgauge.stores.quarantine import Quarantine
+from fleetgauge.stores.table import Table
 
+_LOCAL_SAMPLES = f"""
+    capture_id BIGINT, line_no BIGINT, host_id BIGINT, time_zone STRING, local_time STRING, is_ambiguous BOOLEAN,
+    ts TIMESTAMP, {METRICS_DDL}
+"""
 
-def backfill(spark: SparkSession, log_folder: str, path: str) -> Archive:
+
+def backfill(spark: SparkSession, log_folder: str, path: str, zone: Column | str = "UTC") -> Archive:
     """Load a folder of captured logs into the archive at ``path``, with a quarantine beside it.
 
     For each host and second the latest capture wins, and within it the last line, so files may
-    be loaded in any order and any number of times.
+    be loaded in any order and any number of times. The logs print the wall clock of ``zone``.
     """
     archive = Archive(spark, path, LATEST_CAPTURE)
     with cached(classify(read_log_files(spark, log_folder))) as lines:
         Quarantine(spark, f"{path}/quarantine").add_unseen(rejects(lines), ["file", "line_no"])
-        archive.merge(last_row(valid_samples(lines), KEY, [*CAPTURE_POSITION, "file"]))
+        samples = valid_samples(lines)
+        if isinstance(zone, Column) or zone != "UTC":
+            samples = resolve_local_times(samples, zone, log=["file"])
+        archive.merge(last_row(samples, KEY, [*CAPTURE_POSITION, "file"]))
     return archive
 
 
+def load_local_lines(lines: DataFrame, path: str, zone: Column | str = "UTC") -> DataFrame:
+    """Make captured lines that print the wall clock of ``zone`` the table of UTC samples at ``path``, and return it.
+
+    ``zone`` is one name, or a column with each collector's. Lines that are not valid are left out.
+    """
+    name = F.lit(zone) if isinstance(zone, str) else F.coalesce(zone, F.lit("UTC"))
+    printed = valid_samples(classify(lines)).withColumns({"time_zone": name, "local_time": utc_text("ts")})
+    return Table(lines.sparkSession, path, _LOCAL_SAMPLES).refresh(resolve_local_times(printed, F.col("time_zone")))
+
+
 def merge_messages(messages: DataFrame, archive: Archive, quarantine: Quarantine) -> DataFrame:
     """Merge a topic's samples into ``archive``, the latest arrival winning. Returns what each did."""
     with cached(classify(to_lines(spread(messages)))) as lines:

@@ -1,11 +1,20 @@
-"""Giving quarantined lines a second chance."""
+"""Storing afterwards what a consumer did not: quarantined lines, and the messages of its outages.
 
+Both jobs need stores in folders, and their consumer must be stopped: a store has one writer.
+"""
+
+from pyspark.sql import DataFrame
+
+from fleetgauge.functions.cells import row_key
+from fleetgauge.operators.delivery import missed_by_runs
 from fleetgauge.operators.dialects import accept_leniently
-from fleetgauge.operators.parsing import classify, valid_samples
+from fleetgauge.operators.parsing import VALID, classify, rejects, valid_samples
+from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.scratch import pin, scratch_scope
-from fleetgauge.schema import POSITION
+from fleetgauge.plans.shaping import spread
+from fleetgauge.schema import POSITION, ROW_KEY
 from fleetgauge.stores.table import new_label
-from fleetgauge.streaming.consumer import Stores
+from fleetgauge.streaming.consumer import Policy, Stores
 
 
 def recover_quarantined(stores: Stores, per_host: bool = True) -> int:
@@ -14,16 +23,51 @@ def recover_quarantined(stores: Stores, per_host: bool = True) -> int:
     Each sample keeps its message's position, so the table ends up as if the consumer had accepted
     the line in the first place. The index is written last and tells what is done already, which
     makes this safe to run again. The quarantine is left as it is.
-
-    The stores must be folders, and their consumer must be stopped: a store has one writer.
     """
     lines = stores.quarantine.read().where("reason IN ('bad_int', 'bad_timestamp')").drop("n_tokens")
     with scratch_scope():
-        samples = pin(valid_samples(accept_leniently(classify(lines))))
-        # Narrowing the index to these few positions first spares it a shuffle.
-        indexed = stores.index.read().select(*POSITION).join(samples, list(POSITION), "left_semi")
-        unseen = pin(samples.join(indexed, list(POSITION), "left_anti"))
-        n_unseen = unseen.count()
-        if n_unseen:
-            stores.write(new_label(), unseen, per_host)
+        return _store_unseen(pin(valid_samples(accept_leniently(classify(lines)))), stores, per_host)
+
+
+def replay_missed(messages: DataFrame, runs: DataFrame, stores: Stores, lenient: bool = False) -> DataFrame:
+    """Store the messages that arrived outside a consumer's ``runs``, every valid one under its own host.
+
+    The stores end as if nothing had been missed, so a replayed sample never overwrites a newer one,
+    and replaying again writes nothing. Returns each missed message with its ``row_key`` and ``doc`` as
+    read back, and its ``outcome``: noise, why it is malformed, or what it did to the table: stale if
+    another line holds its key, replaced if the key existed before, and else inserted.
+    """
+    lines = pin(Policy(lenient=lenient).read_lines(missed_by_runs(spread(messages), runs)))
+    samples = valid_samples(lines)
+    keys = pin(samples.select("host_id", row_key("ts").alias("row_key")).distinct())
+
+    def rows_under_keys() -> DataFrame:
+        return pin(join_null_safe(stores.table.rows.read(), keys, ROW_KEY, "left_semi").select(*ROW_KEY, *POSITION))
+
+    existed = rows_under_keys().selectExpr(*ROW_KEY, "true AS existed")
+    stores.quarantine.add_unseen(rejects(lines), POSITION)
+    with scratch_scope():
+        _store_unseen(samples, stores, per_host=True)
+
+    current = rows_under_keys().selectExpr(*POSITION, "true AS is_current")
+    documents = _documents_of(samples, stores).select(*POSITION, "host_id", row_key("ts").alias("row_key"), "doc")
+    stored = join_null_safe(documents.join(current, list(POSITION), "left"), existed, ROW_KEY, "left").selectExpr(
+        *documents.columns, "if(is_current, if(existed, 'replaced', 'inserted'), 'stale') AS outcome"
+    )
+    others = lines.where(f"outcome <> '{VALID}'").select(*POSITION, "host_id", "outcome")
+    return stored.unionByName(others, allowMissingColumns=True)
+
+
+def _store_unseen(samples: DataFrame, stores: Stores, per_host: bool) -> int:
+    """The index is written last, so it tells which samples both stores have."""
+    unseen = pin(samples.join(_documents_of(samples, stores), list(POSITION), "left_anti"))
+    n_unseen = unseen.count()
+    if n_unseen:
+        stores.write(new_label(), unseen, per_host)
+    stores.table.publish()
     return n_unseen
+
+
+def _documents_of(samples: DataFrame, stores: Stores) -> DataFrame:
+    # Narrowing the index to the days and positions of these few samples first spares it a shuffle.
+    return stores.index.read_days_of(samples).join(samples, list(POSITION), "left_semi")
