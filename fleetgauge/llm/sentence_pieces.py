@@ -13,6 +13,7 @@ ids wherever it stands, so the corpus needs each distinct chunk segmented only o
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -35,6 +36,7 @@ _TEXT_BYTES_PER_SHARE = 16 << 20
 _MAX_SHARES = 1 << 14
 # A share that has segmented so many bytes starts afresh, which bounds its memory and changes no result.
 _SHARE_BYTES = 16 << 20
+_CHUNKS_AT_ONCE = 1 << 16
 # No UTF-8 text holds this byte, so it parts the chunks of a request.
 _SEPARATOR = b"\xff"
 # Chunks carry their own markers. Appended to a model, this protocol buffer overrides two of its settings:
@@ -43,8 +45,8 @@ _KEEP_MARKERS = b"\x1a\x04\x18\x00\x20\x00"
 
 # A row is either a request of a block to a share, or the block itself.
 _CUT = """
-    block BIGINT, share INT, chunks BINARY,
-    doc_id ARRAY<BIGINT>, text_hash ARRAY<BIGINT>, n_chunks ARRAY<INT>, slots BINARY, owners BINARY
+    block BIGINT, share INT, chunks BINARY, doc_id ARRAY<BIGINT>, text_hash ARRAY<BIGINT>, n_chunks ARRAY<INT>,
+    slice_rows ARRAY<INT>, codes ARRAY<BINARY>, n_repeated INT, owners BINARY
 """
 _ANSWERS = "block BIGINT, share INT, lengths BINARY, ids BINARY, n_segmented INT"
 _ENCODED = "doc_id BIGINT, text_hash BIGINT, ids ARRAY<INT>"
@@ -56,7 +58,7 @@ def encode_documents(
     """One row per row of ``docs``, with the ``ids`` that the model gives its whole text, without sampling.
 
     A null or empty text has only the begin and end ids that are asked for. A text is never cut
-    short: a block ends with the text that fills it. Null and repeated ids pass through, repeated
+    short, however far it overfills its block. Null and repeated ids pass through, repeated
     rows get equal results, and an empty table gives no rows. A model with a piece that spans two
     words is refused.
     """
@@ -81,8 +83,8 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for array in arrays:
-            texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in array)
+        for rows in (array.slice(at, SLICE_ROWS) for array in arrays for at in range(0, len(array), SLICE_ROWS)):
+            texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in rows)
             yield pa.array(texts, pa.string())
 
     return decode(ids)
@@ -113,16 +115,17 @@ def cut_into_blocks(docs: DataFrame, model: bytes, block_bytes: int) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize = SentencePieceProcessor(model_proto=model).normalize
-        block, rows, size = TaskContext.get().partitionId() << 32, [], 0
+        block, parts, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in slices(batches):
-            for doc_id, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-                rows.append((doc_id, text_hash, normalize(text)))
-                size += len(rows[-1][-1]) + 100
-                if size >= block_bytes:
-                    yield pa.RecordBatch.from_pylist(_describe_block(block, rows, n_shares), schema)
-                    block, rows, size = block + 1, [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(_describe_block(block, rows, n_shares), schema)
+            chunks, counts = split_chunks([normalize(text) for text in batch["text"].to_pylist()])
+            texts = batch.drop_columns("text").append_column("n_chunks", pa.array(counts, pa.int32()))
+            parts.append((texts, chunks.dictionary_encode()))
+            size += batch.nbytes
+            if size >= block_bytes:
+                yield pa.RecordBatch.from_pylist(_describe_block(block, parts, n_shares), schema)
+                block, parts, size = block + 1, [], 0
+        if parts:
+            yield pa.RecordBatch.from_pylist(_describe_block(block, parts, n_shares), schema)
 
     return identified(docs).withColumn("text", F.col("text").cast("binary")).mapInArrow(cut, _CUT)
 
@@ -144,8 +147,9 @@ def answer_requests(requests: DataFrame, model: bytes) -> DataFrame:
                 table[chunk] = np.array(ids, np.int32).tobytes()
             n_bytes += sum(map(len, unseen))
             found = [table[chunk] for chunk in chunks]
-            lengths, ids = _squeeze([len(one) // 4 for one in found]), zstandard.compress(b"".join(found))
-            yield record_batch([(request["block"], request["share"], lengths, ids, len(unseen))], schema)
+            lengths, ids = [len(one) // 4 for one in found], np.frombuffer(b"".join(found), np.int32)
+            answer = request["block"], request["share"], _squeeze(lengths), _squeeze(ids), len(unseen)
+            yield record_batch([answer], schema)
 
     return requests.select("block", "share", "chunks").groupBy("share").applyInArrow(own_share, _ANSWERS)
 
@@ -162,62 +166,74 @@ def _require_word_bounds(processor: SentencePieceProcessor) -> None:
         raise ValueError(f"the model's pieces do not end where words do: {spanning[:5]}")
 
 
-def _describe_block(block: int, rows: Sequence[tuple], n_shares: int) -> list[dict]:
-    """``owners`` has the share of each slot. A request lists its chunks in the order of their slots."""
-    doc_ids, text_hashes, texts = zip(*rows)
-    chunks, counts = zip(*(split_chunks(texts[at : at + SLICE_ROWS]) for at in range(0, len(texts), SLICE_ROWS)))
-    numbered = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    distinct = numbered.dictionary.to_pylist()
-    owners = [xxh3_64_intdigest(chunk) % n_shares for chunk in distinct]
-    wanted: dict[int, list[bytes]] = {}
-    for share, chunk in zip(owners, distinct):
-        wanted.setdefault(share, []).append(chunk)
+def _describe_block(block: int, parts: Sequence[tuple[pa.RecordBatch, pa.Array]], n_shares: int) -> list[dict]:
+    """The rows of a block, from its slices of texts with their chunks.
+
+    Slots are given out by falling frequency, and to the chunks that occur once in the order of their
+    positions. Such a position therefore has the code 0, for "the next of those"; any other has its
+    slot plus 1. ``owners`` has the share of each slot, and a request lists its chunks by slot.
+    """
+    numbered = pa.chunked_array([chunks for _, chunks in parts]).unify_dictionaries().chunks
+    counts = np.zeros(len(numbered[0].dictionary), np.int64)
+    for part in numbered:
+        np.add.at(counts, part.indices.to_numpy(), 1)
+    by_frequency = np.argsort(-counts, kind="stable")
+    codes = np.where(counts > 1, np.argsort(by_frequency) + 1, 0)
+
+    owners, wanted = [], defaultdict(bytearray)
+    for at in range(0, len(counts), _CHUNKS_AT_ONCE):
+        for chunk in numbered[0].dictionary.take(by_frequency[at : at + _CHUNKS_AT_ONCE]).to_pylist():
+            owners.append(xxh3_64_intdigest(chunk) % n_shares)
+            wanted[owners[-1]] += _SEPARATOR + chunk
     itself = {
-        "doc_id": doc_ids,
-        "text_hash": text_hashes,
-        "n_chunks": np.concatenate(counts).astype(np.int32),
-        "slots": _squeeze(_without_firsts(numbered.indices.to_numpy())),
+        **pa.Table.from_batches([texts for texts, _ in parts]).to_pydict(),
+        "codes": [_squeeze(codes[part.indices.to_numpy()]) for part in numbered],
+        "n_repeated": int(codes.max(initial=0)),
+        "slice_rows": [texts.num_rows for texts, _ in parts],
         "owners": _squeeze(owners),
     }
-    requests = ({"share": share, "chunks": zstandard.compress(_SEPARATOR.join(some))} for share, some in wanted.items())
+    requests = ({"share": share, "chunks": zstandard.compress(chunks[1:])} for share, chunks in wanted.items())
     return [{"block": block, **row} for row in (itself, *requests)]
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], before: list[int], after: list[int]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
-        by_share = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(_id_lists, block["answers"] or [])])
-        by_slot = by_share.take(np.argsort(np.argsort(_expand(block["owners"]), kind="stable")))
-        table = pa.concat_arrays([by_slot, pa.array([before, after], by_slot.type)])
-        lengths = table.value_lengths().to_numpy()
-        slots, bounds = _with_firsts(_expand(block["slots"])), np.cumsum([0, *block["n_chunks"]])
-        for at in range(0, len(bounds) - 1, SLICE_ROWS):
-            some = bounds[at : at + SLICE_ROWS + 1]
-            framed = [np.r_[len(by_slot), slots[start:end], len(by_slot) + 1] for start, end in zip(some, some[1:])]
+        ends = pa.array([before, after], pa.list_(pa.int32()))
+        table = pa.concat_arrays([*map(_id_lists, block["answers"] or []), ends])
+        # The table is in the order of the shares.
+        entry_of_slot = np.argsort(np.argsort(_expand(block["owners"]), kind="stable"))
+        lengths, next_single, at = table.value_lengths().to_numpy(), block["n_repeated"], 0
+        for n_rows, codes in zip(block["slice_rows"], block["codes"]):
+            slots = _expand(codes) - 1
+            singles = np.flatnonzero(slots < 0)
+            slots[singles] = next_single + np.arange(len(singles))
+            texts = np.split(entry_of_slot[slots], np.cumsum(block["n_chunks"][at : at + n_rows - 1], dtype=int))
+            framed = [np.concatenate([[len(table) - 2], text, [len(table) - 1]]) for text in texts]
             offsets = np.cumsum([0, *(lengths[text].sum() for text in framed)])
             ids = pa.ListArray.from_arrays(offsets, table.take(np.concatenate(framed)).flatten())
-            identity = {name: pa.array(block[name][at : at + SLICE_ROWS], pa.int64()) for name in IDENTITY}
+            identity = {name: pa.array(block[name][at : at + n_rows], pa.int64()) for name in IDENTITY}
             yield pa.record_batch({**identity, "ids": ids})
+            next_single, at = next_single + len(singles), at + n_rows
 
 
 def _id_lists(answer: dict) -> pa.Array:
-    ids = np.frombuffer(zstandard.decompress(answer["ids"]), np.int32)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(_expand(answer["lengths"]))], ids)
-
-
-def _without_firsts(slots: np.ndarray) -> np.ndarray:
-    """Slots are given out in order, so a chunk's first position need not name its slot: it gets 0, others slot + 1."""
-    is_first = np.diff(np.maximum.accumulate(slots), prepend=-1) > 0
-    return np.where(is_first, 0, slots + 1)
-
-
-def _with_firsts(coded: np.ndarray) -> np.ndarray:
-    return np.where(coded == 0, np.cumsum(coded == 0, dtype=np.int32), coded) - 1
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(_expand(answer["lengths"]))], _expand(answer["ids"]))
 
 
 def _squeeze(numbers: Iterable[int]) -> bytes:
-    """Compress numbers that are mostly small. Their high bytes shrink best if they lie together."""
-    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress numbers that are mostly small: the low seven bits of all, then the next seven of those that go on."""
+    rest, frames = np.asarray(numbers, np.int32), []
+    while len(rest):
+        frames.append(zstandard.compress((rest & 127 | (rest > 127) << 7).astype(np.uint8).tobytes(), 1))
+        rest = rest[rest > 127] >> 7
+    return b"".join(frames)
 
 
 def _expand(squeezed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(4, -1).T.flatten().view("<i4")
+    if not squeezed:
+        return np.zeros(0, np.int32)
+    frame = zstandard.ZstdDecompressor().decompressobj()
+    low = np.frombuffer(frame.decompress(squeezed), np.uint8)
+    numbers = (low & 127).astype(np.int32)
+    numbers[low > 127] |= _expand(frame.unused_data) << 7
+    return numbers
