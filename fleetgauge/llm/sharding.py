@@ -2,28 +2,38 @@
 
 Each node is split at the byte-weighted median of its widest dimension, so shards are of nearly
 equal size and each holds similar documents, which lets readers skip shards. All nodes of a level
-are split together. A median is found by narrowing a histogram, and so without sorting the node.
+are split together. A median is found by narrowing a histogram that the cluster counts, and so
+without sorting the node. The rows are measured once and never rewritten: the tree is a list of
+cuts, which a column expression walks.
 
-A document's key in a dimension is its value's cell followed by a hash. That breaks ties, so a
-source or a group of copies that holds a third of the corpus is split like anything else.
+A document's key in a dimension is its value's cell, then a hash of its text, then one of the row.
+Equal texts with equal metadata therefore lie together, and yet a source or a group of copies that
+holds a third of the corpus is split like anything else.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fleetgauge.llm.documents import IDENTITY, identified, join_rows
+from fleetgauge.llm.documents import IDENTITY, identified, join_rows, row_hash
 from fleetgauge.llm.storage import keeps_only_result, materialize
 from fleetgauge.llm.text import unit_hash
 
-_CELL_BITS, _TIE_BITS = 22, 40
-_BINS = 1024
+_CELL_BITS, _TEXT_BITS, _ROW_BITS = 22, 16, 24
+_TIE_BITS = _TEXT_BITS + _ROW_BITS
+# The bins that one pass may collect, over all nodes and for a single one.
+_BINS_PER_PASS, _BINS_PER_NODE = 1 << 19, 1 << 14
 # A cut may miss the median by this share of a shard.
 _TOLERANCE = 0.002
 _ROWS_PER_RUN = 2_000
+_REPEATS_PER_ROW = 1 << 16
 
 
 @keeps_only_result
@@ -37,103 +47,142 @@ def assign_shards(
     the UTF-8 bytes of the text plus 1. Numeric ``dimensions`` keep their order; others keep equal
     values together.
 
-    A null text has size 1, and a null, NaN or infinite value lies lowest in its dimension. Null ids
-    are allowed. Repeated rows share a shard, with a slot each. With too few rows some shards stay
-    empty, and an empty table gives no rows.
+    A null text has size 1, and a long one is never cut. A null, NaN or infinite value lies lowest in
+    its dimension. Null ids are allowed, and each repeat of a row is placed on its own. With too few
+    rows some shards stay empty, and an empty table gives no rows.
     """
-    rows = materialize(_measure(docs, dimensions))
-    n_rows, total = rows.select(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
+    rows, n_rows, total, scales = _measure(docs, dimensions)
     n_shards = n_shards or math.ceil(total / target_bytes)
-    cells, scales = _cells(rows, len(dimensions))
-    rows = rows.select("*", cells.alias("cells"), F.lit(0).alias("shard"), F.lit(n_shards).alias("n_leaves"))
-    for _ in range((n_shards - 1).bit_length()):
-        rows = materialize(_split_level(rows.drop("coordinates"), scales, _TOLERANCE * total / n_shards))
+    # A node is named by its first shard, and mapped to its number of leaves.
+    rows, nodes = rows.withColumn("shard", F.lit(0)), {0: n_shards}
+    while nodes := {shard: n_leaves for shard, n_leaves in nodes.items() if n_leaves > 1 and n_rows}:
+        medians = _find_medians(rows, nodes, scales, _TOLERANCE * total / n_shards)
+        cuts = {shard: [median.dimension, median.cut, nodes[shard] // 2] for shard, median in medians.items()}
+        moved = F.expr("shard + int(if(keys[int(node[0])] > node[1], node[2], 0))")
+        rows = rows.withColumn("node", _by_node(cuts)).withColumn("shard", moved)
+        halves = ((shard, n_left, nodes[shard] - n_left) for shard, (*_, n_left) in cuts.items())
+        nodes = dict(child for shard, left, right in halves for child in ((shard, left), (shard + left, right)))
     n_runs = math.ceil((n_rows or 1) / n_shards / _ROWS_PER_RUN)
-    return _number(rows, n_runs).select("doc_id", "size", "text_crc32", "shard", "slot", "text_hash")
+    return _number(rows, n_runs).select("doc_id", "size", "text_crc32", "shard", "slot", "text_hash", "row_hash")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder per shard. Rows hold ``slot`` and the struct ``document``."""
-    placed = join_rows(docs, placement.select(*IDENTITY, "shard", "slot")).select("shard", "slot", "document")
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.parquet(path, partitionBy="shard")
+    placed = join_rows(docs, placement.select(*IDENTITY, "row_hash", "shard", "slot"))
+    in_order = placed.select("shard", "slot", "document").repartitionByRange("shard", "slot")
+    in_order.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def _measure(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _measure(docs: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, int, int, list[float]]:
+    """The rows with their ``keys``, their number and bytes, and each dimension's spread in cells."""
+
     def coordinate(name: str) -> Column:
         if isinstance(docs.schema[name].dataType, NumericType):
             return F.when(F.abs(docs[name].cast("double")) < math.inf, docs[name].cast("double"))
         return F.when(docs[name].isNotNull(), unit_hash(docs[name]))
 
-    return identified(docs, F.array(*map(coordinate, dimensions)).alias("coordinates")).select(
-        *IDENTITY,
-        (F.octet_length("text").cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(*IDENTITY), 64 - _TIE_BITS).alias("tie"),
-        "coordinates",
+    names = [f"x{k}" for k in range(len(dimensions))]
+    size = (F.octet_length("text").cast("long") + 1).alias("size")
+    numbered = (
+        identified(docs, row_hash(), *(coordinate(column).alias(name) for column, name in zip(dimensions, names)))
+        .groupBy(*IDENTITY, "row_hash", *names, size, F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+        .count()
+        .selectExpr("*", f"explode(sequence(1, count, {_REPEATS_PER_ROW}L)) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_REPEATS_PER_ROW - 1}, count))) AS repeat")
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(*IDENTITY, "row_hash", "repeat"), 64 - _ROW_BITS))
     )
-
-
-def _cells(rows: DataFrame, n_dimensions: int) -> tuple[Column, list[float]]:
-    """Each row's cell in every dimension, and the dimensions' spreads in cells, which make widths comparable."""
-    coordinates = [F.col("coordinates")[k] for k in range(n_dimensions)]
-    extents = rows.select(*(F.array(F.min(c), F.max(c), F.stddev_pop(c)) for c in coordinates)).first()
-    cells, scales = [], []
-    for coordinate, (low, high, deviation) in zip(coordinates, extents):
-        per_unit = ((1 << _CELL_BITS) - 2) / (high - low) if deviation else 0.0
-        cells.append(F.coalesce(F.floor((coordinate - (low or 0.0)) * per_unit) + 1, F.lit(0)))
+    rows = materialize(numbered.drop("count", "first", "repeat"))
+    spans = (F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in names)
+    n_rows, total, *extents = rows.select(F.count("*"), F.coalesce(F.sum("size"), F.lit(1)), *spans).first()
+    keys, scales = [], []
+    tie = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS), _ROW_BITS) + F.col("lot")
+    for name, (low, high, deviation) in zip(names, extents):
+        per_unit = ((1 << _CELL_BITS) - 2) / (high - low) if deviation and high > low else 0.0
+        cell = F.coalesce(F.floor((F.col(name) - (low or 0.0)) * per_unit) + 1, F.lit(0))
+        keys.append(F.shiftleft(cell, _TIE_BITS) + tie)
         scales.append(max((deviation or 0.0) * per_unit, 1.0))
-    return F.array(*cells), scales
-
-
-def _split_level(rows: DataFrame, scales: Sequence[float], tolerance: float) -> DataFrame:
-    """Move every row to a child of its node. A node is named by its first ``shard`` and has ``n_leaves``.
-
-    The tables of nodes have at most one row per shard, so they are broadcast.
-    """
-    widths = F.array(*(F.round(F.stddev_pop(F.col("cells")[k]) / scale, 3) for k, scale in enumerate(scales)))
-    nodes = (
-        rows.where("n_leaves > 1")
-        .groupBy("shard", "n_leaves")
-        .agg(widths.alias("widths"), F.sum("size").alias("weight"))
-        .selectExpr(
-            "shard",
-            "CAST(array_position(widths, array_max(widths)) - 1 AS INT) AS dimension",
-            "weight * (n_leaves DIV 2) / n_leaves AS wanted",
-            "0L AS low",
-            f"{(1 << _CELL_BITS + _TIE_BITS) - 1}L AS high",
-        )
+    return rows.withColumn("keys", F.array(*keys)), n_rows, total, scales
+
+
+@dataclass
+class _Median:
+    """The keys from ``low`` to ``high`` hold the cut. They weigh ``weight``, of which the left child ``wants`` some."""
+
+    dimension: int
+    wants: float
+    low: int = 0
+    high: int = (1 << _CELL_BITS + _TIE_BITS) - 1
+    weight: int = 0
+
+    def narrow(self, bins: np.ndarray) -> "_Median":
+        at = np.cumsum(bins[:, 2]).searchsorted(self.wants)
+        return _Median(self.dimension, self.wants - bins[:at, 2].sum(), *bins[at, :3].tolist())
+
+    @property
+    def cut(self) -> int:
+        """The highest key that goes left."""
+        return self.high if 2 * self.wants >= self.weight else self.low - 1
+
+
+def _find_medians(
+    rows: DataFrame, nodes: Mapping[int, int], scales: Sequence[float], tolerance: float
+) -> dict[int, _Median]:
+    """The median of each node that has rows. The first pass counts all dimensions, and so also finds the widest."""
+
+    def width(shard: int, dimension: int) -> float:
+        low, high, _, n_rows = histograms[shard, dimension].T
+        cells = ((low >> _TIE_BITS) + (high >> _TIE_BITS)) / 2
+        within_bins = ((high >> _TIE_BITS) - (low >> _TIE_BITS)) ** 2 / 12
+        variance = np.average((cells - np.average(cells, weights=n_rows)) ** 2 + within_bins, weights=n_rows)
+        return round(math.sqrt(variance) / scales[dimension], 3)
+
+    dimensions = range(len(scales))
+    histograms = _count_bins(rows, {shard: [_Median(k, 0) for k in dimensions] for shard in nodes})
+    medians = {}
+    for shard in {shard for shard, _ in histograms}:
+        widest = max(dimensions, key=lambda dimension: width(shard, dimension))
+        bins = histograms[shard, widest]
+        medians[shard] = _Median(widest, bins[:, 2].sum() / nodes[shard] * (nodes[shard] // 2)).narrow(bins)
+    while vague := {shard: [m] for shard, m in medians.items() if m.low < m.high and m.weight > tolerance}:
+        medians |= {shard: medians[shard].narrow(bins) for (shard, _), bins in _count_bins(rows, vague).items()}
+    return medians
+
+
+def _count_bins(rows: DataFrame, ranges: Mapping[int, Sequence[_Median]]) -> dict[tuple[int, int], np.ndarray]:
+    """By node and dimension, the occupied bins of its range in order: lowest key, highest key, bytes and rows."""
+    n_bins = min(max(_BINS_PER_PASS // sum(map(len, ranges.values())), 2), _BINS_PER_NODE)
+    flat = {shard: [n for m in medians for n in (m.dimension, m.low, m.high)] for shard, medians in ranges.items()}
+    asked = rows.withColumn("node", _by_node(flat)).selectExpr(
+        "shard",
+        "size",
+        "keys",
+        "inline(transform(sequence(0, size(node) - 1, 3), at ->"
+        " struct(int(node[at]) AS dimension, node[at + 1] AS low, node[at + 2] AS high)))",
     )
-    key = f"shiftleft(cells[dimension], {_TIE_BITS}) + tie"
-    while True:
-        nodes = materialize(_narrow(rows.join(F.broadcast(nodes), "shard").withColumn("key", F.expr(key))))
-        if nodes.where(f"low < high AND weight > {tolerance}").isEmpty():
-            break
-    cuts = nodes.selectExpr("shard", "dimension", "if(2 * wanted >= weight, high, low - 1) AS cut")
-    goes_right, n_left = f"coalesce({key} > cut, false)", "CAST(greatest(n_leaves DIV 2, 1) AS INT)"
-    children = {
-        "shard": F.expr(f"if({goes_right}, shard + {n_left}, shard)"),
-        "n_leaves": F.expr(f"if({goes_right}, n_leaves - {n_left}, {n_left})"),
-    }
-    return rows.join(F.broadcast(cuts), "shard", "left").withColumns(children).drop("dimension", "cut")
-
-
-def _narrow(keyed: DataFrame) -> DataFrame:
-    """For each node, the bin from ``low`` to ``high`` that holds the cut, and the bytes still ``wanted`` from it."""
-    bins = (
-        keyed.where("key BETWEEN low AND high")
-        .groupBy("shard", "dimension", "wanted", F.expr(f"(key - low) DIV ((high - low) DIV {_BINS} + 1)"))
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
+    counted = (
+        asked.withColumn("key", F.expr("keys[dimension]"))
+        .where("key BETWEEN low AND high")
+        .groupBy("shard", "dimension", F.expr(f"(key - low) DIV ((high - low) DIV {n_bins} + 1)"))
+        .agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
+        .toArrow()
     )
-    below = F.sum("weight").over(Window.partitionBy("shard").orderBy("low")) - F.col("weight")
-    remaining = bins.select("shard", "dimension", "low", "high", "weight", (F.col("wanted") - below).alias("wanted"))
-    return remaining.where("wanted > 0 AND wanted <= weight")
+    histograms = defaultdict(list)
+    for shard, dimension, _, *facts in sorted(zip(*(column.to_pylist() for column in counted.columns))):
+        histograms[shard, dimension].append(facts)
+    return {key: np.array(bins) for key, bins in histograms.items()}
+
+
+def _by_node(numbers: Mapping[int, Sequence[int]]) -> Column:
+    """The numbers of each row's node, or null. The table is one constant of the plan, with an entry per shard."""
+    table = json.dumps([numbers.get(shard) for shard in range(max(numbers, default=0) + 1)])
+    return F.get(F.from_json(F.lit(table), "ARRAY<ARRAY<BIGINT>>"), "shard")
 
 
 def _number(rows: DataFrame, n_runs: int) -> DataFrame:
     """Number a shard's rows in hash order. Runs of that order are numbered apart and then offset."""
-    runs = rows.withColumn("run", F.floor(F.col("tie") / float(1 << _TIE_BITS) * n_runs))
+    run = F.floor(F.col("lot") / float(1 << _ROW_BITS) * n_runs).alias("run")
+    runs = materialize(rows.select(*IDENTITY, "row_hash", "size", "text_crc32", "shard", "lot", run))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     offsets = runs.groupBy("shard", "run").count().select("shard", "run", before.alias("before"))
-    in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("tie", *IDENTITY))
+    in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("lot", *IDENTITY, "row_hash"))
     return runs.join(offsets, ["shard", "run"]).withColumn("slot", F.col("before") + in_run - 1)

@@ -1,9 +1,11 @@
+import random
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from fleetgauge.llm import sharding
+from fleetgauge.llm import jobs, sharding
 from fleetgauge.llm.sharding import assign_shards, write_shards
 from tests.llm.support import document, frame, in_order, odd_rows, rows_of
 
@@ -36,11 +38,50 @@ def test_shards_part_the_widest_dimension_whatever_the_layout(spark):
     assert rows_of(first, "*") == rows_of(second, "*")
 
 
+def k_d_tree(points: np.ndarray, sizes: np.ndarray, ids: np.ndarray, n_leaves: int) -> list[list[int]]:
+    """The ids of each leaf, by sorting every node along its widest dimension."""
+    if n_leaves == 1:
+        return [sorted(ids.tolist())]
+    widest = np.argmax(points[ids].std(axis=0) / points.std(axis=0))
+    ids = ids[np.argsort(points[ids, widest])]
+    below = np.cumsum([0, *sizes[ids]])
+    cut = np.argmin(abs(below - below[-1] * (n_leaves // 2) / n_leaves - 1e-6))
+    left, right = n_leaves // 2, n_leaves - n_leaves // 2
+    return k_d_tree(points, sizes, ids[:cut], left) + k_d_tree(points, sizes, ids[cut:], right)
+
+
+def test_shards_equal_a_tree_built_by_sorting(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BINS_PER_NODE", 200)
+    draw = random.Random(6)
+    rows = [(n, "x" * draw.randrange(20, 200), draw.gauss(0, 1), draw.expovariate(0.01)) for n in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, a DOUBLE, b DOUBLE")
+    shards = by_shard(assign_shards(docs, ["a", "b"], n_shards=7))
+    points, sizes = np.array([row[2:] for row in rows]), np.array([len(row[1]) + 1 for row in rows])
+    assert [sorted(row.doc_id for row in shards[n]) for n in range(7)] == k_d_tree(points, sizes, np.arange(500), 7)
+
+
+def test_small_groups_of_copies_stay_together_and_many_repeats_of_a_row_are_split(spark):
+    rows = [*(document(n, f"{n % 200:03d}") for n in range(800)), *[document(-1, "hot")] * 800]
+    shards = by_shard(assign_shards(frame(spark, rows), DIMENSIONS, n_shards=8))
+    assert [len(shards[shard]) for shard in range(8)] == [200] * 8
+    assert len({(shard, row.text_hash) for shard, rows in shards.items() for row in rows}) <= 201 + 7
+
+
+def test_the_job_gives_sixteen_shards_of_equal_bytes(spark, small_data):
+    placement = jobs.shard_documents(spark, small_data)
+    texts = [(doc_id, text.encode()) for doc_id, text in rows_of(jobs.read(spark, small_data), "doc_id", "text")]
+    expected = in_order((doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts)
+    assert rows_of(placement, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
+    sizes = [sum(row.size for row in rows) for rows in by_shard(placement).values()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) < max(len(text) for _, text in texts)
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
-    docs = frame(spark, odd_rows())
+    rows = [*odd_rows(), document(1, "same", source="a"), document(1, "same", source="b")]
+    docs = frame(spark, rows)
     placement = assign_shards(docs, DIMENSIONS, n_shards=4)
     assert by_shard(placement).keys() <= {0, 1, 2, 3}
-    encoded = [(row["doc_id"], (row["text"] or "").encode()) for row in odd_rows()]
+    encoded = [(row["doc_id"], (row["text"] or "").encode()) for row in rows]
     expected = in_order((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
     assert rows_of(placement, "doc_id", "size", "text_crc32") == expected
 
