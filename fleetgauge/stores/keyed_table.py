@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.operators.cells import cells_with_origin, current_rows, current_versions, holds_metric, to_cells, to_rows
+from fleetgauge.operators import cells
 from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scratch import cached
 from fleetgauge.schema import LINE_ORDER, POSITION
@@ -56,11 +56,12 @@ class KeyedRows:
         elif self._log.n_writes() > 1:
             rows = _net_changes(self._log.read(parts)).where("is_live")
         else:
-            rows = self._log.read(parts)
+            rows = self._log.read(parts).where("NOT is_withdrawal")
         return rows.select(*self.schema.names)
 
     def read_with_earlier(self) -> DataFrame:
         """The rows, each with the snapshot's row under its key as ``stored``, and whether it ``is_new``."""
+        # In this order, a merge that ends in between only has its changes applied twice.
         changes = _net_changes(self._log.read())
         return self._apply(self.snapshot.read(), changes)
 
@@ -84,7 +85,7 @@ class KeyedRows:
             return f"struct({', '.join(f'{side}.{column} AS {column}' for column in columns)})"
 
         sides = stored.selectExpr("key", "struct(*) AS stored"), changes.selectExpr("key", "struct(*) AS change")
-        stands = f"stored IS NOT NULL AND NOT coalesce(array_contains(change.withdrawn, {of('stored', POSITION)}), false)"
+        stands = f"stored IS NOT NULL AND array_contains(change.withdrawn, {of('stored', POSITION)}) IS NOT TRUE"
         is_later = f"{of('change', WRITE_ORDER)} >= {of('stored', WRITE_ORDER)}"
         return (
             sides[0]
@@ -130,11 +131,11 @@ class KeyedTable:
 
     def create_if_absent(self, history: DataFrame | None = None) -> None:
         """Create the table, empty or from a ``history`` of cell versions. An existing one is left as it is."""
-        if self._is_named:
-            self.rows.snapshot.ensure()
+        if self._is_named or self.rows.snapshot.exists():
+            self.rows.snapshot.open_for_writing()
         if history is not None and self.rows.is_untouched():
-            self.other_cells.add("initial", current_versions(history.where(~holds_metric())))
-            self.rows.snapshot.load(conform(current_rows(history), self.rows.schema))
+            self.other_cells.add("initial", cells.current_versions(history.where(~cells.holds_metric())))
+            self.rows.snapshot.load(conform(cells.current_rows(history), self.rows.schema))
         self.rows.folder.make_folder()
 
     def upsert(self, label: str, samples: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -146,7 +147,7 @@ class KeyedTable:
         changes = latest_writes(samples).withColumn("is_withdrawal", F.lit(False))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("is_withdrawal", F.lit(True)), allowMissingColumns=True)
-        self.rows.add(label, to_rows(changes, ["host_id", *WRITE_ORDER, "is_withdrawal"]))
+        self.rows.add(label, cells.to_rows(changes, ["host_id", *WRITE_ORDER, "is_withdrawal"]))
 
     def publish(self) -> None:
         """Let those who read the table by its name see all upserts so far."""
@@ -155,9 +156,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current version of every cell."""
-        return to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)
+        return cells.to_cells(self.rows.read()).unionByName(self.other_cells.read(), allowMissingColumns=True)
 
     def read_with_origin(self) -> DataFrame:
         """The current cells, each with its ``origin`` since the last merge: kept, replaced or inserted."""
         others = self.other_cells.read().withColumn("origin", F.lit("kept"))
-        return cells_with_origin(self.rows.read_with_earlier()).unionByName(others)
+        return cells.cells_with_origin(self.rows.read_with_earlier()).unionByName(others)

@@ -14,6 +14,9 @@ from typing import TypeVar
 
 Listing = TypeVar("Listing")
 
+# Beyond so many, the listing that was used longest ago is forgotten.
+_MAX_LISTINGS = 10_000
+
 _running: ContextVar["Upkeep | None"] = ContextVar("upkeep", default=None)
 
 
@@ -47,9 +50,11 @@ def remembered(path: str, list_afresh: Callable[[], Listing]) -> Listing:
     upkeep = _running.get()
     if upkeep is None:
         return list_afresh()
-    if path not in upkeep.listings:
-        upkeep.listings[path] = list_afresh()
-    return upkeep.listings[path]
+    listings = upkeep.listings
+    listings[path] = listings.pop(path) if path in listings else list_afresh()
+    if len(listings) > _MAX_LISTINGS:
+        del listings[next(iter(listings))]
+    return listings[path]
 
 
 def when_idle(merge: Callable[[], None]) -> None:

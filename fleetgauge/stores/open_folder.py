@@ -41,10 +41,11 @@ class OpenFolder:
         folder = self.location / partition
         return remembered(folder.path, lambda: {f"{partition}/{name}" for name in _visible(folder)})
 
-    def recover(self) -> None:
-        """Complete an interrupted write. The writer does so before it looks at the folder."""
-        if self._pending.exists():
+    def recover(self) -> bool:
+        """Complete an interrupted write, and tell whether there was one. The writer does so before anything else."""
+        if was_interrupted := self._pending.exists():
             self._complete(**json.loads((self._pending / "_moves").read_text()))
+        return was_interrupted
 
     def has(self, label: str) -> bool:
         self.recover()

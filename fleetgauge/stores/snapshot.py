@@ -59,9 +59,15 @@ class Snapshot:
             """)
         self._show_files()
 
+    def open_for_writing(self) -> None:
+        """Ensure the table, and complete a write that was interrupted."""
+        self.ensure()
+        if self._files.recover():
+            self._show_files()
+
     def is_untouched(self) -> bool:
         """Whether the table has no rows, and was never loaded."""
-        self.ensure()
+        self.open_for_writing()
         return not self._files.has("initial") and not self._files.partitions()
 
     def load(self, rows: DataFrame) -> None:
@@ -85,9 +91,7 @@ class Snapshot:
 
         Only keys are read, and in each month only those from its lowest to its highest change.
         """
-        self.ensure()
-        self._files.recover()
-        self._show_files()
+        self.open_for_writing()
         stored = self._files.partitions()
         spans = changes.groupBy(F.expr(_MONTH)).agg(F.min("key"), F.max("key")).collect()
         if not (spans := [span for span in spans if f"month={span[0]}" in stored]):

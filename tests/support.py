@@ -1,7 +1,10 @@
 """Building small tables, and comparing results."""
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -67,7 +70,9 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 def write_file(folder: Path, file_name: str, table_name: str, rows: Iterable[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table_name, rows), folder / f"{file_name}.parquet")
+    # A running stream must not see half a file.
+    pq.write_table(arrow_table(table_name, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{file_name}.parquet")
 
 
 def write_tables(folder: Path, n_files: int = 1, **tables: Sequence[dict]) -> str:
@@ -143,5 +148,33 @@ def series_by_host(data_dir: str) -> dict[int, list[dict]]:
     return series
 
 
+def fail_once(monkeypatch, target, method: str, after: int = 0) -> None:
+    """Let a method work ``after`` times, fail, and then work again."""
+    calls, working = itertools.count(), getattr(target, method)
+
+    def broken(*arguments, **named):
+        if next(calls) < after:
+            return working(*arguments, **named)
+        setattr(target, method, working)
+        raise RuntimeError("crash made up by the test")
+
+    monkeypatch.setattr(target, method, broken)
+
+
+def damage(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, so that whatever opens one fails."""
+    files = list(files)
+    assert files
+    for path in files:
+        path.write_bytes(b"damaged")
+
+
 def files_below(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with its pushed filters in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

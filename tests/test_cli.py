@@ -93,6 +93,29 @@ def test_a_following_single_host_consumer_skips_the_backlog_and_stops_at_a_bad_l
     assert [(row.host_id, row.row_key) for row in rows] == [(None, "2024-3-01 23:59:02")]
 
 
+def test_a_growing_log_reaches_a_named_table_in_bounded_steps(spark, tmp_path):
+    topic, log = f"--topic-folder={tmp_path}/topic", tmp_path / "logs" / "host_id=7.log"
+    log.parent.mkdir()
+    for text in (f"{line(at(0))}\n{line(at(1))[:9]}", f"{line(at(1))[9:]}\n"):
+        with log.open("a") as collector:
+            collector.write(text)
+        main(["tail", f"--logs={log.parent}", f"--audit={tmp_path}/audit", topic, f"--checkpoint={tmp_path}/a"])
+    stores = [f"--stores={tmp_path}/stores", "--table=from_the_command_line", f"--index-folder={tmp_path}/documents"]
+    main(["consume", *stores, "--max-messages=1", topic, f"--checkpoint={tmp_path}/b"])
+    stored = spark.table("from_the_command_line").select("host_id", "line_no").collect()
+    assert sorted(map(tuple, stored)) == [(7, 1), (7, 2)]
+    assert spark.read.json(f"{tmp_path}/documents").count() == 2
+
+
+def test_missed_messages_are_replayed(spark, tmp_path, capsys):
+    write_file(tmp_path / "topic", "backlog", "topic_messages", [message(0, 0, line(at(0))), message(1, 0, "")])
+    write_file(tmp_path, "runs", "consumer_runs", [{"run_id": 1, "started_ts": at(1)}])
+    places = [f"--stores={tmp_path}/stores", f"--topic-folder={tmp_path}/topic"]
+    main(["consume", *places, "--start=latest", f"--checkpoint={tmp_path}/progress"])
+    main(["replay-missed", *places, f"--runs={tmp_path}/runs.parquet"])
+    assert capsys.readouterr().out.splitlines() == ["inserted: 1", "noise: 1"]
+
+
 def test_an_alert_raised_in_one_run_is_cleared_in_the_next(spark, tmp_path):
     for run, (idle, is_open) in enumerate([(0, True), (50, False)]):
         rows = [message(n, n, line(at(n), cpu_idle=idle)) for n in range(5 * run, 5 * run + 5)]

@@ -15,23 +15,29 @@ from fleetgauge.filesystem import Location
 from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.jobs.expected import complete_sql, expected_sql
 from fleetgauge.jobs.ingestion import ingest_live_topic, ingest_strict_batches
-from fleetgauge.operators.cells import from_rows
-from fleetgauge.operators.documents import from_documents
+from fleetgauge.operators.delivery import missed_by_runs, seen_by_runs
 from fleetgauge.sources.tables import STEP_BYTES_SETTING, table_path
-from fleetgauge.sources.topic import FolderTopic, KafkaTopic
+from fleetgauge.sources.topic import KafkaTopic
 from fleetgauge.stores import table as tables
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
-from fleetgauge.streaming.consumer import Consumer, Policy, Stores
-from fleetgauge.streaming.recovery import recover_quarantined
-from tests.support import assert_same_rows, at, files_below, frame, line, message, query, records, write_file
-
-HEADER = " r b swpd free buff cache si so bi bo in cs us sy id wa st UTC"
-
-
-def named(letter: str, second: int) -> str:
-    """A line that can be recognized by its first metric."""
-    return line(at(second), procs_runnable=ord(letter))
-
+from fleetgauge.streaming.consumer import SINGLE_HOST, Consumer, Policy, Stores
+from fleetgauge.streaming.ledger import BATCHES_PER_DAY, BatchLedger
+from fleetgauge.streaming.recovery import recover_quarantined, replay_missed
+from fleetgauge.streaming.runs import FragileRuns
+from tests.rig import HEADER, Rig, named
+from tests.support import (
+    assert_same_rows,
+    at,
+    damage,
+    fail_once,
+    files_below,
+    frame,
+    message,
+    plan_of,
+    query,
+    records,
+    write_file,
+)
 
 BATCHES = [
     [named("A", 0), named("B", 1)],
@@ -41,43 +47,6 @@ BATCHES = [
 ]
 
 
-class Rig:
-    """A topic to deliver to, and stores that outlive each consumer."""
-
-    def __init__(self, spark, folder, **policy):
-        self.spark, self.folder, self.policy = spark, folder, Policy(**policy)
-        self.stores = Stores.in_folder(spark, str(folder / "stores"))
-        self.topic = FolderTopic(spark, str(folder / "topic"))
-        self.topic.create_if_absent()
-        self.offset = 0
-
-    def deliver(self, batch: int, *texts: str | None, partition: int = 0) -> None:
-        rows = [message(self.offset + n, 2 * batch, text, partition=partition) for n, text in enumerate(texts)]
-        self.offset += len(rows)
-        write_file(self.folder / "topic", str(self.offset), "topic_messages", rows)
-
-    def run(self, checkpoint: str = "progress", messages=None) -> Consumer:
-        consumer = Consumer(self.spark, self.stores, str(self.folder / checkpoint), self.policy)
-        consumer.drain(self.topic.subscribe() if messages is None else messages)
-        return consumer
-
-    def contents(self) -> tuple[str, str]:
-        """The letters in the keyed table and in the index."""
-        table, index = from_rows(self.stores.table.rows.read()), from_documents(self.stores.index.read())
-        return tuple("".join(sorted(chr(row.procs_runnable) for row in rows.collect())) for rows in (table, index))
-
-    def reasons(self) -> list[str]:
-        return sorted(row.reason for row in self.stores.quarantine.read().collect())
-
-
-def fail_once(monkeypatch, target, method: str) -> None:
-    def broken(*arguments):
-        monkeypatch.undo()
-        raise RuntimeError("crash made up by the test")
-
-    monkeypatch.setattr(target, method, broken)
-
-
 @pytest.mark.parametrize(
     ("policy", "expected"),
     [
@@ -210,6 +179,109 @@ def test_a_withdrawn_sample_uncovers_the_one_that_it_overwrote(spark, tmp_path,
     assert rig.contents() == ("AC", "AC")
 
 
+def test_a_step_with_an_old_and_a_new_line_reads_only_the_entries_of_those_batches(spark, tmp_path, monkeypatch):
+    rig, month = Rig(spark, tmp_path, keep="first"), 30 * BATCHES_PER_DAY
+    batches = [day * BATCHES_PER_DAY + n for day in (0, 10, 20, 30) for n in range(-3, 4)]
+    lines = [(batch, host_id) for batch in batches for host_id in (1, 2)]
+    rows = [message(n, 2 * batch, named("o", 2 * batch), host_id, 1) for n, (batch, host_id) in enumerate(lines)]
+    write_file(tmp_path / "topic", "history", "topic_messages", rows)
+    rig.run()
+    damage(sorted(tmp_path.glob("progress/choices/*/day=*/*.parquet"))[1:-1])
+    between = {path: content for path, content in files_below(tmp_path / "stores/index").items() if "10-20" in str(path)}
+
+    looked_up, entries_of = [], BatchLedger.entries_of
+    monkeypatch.setattr(BatchLedger, "entries_of", lambda *args: looked_up.append(entries_of(*args)) or looked_up[-1])
+    rig.deliver(0, named("A", 1))
+    rig.deliver(month, named("B", 2 * month + 1))
+    rig.run()
+    (entries,), first = looked_up, int(at(0).timestamp()) // 2
+    assert sorted((row.batch_id - first, row.host_id) for row in entries.collect()) == [(0, 1), (month, 1)]
+    assert f"And(GreaterThanOrEqual(batch_id,{first}),LessThanOrEqual(batch_id,{first}))" in plan_of(entries)
+    assert rig.contents() == ("AB" + "o" * (len(rows) - 2),) * 2
+    assert between and between.items() <= files_below(tmp_path / "stores/index").items()
+
+
+def test_a_sample_that_came_days_late_is_uncovered_too(spark, tmp_path):
+    rig = Rig(spark, tmp_path, keep="first")
+    rig.deliver(3 * BATCHES_PER_DAY, named("A", 0))
+    rig.deliver(9 * BATCHES_PER_DAY, named("B", 0), partition=1)
+    rig.run()
+    rig.stores.table.rows.compact()
+    rig.deliver(9 * BATCHES_PER_DAY, named("C", 1))
+    rig.run()
+    assert rig.contents() == ("AC", "AC")
+
+
+def test_a_step_shows_its_counts_in_the_progress_and_runs_one_job_beside_its_writes(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    rig.deliver(0, named("A", 0), named("B", 0), named("C", 1), "", "procs", HEADER)
+    running = Consumer(spark, rig.stores, str(tmp_path / "progress")).start(rig.topic.subscribe())
+    running.awaitTermination()
+    (step,) = running.recentProgress
+    assert step.observedMetrics["lines"].asDict() == {"n_messages": 6, "n_noise": 2, "n_malformed": 1, "n_samples": 3}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(running.runId)) == 4
+
+
+def test_a_late_start_reads_no_message_of_the_backlog(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    rig = Rig(spark, tmp_path)
+    for partition in (0, 2):
+        rig.deliver(0, *[named("o", 0)] * 500, partition=partition)
+    messages = rig.topic.subscribe_from_latest(str(tmp_path / "start"))
+    for partition, letter in enumerate("ABCD"):
+        rig.deliver(1, named(letter, partition), partition=partition)
+    running = Consumer(spark, rig.stores, str(tmp_path / "progress")).start(messages)
+    running.awaitTermination()
+    assert rig.contents() == ("ABCD", "ABCD")
+    assert [step.numInputRows for step in running.recentProgress] == [4]
+    assert "And(EqualTo(src_partition,2),GreaterThanOrEqual(src_offset,1000))" in running._jsq.explainInternal(False)
+
+
+def test_replayed_outages_leave_newer_cells_alone_and_are_stored_once(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path)
+    uptime = [{"run_id": 1, "started_ts": at(2), "stopped_ts": at(4)}, {"run_id": 2, "started_ts": at(6)}]
+    runs = frame(spark, "consumer_runs", uptime)
+    rig.deliver(0, named("A", 0), HEADER)
+    rig.deliver(1, named("B", 0), named("C", 1))
+    rig.deliver(2, named("D", 1), named("E", 2), named("F", 2), "")
+    rig.deliver(3, named("G", 3))
+    rig.run(messages=seen_by_runs(rig.topic.subscribe(), runs))
+    assert rig.contents() == ("BCG", "BCG")
+    assert "Or(LessThan(arrival_ts" in plan_of(missed_by_runs(rig.topic.read(), runs))
+
+    fail_once(monkeypatch, rig.stores.table, "upsert")
+    with pytest.raises(RuntimeError, match="made up"):
+        replay_missed(rig.topic.read(), runs, rig.stores)
+    outcomes = [row.outcome for row in replay_missed(rig.topic.read(), runs, rig.stores).sort("src_offset").collect()]
+    assert outcomes == ["stale", "too_few_tokens", "replaced", "stale", "inserted", "noise"]
+    assert rig.contents() == ("BDFG", "ABCDEFG") and rig.reasons() == ["too_few_tokens"]
+
+    before = files_below(tmp_path / "stores")
+    replay_missed(rig.topic.read(), runs, rig.stores)
+    assert files_below(tmp_path / "stores") == before
+
+
+def test_the_report_on_fragile_runs_agrees_with_the_consumer_that_it_describes(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    rig.policy = SINGLE_HOST
+    rig.deliver(0, named("o", 9), HEADER)
+    messages = rig.topic.subscribe_from_latest(str(tmp_path / "start"))
+    later = [[named("A", 0) + "Z", named("o", 1)], [""], [named("B", 0)], [named("o", 2), "cut 1", None], [named("o", 3)]]
+    for batch, texts in enumerate(later, start=1):
+        rig.deliver(batch, *texts)
+    with pytest.raises(StreamingQueryException, match="'src_offset': 7.*cut 1"):
+        rig.run(messages=messages)
+
+    reported = Stores.in_folder(spark, str(tmp_path / "reported"))
+    runs = frame(spark, "consumer_runs", [{"run_id": 1, "started_ts": at(2)}])
+    report = FragileRuns(spark, reported, str(tmp_path / "report"), runs)
+    report.drain(rig.topic.subscribe())
+    assert [row.src_offset for row in report.report().where("status = 'crashed'").collect()] == [7]
+    assert rig.contents() == ("B", "AB")
+    assert_same_rows(reported.table.rows.read(), rig.stores.table.rows.read())
+    assert_same_rows(reported.index.read(), rig.stores.index.read())
+
+
 def test_a_message_dated_a_year_ahead_costs_no_other_sample(spark, tmp_path):
     rig = Rig(spark, tmp_path, keep="first")
     rig.deliver(16_000_000, "procs", named("Z", 99))

@@ -82,10 +82,10 @@ def test_samples_become_readings_in_the_shuffle_of_their_window(plan, name):
     assert "_day" in keys and "ts" not in keys
 
 
-def test_the_origin_of_upserted_cells_takes_one_shuffle_and_no_join(plan):
+def test_the_origin_of_upserted_cells_shuffles_only_the_changes(plan):
     text = plan("upsert_cells")
     assert text.count("Exchange") == 1
-    assert "Join" not in text
+    assert text.index("Bucketed: true") < text.index("Exchange")
 
 
 def test_root_causes_are_sought_only_among_related_hosts(spark):

@@ -2,16 +2,19 @@
 
 import random
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.jobs.catalog import all_jobs
 from fleetgauge.jobs.expected import expected_sql
 from fleetgauge.sources.replay import replay
 from fleetgauge.sources.tables import SCHEMAS, STEP_BYTES_SETTING, read_table, stream_files, table_path
 from fleetgauge.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from fleetgauge.streaming import ordered, summaries
 from fleetgauge.streaming.collector import Collector
-from tests.support import assert_same_rows, at, frame, line, message, query, records, write_file
+from tests.support import assert_same_rows, at, damage, fail_once, frame, line, message, query, records, write_file
 
 STREAMS = {
     "count_per_batch": summaries.BatchCounts,
@@ -96,7 +99,8 @@ def sequential_alerts(samples: list[tuple[int, int, int]]) -> list[dict]:
     return alerts
 
 
-def test_alerts_follow_the_state_machine_after_every_step(spark, tmp_path):
+def drifting_samples() -> list[tuple[int, int, int]]:
+    """Host, second and idle share in arrival order, with phases of load, pauses and clocks that step back."""
     rng = random.Random(5)
     samples = []
     for host_id in range(30):
@@ -105,8 +109,68 @@ def test_alerts_follow_the_state_machine_after_every_step(spark, tmp_path):
             zone = rng.choice(((0, 9), (0, 9), (10, 19), (20, 21), (20, 21))) if rng.random() < 0.2 else zone
             second += rng.choice((1, 1, 1, 1, 40_000, 0, -2))
             samples.append((host_id, max(second, 0), rng.randint(*zone)))
-    samples = [samples[host_id * 120 + n] for n in range(120) for host_id in range(30)]
+    return [samples[host_id * 120 + n] for n in range(120) for host_id in range(30)]
+
+
+@pytest.mark.parametrize("name", ["stream_route_late_samples", "stream_saturation_alerts"])
+def test_a_partition_that_comes_in_a_second_run_gives_the_same_result(spark, small_data, tmp_path, name):
+    rows, late = pq.read_table(table_path(small_data, "topic_messages")), pc.field("src_partition") == 0
+    (folder := tmp_path / "topic_messages.parquet").mkdir()
+    for number, part in enumerate((rows.filter(~late), rows.filter(late))):
+        pq.write_table(part, folder / f"{number}.parquet")
+        result = all_jobs()[name](spark, str(tmp_path), str(tmp_path / "work"))
+    assert_same_rows(result, query(small_data, expected_sql(name)))
+
+
+@pytest.mark.parametrize("kind", [ordered.SaturationAlerts, ordered.LateRouter])
+def test_rewinds_give_the_sequential_answer_after_every_step_and_survive_a_crash(spark, tmp_path, monkeypatch, kind):
+    """A fifth of the messages come a step or two late. Some of those have a clock far ahead, which voids answers."""
+    rng, topic = random.Random(6), FolderTopic(spark, str(tmp_path / "topic"))
+    samples = drifting_samples()
+    steps = [n // 1800 + rng.choice((1, 2, *[0] * 8)) * (host_id < 25) for n, (host_id, *_) in enumerate(samples)]
+    for n in rng.sample([n for n, step in enumerate(steps) if step > n // 1800], 20):
+        samples[n] = samples[n][0], samples[n][1] + 90_000, samples[n][2]
+
+    for step in range(4):
+        fresh = [(n, *sample) for n, sample in enumerate(samples) if steps[n] == step]
+        rows = [message(n, n, line(at(second), cpu_idle=idle), host_id) for n, host_id, second, idle in fresh]
+        write_file(tmp_path / "topic", str(step), "topic_messages", rows)
+        job = kind(spark, str(tmp_path / "job"))
+        if step == 2:
+            fail_once(monkeypatch, job._memory, "add")
+            with pytest.raises(StreamingQueryException, match="made up"):
+                job.drain(topic.subscribe())
+        job.drain(topic.subscribe())
+        known = {n: sample for n, sample in enumerate(samples) if steps[n] <= step}
+        if kind is ordered.SaturationAlerts:
+            assert_same_rows(job.read(), sequential_alerts(list(known.values())))
+        else:
+            assert_same_rows(job.read().select("src_offset", "lag_seconds", "route"), list(sequential_routes(known)))
+
 
+def sequential_routes(samples: dict[int, tuple[int, int, int]]):
+    newest = {}
+    for offset, (host_id, second, _) in samples.items():
+        newest[host_id] = max(newest.get(host_id, 0), second)
+        lag = newest[host_id] - second
+        yield {"src_offset": offset, "lag_seconds": lag, "route": "late" if lag > 60 else "timely"}
+
+
+def test_a_rewind_opens_no_earlier_day_and_remembers_only_its_own_hosts(spark, tmp_path):
+    topic, router = FolderTopic(spark, str(tmp_path / "topic")), ordered.LateRouter(spark, str(tmp_path / "routed"))
+    days = [message(n, n // 2 * 86_400, line(at(n)), host_id=(None, 1)[n % 2]) for n in range(6)]
+    write_file(tmp_path / "topic", "0", "topic_messages", days)
+    router.drain(topic.subscribe())
+    damage(sorted(tmp_path.glob("routed/timely/*/day=*/*.parquet"))[:-1])
+    write_file(tmp_path / "topic", "1", "topic_messages", [message(9, 2 * 86_400 - 1, line(at(100)), host_id=None)])
+    router.drain(topic.subscribe())
+    late = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "routed/late")).collect()
+    assert [(row.src_offset, row.lag_seconds) for row in late] == [(4, 96)]
+    assert [row.host_id for row in spark.read.parquet(str(max(tmp_path.glob("routed/hosts/part=*")))).collect()] == [None]
+
+
+def test_alerts_follow_the_state_machine_after_every_step(spark, tmp_path):
+    samples = drifting_samples()
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     cuts = [0, 70, 1500, 1560, 1590, len(samples)]
     for start, end in zip(cuts, cuts[1:]):
