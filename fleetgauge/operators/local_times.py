@@ -36,15 +36,9 @@ def resolve_local_times(
     readings = samples.withColumns({"_earlier": wall - offset(wall - DAY), "_later": wall - offset(wall + DAY)})
     earlier_fits, later_fits = (F.col(side) + offset(F.col(side)) == wall for side in ("_earlier", "_later"))
     near_change = F.col("_earlier") != F.col("_later")
-    placed = pin(
-        readings.withColumns(
-            {
-                "is_ambiguous": near_change & earlier_fits & later_fits,
-                "_earlier": F.when(near_change & ~earlier_fits & later_fits, F.col("_later")).otherwise(F.col("_earlier")),
-                "_night": F.floor((wall + 12 * HOUR) / DAY),
-            }
-        )
-    )
+    first = F.when(near_change & ~earlier_fits & later_fits, F.col("_later")).otherwise(F.col("_earlier"))
+    marks = {"is_ambiguous": near_change & earlier_fits & later_fits, "_night": F.floor((wall + 12 * HOUR) / DAY)}
+    placed = pin(readings.withColumns({"_earlier": first, **marks}))
 
     night = [*log, "_night"]
     repeated = placed.where("is_ambiguous")

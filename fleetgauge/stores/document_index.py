@@ -16,7 +16,7 @@ from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
 from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
-from fleetgauge.stores.open_folder import OpenFolder, Staged
+from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
 from fleetgauge.stores.overlap import stage_and_publish
 from fleetgauge.stores.table import FORMAT_OPTIONS, conform
 
@@ -79,7 +79,7 @@ class DocumentIndex:
         def rewrite() -> Staged:
             holders = files
             if len(files) > 1:
-                placed = self._load(files).selectExpr(*POSITION, "substring_index(_metadata.file_path, '/', -2) AS file")
+                placed = self._load(files).selectExpr(*POSITION, f"{FILE} AS file")
                 found = placed.join(messages, list(POSITION), "left_semi").select("file").distinct()
                 holders = [row.file for row in found.collect()]
             others = self._load(holders).join(messages, list(POSITION), "left_anti")
@@ -106,9 +106,9 @@ class DocumentIndex:
 
     def _stage(self, label: str, documents: DataFrame, replaces: Sequence[str] = (), kind: str | None = None) -> Staged:
         staging, seen = self._files.new_staging(), Observation()
-        extent = map(F.expr, ("count(*) AS n", "coalesce(min(batch_id), 0) AS low", "coalesce(max(batch_id), 0) AS high"))
+        extent = map(F.expr, ("count(*) AS n", "min(batch_id) AS low", "max(batch_id) AS high"))
         documents.observe(seen, *extent).write.options(**FORMAT_OPTIONS["json"]).partitionBy("day").json(staging.path)
-        n_documents, low, high = (seen.get.get(name, 0) for name in ("n", "low", "high"))
+        n_documents, low, high = (seen.get.get(name) or 0 for name in ("n", "low", "high"))
         kind = kind or ("small" if n_documents < ROWS_WORTH_A_FILE else "large")
         return Staged(staging, f"{low}_{high}_{kind}_{label}_", replaces)
 

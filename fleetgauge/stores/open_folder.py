@@ -17,6 +17,9 @@ from fleetgauge.filesystem import Location
 from fleetgauge.stores.listing import remembered
 from fleetgauge.stores.table import new_label
 
+# In a scan, the name by which the folder knows a row's file.
+FILE = "substring_index(_metadata.file_path, '/', -2)"
+
 
 class Staged(NamedTuple):
     """Partition folders that Spark has written, the ``prefix`` for their files, and the files that they replace."""

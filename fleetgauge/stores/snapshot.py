@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import Location
 from fleetgauge.schema import CELLS_DDL, LINE_ORDER_DDL
-from fleetgauge.stores.open_folder import OpenFolder, Staged
+from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
 from fleetgauge.stores.table import FORMAT_OPTIONS, new_label
 
 BUCKETS_SETTING = "spark.fleetgauge.tableBuckets"
 ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, {LINE_ORDER_DDL}"
 
 _FOLDER = "buckets-"
-_FILE = "substring_index(_metadata.file_path, '/', -2)"
 _MONTH = r"coalesce(regexp_substr(row_key, '^[0-9]{4}-[0-9][0-9]?(?=-)'), 'other')"
 _FULL_FILE_BYTES = 64 << 20
 
@@ -79,7 +78,7 @@ class Snapshot:
         self.ensure()
         rows = self._spark.table(self.name)
         if files is not None:
-            rows = rows.where(f"{_FILE} IN ({', '.join(map(_quoted, files))})" if files else "false")
+            rows = rows.where(f"{FILE} IN ({', '.join(map(_quoted, files))})" if files else "false")
         return rows.drop("month")
 
     def align(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ class Snapshot:
             return []
         near = self._spark.table(self.name).where(F.col("month").isin([month for month, *_ in spans]))
         near = near.where(" OR ".join(f"key BETWEEN {_quoted(low)} AND {_quoted(high)}" for _, low, high in spans))
-        holders = near.selectExpr("key", f"{_FILE} AS file").join(self.align(changes.select("key")), "key", "left_semi")
+        holders = near.selectExpr("key", f"{FILE} AS file").join(self.align(changes.select("key")), "key", "left_semi")
         crowded = self._crowded([f"{self._files.location.path}/month={month}" for month, *_ in spans])
         return [row.file for row in holders.select("file").union(crowded).distinct().collect()]
 
@@ -126,7 +125,7 @@ class Snapshot:
         A row is so rewritten only a logarithmic number of times until it lies in a full file.
         """
         listed = self._spark.read.load(list(folders), "binaryFile").where(f"length < {_FULL_FILE_BYTES}")
-        files = listed.selectExpr(f"{_FILE} AS file", "regexp_replace(file, '/.*_|[.].*', '/') AS bucket", "length")
+        files = listed.selectExpr(f"{FILE} AS file", "regexp_replace(file, '/.*_|[.].*', '/') AS bucket", "length")
         bucket = Window.partitionBy("bucket")
         smaller = F.sum("length").over(bucket.orderBy("length", "file")) - F.col("length")
         limit = F.max(F.expr("if(length <= 2 * smaller, length, NULL)")).over(bucket)

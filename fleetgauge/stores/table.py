@@ -45,12 +45,9 @@ FORMAT_OPTIONS = {
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, with null for any that ``rows`` lack."""
-    present = set(rows.columns)
+    present = {name: name for name in rows.columns}
     return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        )
+        *(f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
     )
 
 

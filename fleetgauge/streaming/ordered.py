@@ -53,7 +53,7 @@ class _OrderedJob(StreamJob):
 
     @abstractmethod
     def _stored_samples(self, label: str, since: int) -> DataFrame:
-        """Every version, written before the step ``label``, of the samples that arrived from the second ``since`` on."""
+        """All versions from before the step ``label`` of the samples that arrived from the second ``since`` on."""
 
     @abstractmethod
     def _answer(self, scanned: DataFrame, memory: DataFrame, rewind: _Rewind | None, label: str) -> DataFrame | None:
@@ -106,9 +106,8 @@ class LateRouter(_OrderedJob):
 
     def __init__(self, spark: SparkSession, path: str, max_lag_seconds: int = MINUTE):
         super().__init__(spark, path)
-        self._timely, self._late = (
-            _sample_table(spark, f"{path}/{route}", f"lag_seconds BIGINT, {METRICS_DDL}") for route in ("timely", "late")
-        )
+        self._timely = _sample_table(spark, f"{path}/timely", f"lag_seconds BIGINT, {METRICS_DDL}")
+        self._late = _sample_table(spark, f"{path}/late", f"lag_seconds BIGINT, {METRICS_DDL}")
         self._max_lag_seconds = max_lag_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -187,7 +187,7 @@ def test_a_step_with_an_old_and_a_new_line_reads_only_the_entries_of_those_batch
     write_file(tmp_path / "topic", "history", "topic_messages", rows)
     rig.run()
     damage(sorted(tmp_path.glob("progress/choices/*/day=*/*.parquet"))[1:-1])
-    between = {path: content for path, content in files_below(tmp_path / "stores/index").items() if "10-20" in str(path)}
+    between = files_below(tmp_path / "stores/index/day=2024-10-20")
 
     looked_up, entries_of = [], BatchLedger.entries_of
     monkeypatch.setattr(BatchLedger, "entries_of", lambda *args: looked_up.append(entries_of(*args)) or looked_up[-1])
@@ -266,7 +266,8 @@ def test_the_report_on_fragile_runs_agrees_with_the_consumer_that_it_describes(s
     rig.policy = SINGLE_HOST
     rig.deliver(0, named("o", 9), HEADER)
     messages = rig.topic.subscribe_from_latest(str(tmp_path / "start"))
-    later = [[named("A", 0) + "Z", named("o", 1)], [""], [named("B", 0)], [named("o", 2), "cut 1", None], [named("o", 3)]]
+    lost = named("o", 1)
+    later = [[named("A", 0) + "Z", lost], [""], [named("B", 0)], [lost, "cut 1", None], [lost]]
     for batch, texts in enumerate(later, start=1):
         rig.deliver(batch, *texts)
     with pytest.raises(StreamingQueryException, match="'src_offset': 7.*cut 1"):

@@ -166,7 +166,8 @@ def test_a_rewind_opens_no_earlier_day_and_remembers_only_its_own_hosts(spark, t
     router.drain(topic.subscribe())
     late = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "routed/late")).collect()
     assert [(row.src_offset, row.lag_seconds) for row in late] == [(4, 96)]
-    assert [row.host_id for row in spark.read.parquet(str(max(tmp_path.glob("routed/hosts/part=*")))).collect()] == [None]
+    remembered = spark.read.parquet(str(max(tmp_path.glob("routed/hosts/part=*")))).collect()
+    assert [row.host_id for row in remembered] == [None]
 
 
 def test_alerts_follow_the_state_machine_after_every_step(spark, tmp_path):
