@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression would dominate a two-second step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A step uses more generated classes than Spark keeps by default, and a class loader per stream would
+    # compile all of them again for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

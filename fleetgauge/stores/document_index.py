@@ -79,10 +79,10 @@ class DocumentIndex:
         def rewrite() -> Staged:
             holders = files
             if len(files) > 1:
-                placed = self._load(files).selectExpr(*POSITION, f"{FILE} AS file")
+                placed = self._load(files, messages.sparkSession).selectExpr(*POSITION, f"{FILE} AS file")
                 found = placed.join(messages, list(POSITION), "left_semi").select("file").distinct()
                 holders = [row.file for row in found.collect()]
-            others = self._load(holders).join(messages, list(POSITION), "left_anti")
+            others = self._load(holders, messages.sparkSession).join(messages, list(POSITION), "left_anti")
             return self._stage(label, self._with_day(others), holders)
 
         if files:
@@ -117,8 +117,8 @@ class DocumentIndex:
         self._files.recover()
         return sorted(file for name in names for file in self._files.files(name))
 
-    def _load(self, files: Sequence[str], **options: str) -> DataFrame:
-        reader = self._spark.read.options(**FORMAT_OPTIONS["json"], **options)
+    def _load(self, files: Sequence[str], session: SparkSession | None = None, **options: str) -> DataFrame:
+        reader = (session or self._spark).read.options(**FORMAT_OPTIONS["json"], **options)
         return reader.load([f"{self.folder.path}/{file}" for file in files], "json", self._schema)
 
     def _with_day(self, documents: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ _MAX_WRITERS = 8
 class _Block(NamedTuple):
     writers: ThreadPoolExecutor
     started: list[tuple[Future, Callable]]
+    held_back: list[tuple[Future, Callable]]
 
 
 _block: ContextVar[_Block | None] = ContextVar("overlapping_writes", default=None)
@@ -34,16 +35,28 @@ def overlapping_writes() -> Iterator[None]:
     so it leaves the tables as it would without the block.
     """
     with ThreadPoolExecutor(_MAX_WRITERS, "writes") as writers:
-        block = _Block(writers, [])
+        block = _Block(writers, [], [])
         token = _block.set(block)
         try:
             yield
+            block.started.extend(block.held_back)
         finally:
             _block.reset(token)
             for staging, publish in block.started:
                 publish(staging.result())
 
 
+@contextmanager
+def published_last() -> Iterator[None]:
+    """Within ``overlapping_writes``, start additions now that are published after all others, and only if those are."""
+    block = _block.get()
+    token = _block.set(block._replace(started=block.held_back))
+    try:
+        yield
+    finally:
+        _block.reset(token)
+
+
 def stage_and_publish(spark: SparkSession, stage: Callable[[], Written], publish: Callable[[Written], None]) -> None:
     """Do both now, or as part of the enclosing ``overlapping_writes``."""
     block = _block.get()

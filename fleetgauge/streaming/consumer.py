@@ -26,10 +26,10 @@ from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, broadcast_if_few, packed
 from fleetgauge.schema import LINE_ORDER, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.keyed_table import KeyedTable
-from fleetgauge.stores.overlap import overlapping_writes
+from fleetgauge.stores.overlap import overlapping_writes, published_last
 from fleetgauge.stores.quarantine import Quarantine
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
-from fleetgauge.streaming.job import StreamJob
+from fleetgauge.streaming.job import StreamJob, lean_plans
 from fleetgauge.streaming.ledger import BATCH_DAY, BATCHES_PER_DAY, BatchLedger
 
 _STEP = (
@@ -154,7 +154,8 @@ class Consumer(StreamJob):
     def write_step(self, rows: DataFrame, label: str) -> None:
         with cached(rows.withColumn("line", F.expr(f"if({IS_MALFORMED}, line, NULL)"))) as lines:
             step = observed(lines, *_STEP)
-            self.write_lines(packed(lines, step.n_messages), label, step)
+            with lean_plans(lines) if step.n_messages < ROWS_WORTH_A_FILE else nullcontext():
+                self.write_lines(packed(lines, step.n_messages), label, step)
 
     def finish_merges(self) -> None:
         super().finish_merges()
@@ -213,24 +214,27 @@ class Consumer(StreamJob):
         """The ledger is published last. Until then a repeated step comes to the same changes."""
         seen = observed(changes, *_CHANGES)
         changes = packed(changes, seen.n_changes)
-        samples = valid_samples(changes.drop("displaces"))
-        with self._overlapping():
-            if seen.n_displaced:
-                displaced = changes.where("displaces IS NOT NULL").select("displaces.*")
-                self._replace(broadcast_if_few(displaced, seen.n_displaced), samples, label, seen)
-            elif seen.n_samples:
-                self.stores.table.upsert(label, _keyed(samples, self.policy.per_host))
+        samples, per_host = valid_samples(changes.drop("displaces")), self.policy.per_host
+
+        def index_and_enter() -> None:
             if seen.n_samples:
                 self.stores.index.append(label, _by_day(samples, step))
             if seen.n_changes:
-                self._ledger.add(label, _by_day(changes, step))
-
-    def _replace(self, displaced: DataFrame, samples: DataFrame, label: str, seen: Row) -> None:
-        """Upsert ``samples`` and whatever the ``displaced`` ones had overwritten, and take those out of both stores."""
-        seconds, per_host = range(seen.first_second, seen.last_second + 1), self.policy.per_host
-        uncovered = self._ledger.samples_under(displaced, seen.sample_days, seconds)
-        if uncovered is not None:
-            samples = samples.unionByName(uncovered, allowMissingColumns=True)
-        self.stores.table.upsert(label, _keyed(samples, per_host), _keyed(displaced, per_host))
-        batches = range(seen.first_batch, seen.last_batch + 1)
-        self.stores.index.withdraw(f"{label}-withdrawal", displaced, seen.batch_days, batches)
+                self._ledger.add(label, _by_day(changes, step), range(step.first_batch, step.last_batch + 1))
+
+        with self._overlapping():
+            if not seen.n_displaced:
+                if seen.n_samples:
+                    self.stores.table.upsert(label, _keyed(samples, per_host))
+                index_and_enter()
+                return
+            displaced = broadcast_if_few(changes.where("displaces IS NOT NULL").select("displaces.*"), seen.n_displaced)
+            # These writes run while the ledger is searched for what the displaced samples had overwritten.
+            with published_last():
+                batches = range(seen.first_batch, seen.last_batch + 1)
+                self.stores.index.withdraw(f"{label}-withdrawal", displaced, seen.batch_days, batches)
+                index_and_enter()
+            seconds = range(seen.first_second, seen.last_second + 1)
+            if (uncovered := self._ledger.samples_under(displaced, seen.sample_days, seconds)) is not None:
+                samples = samples.unionByName(uncovered, allowMissingColumns=True)
+            self.stores.table.upsert(label, _keyed(samples, per_host), _keyed(displaced, per_host))

@@ -1,6 +1,8 @@
 """What all streaming jobs share: saved progress, and steps that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.plans.scratch import scratch_scope
 from fleetgauge.stores.listing import Upkeep
 
+_FOR_FEW_ROWS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 
 class StreamJob(ABC):
     """A job that takes a stream in steps and saves its progress in ``checkpoint``.
@@ -60,6 +68,23 @@ class StreamJob(ABC):
             self.write_step(rows, f"{query_id}-{number}")
 
 
+@contextmanager
+def lean_plans(step: DataFrame) -> Iterator[None]:
+    """Spare a small step the re-planning and compiling that take longer than its rows do.
+
+    The rows of a step belong to a session of the stream's own, so no other query is affected.
+    """
+    settings = step.sparkSession.conf
+    before = {key: settings.get(key) for key in _FOR_FEW_ROWS}
+    try:
+        for key, value in _FOR_FEW_ROWS.items():
+            settings.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            settings.set(key, value)
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a running query has taken in all that its source holds now."""
     # The first wait may be ended by a step that had looked at the source just before.

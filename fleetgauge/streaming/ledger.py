@@ -30,8 +30,9 @@ _SCHEMA = f"""
 """
 _KIND = f"CASE outcome WHEN '{NOISE}' THEN 2 WHEN '{VALID}' THEN 1 ELSE 0 END"
 _PRECEDENCE = f"struct({_KIND} AS kind, {', '.join(LINE_ORDER)})"
-# A step within so many batches is one stretch, which needs no job to find. A scan is given at most so many stretches.
-_ONE_STRETCH, _MAX_STRETCHES = 16, 64
+_BATCHES_PER_HOUR = HOUR // BATCH_SECONDS
+# A scan is given at most so many stretches of batches.
+_MAX_STRETCHES = 64
 
 
 def precedence() -> Column:
@@ -44,6 +45,8 @@ class BatchLedger:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._keys = keys
+        # The batches of the parts that this run wrote, until those are merged.
+        self._extents: dict[str, range] = {}
         self._table = DaySplitTable(
             spark, path, _SCHEMA, lambda entries: self._choose(entries, "filed_under"), "filed_under", "batch_id"
         )
@@ -51,8 +54,9 @@ class BatchLedger:
     def has(self, label: str) -> bool:
         return self._table.has(label)
 
-    def add(self, label: str, lines: DataFrame) -> None:
-        """Enter lines under the day of their batch, and also under that of their own time if it is another."""
+    def add(self, label: str, lines: DataFrame, batches: range) -> None:
+        """Enter lines of ``batches`` under the day of their batch, and also under that of their own time."""
+        self._extents[label] = batches
         days = f"array({BATCH_DAY}, coalesce(floor(unix_seconds(ts) / {DAY}), {BATCH_DAY}))"
         self._table.add(label, lines.selectExpr("*", f"explode(array_distinct({days})) AS filed_under"))
 
@@ -80,9 +84,13 @@ class BatchLedger:
         return contests.where(wins).selectExpr("challenger.*", "displaces")
 
     def entries_of(self, lines: DataFrame, n_lines: int, batches: range) -> DataFrame | None:
-        """The entries under the keys of at most ``n_lines`` lines in ``batches``, or None if their days have none."""
+        """The entries under the keys of at most ``n_lines`` lines in ``batches``, or None if no file can hold one."""
         parts = self._table.parts()
-        stretches = _stretches(lines, batches) if parts else []
+        unmerged = {part.label for part in parts if not part.is_merged}
+        self._extents = {label: extent for label, extent in self._extents.items() if label in unmerged}
+        parts = [part for part in parts if _overlap(self._extents.get(part.label, batches), batches)]
+        days = range(batches[0] // BATCHES_PER_DAY, batches[-1] // BATCHES_PER_DAY + 1)
+        stretches = _stretches(lines, batches) if self._table.folders(parts, days) else []
         days = {batch // BATCHES_PER_DAY for stretch in stretches for batch in stretch}
         if not self._table.folders(parts, days):
             return None
@@ -101,9 +109,7 @@ class BatchLedger:
         same_key = " AND ".join(f"{column} <=> displaced.{column}" for column in row_key)
         other_message = " OR ".join(f"{column} <> displaced.{column}" for column in POSITION)
         near = self._table.read_unfolded(self._table.parts(), days).where(span)
-        rivals = near.join(
-            displaced.selectExpr("struct(*) AS displaced"), F.expr(f"{same_key} AND ({other_message})"), "left_semi"
-        )
+        rivals = displaced.selectExpr("struct(*) AS displaced").join(near, F.expr(f"{same_key} AND ({other_message})"))
         n_rivals, first, last = rivals.selectExpr("count(*)", "min(batch_id)", "max(batch_id)").first()
         if not n_rivals:
             return None
@@ -115,11 +121,15 @@ class BatchLedger:
         return first_row(lines, [*self._keys, *more_keys], [precedence()])
 
 
+def _overlap(a: range, b: range) -> bool:
+    return a.start < b.stop and b.start < a.stop
+
+
 def _stretches(lines: DataFrame, batches: range) -> list[tuple[int, int]]:
-    """The first and last batch of the lines in each hour that has any."""
-    if len(batches) <= _ONE_STRETCH:
+    """The first and last batch of the lines in each hour that has any. Lines within an hour need no job for that."""
+    if len(batches) <= _BATCHES_PER_HOUR:
         return [(batches[0], batches[-1])]
-    by_hour = lines.groupBy(F.expr(f"floor(batch_id / {HOUR // BATCH_SECONDS})"))
+    by_hour = lines.groupBy(F.expr(f"floor(batch_id / {_BATCHES_PER_HOUR})"))
     return sorted((first, last) for _, first, last in by_hour.agg(F.min("batch_id"), F.max("batch_id")).collect())
 
 
