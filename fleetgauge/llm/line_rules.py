@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.documents import IDENTITY, identified, join_rows
+from fleetgauge.llm.documents import IDENTITY, identified, join_rows, row_hash
 from fleetgauge.llm.storage import keeps_only_result, materialize
 from fleetgauge.llm.text import SYMBOL, count_matches, let, words
 
@@ -96,12 +96,12 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
     places of its boilerplate lines, from 0, and hold ``n_removed_words``.
 
     A line counts once per distinct text, so exact copies and repeated rows do not turn a text into
-    boilerplate. A null text has no words, and rows with a null ``host`` form one host. Null ids are
-    allowed, and an empty table gives no rows.
+    boilerplate. A null text has no words, a long one is counted whole, and rows with a null ``host``
+    form one host. Null ids are allowed, and an empty table gives no rows.
     """
     rows = materialize(
-        identified(docs, F.xxhash64(host).alias("host")).select(
-            *IDENTITY, "host", F.inline(F.array(_profile(F.col("text"), limits.window)))
+        identified(docs, F.xxhash64(host).alias("host"), row_hash()).select(
+            *IDENTITY, "host", "row_hash", F.inline(F.array(_profile(F.col("text"), limits.window)))
         )
     )
     text_key = ["host", "text_hash"]
@@ -119,7 +119,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
         .where("n_texts > limit")
         .select("host", "line_hash")
     )
-    removed = (
+    # Spark splits the hot key of a large group of copies only in a join of plain tables.
+    removed = materialize(
         lines.join(boilerplate, ["host", "line_hash"], "semi")
         .groupBy(*text_key)
         .agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("line_words").alias("n_removed_words"))
@@ -137,12 +138,14 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: Limits = Limi
         "n_removed_words",
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
         "text_hash",
+        "row_hash",
     )
 
 
 def strip_boilerplate(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns and ``text`` without its boilerplate."""
-    kept = join_rows(docs, judge_documents(docs, host, limits).where("kept").select(*IDENTITY, "removed_lines"))
+    verdicts = judge_documents(docs, host, limits)
+    kept = join_rows(docs, verdicts.where("kept").select(*IDENTITY, "row_hash", "removed_lines"))
 
     def remaining(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")

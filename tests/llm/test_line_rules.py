@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from fleetgauge.llm.jobs import apply_quality_rules
 from fleetgauge.llm.line_rules import judge_documents, strip_boilerplate
 from tests.llm.support import document, frame, in_order, numbered, odd_rows, prose, rows_of, words_of
 
@@ -46,3 +47,27 @@ def test_lines_that_a_host_repeats_are_removed_and_depleted_documents_rejected(s
     stripped = strip_boilerplate(docs)
     assert stripped.columns == docs.columns and stripped.count() == 12
     assert stripped.where("doc_id = 3").first().text == prose(4, 60)
+
+
+def test_the_job_equals_brute_force_where_line_frequency_decides(spark, tmp_path):
+    draw = random.Random(8)
+
+    def text() -> str:
+        stock = [f"{prose(int(draw.expovariate(0.1)), 9)} {draw.randrange(99)}" for _ in range(draw.randint(0, 4))]
+        return "\n".join([*map(draw.choice((str, str.upper)), stock), prose(draw.random(), draw.randint(1, 40))])
+
+    def lines(row: dict) -> list[tuple]:
+        normal = re.sub("[0-9]+", "0", row["text"].lower())
+        return [(row["source"], *words_of(line)) for line in normal.split("\n")]
+
+    rows = [document(n, text(), source=draw.choice("aab")) for n in range(200)]
+    frequency = Counter(line for row in rows for line in set(lines(row)))
+
+    def verdict(row: dict) -> tuple:
+        counts, left = brute_force(row), sum(len(line) - 1 for line in lines(row) if frequency[line] <= 3)
+        return *counts, not counts[-1] and left >= 10 and left >= 0.4 * counts[1]
+
+    expected = in_order(map(verdict, rows))
+    assert min(Counter(row[-2:] for row in expected)[False, kept] for kept in (True, False)) > 20
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(apply_quality_rules(spark, str(tmp_path)), *COUNTS, "kept") == expected
