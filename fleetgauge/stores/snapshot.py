@@ -22,7 +22,9 @@ ROW_SCHEMA = f"host_id BIGINT, row_key STRING, {CELLS_DDL}, batch_id BIGINT, {LI
 
 _FOLDER = "buckets-"
 _MONTH = r"coalesce(regexp_substr(row_key, '^[0-9]{4}-[0-9][0-9]?(?=-)'), 'other')"
-_FULL_FILE_BYTES = 64 << 20
+# A change rewrites at most so many rows. A file that has that many is larger than the size below.
+_ROWS_PER_FILE = 4_000_000
+_FULL_FILE_BYTES = 16 << 20
 
 
 def table_key() -> Column:
@@ -134,10 +136,11 @@ class Snapshot:
     def _write(self, label: str, rows: DataFrame, replaces: Sequence[str] = ()) -> None:
         # Spark writes buckets only through a table, so the staging folder is one for the moment.
         staging, helper = self._files.new_staging(), f"{self.name}_{new_label()}"
-        writer = self.align(rows.withColumns({"key": table_key(), "month": F.expr(_MONTH)})).write
+        placed = self.align(rows.withColumns({"key": table_key(), "month": F.expr(_MONTH)}))
+        writer = placed.write.options(**FORMAT_OPTIONS["parquet"], maxRecordsPerFile=_ROWS_PER_FILE)
         try:
             writer.bucketBy(self._described["num_buckets"], "key").sortBy("key").saveAsTable(
-                helper, "parquet", partitionBy="month", path=staging.uri(), **FORMAT_OPTIONS["parquet"]
+                helper, "parquet", partitionBy="month", path=staging.uri()
             )
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {helper}")

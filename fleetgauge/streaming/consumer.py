@@ -112,19 +112,23 @@ class Stores:
     def can_withdraw(self) -> bool:
         return isinstance(self.table, KeyedTable) and isinstance(self.index, DocumentIndex)
 
-    def write(self, label: str, samples: DataFrame, per_host: bool = True) -> None:
+    def write(self, label: str, samples: DataFrame, per_host: bool = True, step: Row | None = None) -> None:
         """Write the table and then the index. Without ``per_host`` all hosts share the row keys."""
         self.table.upsert(label, _keyed(samples, per_host))
-        self.index.append(label, _by_day(samples))
+        self.index.append(label, _by_day(samples, step) if isinstance(self.index, DocumentIndex) else samples)
 
 
 def _keyed(samples: DataFrame, per_host: bool) -> DataFrame:
     return samples if per_host else samples.withColumn("host_id", F.lit(None).cast("long"))
 
 
+def _batches(measured: Row) -> range:
+    return range(0) if measured.first_batch is None else range(measured.first_batch, measured.last_batch + 1)
+
+
 def _by_day(lines: DataFrame, step: Row | None = None) -> DataFrame:
     """Lines for a write that makes a file per task and day. Only a large step over several days needs a shuffle."""
-    if step and (step.n_messages < ROWS_WORTH_A_FILE or step.last_batch - step.first_batch < BATCHES_PER_DAY):
+    if step and (step.n_messages < ROWS_WORTH_A_FILE or len(_batches(step)) <= BATCHES_PER_DAY):
         return lines
     return lines.withColumn("day", F.expr(BATCH_DAY)).hint("rebalance", F.col("day"))
 
@@ -192,49 +196,46 @@ class Consumer(StreamJob):
             if step.n_malformed:
                 self.stores.quarantine.add(label, rejects(lines))
             self._store(lines, label, step)
-        if step.n_samples and step.last_batch is not None and isinstance(self.stores.index, DocumentIndex):
+        if step.n_samples and _batches(step) and isinstance(self.stores.index, DocumentIndex):
             days = {step.first_batch // BATCHES_PER_DAY, step.last_batch // BATCHES_PER_DAY}
             self.stores.index.merge_small_files(f"{label}-merge", days)
 
     def _store(self, lines: DataFrame, label: str, step: Row) -> None:
         if self.policy.keep == "all":
             if step.n_samples:
-                samples = valid_samples(lines)
-                self.stores.table.upsert(label, _keyed(samples, self.policy.per_host))
-                self.stores.index.append(label, samples if step.first_batch is None else _by_day(samples, step))
-        elif step.first_batch is not None and not self._ledger.has(label):
+                self.stores.write(label, valid_samples(lines), self.policy.per_host, step)
+        elif _batches(step) and not self._ledger.has(label):
             contenders = "batch_id IS NOT NULL"
             if self.policy.on_error != "fail_batch":
                 contenders += f" AND outcome = '{VALID}'"
-            lines, batches = lines.where(contenders).drop("line"), range(step.first_batch, step.last_batch + 1)
-            with cached(self._ledger.changes(lines, step.n_messages, batches, self.policy.revise)) as changes:
+            lines = lines.where(contenders).drop("line")
+            with cached(self._ledger.changes(lines, step.n_messages, _batches(step), self.policy.revise)) as changes:
                 self._store_changes(changes, label, step)
 
     def _store_changes(self, changes: DataFrame, label: str, step: Row) -> None:
         """The ledger is published last. Until then a repeated step comes to the same changes."""
         seen = observed(changes, *_CHANGES)
         changes = packed(changes, seen.n_changes)
-        samples, per_host = valid_samples(changes.drop("displaces")), self.policy.per_host
-
-        def index_and_enter() -> None:
-            if seen.n_samples:
-                self.stores.index.append(label, _by_day(samples, step))
-            if seen.n_changes:
-                self._ledger.add(label, _by_day(changes, step), range(step.first_batch, step.last_batch + 1))
-
+        samples = valid_samples(changes.drop("displaces"))
         with self._overlapping():
-            if not seen.n_displaced:
-                if seen.n_samples:
-                    self.stores.table.upsert(label, _keyed(samples, per_host))
-                index_and_enter()
+            if seen.n_displaced:
+                self._store_revision(changes, samples, label, step, seen)
                 return
-            displaced = broadcast_if_few(changes.where("displaces IS NOT NULL").select("displaces.*"), seen.n_displaced)
-            # These writes run while the ledger is searched for what the displaced samples had overwritten.
-            with published_last():
-                batches = range(seen.first_batch, seen.last_batch + 1)
-                self.stores.index.withdraw(f"{label}-withdrawal", displaced, seen.batch_days, batches)
-                index_and_enter()
-            seconds = range(seen.first_second, seen.last_second + 1)
-            if (uncovered := self._ledger.samples_under(displaced, seen.sample_days, seconds)) is not None:
-                samples = samples.unionByName(uncovered, allowMissingColumns=True)
-            self.stores.table.upsert(label, _keyed(samples, per_host), _keyed(displaced, per_host))
+            if seen.n_samples:
+                self.stores.write(label, samples, self.policy.per_host, step)
+            if seen.n_changes:
+                self._ledger.add(label, _by_day(changes, step), _batches(step))
+
+    def _store_revision(self, changes: DataFrame, samples: DataFrame, label: str, step: Row, seen: Row) -> None:
+        """Store changes that displace samples: those leave both stores, and what they had overwritten comes back."""
+        displaced = broadcast_if_few(changes.where("displaces IS NOT NULL").select("displaces.*"), seen.n_displaced)
+        # These writes run while the ledger is searched, and still show after the table's.
+        with published_last():
+            self.stores.index.withdraw(f"{label}-withdrawal", displaced, seen.batch_days, _batches(seen))
+            if seen.n_samples:
+                self.stores.index.append(label, _by_day(samples, step))
+            self._ledger.add(label, _by_day(changes, step), _batches(step))
+        seconds = range(seen.first_second, seen.last_second + 1)
+        if (uncovered := self._ledger.samples_under(displaced, seen.sample_days, seconds)) is not None:
+            samples = samples.unionByName(uncovered, allowMissingColumns=True)
+        self.stores.table.upsert(label, *(_keyed(rows, self.policy.per_host) for rows in (samples, displaced)))
