@@ -13,6 +13,9 @@ in exact set similarity join", VLDB 2017):
 5. Answer-level skipping: only anchors are compared in full. The answers of their followers are
    derived from that comparison and the small differences.
 
+Before two anchors are fetched, bitmaps of about one bit per shingle bound their difference from
+below (Sandes et al., "Bitmap filter", 2020), which rules out most pairs that merely share a passage.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
@@ -27,10 +30,13 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from fleetgauge.llm.documents import IDENTITY, identified, map_texts, select_rows, sift
 from fleetgauge.llm.storage import keeps_only_result, materialize
 from fleetgauge.plans.components import connected_components
+from fleetgauge.plans.shaping import with_columns_once
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # About so many entries of a list share a block, and so many members of a family a join key.
 _BLOCK_ENTRIES = 256
+# A longer list is probed in parts of so many blocks, each under a join key of its own.
+_BLOCKS_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,16 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.concatenate([runs[:1], runs[1:][runs[1:] != runs[:-1]]])
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets in shingles.
+
+    The length is a power of two, which lets a longer bitmap be folded onto a shorter one.
+    """
+    n_bits = max(128, 1 << len(shingles).bit_length())
+    flips = np.bincount((shingles >> np.uint64(16)).astype(np.int64) % n_bits, minlength=n_bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 @keeps_only_result
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``n_shingles``, ``component_id`` and ``is_first``.
@@ -77,24 +93,22 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     that links lead to, the document's own included, and ``is_first`` marks that document. Two
     families need only one link, so a large group of near copies costs linear work.
 
-    A null or wordless text has no shingles and links with nothing. Rows with one id and different
-    texts are different documents, repeated rows get equal results, and a null id comes after all
-    others. An empty table gives no rows.
+    A null or wordless text has no shingles and links with nothing, and a long one is compared whole.
+    Rows with one id and different texts are different documents, repeated rows get equal results,
+    and a null id comes after all others. An empty table gives no rows.
     """
     join = _SetJoin(docs, width, _Threshold.of(threshold))
-    gaps = materialize(join.compare_anchors(join.candidates()))
-    anchors_link = join.test.by_distance(F.size("gap").cast("long"), F.col("sizes"))
+    gaps = materialize(join.compare_anchors(join.plausible(join.candidates()), all_gaps=False))
     edges = (
-        gaps.where(anchors_link)
+        gaps.where("links")
         .select("a", "b")
-        .union(join.derive_links(gaps.where(~anchors_link)).select("a", "b"))
+        .union(join.derive_links(gaps.where("NOT links")).select("a", "b"))
         .union(join.members.select("set_id", "anchor"))
     )
     labels = connected_components(edges).withColumnRenamed("vertex", "set_id")
     linked = materialize(labels.join(join.sets.select("set_id", "set_key", "first"), "set_id"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     by_set = join.distinct.join(linked.join(leaders, "component").select("set_key", "leader"), "set_key", "left")
-    # Spark splits the hot key of a large group of copies only in a join of plain tables.
     by_set = materialize(by_set.select("set_key", F.coalesce("leader", "first").alias("leader")))
     rows = join.rows.join(by_set, "set_key", "left")
     leader = F.coalesce("leader", _precedence())
@@ -116,7 +130,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     """
     join = _SetJoin(docs, width, _Threshold.of(threshold))
     within = join.families.where("n_members > 1").selectExpr("anchor AS a", "anchor AS b")
-    links = join.derive_links(join.compare_anchors(join.candidates().union(within))).where("a <> b OR set_a < set_b")
+    gaps = join.compare_anchors(join.plausible(join.candidates().union(within)), all_gaps=True)
+    links = join.derive_links(gaps).where("a <> b OR set_a < set_b")
     for side in "ab":
         links = links.join(join.sets.selectExpr(f"set_id AS set_{side}", f"first AS first_{side}"), f"set_{side}")
     return links.selectExpr(
@@ -144,7 +159,10 @@ def _n_blocks() -> Column:
 
 
 class _SetJoin:
-    """The index of a corpus, as tables in the shared folder."""
+    """The index of a corpus, as tables in the shared folder.
+
+    Aggregates are stored before rows are joined to them, since Spark splits a hot key only in a join of plain tables.
+    """
 
     def __init__(self, docs: DataFrame, width: int, test: _Threshold):
         self.test = test
@@ -199,9 +217,10 @@ class _SetJoin:
     def _load_sets(docs: DataFrame, width: int) -> DataFrame:
         def load(text: bytes) -> tuple:
             shingles = shingle_set(text, width)
-            return xxh3_128_digest(shingles), len(shingles), shingles.view(np.int64)
+            return xxh3_128_digest(shingles), len(shingles), shingles.view(np.int64), parity_bitmap(shingles)
 
-        sets = map_texts(identified(docs), load, "set_key BINARY, size BIGINT, shingles ARRAY<BIGINT>")
+        columns = "set_key BINARY, size BIGINT, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
+        sets = map_texts(identified(docs), load, columns)
         numbered = sets.withColumns({"set_id": F.monotonically_increasing_id(), "first": _precedence()})
         return numbered.drop(*IDENTITY)
 
@@ -210,7 +229,8 @@ class _SetJoin:
         entries = self.sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
         shared = entries.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
         from_the_end = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("shingle"))
-        ranked = entries.join(shared, "shingle").withColumn("rest", F.row_number().over(from_the_end).cast("long"))
+        counted = entries.join(materialize(shared), "shingle")
+        ranked = counted.withColumn("rest", F.row_number().over(from_the_end).cast("long"))
         return ranked.where(self.test.any_partner(F.col("rest"), F.col("size"))).drop("frequency")
 
     def _follow_anchors(self) -> DataFrame:
@@ -221,7 +241,7 @@ class _SetJoin:
             F.count("*").alias("length"), F.expr("min(struct(size - rest, set_id)).set_id AS anchor")
         )
         chosen = materialize(
-            banded.join(heads, ["shingle", "band"])
+            banded.join(materialize(heads), ["shingle", "band"])
             .groupBy("set_id")
             .agg(F.expr("max(struct(length, anchor)).anchor AS anchor"))
         )
@@ -248,27 +268,58 @@ class _SetJoin:
         )
         # Sets probe for partners that are no larger, so a shorter prefix is enough in the index.
         indexed = lists.where(self.test.by_overlap(F.col("rest"), 2 * F.col("size")))
-        blocks = (
-            indexed.join(indexed.groupBy("shingle", "size").agg(_n_blocks()), ["shingle", "size"])
-            .groupBy("shingle", F.col("size").alias("block_size"), F.pmod(F.xxhash64("anchor"), "n_blocks"))
+        n_parts = F.ceil(F.sum("length").over(Window.partitionBy("shingle")) / (_BLOCK_ENTRIES * _BLOCKS_PER_PART))
+        lengths = indexed.groupBy("shingle", "size").agg(_n_blocks(), F.count("*").alias("length"))
+        layout = materialize(lengths.withColumn("n_parts", n_parts))
+        blocks = materialize(
+            indexed.join(layout, ["shingle", "size"])
+            .groupBy("shingle", "size", "n_parts", F.pmod(F.xxhash64("anchor"), "n_blocks").alias("block"))
             .agg(F.sort_array(F.collect_list(F.struct("rest", "anchor")), asc=False).alias("entries"))
-            .select("shingle", "block_size", "entries")
+            .selectExpr("shingle", "1 + (size + block) % n_parts AS part", "size AS block_size", "entries")
         )
+        parts = materialize(blocks.select("shingle", "part").distinct())
 
         def in_reach(entry: Column) -> Column:
             return self.test.by_overlap(F.least("rest", entry["rest"]), F.col("size") + F.col("block_size"))
 
-        probed = lists.join(blocks, "shingle").where("block_size <= size").where(in_reach(F.col("entries")[0]))
+        probed = lists.join(parts, "shingle").join(blocks, ["shingle", "part"])
+        probed = probed.where("block_size <= size").where(in_reach(F.col("entries")[0]))
         met = F.filter("entries", lambda entry: in_reach(entry) & (entry["anchor"] != F.col("anchor")))
         pairs = probed.select("anchor", F.explode(met["anchor"]).alias("other"))
         return pairs.selectExpr("least(anchor, other) AS a", "greatest(anchor, other) AS b").distinct()
 
-    def compare_anchors(self, pairs: DataFrame) -> DataFrame:
-        """Add ``gap``, the shingles that only one of the two anchors has, and their summed ``sizes``."""
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose bitmaps leave room for a link, with their families' summed ``radii`` and ``largest``."""
+        outlines = materialize(self.families.join(self.sets.selectExpr("set_id AS anchor", "bitmap"), "anchor"))
+        for side in "ab":
+            pairs = pairs.join(outlines.select(F.col("anchor").alias(side), F.struct("*").alias(f"of_{side}")), side)
+        both = pairs.selectExpr(
+            "a",
+            "b",
+            "of_a.radius + of_b.radius AS radii",
+            "of_a.largest + of_b.largest AS largest",
+            "least(size(of_a.bitmap), size(of_b.bitmap)) AS n_words",
+            "explode(array(concat(of_a.bitmap, of_b.bitmap))) AS words",
+        )
+        folded = "aggregate(sequence(at, size(words) - 1, n_words), 0L, (bits, other) -> bits ^ words[other])"
+        differing = F.expr(f"aggregate(sequence(0, n_words - 1), 0L, (total, at) -> total + bit_count({folded}))")
+        return both.where(self._may_hold_link(differing)).drop("n_words", "words")
+
+    def compare_anchors(self, pairs: DataFrame, all_gaps: bool) -> DataFrame:
+        """The pairs that may still hold a link once their anchors are compared, and whether that is one (``links``).
+
+        ``gap`` has the shingles that only one anchor has. Unless ``all_gaps``, it is null where the anchors link.
+        """
         for side in "ab":
             pairs = pairs.join(self.sets.selectExpr(f"set_id AS {side}", f"shingles AS shingles_{side}"), side)
-        sizes = F.size("shingles_a").cast("long") + F.size("shingles_b")
-        return pairs.select("a", "b", _difference("shingles_a", "shingles_b").alias("gap"), sizes.alias("sizes"))
+        compared = with_columns_once(pairs, gap=_difference("shingles_a", "shingles_b"))
+        distance = F.size("gap").cast("long")
+        links = self.test.by_distance(distance, F.size("shingles_a").cast("long") + F.size("shingles_b"))
+        gap = F.col("gap") if all_gaps else F.when(~links, F.col("gap"))
+        return compared.where(self._may_hold_link(distance)).select("a", "b", links.alias("links"), gap.alias("gap"))
+
+    def _may_hold_link(self, distance: Column) -> Column:
+        return self.test.by_distance(distance - F.col("radii"), F.col("largest"))
 
     def derive_links(self, gaps: DataFrame) -> DataFrame:
         """The links between the members of two families, from the gap between their anchors.

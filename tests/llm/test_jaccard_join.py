@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from fleetgauge.llm import jaccard_join
+from fleetgauge.llm import jaccard_join, jobs
 from fleetgauge.llm.jaccard_join import drop_near_copies, similar_groups, similar_pairs
 from tests.llm.support import frame, in_order, numbered, odd_rows, prose, rows_of, words_of
 
@@ -46,6 +46,7 @@ def links(sets: list[frozenset], threshold: Fraction) -> list[tuple[int, int]]:
 @pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (5, "0.8")])
 def test_groups_equal_brute_force(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "_BLOCK_ENTRIES", 2)
+    monkeypatch.setattr(jaccard_join, "_BLOCKS_PER_PART", 2)
     rows = corpus()
     sets, groups = [shingles(row["text"], width) for row in rows], [{at} for at in range(len(rows))]
     for i, j in links(sets, Fraction(threshold)):
@@ -81,3 +82,21 @@ def test_a_large_group_of_near_copies_is_one_family_and_leaves_one_document(spar
 
     kept = drop_near_copies(docs)
     assert kept.schema == docs.schema and rows_of(kept, "doc_id") == [(0,), (600,), (601,)]
+
+
+def test_texts_of_stock_paragraphs_are_ruled_out_before_they_are_compared(spark):
+    draw, stock = random.Random(1), [prose(n, 50) for n in range(40)]
+    docs = frame(spark, numbered(" ".join(draw.sample(stock, 5)) for _ in range(1000)))
+    join = jaccard_join._SetJoin(docs, 4, jaccard_join._Threshold.of(0.85))
+    candidates = join.candidates()
+    assert candidates.count() > 20_000 and join.plausible(candidates).count() < 100
+
+
+def test_the_job_equals_brute_force(spark, small_data):
+    ids, texts = zip(*sorted(rows_of(jobs.read(spark, small_data), "doc_id", "text")))
+    sets, leaders = [shingles(text, 4) for text in texts], list(ids)
+    for i, j in links([frozenset(map(hash, found)) for found in sets], Fraction("0.85")):
+        merged = leaders[i], leaders[j]
+        leaders = [min(merged) if leader in merged else leader for leader in leaders]
+    assert len(set(leaders)) < len(ids) - 50
+    assert rows_of(jobs.group_similar_documents(spark, small_data), "*") == in_order(zip(ids, map(len, sets), leaders))
