@@ -136,9 +136,10 @@ def fit_rates(members: DataFrame, weights: Sequence[float], fitting: Fitting = F
     for a surplus, and ``converged`` is false if the descent was cut off at ``max_steps``.
 
     Each step sums the domains' tokens over all documents, moves every rate against its gradient
-    and projects it back into its range. A domain's squared error is divided by its tokens or its
-    target, whichever is more, and each gradient by the document's tokens, which makes a step of
-    length 1 safe. Rates start in proportion to the chance of being in any weighted domain.
+    and projects it back into its range. A domain's squared error is divided by the tokens that it
+    has, or that it would need to reach its target if those are more, and each gradient by the document's
+    tokens. That makes a step of length 1 safe. Rates start in proportion to the chance of being in any
+    weighted domain.
     """
     posteriors = [F.col("posteriors")[k] for k in range(len(weights))]
 
@@ -153,7 +154,7 @@ def fit_rates(members: DataFrame, weights: Sequence[float], fitting: Fitting = F
     budget = sum(masses) if fitting.budget is None else fitting.budget
     if fitting.exact_shares:
         budget = min(budget, *(_HEADROOM * fitting.max_rate * m / share for m, share in zip(masses, shares) if share))
-    scales = [max(mass, share * budget, 1.0) for mass, share in zip(masses, shares)]
+    scales = [max(mass, share * budget / max(fitting.max_rate, 1), 1) for mass, share in zip(masses, shares)]
 
     rated = members.withColumn("rate", projected(sum(posteriors) * (budget / sum(masses) if any(masses) else 1.0)))
     missing = [math.inf] * len(shares)

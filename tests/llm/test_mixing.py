@@ -32,7 +32,7 @@ def soft_members(spark, n: int):
 
 def best_totals(matrix: np.ndarray, targets: np.ndarray, max_rate: float) -> np.ndarray:
     """The exact optimum: try every rate at either bound or free, and solve for the free ones."""
-    scale, reachable = np.maximum(matrix.sum(axis=1), targets) ** -0.5, []
+    scale, reachable = np.maximum(matrix.sum(axis=1), targets / max_rate) ** -0.5, []
     for choice in itertools.product((0.0, max_rate, np.nan), repeat=matrix.shape[1]):
         free, rates = np.isnan(choice), np.nan_to_num(choice)
         rates[free] = np.linalg.lstsq(scale[:, None] * matrix[:, free], scale * (targets - matrix @ rates))[0]
