@@ -39,7 +39,8 @@ def find_copies(docs: DataFrame, bucket_bytes: int = 32 << 20, key_bits: int = 6
 
     Texts are equal if they are identical without their ASCII white space; null counts as empty.
     Of equal texts the longest stays, then the one with the smallest id, a null id coming last.
-    Exactly one row of a group is ``kept``, even if it is repeated. An empty table gives no rows.
+    Exactly one row of a group is ``kept``, even if it is repeated. Texts of any length are compared
+    whole. An empty table gives no rows.
     """
     rows = materialize(_enter(docs, key_bits))
     entries = rows.where("row_id = entry_id").select("entry_id", "key", "body")

@@ -113,7 +113,7 @@ class RuleEnsemble:
         return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def score(self, text: Column) -> Column:
-        """The probability that ``text`` is good. Null counts as empty."""
+        """The probability that ``text`` is good. Null counts as empty, and a long text is measured whole."""
 
         def probability(statistics: Column) -> Column:
             terms = (_rule_holds(rule, statistics).cast("int") * weight for rule, weight in self.weights.items())

@@ -95,8 +95,8 @@ def find_secrets(docs: DataFrame, reach: int = 240) -> DataFrame:
     characters lie between them. The join is by cells of that width, so its work is linear even in
     a text that is full of parts.
 
-    A null or empty text has no spans. Each row is a scope of its own, whatever its id, so repeated
-    rows get equal results. An empty table gives no rows.
+    A null or empty text has no spans, and a long one is scanned whole. Each row is a scope of its own,
+    whatever its id, so repeated rows get equal results. An empty table gives no rows.
     """
     scanned = map_texts(identified(docs), lambda text: (find_parts(text.decode(errors="replace")),), _PARTS)
     rows = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))

@@ -1,16 +1,21 @@
 """The jobs and the pipeline, over folders of tables."""
 
 import hashlib
+import os
+import struct
+import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetgauge.llm import jobs
 from fleetgauge.llm.storage import keeps_only_result, materialize
-from tests.llm.support import CLASHING, DOCUMENTS, document, frame, numbered, odd_rows, prose
+from tests.llm.support import CLASHING, DOCUMENTS, document, frame, in_order, numbered, odd_rows, prose, rows_of
 
 JOBS = [
     jobs.pack_sequences,
@@ -63,6 +68,31 @@ def test_span_reports_count_and_digest_the_base_spans(spark, tmp_path):
     )
 
 
+def test_exact_copies_equal_brute_force(spark, small_data):
+    groups = defaultdict(list)
+    for doc_id, text in rows_of(jobs.read(spark, small_data), "doc_id", "text"):
+        groups[b"".join(text.encode().split())].append((-len(text), doc_id))
+    expected = [
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(body).hexdigest())
+        for body, group in groups.items()
+        for _, doc_id in group
+    ]
+    assert len(groups) < len(expected) and rows_of(jobs.find_exact_copies(spark, small_data), "*") == in_order(expected)
+
+
+def test_the_pipeline_packs_the_ids_of_what_it_keeps(spark, small_data):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    texts = dict(rows_of(jobs.read(spark, small_data), "doc_id", "text"))
+    pieces = corpus_pipeline.run(spark, small_data).collect()
+    kept = {piece.doc_id: texts[piece.doc_id] for piece in pieces}
+    assert len(texts) / 2 < len(kept) == len(set(kept.values())) < 0.85 * len(texts)
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in kept.items()}
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+
+
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     clean = [document(n, prose(n, 100, "w" if n < 80 else "zu"), "en" if n < 80 else "de") for n in range(90)]
     junk = [document(100 + n, prose(100 + n, 100).replace(" ", "### ")) for n in range(40)]

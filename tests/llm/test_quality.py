@@ -1,12 +1,17 @@
+import math
+import re
+import unicodedata
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import quality
 from fleetgauge.llm.jobs import quality_model, read, score_quality
 from fleetgauge.llm.quality import RuleEnsemble
-from tests.llm.support import frame, numbered, odd_rows, prose
+from fleetgauge.llm.text import STOP_WORDS
+from tests.llm.support import frame, numbered, odd_rows, prose, words_of
 
 
 def marks(spark, rows):
@@ -20,6 +25,38 @@ def test_held_out_documents_are_judged_well(spark, small_data):
     assert np.mean([row.predicted == row.quality for row in scored if row.held_out]) > 0.95
 
 
+def statistics_of(text: str) -> dict[str, float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if line]
+    n_chars, n_words, n_lines = (max(len(parts), 1) for parts in (text, words, lines))
+    return {
+        "n_words": len(words),
+        "chars_per_word": len(text) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "symbol_share": len(re.findall("[#*$%&|<>]", text)) / n_chars,
+        "capital_share": sum(unicodedata.category(char) == "Lu" for char in text) / n_chars,
+        "digit_share": len(re.findall("[0-9]", text)) / n_chars,
+        "exclamations_per_word": (text.count("!") + text.count("?")) / n_words,
+        "stop_word_share": sum(word in STOP_WORDS for word in words) / n_words,
+        "stutter_share": sum(a == b for a, b in zip(words, words[1:])) / n_words,
+        "distinct_line_share": len(set(lines)) / n_lines,
+    }
+
+
+def test_the_compiled_scores_equal_the_rules_applied_one_by_one(spark, small_data):
+    docs = read(spark, small_data)
+    model = quality_model(docs, read(spark, small_data, "labels"))
+
+    def score(text: str) -> float:
+        seen = statistics_of(text)
+        held = (w for rule, w in model.weights.items() if all((seen[c.statistic] > c.value) == c.above for c in rule))
+        return 1 / (1 + math.exp(-model.intercept - sum(held)))
+
+    for text, measured in docs.select("text", quality.text_statistics(F.col("text"))).collect():
+        assert measured.asDict() == statistics_of(text)
+    scores = {row.doc_id: row.score for row in score_quality(spark, small_data).collect()}
+    assert scores == pytest.approx({row.doc_id: score(row.text) for row in docs.collect()})
+
+
 def test_what_is_learned_on_short_texts_keeps_long_good_ones(spark, small_data, large_data):
     model = quality_model(read(spark, small_data), read(spark, small_data, "labels"))
     long_good = read(spark, large_data).join(read(spark, large_data, "labels"), "doc_id")

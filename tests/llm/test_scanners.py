@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,6 +92,60 @@ def test_weak_candidates_need_a_complementary_part_near_them_in_their_scope(spar
     assert found_in(spark, find_secrets, list(cases)) == list(cases.values())
 
 
+def test_linking_equals_trying_all_pairs_of_parts(spark):
+    draw = random.Random(2)
+    pieces = ["user=maria", "pwd=hunter2", "host=db.example.com", ACCESS_KEY, OPAQUE, "\n\n", "- " * 50, "- " * 110]
+    texts = [" ".join(draw.choices(pieces, k=n % 20)) for n in range(300)]
+
+    def reported(text: str) -> list[tuple[str, str]]:
+        parts, spans = sorted(find_parts(text), key=lambda part: part[1]), []
+        for kind, start, end, scope in parts:
+            near = {other[0] for other in parts if other[3] == scope and max(other[1] - end, start - other[2]) <= 240}
+            if kind in secret_scan.BASE_KINDS or near & set(secret_scan.COMPLEMENTS[kind]):
+                spans.append((kind, text[start:end]))
+        return spans
+
+    expected = list(map(reported, texts))
+    assert 500 < sum(map(len, expected)) < sum(len(find_parts(text)) for text in texts) - 300
+    assert found_in(spark, find_secrets, texts) == expected
+
+
+def bootstrapped(texts: list[str]) -> dict[int, tuple[float, str]]:
+    """Confidence and kind by instance, from scoring the graph in dictionaries."""
+    seeds, instances = {}, defaultdict(set)
+    for kind, _, _, instance, patterns in (mention for text in texts for mention in personal_data.find_mentions(text)):
+        seeds |= {instance: (1.0, kind)} if kind else {}
+        for pattern in patterns:
+            instances[pattern].add(instance)
+    before, known = {}, seeds
+    while len(known) > len(before):
+        before, known = known, dict(seeds)
+        for members in instances.values():
+            for kind in personal_data.BASE_KINDS:
+                beliefs = [before.get(instance, (0.0, None)) for instance in members]
+                support = sum(confidence for confidence, own in beliefs if own == kind)
+                against = 2 + sum(1 if own else 0.25 for _, own in beliefs if own != kind)
+                if (trust := support / (support + against)) >= 0.7:
+                    known |= {instance: max(known.get(instance, (0.0, "")), (trust, kind)) for instance in members}
+    return known
+
+
+def test_bootstrapping_equals_a_sequential_version_along_a_chain_of_six_contexts(spark):
+    draw, cues = random.Random(3), ["ring", "dial", "page", "buzz", "fax", "telex", "order", "mail"]
+    texts = [f"ring +1 202 555 01{n:02d}\nmail u{n}@example.com" for n in range(99)]
+    for k in range(5):
+        texts += [f"{cues[k]} 55{k}-0{n:03d}\n{cues[k + 1]} 55{k}-0{n:03d}" for n in range(80 - 15 * k)]
+    texts += [f"{draw.choice(cues)} 559-0{n:03d}" for n in range(30)]
+    known = bootstrapped(texts)
+
+    def spans(text: str) -> set[tuple[str, str]]:
+        mentions = [mention for mention in personal_data.find_mentions(text) if mention[3] in known]
+        return {(kind or f"learned_{known[instance][1]}", text[a:b]) for kind, a, b, instance, _ in mentions}
+
+    assert {text.split()[0] for text in texts[-30:] if spans(text)} == set(cues) - {"order"}
+    assert list(map(set, found_in(spark, find_personal_data, texts))) == list(map(spans, texts))
+
+
 def test_patterns_discover_identifiers_over_several_iterations(spark):
     draw = random.Random(1)
     local = [f"555-01{n:02d}" for n in range(12)]
