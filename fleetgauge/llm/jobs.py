@@ -21,7 +21,7 @@ from fleetgauge.llm.mixing import Fitting, plan_mixture
 from fleetgauge.llm.packing import pack_documents
 from fleetgauge.llm.prefix_trie import build_prefix_trie, with_end_digests
 from fleetgauge.llm.quality import RuleEnsemble
-from fleetgauge.llm.sentence_pieces import decode_ids, encode_documents
+from fleetgauge.llm.sentence_pieces import encode_documents
 from fleetgauge.llm.sharding import assign_shards
 from fleetgauge.llm.text import format_spans, spans_of
 from fleetgauge.plans.shaping import with_columns_once
@@ -123,11 +123,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number and hash of each document's SentencePiece ids, and the hash of the text that they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
-    return encode_documents(read(spark, data_dir), path).select(
+    return encode_documents(read(spark, data_dir), path, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

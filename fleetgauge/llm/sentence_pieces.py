@@ -8,7 +8,8 @@ ids wherever it stands, so the corpus needs each distinct chunk segmented only o
    its texts the slot of the chunk that stands there.
 2. The table of chunks is split into shares by hash. Each block asks each share for its chunks, so even
    the most frequent word is sent only once per block. A share segments what it has not seen before.
-3. The answers are joined to their block, and every position takes the ids of its slot.
+3. The answers are joined to their block, and every position takes the ids of its slot. Blocks are
+   stored in buckets, so neither texts nor positions are ever shuffled.
 """
 
 import math
@@ -27,11 +28,12 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_intdigest
 
 from fleetgauge.llm.documents import IDENTITY, SLICE_ROWS, arrow_schema, identified, record_batch, slices
-from fleetgauge.llm.storage import materialize
+from fleetgauge.llm.storage import materialize_in_buckets
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_TEXT_BYTES_PER_SHARE = 16 << 20
+_TEXT_BYTES_PER_TASK = 16 << 20
+_MAX_BUCKETS = 100_000
 # With more shares a request would hold too few chunks to be worth its row.
 _MAX_SHARES = 1 << 14
 # A share that has segmented so many bytes starts afresh, which bounds its memory and changes no result.
@@ -53,10 +55,17 @@ _ENCODED = "doc_id BIGINT, text_hash BIGINT, ids ARRAY<INT>"
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: bool = True, block_bytes: int = 48 << 20
+    docs: DataFrame,
+    model_path: str,
+    add_bos: bool = False,
+    add_eos: bool = True,
+    block_bytes: int = 48 << 20,
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``, with the ``ids`` that the model gives its whole text, without sampling.
 
+    ``round_trip`` adds what the ids are ``decoded`` to, which takes less memory than ``decode_ids`` afterwards.
+
     A null or empty text has only the begin and end ids that are asked for. A text is never cut
     short, however far it overfills its block. Null and repeated ids pass through, repeated
     rows get equal results, and an empty table gives no rows. A model with a piece that spans two
@@ -69,11 +78,24 @@ def encode_documents(
     if -1 in before + after:
         raise ValueError(f"{model_path} lacks the begin or end id that was asked for")
 
-    cut = materialize(cut_into_blocks(docs, model, block_bytes))
-    in_order = F.sort_array(F.collect_list(F.struct("share", "lengths", "ids"))).alias("answers")
-    answers = answer_requests(cut.where("share IS NOT NULL"), model).groupBy("block").agg(in_order)
+    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = max(math.ceil(n_bytes / _TEXT_BYTES_PER_TASK), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    n_shares, n_buckets = min(n_tasks, _MAX_SHARES), min(n_tasks, _MAX_BUCKETS)
+    cut = materialize_in_buckets(cut_into_blocks(docs, model, block_bytes, n_shares), "block", n_buckets)
+    answers = (
+        answer_requests(cut.where("share IS NOT NULL"), model)
+        .repartition(n_buckets, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("share", "lengths", "ids"))).alias("answers"))
+    )
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = SentencePieceProcessor(model_proto=model)
+        for batch in _assemble(batches, before, after):
+            yield batch.append_column("decoded", _decode(decoder, batch["ids"])) if round_trip else batch
+
     blocks = cut.where("share IS NULL").drop("share", "chunks").join(answers, "block", "left")
-    return blocks.mapInArrow(lambda batches: _assemble(batches, before, after), _ENCODED)
+    return blocks.mapInArrow(finish, _ENCODED + ", decoded STRING" * round_trip)
 
 
 def decode_ids(ids: Column | str, model_path: str) -> Column:
@@ -83,9 +105,8 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for rows in (array.slice(at, SLICE_ROWS) for array in arrays for at in range(0, len(array), SLICE_ROWS)):
-            texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in rows)
-            yield pa.array(texts, pa.string())
+        for array in arrays:
+            yield from (_decode(processor, array.slice(at, SLICE_ROWS)) for at in range(0, len(array), SLICE_ROWS))
 
     return decode(ids)
 
@@ -106,11 +127,8 @@ def split_chunks(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.diff(starts.searchsorted(bounds))
 
 
-def cut_into_blocks(docs: DataFrame, model: bytes, block_bytes: int) -> DataFrame:
+def cut_into_blocks(docs: DataFrame, model: bytes, block_bytes: int, n_shares: int) -> DataFrame:
     """One row per block, with a null ``share``, and one per request that the block makes of a share."""
-    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shares = min(max(math.ceil(n_bytes / _TEXT_BYTES_PER_SHARE), 4 * cores), _MAX_SHARES)
     schema = arrow_schema(_CUT)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +177,11 @@ def _read_model(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
+    return pa.array(texts, pa.string())
+
+
 def _require_word_bounds(processor: SentencePieceProcessor) -> None:
     pieces = processor.id_to_piece(list(range(processor.piece_size())))
     spanning = list(filter(re.compile(f"[^{MARKER}]{MARKER}").search, pieces))

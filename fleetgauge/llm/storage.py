@@ -1,11 +1,13 @@
 """Large intermediate results: written to the shared folder, and given up as early as possible."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.filesystem import Location
 from fleetgauge.plans.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,6 +36,18 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for rows that a join on ``key`` with a side of ``n_buckets`` partitions should not move."""
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    path = Location(spark, scratch_folder(spark, "corpus")) / "rows"
+    # Spark knows buckets only through its catalog. The DataFrame keeps them when the entry is gone.
+    try:
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path.uri(), compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Materialize what an operator on ``docs`` returns, and release all that it wrote on the way."""
 

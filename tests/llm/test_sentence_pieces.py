@@ -41,7 +41,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, model_path, library, blo
 
 def test_each_distinct_chunk_is_segmented_once_across_blocks(spark, model_path, library):
     texts, model = [prose(n % 40, 100) for n in range(200)], Path(model_path).read_bytes()
-    requests = cut_into_blocks(frame(spark, numbered(texts), 21), model, 5000).where("share IS NOT NULL")
+    requests = cut_into_blocks(frame(spark, numbered(texts), 21), model, 5000, 7).where("share IS NOT NULL")
     answers = answer_requests(requests, model)
     n_blocks, n_segmented = answers.agg(F.count_distinct("block"), F.sum("n_segmented")).first()
     assert n_blocks > 20
