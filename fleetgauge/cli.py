@@ -216,10 +216,10 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _consume_bounded(spark: SparkSession, arguments: argparse.Namespace, stores: Stores, policy: Policy) -> None:
-    if arguments.single_host or arguments.start == "latest":
-        raise SystemExit("--max-messages works off a folder's backlog, so it cannot start at the topic's end")
     topic, checkpoint = _topic(spark, arguments), arguments.checkpoint
-    consumer = BoundedConsumer(spark, topic, stores, checkpoint, arguments.max_messages, policy)
+    skips_backlog = arguments.single_host or arguments.start == "latest"
+    start = topic.bookmark(f"{checkpoint}/first_start") if skips_backlog else None
+    consumer = BoundedConsumer(spark, topic, stores, checkpoint, arguments.max_messages, policy, start)
     consumer.work_off()
     while arguments.follow:
         time.sleep(arguments.every)

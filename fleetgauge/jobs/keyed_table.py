@@ -26,9 +26,9 @@ def unpivot_cells(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return cells.to_cells(stored).selectExpr("sample_id", "qualifier", *ROW_KEY, "family", _VALUE_HEX)
 
 
-def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ensure_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None) -> DataFrame:
     """Create the keyed table in the catalog from the exported cells unless it exists, and return what it holds."""
-    return _restored_table(spark, data_dir, work_dir).read().selectExpr(*CELL_KEY, _VALUE_HEX)
+    return _restored_table(spark, data_dir, work_dir, name).read().selectExpr(*CELL_KEY, _VALUE_HEX)
 
 
 def upsert_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def _distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "machine_samples").drop("arrival_ts").distinct()
 
 
-def _restored_table(spark: SparkSession, data_dir: str, work_dir: str | None) -> KeyedTable:
-    table = KeyedTable(spark, f"{workspace(spark, work_dir)}/table")
+def _restored_table(spark: SparkSession, data_dir: str, work_dir: str | None, name: str | None = None) -> KeyedTable:
+    table = KeyedTable(spark, f"{workspace(spark, work_dir)}/table", name)
     table.create_if_absent(read_table(spark, data_dir, "stored_cells"))
     return table

@@ -50,16 +50,17 @@ class FolderTopic:
         export = Location(self.spark, self.path)
         return spread(messages, export.size()) if export.is_file() else messages
 
-    def subscribe_from_latest(self, bookmark_path: str, as_of: Column | None = None) -> DataFrame:
-        """Stream only what lies beyond the topic's end at the first call with this ``bookmark_path``.
+    def bookmark(self, path: str, as_of: Column | None = None) -> dict[int, int]:
+        """The topic's end at the first call with this ``path``, or that of the messages before the time ``as_of``."""
+        saved = Table(self.spark, path, "src_partition INT, next_offset BIGINT")
+        if not saved.has("first-start"):
+            backlog = self.read() if as_of is None else self.read().where(F.col("arrival_ts") < as_of)
+            saved.add("first-start", _next_offsets(backlog))
+        return dict(saved.read().collect())
 
-        With ``as_of`` the end is that of the messages which had arrived before that time. The
-        bookmark has one offset per partition and becomes a filter of the scan, which skips the backlog unread.
-        """
-        backlog = self.read() if as_of is None else self.read().where(F.col("arrival_ts") < as_of)
-        bookmark = Table(self.spark, bookmark_path, "src_partition INT, next_offset BIGINT")
-        bookmark.add("first-start", _next_offsets(backlog))
-        return self.subscribe().where(from_offsets(dict(bookmark.read().collect())))
+    def subscribe_from_latest(self, bookmark_path: str, as_of: Column | None = None) -> DataFrame:
+        """Stream only what lies beyond a ``bookmark``. Its offsets filter the scan, which skips the backlog unread."""
+        return self.subscribe().where(from_offsets(self.bookmark(bookmark_path, as_of)))
 
     def create_if_absent(self) -> None:
         self._log().folder.make_folder()

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
+from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
 from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
@@ -64,9 +65,10 @@ class DocumentIndex:
         self._write(label, lambda: self._stage(label, self._with_day(self._documents(samples))))
 
     def append_unseen(self, label: str, samples: DataFrame) -> None:
-        """Append the samples whose messages are not indexed yet, under whichever label."""
-        self._files.recover()
-        self.add(label, self._documents(samples).join(self.read().select("doc_id"), "doc_id", "left_anti"))
+        """Append the samples whose messages are not indexed yet, under whichever label. Only their days are read."""
+        with cached(samples):
+            indexed = self.read_days_of(samples).select("doc_id")
+            self.add(label, self._documents(samples).join(indexed, "doc_id", "left_anti"))
 
     def add(self, label: str, documents: DataFrame) -> None:
         """Add finished documents, which may be of any days."""

@@ -111,7 +111,7 @@ def test_missed_messages_are_replayed(spark, tmp_path, capsys):
     write_file(tmp_path / "topic", "backlog", "topic_messages", [message(0, 0, line(at(0))), message(1, 0, "")])
     write_file(tmp_path, "runs", "consumer_runs", [{"run_id": 1, "started_ts": at(1)}])
     places = [f"--stores={tmp_path}/stores", f"--topic-folder={tmp_path}/topic"]
-    main(["consume", *places, "--start=latest", f"--checkpoint={tmp_path}/progress"])
+    main(["consume", *places, "--start=latest", "--max-messages=9", f"--checkpoint={tmp_path}/progress"])
     main(["replay-missed", *places, f"--runs={tmp_path}/runs.parquet"])
     assert capsys.readouterr().out.splitlines() == ["inserted: 1", "noise: 1"]
 

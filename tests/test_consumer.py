@@ -222,6 +222,18 @@ def test_a_step_shows_its_counts_in_the_progress_and_runs_one_job_beside_its_wri
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(running.runId)) == 4
 
 
+def test_the_settings_of_a_small_step_stay_inside_its_stream(spark, tmp_path, monkeypatch):
+    rig, adaptive = Rig(spark, tmp_path), []
+
+    def note(label, samples):
+        adaptive.extend(session.conf.get("spark.sql.adaptive.enabled") for session in (samples.sparkSession, spark))
+
+    monkeypatch.setattr(rig.stores.table, "upsert", note)
+    rig.deliver(0, named("A", 0))
+    rig.run()
+    assert adaptive == ["false", "true"]
+
+
 def test_a_late_start_reads_no_message_of_the_backlog(spark, tmp_path, settings):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     rig = Rig(spark, tmp_path)
