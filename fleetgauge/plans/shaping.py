@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 128 << 10
+_FITS_ONE_TASK = 32 << 20
 _ROWS_TO_BROADCAST = 200_000
 
 ROWS_WORTH_A_FILE = 10_000
@@ -19,11 +20,22 @@ def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size is None:
-        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = _estimated_size(rows)
     tasks = min(cores, size // _WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` for a write that is split by ``column``: a small value gets one file, and many tasks share a large one.
+
+    Spark would give a small input to one task, which then opens all of its files in turn.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_size(rows) < _FITS_ONE_TASK:
+        return rows.repartition(cores, column)
+    return rows.hint("rebalance", F.col(column))
+
+
 def packed(rows: DataFrame, n_rows: int) -> DataFrame:
     """Cached ``rows`` in no more partitions than their number is worth. Spark does not merge those of a cache."""
     return rows.coalesce(n_rows // ROWS_WORTH_A_FILE + 1)
@@ -42,3 +54,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(fields)))
+
+
+def _estimated_size(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
 from fleetgauge.plans.scratch import cached
-from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE
+from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, gathered_by
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
 from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
 from fleetgauge.stores.overlap import stage_and_publish
@@ -72,7 +72,7 @@ class DocumentIndex:
 
     def add(self, label: str, documents: DataFrame) -> None:
         """Add finished documents, which may be of any days."""
-        self._write(label, lambda: self._stage(label, self._with_day(documents).hint("rebalance", F.col("day"))))
+        self._write(label, lambda: self._stage(label, gathered_by(self._with_day(documents), "day")))
 
     def withdraw(self, label: str, messages: DataFrame, days: Iterable[int], batches: range) -> None:
         """Take the documents of ``messages`` out of the files. All lie in these ``batches`` and days of the epoch."""

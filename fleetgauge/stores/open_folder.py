@@ -8,6 +8,7 @@ moves are noted first, so the next write completes those that a crash interrupte
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from fleetgauge.stores.table import new_label
 
 # In a scan, the name by which the folder knows a row's file.
 FILE = "substring_index(_metadata.file_path, '/', -2)"
+# A write to more partitions than this moves their files side by side.
+_MOVERS = 8
 
 
 class Staged(NamedTuple):
@@ -58,12 +61,8 @@ class OpenFolder:
         return self._writes / f"staging-{new_label()}"
 
     def publish(self, label: str, staged: Staged) -> None:
-        added = {
-            f"{partition}/{name}": f"{partition}/{staged.prefix}{name}"
-            for partition in _visible(staged.location)
-            for name in _visible(staged.location / partition)
-        }
-        moves = {"label": label, "added": added, "replaced": list(staged.replaces)}
+        added = {partition: _visible(staged.location / partition) for partition in _visible(staged.location)}
+        moves = {"label": label, "prefix": staged.prefix, "added": added, "replaced": list(staged.replaces)}
         (staged.location / "_moves").write_text(json.dumps(moves))
         staged.location.move_to(self._pending)
         self._complete(**moves)
@@ -72,14 +71,18 @@ class OpenFolder:
         """The folders of files that were replaced."""
         return [f"{self._writes.path}/{name}" for name in self._writes.names() if name.startswith("replaced-")]
 
-    def _complete(self, label: str, added: dict[str, str], replaced: list[str]) -> None:
-        present = {partition: self.files(partition) for partition in set(map(dirname, [*added, *replaced]))}
-        for source, target in added.items():
-            if not present[dirname(target)]:
-                (self.location / dirname(target)).make_folder()
-            if target not in present[dirname(target)]:
-                (self._pending / source).move_to(self.location / target)
-                present[dirname(target)].add(target)
+    def _complete(self, label: str, prefix: str, added: dict[str, list[str]], replaced: list[str]) -> None:
+        present = {partition: self.files(partition) for partition in {*added, *map(dirname, replaced)}}
+
+        def move_in(partition: str) -> None:
+            (self.location / partition).make_folder()
+            for name in added[partition]:
+                if (file := f"{partition}/{prefix}{name}") not in present[partition]:
+                    (self._pending / f"{partition}/{name}").move_to(self.location / file)
+                    present[partition].add(file)
+
+        with ThreadPoolExecutor(_MOVERS) as movers:
+            list((movers.map if len(added) > _MOVERS else map)(move_in, added))
         for file in replaced:
             if file in present[dirname(file)]:
                 (self._writes / f"replaced-{label}/{dirname(file)}").make_folder()

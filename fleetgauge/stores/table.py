@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import Location
+from fleetgauge.plans.shaping import gathered_by
 from fleetgauge.stores.listing import remembered, when_idle
 from fleetgauge.stores.overlap import stage_and_publish
 
@@ -283,7 +284,7 @@ class DaySplitTable(Table):
         return self._load(paths, recursiveFileLookup="true")
 
     def in_few_files(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", self._day).hint("rebalance", F.col("day"))
+        return gathered_by(rows.withColumn("day", self._day), "day")
 
     def _stage_part(self, rows: DataFrame) -> Location:
         by_day = conform(rows, self.schema).withColumn("day", self._day)

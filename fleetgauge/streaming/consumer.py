@@ -32,6 +32,7 @@ from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
 from fleetgauge.streaming.job import StreamJob, lean_plans
 from fleetgauge.streaming.ledger import BATCH_DAY, BATCHES_PER_DAY, BatchLedger
 
+_LINES_PER_TASK = 250_000
 _STEP = (
     *LINE_COUNTS,
     f"min(if({IS_MALFORMED}, batch_id, NULL)) AS first_bad_batch",
@@ -126,11 +127,17 @@ def _batches(measured: Row) -> range:
     return range(0) if measured.first_batch is None else range(measured.first_batch, measured.last_batch + 1)
 
 
-def _by_day(lines: DataFrame, step: Row | None = None) -> DataFrame:
-    """Lines for a write that makes a file per task and day. Only a large step over several days needs a shuffle."""
-    if step and (step.n_messages < ROWS_WORTH_A_FILE or len(_batches(step)) <= BATCHES_PER_DAY):
+def _by_day(lines: DataFrame, step: Row | None) -> DataFrame:
+    """Stored or cached lines for a write that makes a file per task and day.
+
+    Only a large step over several days needs a shuffle. Its ranges of batches are even, however busy one day was.
+    """
+    if step is None:
+        return lines.repartitionByRange("batch_id", *POSITION)
+    if step.n_messages < ROWS_WORTH_A_FILE or len(_batches(step)) <= BATCHES_PER_DAY:
         return lines
-    return lines.withColumn("day", F.expr(BATCH_DAY)).hint("rebalance", F.col("day"))
+    n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, step.n_messages // _LINES_PER_TASK)
+    return lines.repartitionByRange(n_tasks, "batch_id", *POSITION)
 
 
 class Consumer(StreamJob):
