@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.cells import sortable_row_key
 from fleetgauge.functions.documents import ISO_TIME, document
-from fleetgauge.jobs._inputs import metric_messages, parsed_documents, workspace
+from fleetgauge.jobs._inputs import metrics_topic, parsed_documents, workspace
 from fleetgauge.operators import documents, reconciliation
 from fleetgauge.operators.cells import current_rows, from_rows
-from fleetgauge.operators.parsing import parse_messages
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import METRIC_COLUMNS, POSITION
@@ -28,7 +27,7 @@ def render_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 def append_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append one document per valid message to an existing index, leaving its documents alone."""
     index = _restored_index(spark, data_dir, work_dir)
-    index.append_unseen(new_label(), parse_messages(metric_messages(spark, data_dir)))
+    index.append_unseen(new_label(), metrics_topic(spark, data_dir).read())
     return index.read().selectExpr(
         "if(src_offset IS NULL, doc_id, NULL) AS old_doc_id", *POSITION, "doc_id", "host_id", "doc"
     )

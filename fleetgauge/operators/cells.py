@@ -38,11 +38,15 @@ def from_rows(rows: DataFrame) -> DataFrame:
 
 def to_cells(rows: DataFrame) -> DataFrame:
     """One ``family``, ``qualifier`` and ``cell_value`` for each cell that a row holds."""
+    return _numbered_cells(rows).drop("_place")
+
+
+def _numbered_cells(rows: DataFrame) -> DataFrame:
     others = [column for column in rows.columns if column not in QUALIFIERS]
-    return (
-        rows.unpivot(others, list(QUALIFIERS), "qualifier", "cell_value")
-        .where("cell_value IS NOT NULL")
-        .withColumn("family", F.lit(CELL_FAMILY))
+    cells = rows.select(*others, F.posexplode(F.array(*QUALIFIERS)).alias("_place", "cell_value"))
+    qualifier = F.get(F.lit(list(QUALIFIERS)), "_place").alias("qualifier")
+    return cells.where("cell_value IS NOT NULL").select(
+        *others, qualifier, "cell_value", F.lit(CELL_FAMILY).alias("family"), "_place"
     )
 
 
@@ -52,10 +56,9 @@ def cells_with_origin(rows: DataFrame) -> DataFrame:
     A cell's ``origin`` is kept if no sample wrote it, replaced if it existed before, and else inserted.
     """
     present = " | ".join(f"if(stored.{name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(QUALIFIERS))
-    cells = to_cells(rows.selectExpr(*ROW_KEY, *QUALIFIERS, "is_new", f"{present} AS existed"))
-    bit = F.array_position(F.lit(list(QUALIFIERS)), F.col("qualifier")).cast("int") - 1
-    origin = F.when(~F.col("is_new"), "kept").when(F.getbit("existed", bit) == 1, "replaced").otherwise("inserted")
-    return cells.withColumn("origin", origin).drop("is_new", "existed")
+    cells = _numbered_cells(rows.selectExpr(*ROW_KEY, *QUALIFIERS, "is_new", f"{present} AS existed"))
+    origin = F.expr("if(is_new, if(getbit(existed, _place) = 1, 'replaced', 'inserted'), 'kept')")
+    return cells.withColumn("origin", origin).drop("is_new", "existed", "_place")
 
 
 def holds_metric(columns: Sequence[str] = METRIC_COLUMNS) -> Column:

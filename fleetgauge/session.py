@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The day folders of a store are listed sooner than a job for listing them is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of each expression would dominate a two-second step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A step uses more generated classes than Spark keeps by default, and a class loader per stream would

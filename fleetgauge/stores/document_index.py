@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
-from fleetgauge.plans.scratch import cached
-from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, gathered_by
+from fleetgauge.operators.parsing import parse_messages
+from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, gathered_by, spread
 from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
 from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
 from fleetgauge.stores.overlap import stage_and_publish
@@ -55,20 +55,20 @@ class DocumentIndex:
             return conform(self._spark.range(0), self._schema)
         return self._load([""], recursiveFileLookup="true", pathGlobFilter=f"*_{label}_*" if label else "*")
 
-    def read_days_of(self, samples: DataFrame) -> DataFrame:
-        """The documents of the days on which ``samples`` arrived. This is for the index's writer."""
-        days = self._with_day(samples).selectExpr("unix_date(day)").distinct().collect()
+    def read_days_of(self, messages: DataFrame) -> DataFrame:
+        """The documents of the days on which ``messages`` arrived. This is for the index's writer."""
+        days = self._with_day(messages).selectExpr("unix_date(day)").distinct().collect()
         return self._load(self._files_of(day for (day,) in days))
 
     def append(self, label: str, samples: DataFrame) -> None:
         """Append the samples of a stream step, without a shuffle: each task writes a file for each of its days."""
         self._write(label, lambda: self._stage(label, self._with_day(self._documents(samples))))
 
-    def append_unseen(self, label: str, samples: DataFrame) -> None:
-        """Append the samples whose messages are not indexed yet, under whichever label. Only their days are read."""
-        with cached(samples):
-            indexed = self.read_days_of(samples).select("doc_id")
-            self.add(label, self._documents(samples).join(indexed, "doc_id", "left_anti"))
+    def append_unseen(self, label: str, messages: DataFrame) -> None:
+        """Append the samples of those messages that no write has indexed yet. Only the messages' days are read."""
+        indexed = self.read_days_of(messages).select("doc_id")
+        documents = self._documents(parse_messages(spread(messages)))
+        self.add(label, documents.join(indexed, "doc_id", "left_anti"))
 
     def add(self, label: str, documents: DataFrame) -> None:
         """Add finished documents, which may be of any days."""
