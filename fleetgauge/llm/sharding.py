@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -91,9 +91,10 @@ def _measure(docs: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, int
         .selectExpr("*", f"explode(sequence(first, least(first + {_REPEATS_PER_ROW - 1}, count))) AS repeat")
         .withColumn("lot", F.shiftrightunsigned(F.xxhash64(*IDENTITY, "row_hash", "repeat"), 64 - _ROW_BITS))
     )
-    rows = materialize(numbered.drop("count", "first", "repeat"))
-    spans = (F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in names)
-    n_rows, total, *extents = rows.select(F.count("*"), F.coalesce(F.sum("size"), F.lit(1)), *spans).first()
+    seen, totals = Observation(), (F.count("*").alias("n_rows"), F.coalesce(F.sum("size"), F.lit(1)).alias("total"))
+    spans = (F.array(F.min(name), F.max(name), F.stddev_pop(name)).alias(name) for name in names)
+    rows = materialize(numbered.drop("count", "first", "repeat").observe(seen, *totals, *spans))
+    n_rows, total, *extents = (seen.get[name] for name in ("n_rows", "total", *names))
     keys, scales = [], []
     tie = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS), _ROW_BITS) + F.col("lot")
     for name, (low, high, deviation) in zip(names, extents):
