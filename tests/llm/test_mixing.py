@@ -64,7 +64,9 @@ def test_one_document_of_a_missing_domain_costs_the_others_nothing(spark, small_
         language_mixture(corpus, 1.0).selectExpr(*measures).first() for corpus in (others, one_more)
     )
     assert kept > 0.6 and kept_then == pytest.approx(kept, abs=0.02)
-    assert [lacking, lacking_then] == pytest.approx([LANGUAGE_WEIGHTS["es"]] * 2, abs=0.01)
+    assert lacking_then < lacking == pytest.approx(LANGUAGE_WEIGHTS["es"], abs=1e-6)
+    # What the mix gains is what the scarce domain lacks less.
+    assert kept_then - kept == pytest.approx(lacking - lacking_then, abs=0.002)
 
 
 def test_exact_shares_shrink_the_mix_only_on_request(spark):
