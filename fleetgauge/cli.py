@@ -14,6 +14,7 @@ from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC
 from fleetgauge.session import build_session
 from fleetgauge.sources.growing_logs import follow_log_files
 from fleetgauge.sources.log_files import stream_log_files
+from fleetgauge.sources.rotated_logs import ROTATIONS, follow_rotated_logs
 from fleetgauge.sources.tables import SCHEMAS, stream_files
 from fleetgauge.sources.topic import FolderTopic, KafkaTopic
 from fleetgauge.stores.archive import Archive
@@ -58,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     tail = commands.add_parser("tail", help="ship the lines of logs that are still being written")
     tail.add_argument("--logs", required=True, help="folder in which the collectors write their logs")
     tail.add_argument("--pattern", default="*", help="names of the live logs, as opposed to rotated ones")
+    tail.add_argument("--rotation", choices=ROTATIONS, help="follow each log into the files that it is rotated to")
     tail.add_argument("--audit", required=True, help="folder of the audit log")
     _add_stream_options(tail)
     tail.set_defaults(command=_tail)
@@ -185,7 +187,10 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _tail(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follower = LogFollower(spark, _topic(spark, arguments), arguments.audit, arguments.checkpoint)
-    lines = follow_log_files(spark, arguments.logs, arguments.pattern)
+    if arguments.rotation:
+        lines = follow_rotated_logs(spark, arguments.logs, arguments.pattern, arguments.rotation)
+    else:
+        lines = follow_log_files(spark, arguments.logs, arguments.pattern)
     if arguments.follow:
         _follow([follower.start(lines, arguments.every)])
     else:
