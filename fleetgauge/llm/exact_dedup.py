@@ -6,6 +6,8 @@
    of the key, and the directory doubles when it lacks that bit (Fagin et al., 1979).
 3. Each bucket, a range of keys, becomes one file. Its owner task chains the entries by key and
    compares their bytes, so a hash collision never merges two texts.
+4. No split can part the entries of one very frequent text. Their bucket overflows into several
+   pages, each with an owner of its own, and only each page's distinct texts then meet in one file.
 """
 
 import hashlib
@@ -44,10 +46,11 @@ def find_copies(docs: DataFrame, bucket_bytes: int = 32 << 20, key_bits: int = 6
     """
     rows = materialize(_enter(docs, key_bits))
     entries = rows.where("row_id = entry_id").select("entry_id", "key", "body")
-    resolved = materialize(_resolve(_write_index(entries, bucket_bytes, key_bits)))
+    resolved = _group_entries(entries, bucket_bytes, key_bits)
 
     rank = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "text_hash", "row_id")
-    groups = (
+    # Stored, so that Spark can split a frequent text's entries in the join with their group.
+    groups = materialize(
         rows.join(resolved, "entry_id")
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.min(rank).alias("best"))
@@ -86,6 +89,14 @@ def build_directory(load: np.ndarray, capacity: int) -> np.ndarray:
         local_depths += overfull
 
 
+def count_pages(sizes: np.ndarray, n_entries: np.ndarray, capacity: int) -> np.ndarray:
+    """The pages that each bucket needs.
+
+    Every page passes one copy of a frequent text on. The square root of the entries balances the two steps.
+    """
+    return np.minimum(np.ceil(sizes / capacity), np.sqrt(n_entries)).clip(min=1).astype(np.int64)
+
+
 def _enter(docs: DataFrame, key_bits: int) -> DataFrame:
     """Every row with the ``entry_id`` of its normalised text. A row that is an entry holds ``key`` and ``body``."""
     schema = arrow_schema(_ENTERED)
@@ -107,33 +118,58 @@ def _enter(docs: DataFrame, key_bits: int) -> DataFrame:
     return texts.mapInArrow(enter, _ENTERED)
 
 
-def _write_index(entries: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
-    """Write one file per bucket, and return the files, each whole in a row."""
-    spark = entries.sparkSession
+def _group_entries(entries: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
+    """Each entry with the ``group_id`` that it shares with exactly the entries of equal bytes."""
+    placed, n_pages = _place(entries, bucket_bytes, key_bits)
+    page = F.expr("first_page + pmod(xxhash64(entry_id), n_pages)")
+    within_pages = materialize(_resolve(_write_files(placed, page, int(n_pages.sum()))))
+    if n_pages.max() == 1:
+        return within_pages
+    firsts = placed.where("n_pages > 1").join(within_pages.where("entry_id = group_id"), "entry_id", "semi")
+    across_pages = materialize(_resolve(_write_files(firsts, F.col("overflow"), int((n_pages > 1).sum()))))
+    merges = across_pages.selectExpr("entry_id AS group_id", "group_id AS merged_id")
+    merged = within_pages.join(merges, "group_id", "left")
+    return materialize(merged.selectExpr("entry_id", "coalesce(merged_id, group_id) AS group_id", "text_sha256"))
+
+
+def _place(entries: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[DataFrame, np.ndarray]:
+    """The entries with what the directory says of their bucket, and the number of pages of every bucket.
+
+    That is its ``first_page`` and ``n_pages``, and as ``overflow`` its place among the buckets that have several.
+    """
 
     def prefix(depth: int) -> Column:
         return F.shiftright("key", key_bits - depth)
 
     counted_depth = min(_MAX_DEPTH, key_bits)
-    load = materialize(
-        entries.groupBy(prefix(counted_depth).alias("prefix")).agg(F.sum(F.length("body") + 16).alias("size"))
-    )
+    measures = F.sum(F.length("body") + 16).alias("size"), F.count("*").alias("n_entries")
+    load = materialize(entries.groupBy(prefix(counted_depth).alias("prefix")).agg(*measures))
     n_buckets = math.ceil((load.select(F.sum("size")).first()[0] or 1) / bucket_bytes)
     # A few bits more than even buckets would need leave room for the splits of uneven ones.
     depth = min(counted_depth, n_buckets.bit_length() + 4)
-    counted = load.groupBy(F.shiftright("prefix", counted_depth - depth)).sum("size").toArrow()
-    sizes = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), minlength=1 << depth)
-    buckets = build_directory(sizes, bucket_bytes)
+    counted = load.groupBy(F.shiftright("prefix", counted_depth - depth)).sum("size", "n_entries").toArrow()
+    prefixes, sizes, counts = (column.to_numpy() for column in counted.columns)
+    buckets = build_directory(np.bincount(prefixes, sizes, minlength=1 << depth), bucket_bytes)
+    global_depth = len(buckets).bit_length() - 1
+
+    owners = buckets[prefixes >> (depth - global_depth)]
+    n_pages = count_pages(*(np.bincount(owners, values, buckets[-1] + 1) for values in (sizes, counts)), bucket_bytes)
+    facts = {"first_page": n_pages.cumsum() - n_pages, "n_pages": n_pages, "overflow": (n_pages > 1).cumsum() - 1}
+    directory = pa.table(facts).take(buckets).append_column("slot", pa.array(np.arange(len(buckets))))
+    slots = F.broadcast(entries.sparkSession.createDataFrame(directory))
+    return entries.withColumn("slot", prefix(global_depth)).join(slots, "slot"), n_pages
 
-    directory = spark.createDataFrame(pa.table({"slot": np.arange(len(buckets)), "bucket": buckets.astype(np.int32)}))
-    placed = entries.withColumn("slot", prefix(len(buckets).bit_length() - 1)).join(F.broadcast(directory), "slot")
+
+def _write_files(entries: DataFrame, file: Column, n_files: int) -> DataFrame:
+    """Write each entry into the file of that number, and return the files, each whole in a row."""
+    spark = entries.sparkSession
     path = f"{scratch_folder(spark, 'hash-index')}/buckets"
-    materialize(placed.repartitionById(int(buckets[-1]) + 1, "bucket").select(*entries.columns), path)
+    materialize(entries.repartitionById(n_files, file.cast("int")).select("entry_id", "key", "body"), path)
     return spark.read.load(path, "binaryFile", pathGlobFilter="*.parquet").select("content")
 
 
 def _resolve(bucket_files: DataFrame) -> DataFrame:
-    """Each entry with the ``group_id`` that it shares with exactly the entries of equal bytes."""
+    """Each entry with the first entry of equal bytes in its file, as ``group_id``."""
     schema = arrow_schema(_RESOLVED)
 
     def own_bucket(content: pa.Buffer) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,11 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.llm import exact_dedup
 from fleetgauge.llm.exact_dedup import build_directory, drop_copies, find_copies
 from tests.llm.support import document, frame, in_order, numbered, odd_rows, prose, rows_of, words_of
 
@@ -33,6 +36,22 @@ def test_equal_to_brute_force_with_many_buckets_and_colliding_keys(spark, settin
     assert rows_of(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_force(corpus())
 
 
+def test_no_owner_gets_all_entries_of_a_frequent_text(spark, settings, monkeypatch):
+    """With one row to a batch, every copy is an entry."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = numbered([*["a frequent text"] * 899, "a  frequent  text", *(prose(n, 5) for n in range(100))])
+    entries_per_file, resolve = [], exact_dedup._resolve
+
+    def counting(files):
+        entries_per_file.extend(pq.read_metadata(pa.BufferReader(file.content)).num_rows for file in files.collect())
+        return resolve(files)
+
+    monkeypatch.setattr(exact_dedup, "_resolve", counting)
+    found = find_copies(frame(spark, rows), bucket_bytes=1000)
+    assert rows_of(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_force(rows)
+    assert sum(entries_per_file) > len(rows) and max(entries_per_file) < 90
+
+
 def test_the_kept_rows_come_back_whole_and_once(spark):
     docs = frame(spark, corpus())
     kept = drop_copies(docs)
