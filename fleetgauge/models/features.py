@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +31,13 @@ def window_means(series: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) ->
 def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` as the vector ``features``."""
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
+
+
+def fit_for_scoring(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit a model and drop its training summary.
+
+    The summary holds the session, which Spark cannot send to its tasks once any query has used an ``Observation``.
+    """
+    model = estimator.fit(training)
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return model

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, midnight, shifted, slot_start
-from fleetgauge.models.features import SEED, WINDOW_SECONDS, scaled, window_means, with_features
+from fleetgauge.models.features import SEED, WINDOW_SECONDS, fit_for_scoring, scaled, window_means, with_features
 from fleetgauge.plans.intervals import join_within
 from fleetgauge.plans.scans import with_recent
 from fleetgauge.plans.scratch import pin
@@ -66,7 +66,7 @@ def incident_risk(series: DataFrame, incidents: DataFrame, train_before: date) -
         scored = scored.withColumn("risk", F.lit(0.0))
     else:
         forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=3, seed=SEED)
-        scored = forest.fit(with_features(training, features)).transform(with_features(scored, features))
+        scored = fit_for_scoring(forest, with_features(training, features)).transform(with_features(scored, features))
         scored = scored.withColumn("risk", vector_to_array("probability")[1])
     return scored.selectExpr("host_id", "ts AS window_start", "label = 1 AS is_positive", "risk")
 
@@ -97,7 +97,7 @@ def incident_kinds(series: DataFrame, incidents: DataFrame, train_before: date)
     else:
         kinds = StringIndexer(inputCol="kind", outputCol="label").fit(training)
         forest = RandomForestClassifier(numTrees=60, maxDepth=4, seed=SEED)
-        model = forest.fit(with_features(kinds.transform(training), _SYMPTOMS))
+        model = fit_for_scoring(forest, with_features(kinds.transform(training), _SYMPTOMS))
         names = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
         scored = names.transform(model.transform(with_features(scored, _SYMPTOMS)))
     return scored.selectExpr(

@@ -11,6 +11,7 @@ import pytest
 from fleetgauge.jobs import learning
 from fleetgauge.jobs.expected import complete_sql
 from fleetgauge.models.workloads import cluster_host_minutes
+from fleetgauge.plans.scratch import observed
 from tests.support import assert_same_rows, at, frame, query, records, sample, write_tables
 
 CUTOFF = datetime(2024, 11, 1, tzinfo=UTC)
@@ -68,6 +69,12 @@ def test_incident_kinds_agree_with_the_reports(spark, large_data):
     assert np.mean([row["kind"] == row["predicted_kind"] for row in rows]) >= 0.8
 
 
+@pytest.mark.parametrize("job", [learning.predict_incidents, learning.classify_incident_kind])
+def test_forests_score_in_a_session_that_has_observed_metrics(spark, awkward_data, job):
+    observed(spark.range(1), "count(*) AS n")
+    assert records(job(spark, awkward_data))
+
+
 OBSERVED = {
     "forecast_cpu_load": f"""
         WITH full_minutes AS (
