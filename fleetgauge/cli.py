@@ -5,6 +5,7 @@ import inspect
 import time
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     tail.add_argument("--logs", required=True, help="folder in which the collectors write their logs")
     tail.add_argument("--pattern", default="*", help="names of the live logs, as opposed to rotated ones")
     tail.add_argument("--rotation", choices=ROTATIONS, help="follow each log into the files that it is rotated to")
+    tail.add_argument("--max-bytes", type=int, help="per step, shared evenly among the logs that have new bytes")
     tail.add_argument("--audit", required=True, help="folder of the audit log")
     _add_stream_options(tail)
     tail.set_defaults(command=_tail)
@@ -187,10 +189,8 @@ def _collect(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _tail(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follower = LogFollower(spark, _topic(spark, arguments), arguments.audit, arguments.checkpoint)
-    if arguments.rotation:
-        lines = follow_rotated_logs(spark, arguments.logs, arguments.pattern, arguments.rotation)
-    else:
-        lines = follow_log_files(spark, arguments.logs, arguments.pattern)
+    follow = partial(follow_rotated_logs, rotation=arguments.rotation) if arguments.rotation else follow_log_files
+    lines = follow(spark, arguments.logs, arguments.pattern, max_bytes=arguments.max_bytes)
     if arguments.follow:
         _follow([follower.start(lines, arguments.every)])
     else:
