@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, slot, slot_start
 from fleetgauge.functions.load import total
+from fleetgauge.plans.joins import join_null_safe
+from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scans import with_look_back, with_recent
 from fleetgauge.plans.scratch import pin
+from fleetgauge.plans.shaping import broadcast_if_few
 from fleetgauge.schema import METRIC_COLUMNS
 
 RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -23,6 +26,8 @@ LOAD_AVERAGES = {"load_1": MINUTE, "load_5": 5 * MINUTE, "load_15": 15 * MINUTE}
 _LOAD_PERIOD = 6 * HOUR
 # exp(-746) is zero as a double: nothing older than this many time constants has any effect.
 _VANISHES_AFTER = 746
+# More samples than this in one day of a host are not left to a single task.
+_FLOOD = 4 * DAY
 
 
 def readings(samples: DataFrame, with_unnamed: bool = False, also: Sequence[str] = ()) -> DataFrame:
@@ -37,10 +42,26 @@ def readings(samples: DataFrame, with_unnamed: bool = False, also: Sequence[str]
     )
 
 
+def thin_floods(samples: DataFrame) -> DataFrame:
+    """The samples of named hosts, with the same ``readings`` but a bounded number of rows in each host's day.
+
+    A stuck clock or a storm of resends can put any share of all samples into one such day. Those days
+    are found now, by a pass over two columns. Only they take an extra shuffle, and are reduced before it.
+    """
+    keys, named = ["host_id", "_day"], samples.where("host_id IS NOT NULL")
+    dated = named.withColumn("_day", slot("ts", DAY))
+    floods = dated.groupBy(*keys).count().where(F.col("count") > _FLOOD).select(*keys)
+    if not (n_floods := floods.count()):
+        return named
+    floods = broadcast_if_few(pin(floods), n_floods)
+    calm, flooded = (join_null_safe(dated, floods, keys, how) for how in ("left_anti", "left_semi"))
+    return calm.unionByName(last_row(flooded, ["host_id", "ts"], ["sample_id"])).drop("_day")
+
+
 def readings_by_day(samples: DataFrame) -> DataFrame:
     """``readings`` with their ``day``, in partitions of whole host days. Operators that work by day reuse those."""
     return (
-        _in_days(samples.where("host_id IS NOT NULL"))
+        _in_days(thin_floods(samples))
         .groupBy("host_id", "day", "ts")
         .agg(*(F.expr(f"max_by({column}, sample_id) AS {column}") for column in METRIC_COLUMNS))
     )
@@ -52,7 +73,7 @@ def with_recent_readings(
     """``with_recent`` for a series, or for raw samples, which become ``readings`` without a shuffle of their own."""
     if "sample_id" not in rows.columns:
         return with_recent(rows, seconds, columns)
-    return with_recent(rows.where("host_id IS NOT NULL"), seconds, columns, latest_by="sample_id")
+    return with_recent(thin_floods(rows), seconds, columns, latest_by="sample_id")
 
 
 def _in_days(series: DataFrame) -> DataFrame:
