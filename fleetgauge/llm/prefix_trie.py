@@ -141,11 +141,26 @@ def list_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFr
 
 
 def screen_prefixes(prefixes: DataFrame, sketch_width: int) -> tuple[DataFrame, DataFrame]:
-    """The prefixes below a proven singleton, and the others, of which some are proven themselves (``is_alone``)."""
+    """The prefixes below a proven singleton, and the others, of which some are proven themselves (``is_alone``).
+
+    One proof frees all that follows it, so a sketch that overestimates most digests still spares most of the shuffle.
+    """
     is_singleton = occurs_once(prefixes, "digest", sketch_width)
-    in_tail = (F.col("depth") > 1) & is_singleton("parent")
-    others = prefixes.where(~in_tail).withColumn("is_alone", (F.col("depth") > 0) & is_singleton("digest"))
-    return prefixes.where(in_tail), materialize(others)
+    tested = prefixes.withColumn("is_alone", (F.col("depth") > 0) & is_singleton("digest"))
+    # Where a task's rows begin within a tail, that needs a new proof. Storing the marks settles where this was.
+    marked = materialize(tested.mapInArrow(_mark_tails, f"{_PREFIXES}, is_alone BOOLEAN, in_tail BOOLEAN"))
+    return marked.where("in_tail").select(*prefixes.columns), marked.where("NOT in_tail").drop("in_tail")
+
+
+def _mark_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand each proof down through the following rows, for as long as each is the child of the one before."""
+    proven = None
+    for batch in batches:
+        in_tail = []
+        for conv_id, depth, is_alone in zip(*(batch[name].to_pylist() for name in ("conv_id", "depth", "is_alone"))):
+            in_tail.append(proven == (conv_id, depth - 1))
+            proven = (conv_id, depth) if is_alone or in_tail[-1] else None
+        yield batch.append_column("in_tail", pa.array(in_tail, pa.bool_()))
 
 
 def _meet_members(candidates: DataFrame) -> DataFrame:
