@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--ignore-hosts", action="store_true", help="share row keys and batches among all hosts")
     consume.add_argument("--on-error", choices=("quarantine", "fail_batch", "stop"), default="quarantine")
     consume.add_argument("--lenient", action="store_true", help="accept rolled-over dates and foreign digits")
+    consume.add_argument("--zone", default="UTC", help="whose wall clock the collectors print, like Europe/Berlin")
     consume.add_argument("--no-revise", action="store_true", help="never replace a batch's sample by a late one")
     consume.add_argument(
         "--single-host",
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_store_options(recover)
     recover.add_argument("--topic", default=METRICS_TOPIC)
     recover.add_argument("--ignore-hosts", action="store_true", help="as given to that consumer")
+    recover.add_argument("--zone", default="UTC", help="as given to that consumer")
     recover.set_defaults(command=_recover)
 
     missed = commands.add_parser("replay-missed", help="store the messages that arrived while no consumer was up")
@@ -98,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     missed.add_argument("--topic", default=METRICS_TOPIC)
     missed.add_argument("--runs", required=True, help="Parquet table of the consumer's runs")
     missed.add_argument("--lenient", action="store_true", help="as given to that consumer")
+    missed.add_argument("--zone", default="UTC", help="as given to that consumer")
     missed.set_defaults(command=_replay_missed)
 
     load = commands.add_parser("backfill", help="load a folder of log files into an archive")
@@ -206,7 +209,7 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stores = Stores(table, index, local.quarantine)
     policy = Policy(arguments.keep, not arguments.ignore_hosts, arguments.on_error, arguments.lenient)
     revise = stores.can_withdraw and not arguments.no_revise
-    policy = replace(SINGLE_HOST if arguments.single_host else policy, revise=revise)
+    policy = replace(SINGLE_HOST if arguments.single_host else policy, revise=revise, zone=arguments.zone)
     if arguments.max_messages is not None and arguments.topic_folder:
         _consume_bounded(spark, arguments, stores, policy)
         return
@@ -240,14 +243,14 @@ def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    n_samples = recover_quarantined(_existing_stores(spark, arguments), per_host=not arguments.ignore_hosts)
+    n_samples = recover_quarantined(_existing_stores(spark, arguments), not arguments.ignore_hosts, arguments.zone)
     print(f"samples recovered: {n_samples}")
 
 
 def _replay_missed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     messages = FolderTopic(spark, arguments.topic_folder, arguments.topic).read()
     runs = spark.read.schema(SCHEMAS["consumer_runs"]).parquet(arguments.runs)
-    outcomes = replay_missed(messages, runs, _existing_stores(spark, arguments), arguments.lenient)
+    outcomes = replay_missed(messages, runs, _existing_stores(spark, arguments), arguments.lenient, arguments.zone)
     for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
         print(f"{outcome}: {count}")
 

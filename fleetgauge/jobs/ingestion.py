@@ -95,6 +95,15 @@ def ingest_all_samples(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
+def ingest_local_clocks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, zone: str = "Europe/Berlin"
+) -> DataFrame:
+    """Store the samples of collectors that print a zone's wall clock under UTC, and return each document's time."""
+    messages = metrics_topic(spark, data_dir).subscribe()
+    stores = consume(spark, messages, workspace(spark, work_dir), Policy(zone=zone)).stores
+    return stores.index.read().select(*POSITION, "host_id", "ts")
+
+
 def recover_quarantined_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the topic, then store the quarantined lines that the lenient parser can read.
 

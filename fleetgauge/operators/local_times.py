@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR
+from fleetgauge.functions.clock import DAY, HOUR, MINUTE, slot
+from fleetgauge.operators.parsing import VALID
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.scans import with_look_back
 from fleetgauge.plans.scratch import pin
+from fleetgauge.schema import BATCH_SECONDS
 
 _LINES_PER_BUCKET_BITS = 16
+_FAST_CLOCK = 5 * MINUTE
+# The epoch seconds of the years 1 to 9999.
+_WITHIN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 
 def resolve_local_times(
@@ -27,18 +32,7 @@ def resolve_local_times(
     Only the rows of repeated hours are shuffled.
     """
     name = F.lit(zone) if isinstance(zone, str) else F.coalesce(zone, F.lit("UTC"))
-
-    def offset(instant: Column) -> Column:
-        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant), name)) - instant
-
-    wall = F.unix_seconds("ts")
-    # The offsets of a day before and a day after give the only two instants that a wall clock can mean.
-    readings = samples.withColumns({"_earlier": wall - offset(wall - DAY), "_later": wall - offset(wall + DAY)})
-    earlier_fits, later_fits = (F.col(side) + offset(F.col(side)) == wall for side in ("_earlier", "_later"))
-    near_change = F.col("_earlier") != F.col("_later")
-    first = F.when(near_change & ~earlier_fits & later_fits, F.col("_later")).otherwise(F.col("_earlier"))
-    marks = {"is_ambiguous": near_change & earlier_fits & later_fits, "_night": F.floor((wall + 12 * HOUR) / DAY)}
-    placed = pin(readings.withColumns({"_earlier": first, **marks}))
+    placed = pin(_with_instants(samples, name).withColumn("_night", slot("ts", DAY, shift=12 * HOUR)))
 
     night = [*log, "_night"]
     repeated = placed.where("is_ambiguous")
@@ -58,3 +52,35 @@ def resolve_local_times(
         .withColumn("ts", F.expr("timestamp_seconds(if(line_no >= _turn, _later, _earlier))"))
         .select(*samples.columns, "is_ambiguous")
     )
+
+
+def resolve_by_arrival(lines: DataFrame, zone: str) -> DataFrame:
+    """Read the ``ts`` of classified lines as the wall clock of ``zone`` and make it UTC, each line by itself.
+
+    A stream has no order of lines to go by, but no line arrives before it is printed. A time in a repeated hour
+    therefore takes its later instant if its ``batch_id`` shows that it arrived at most five minutes before that,
+    which allows for a fast clock, and else its earlier one. So a line of the first pass is misplaced only if it
+    is delayed by nearly that whole hour. A time that leaves the years 1 to 9999 makes its line malformed.
+    """
+    if zone == "UTC":
+        return lines
+    is_second_pass = f"is_ambiguous AND batch_id * {BATCH_SECONDS} + {_FAST_CLOCK} >= _later"
+    second = f"if({is_second_pass}, _later, _earlier)"
+    outcome = f"if(outcome = '{VALID}' AND {second} NOT {_WITHIN_CALENDAR}, 'bad_timestamp', outcome)"
+    resolved = {"ts": F.expr(f"timestamp_seconds({second})"), "outcome": F.expr(outcome)}
+    return _with_instants(lines, F.lit(zone)).withColumns(resolved).select(*lines.columns)
+
+
+def _with_instants(samples: DataFrame, zone: Column) -> DataFrame:
+    """Add the epoch second ``_earlier`` that the wall clock ``ts`` means, and if it ``is_ambiguous`` a ``_later``."""
+
+    def offset(instant: Column) -> Column:
+        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant), zone)) - instant
+
+    wall = F.unix_seconds("ts")
+    # The offsets of a day before and a day after give the only two instants that a wall clock can mean.
+    readings = samples.withColumns({"_earlier": wall - offset(wall - DAY), "_later": wall - offset(wall + DAY)})
+    earlier_fits, later_fits = (F.col(side) + offset(F.col(side)) == wall for side in ("_earlier", "_later"))
+    near_change = F.col("_earlier") != F.col("_later")
+    first = F.when(near_change & ~earlier_fits & later_fits, F.col("_later")).otherwise(F.col("_earlier"))
+    return readings.withColumns({"_earlier": first, "is_ambiguous": near_change & earlier_fits & later_fits})

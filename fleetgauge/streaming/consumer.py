@@ -11,6 +11,7 @@ from fleetgauge.functions.cells import row_key
 from fleetgauge.functions.clock import DAY
 from fleetgauge.operators.batching import LINE_COUNTS, assign_batches
 from fleetgauge.operators.dialects import accept_leniently
+from fleetgauge.operators.local_times import resolve_by_arrival
 from fleetgauge.operators.parsing import (
     IS_MALFORMED,
     NOISE,
@@ -62,6 +63,7 @@ class Policy:
     lenient: whether rolled-over dates, suffixed times and digits of any script are accepted.
     revise: whether a line that comes late but lies earlier in its batch replaces the stored one.
         That makes the stores independent of how the stream is cut, but needs stores in folders.
+    zone: whose wall clock the collectors print. The stores hold UTC, so a repeated hour overwrites nothing.
     """
 
     keep: Literal["all", "first"] = "all"
@@ -69,6 +71,7 @@ class Policy:
     on_error: Literal["quarantine", "fail_batch", "stop"] = "quarantine"
     lenient: bool = False
     revise: bool = True
+    zone: str = "UTC"
 
     def __post_init__(self) -> None:
         for name, allowed in {"keep": ("all", "first"), "on_error": ("quarantine", "fail_batch", "stop")}.items():
@@ -80,7 +83,7 @@ class Policy:
     def read_lines(self, messages: DataFrame) -> DataFrame:
         """Each message as a classified line with its batch."""
         lines = classify(to_lines(assign_batches(messages)))
-        return accept_leniently(lines) if self.lenient else lines
+        return resolve_by_arrival(accept_leniently(lines) if self.lenient else lines, self.zone)
 
 
 # For a topic with one host: one sample per batch, read leniently, and a stop at whatever stays malformed.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from fleetgauge.functions.cells import row_key
 from fleetgauge.operators.delivery import missed_by_runs
 from fleetgauge.operators.dialects import accept_leniently
+from fleetgauge.operators.local_times import resolve_by_arrival
 from fleetgauge.operators.parsing import VALID, classify, rejects, valid_samples
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.scratch import pin, scratch_scope
@@ -17,7 +18,7 @@ from fleetgauge.stores.table import new_label
 from fleetgauge.streaming.consumer import Policy, Stores
 
 
-def recover_quarantined(stores: Stores, per_host: bool = True) -> int:
+def recover_quarantined(stores: Stores, per_host: bool = True, zone: str = "UTC") -> int:
     """Store the quarantined lines that the lenient parser can read, and return how many were new.
 
     Each sample keeps its message's position, so the table ends up as if the consumer had accepted
@@ -25,11 +26,14 @@ def recover_quarantined(stores: Stores, per_host: bool = True) -> int:
     makes this safe to run again. The quarantine is left as it is.
     """
     lines = stores.quarantine.read().where("reason IN ('bad_int', 'bad_timestamp')").drop("n_tokens")
+    samples = valid_samples(resolve_by_arrival(accept_leniently(classify(lines)), zone))
     with scratch_scope():
-        return _store_unseen(pin(valid_samples(accept_leniently(classify(lines)))), stores, per_host)
+        return _store_unseen(pin(samples), stores, per_host)
 
 
-def replay_missed(messages: DataFrame, runs: DataFrame, stores: Stores, lenient: bool = False) -> DataFrame:
+def replay_missed(
+    messages: DataFrame, runs: DataFrame, stores: Stores, lenient: bool = False, zone: str = "UTC"
+) -> DataFrame:
     """Store the messages that arrived outside a consumer's ``runs``, every valid one under its own host.
 
     The stores end as if nothing had been missed, so a replayed sample never overwrites a newer one,
@@ -37,7 +41,7 @@ def replay_missed(messages: DataFrame, runs: DataFrame, stores: Stores, lenient:
     read back, and its ``outcome``: noise, why it is malformed, or what it did to the table: stale if
     another line holds its key, replaced if the key existed before, and else inserted.
     """
-    lines = pin(Policy(lenient=lenient).read_lines(missed_by_runs(spread(messages), runs)))
+    lines = pin(Policy(lenient=lenient, zone=zone).read_lines(missed_by_runs(spread(messages), runs)))
     samples = valid_samples(lines)
     keys = pin(samples.select("host_id", row_key("ts").alias("row_key")).distinct())
 

@@ -5,9 +5,12 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
+from fleetgauge.cli import main
 from fleetgauge.operators import local_times
+from fleetgauge.operators.cells import from_rows
 from fleetgauge.stores.loading import backfill, load_local_lines
-from tests.support import line, records
+from fleetgauge.streaming.consumer import Policy, Stores
+from tests.support import frame, line, message, records, write_file
 
 # Clock changes of 2024: both ways and on both sides of UTC, by half an hour, and at midnight.
 CHANGES = [
@@ -54,3 +57,37 @@ def test_a_backfill_keeps_both_passes_of_the_repeated_hour_only_if_it_knows_the_
     archive = backfill(spark, str(tmp_path / "logs"), str(tmp_path / "local"), "Europe/Berlin")
     assert sorted(row["ts"] for row in records(archive.seconds.read())) == instants
     assert backfill(spark, str(tmp_path / "logs"), str(tmp_path / "utc")).seconds.read().count() == 3
+
+
+def local_message(offset: int, instant: datetime, zone: str, delay_minutes: int = 0, suffix: str = "") -> dict:
+    text = line(instant.astimezone(ZoneInfo(zone))) + suffix
+    return message(offset, 0, text) | {"arrival_ts": instant + timedelta(minutes=delay_minutes)}
+
+
+def test_a_consumer_tells_the_passes_of_a_repeated_hour_apart_by_arrival(spark):
+    for zone, change in CHANGES[:-1]:
+        cases = [(change + timedelta(minutes=n), delay) for n in range(-1500, 1500, 5) for delay in (-4, 0, 24)]
+        rows = [local_message(n, instant, zone, delay) for n, (instant, delay) in enumerate(cases)]
+        lines = Policy(zone=zone).read_lines(frame(spark, "topic_messages", rows))
+        assert [row["ts"] for row in records(lines.orderBy("src_offset"))] == [instant for instant, _ in cases]
+
+
+def test_a_local_time_before_the_first_year_of_utc_is_malformed(spark):
+    rows = [message(0, 0, "0 " * 17 + "0001-01-01 00:00:00"), message(1, 0, None), message(2, 0, "")]
+    lines = Policy(zone="Europe/Berlin").read_lines(frame(spark, "topic_messages", rows)).orderBy("src_offset")
+    assert [row.outcome for row in lines.select("outcome").collect()] == ["bad_timestamp", "null_value", "noise"]
+
+
+def test_consumed_recovered_and_replayed_samples_of_a_repeated_hour_keep_their_own_rows(spark, tmp_path):
+    zone, change = CHANGES[0]
+    instants = [change + timedelta(minutes=minutes) for minutes in range(-60, 60, 20)]
+    rows = [local_message(n, instant, zone, suffix="CET" * (n == 3)) for n, instant in enumerate(instants)]
+    write_file(tmp_path / "topic", "seen", "topic_messages", rows[:5])
+    options, topic = [f"--stores={tmp_path}/stores", f"--zone={zone}"], f"--topic-folder={tmp_path}/topic"
+    main(["consume", *options, topic, f"--checkpoint={tmp_path}/progress"])
+    main(["recover", *options])
+    write_file(tmp_path / "topic", "missed", "topic_messages", rows[5:])
+    write_file(tmp_path, "runs", "consumer_runs", [{"run_id": 1, "started_ts": instants[0], "stopped_ts": instants[5]}])
+    main(["replay-missed", *options, topic, f"--runs={tmp_path}/runs.parquet"])
+    stored = from_rows(Stores.in_folder(spark, f"{tmp_path}/stores").table.rows.read())
+    assert sorted(row["ts"] for row in records(stored)) == instants
