@@ -76,3 +76,22 @@ def test_partitions_without_a_start_are_read_whole(spark, starts):
     places = [(partition, offset) for partition in (-(2**31), *range(-3, 5), 2**31 - 1) for offset in range(3)]
     rows = spark.createDataFrame(places, "src_partition INT, src_offset LONG").where(from_offsets(starts)).collect()
     assert list(map(tuple, rows)) == [(p, offset) for p, offset in places if offset >= starts.get(p, 0)]
+
+
+def test_progress_is_written_beside_the_stores_but_shows_only_after_them(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path)
+    rig.deliver(0, named("A", 0), named("B", 1))
+    consumer, order = bounded(rig, 1), []
+
+    def note(target, method: str, event: str) -> None:
+        working = getattr(target, method)
+        monkeypatch.setattr(target, method, lambda *args: order.append(event) or working(*args))
+
+    note(consumer, "_admit", "admitted")
+    note(consumer.progress, "add", "progress begun")
+    note(rig.stores.table.rows._log, "_publish", "table")
+    note(rig.stores.index._files, "publish", "index")
+    note(consumer.progress, "_publish", "progress")
+    consumer.work_off()
+    assert order == ["admitted", "progress begun", "table", "index", "progress"] * 2
+    assert rig.contents() == ("AB", "AB")
