@@ -48,14 +48,20 @@ def thin_floods(samples: DataFrame) -> DataFrame:
     A stuck clock or a storm of resends can put any share of all samples into one such day. Those days
     are found now, by a pass over two columns. Only they take an extra shuffle, and are reduced before it.
     """
+    return _thinned_and_counted(samples)[0]
+
+
+def _thinned_and_counted(samples: DataFrame) -> tuple[DataFrame, int]:
+    """``thin_floods``, and from the same pass the most rows that it can have."""
     keys, named = ["host_id", "_day"], samples.where("host_id IS NOT NULL")
     dated = named.withColumn("_day", slot("ts", DAY))
-    floods = dated.groupBy(*keys).count().where(F.col("count") > _FLOOD).select(*keys)
-    if not (n_floods := floods.count()):
-        return named
-    floods = broadcast_if_few(pin(floods), n_floods)
+    days = dated.groupBy(*keys).agg(F.expr("count(*) AS n"))
+    n_floods, n_rows = days.selectExpr(f"count_if(n > {_FLOOD})", f"coalesce(sum(least(n, {_FLOOD})), 0)").first()
+    if not n_floods:
+        return named, n_rows
+    floods = broadcast_if_few(pin(days.where(f"n > {_FLOOD}").select(*keys)), n_floods)
     calm, flooded = (join_null_safe(dated, floods, keys, how) for how in ("left_anti", "left_semi"))
-    return calm.unionByName(last_row(flooded, ["host_id", "ts"], ["sample_id"])).drop("_day")
+    return calm.unionByName(last_row(flooded, ["host_id", "ts"], ["sample_id"])).drop("_day"), n_rows
 
 
 def readings_by_day(samples: DataFrame) -> DataFrame:
@@ -73,7 +79,8 @@ def with_recent_readings(
     """``with_recent`` for a series, or for raw samples, which become ``readings`` without a shuffle of their own."""
     if "sample_id" not in rows.columns:
         return with_recent(rows, seconds, columns)
-    return with_recent(thin_floods(rows), seconds, columns, latest_by="sample_id")
+    thinned, n_rows = _thinned_and_counted(rows)
+    return with_recent(thinned, seconds, columns, "sample_id", n_rows)
 
 
 def _in_days(series: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, slot
 from fleetgauge.plans.scratch import pin
+from fleetgauge.plans.shaping import in_bounded_tasks
 
 RANGE = "_range"
 
@@ -84,7 +85,11 @@ def with_look_back(
 
 
 def with_recent(
-    series: DataFrame, seconds: int, columns: Callable[[WindowSpec], Mapping[str, Column]], latest_by: str | None = None
+    series: DataFrame,
+    seconds: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    latest_by: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``seconds`` back in each host's series.
 
@@ -93,13 +98,13 @@ def with_recent(
     is ordered by epoch seconds and so supports range frames.
 
     With ``latest_by``, a second may have several rows. The one that is greatest in that column
-    counts, and is picked in the same shuffle.
+    counts, and is picked in the same shuffle, whose tasks are sized by ``n_rows``.
     """
     day = slot("ts", DAY)
     lent = series.withColumn("_day", F.explode(F.sequence(day, slot("ts", DAY, shift=seconds))))
     if latest_by:
         keys = ["host_id", "_day", "ts"]
         latest = (F.max_by(name, latest_by).alias(name) for name in series.columns if name not in keys)
-        lent = lent.repartition("host_id", "_day").groupBy(*keys).agg(*latest)
+        lent = in_bounded_tasks(lent, n_rows, "host_id", "_day").groupBy(*keys).agg(*latest)
     window = Window.partitionBy("host_id", "_day").orderBy(F.unix_seconds("ts"))
     return lent.withColumns(columns(window)).where(F.col("_day") == day).drop("_day")
