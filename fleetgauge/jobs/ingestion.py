@@ -164,7 +164,7 @@ def ingest_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         query.stop()
     consumer.finish_merges()
-    stored = stores.index.read().selectExpr(*POSITION, "true AS is_stored")
+    stored = stores.index.read().selectExpr(*POSITION, "true AS is_stored").hint("merge")
     received = consumer.log.read().join(stored, list(POSITION), "left").fillna({"is_stored": False})
     return _with_is_current(received, stores).select(
         *POSITION, "host_id", "batch_id", "row_key", "trigger_ts", "is_stored", "is_current"

@@ -37,6 +37,7 @@ from tests.support import (
     query,
     records,
     write_file,
+    write_tables,
 )
 
 BATCHES = [
@@ -454,3 +455,10 @@ def test_remote_stores_cannot_revise(spark, tmp_path):
 def test_impossible_policies_are_refused(policy):
     with pytest.raises(ValueError):
         Policy(**policy)
+
+
+def test_the_live_report_does_not_broadcast_the_index(spark, tmp_path):
+    sent = [message(n, n, named("A", n)) for n in range(2)]
+    report = ingest_live_topic(spark, write_tables(tmp_path, topic_messages=sent))
+    assert sorted((row.src_offset, row.is_stored) for row in report.collect()) == [(0, True), (1, False)]
+    assert "SortMergeJoin LeftOuter" in plan_of(report)
