@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from fleetgauge.operators import series
+from fleetgauge.operators import detection, series
 from fleetgauge.schema import METRIC_COLUMNS
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 SIZES = [(1_600_000, 8), (8_000_000, 40)]
+RULE = {"rule_id": 1, "metric": "cpu_user", "direction": "above", "threshold": 98, "min_samples": 2}
 
 
 def archive(spark, n_rows: int):
@@ -26,3 +27,9 @@ def tasks_by_day(plan: str) -> set[int]:
 @pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
 def test_gaps_are_filled_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
     assert tasks_by_day(plan_of(series.fill_short_gaps(archive(spark, n_rows)))) == {n_tasks}
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
+def test_rules_are_applied_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
+    rules, hosts = frame(spark, "alert_rules", [RULE]), frame(spark, "hosts", [{"host_id": 1}])
+    assert tasks_by_day(plan_of(detection.alert_episodes(archive(spark, n_rows), rules, hosts))) == {n_tasks}
