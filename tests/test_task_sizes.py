@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetgauge.operators import detection, series
+from fleetgauge.plans import shaping
 from fleetgauge.schema import METRIC_COLUMNS
 from tests.support import frame, plan_of
 
@@ -33,3 +34,13 @@ def test_gaps_are_filled_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
 def test_rules_are_applied_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
     rules, hosts = frame(spark, "alert_rules", [RULE]), frame(spark, "hosts", [{"host_id": 1}])
     assert tasks_by_day(plan_of(detection.alert_episodes(archive(spark, n_rows), rules, hosts))) == {n_tasks}
+
+
+def test_rules_are_backtested_in_tasks_of_bounded_size(spark, monkeypatch):
+    plans, pin = [], detection.pin
+    monkeypatch.setattr(shaping, "_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(detection, "pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))
+    rules, hosts = frame(spark, "alert_rules", [RULE]), frame(spark, "hosts", [{"host_id": 1}])
+    (judged,) = detection.backtest_rules(archive(spark, 12_000), rules, hosts, frame(spark, "incidents", [])).collect()
+    assert tasks_by_day(plans[0]) == {12}
+    assert (judged.n_firings, judged.n_false) == (5, 5)
