@@ -245,6 +245,7 @@ def collect_to_stores(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def _with_is_current(samples: DataFrame, stores: Stores) -> DataFrame:
     """Add ``row_key``, and whether the table's cells under it come from this message."""
-    shown = stores.table.rows.read().selectExpr(*POSITION, "true AS is_current")
+    # Spark takes the unread cells for nearly all of the table's bytes, and would broadcast millions of positions.
+    shown = stores.table.rows.read().selectExpr(*POSITION, "true AS is_current").hint("merge")
     keyed = samples.withColumn("row_key", row_key("ts"))
     return keyed.join(shown, list(POSITION), "left").fillna({"is_current": False})
