@@ -13,14 +13,14 @@ from fleetgauge.plans.shaping import spread
 from fleetgauge.schema import METRIC_COLUMNS, POSITION
 from fleetgauge.sources.tables import SCHEMAS, read_table
 from fleetgauge.stores.document_index import DocumentIndex
-from fleetgauge.stores.table import Table, new_label
+from fleetgauge.stores.table import GZIPPED, Table, new_label
 
 
 def render_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the sample archive as JSON lines, each holding one document in the index's format."""
+    """Export the sample archive as gzipped JSON lines, each holding one document in the index's format."""
     samples = read_table(spark, data_dir, "machine_samples").drop("arrival_ts").distinct()
     schema = "sample_id BIGINT, host_id BIGINT, doc STRING"
-    export = Table(spark, f"{workspace(spark, work_dir)}/documents", schema, file_format="json")
+    export = Table(spark, f"{workspace(spark, work_dir)}/documents", schema, file_format="json", write_options=GZIPPED)
     return export.refresh(samples.withColumn("doc", document()))
 
 
@@ -47,7 +47,7 @@ def reindex_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
         quarantine.refresh(parsed.where("status <> 'complete'"))
         kept = documents.latest_per_second(parsed.where("status = 'complete'"))
         renewed = kept.withColumnsRenamed({"doc_id": "source_doc_id", "n_documents": "n_merged"})
-        index = Table(spark, f"{work}/reindexed", schema, file_format="json")
+        index = Table(spark, f"{work}/reindexed", schema, file_format="json", write_options=GZIPPED)
         return index.refresh(renewed.withColumn("doc", document(ISO_TIME)))
 
 
