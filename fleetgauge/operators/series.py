@@ -16,7 +16,7 @@ from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scans import with_look_back, with_recent
 from fleetgauge.plans.scratch import pin
-from fleetgauge.plans.shaping import broadcast_if_few
+from fleetgauge.plans.shaping import broadcast_if_few, in_bounded_tasks
 from fleetgauge.schema import METRIC_COLUMNS
 
 RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -67,7 +67,7 @@ def _thinned_and_counted(samples: DataFrame) -> tuple[DataFrame, int]:
 def readings_by_day(samples: DataFrame) -> DataFrame:
     """``readings`` with their ``day``, in partitions of whole host days. Operators that work by day reuse those."""
     return (
-        _in_days(thin_floods(samples))
+        _in_days(*_thinned_and_counted(samples))
         .groupBy("host_id", "day", "ts")
         .agg(*(F.expr(f"max_by({column}, sample_id) AS {column}") for column in METRIC_COLUMNS))
     )
@@ -83,10 +83,10 @@ def with_recent_readings(
     return with_recent(thinned, seconds, columns, "sample_id", n_rows)
 
 
-def _in_days(series: DataFrame) -> DataFrame:
+def _in_days(series: DataFrame, n_rows: int | None = None) -> DataFrame:
     if "day" in series.columns:
         return series
-    return series.withColumn("day", slot("ts", DAY)).repartition("host_id", "day")
+    return in_bounded_tasks(series.withColumn("day", slot("ts", DAY)), n_rows, "host_id", "day")
 
 
 def sampling_gaps(series: DataFrame) -> DataFrame:

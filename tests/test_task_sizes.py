@@ -44,3 +44,8 @@ def test_rules_are_backtested_in_tasks_of_bounded_size(spark, monkeypatch):
     (judged,) = detection.backtest_rules(archive(spark, 12_000), rules, hosts, frame(spark, "incidents", [])).collect()
     assert tasks_by_day(plans[0]) == {12}
     assert (judged.n_firings, judged.n_false) == (5, 5)
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
+def test_rollups_are_made_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
+    assert tasks_by_day(plan_of(series.rollup(series.readings_by_day(archive(spark, n_rows))))) == {n_tasks}
