@@ -49,3 +49,8 @@ def test_rules_are_backtested_in_tasks_of_bounded_size(spark, monkeypatch):
 @pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
 def test_rollups_are_made_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
     assert tasks_by_day(plan_of(series.rollup(series.readings_by_day(archive(spark, n_rows))))) == {n_tasks}
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
+def test_series_are_thinned_for_charts_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
+    assert tasks_by_day(plan_of(series.downsample(series.readings_by_day(archive(spark, n_rows))))) == {n_tasks}
