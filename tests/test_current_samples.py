@@ -12,3 +12,10 @@ def test_lenient_ingestion_does_not_broadcast_the_table(spark, tmp_path):
     current = sorted((row.keep_mode, row.src_offset) for row in documents.collect() if row.is_current)
     assert current == [("all", 1), ("all", 2), ("first", 1)]
     assert "Broadcast" not in plan_of(documents)
+
+
+def test_recovery_does_not_broadcast_the_table(spark, tmp_path):
+    recovered = ingestion.recover_quarantined_lines(spark, write_tables(tmp_path, topic_messages=MESSAGES))
+    assert [(row.src_offset, row.is_current) for row in recovered.collect()] == [(1, True)]
+    plan = plan_of(recovered)
+    assert "SortMergeJoin LeftOuter" in plan and "BroadcastHashJoin LeftOuter" not in plan
