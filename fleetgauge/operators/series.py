@@ -37,8 +37,11 @@ def readings(samples: DataFrame, with_unnamed: bool = False, also: Sequence[str]
     that the caller does not use are neither read nor shuffled.
     """
     named = samples if with_unnamed else samples.where("host_id IS NOT NULL")
+    if also:
+        # Whole rows are wanted. As aggregates, each column would take its own ``sample_id`` through the shuffle.
+        return last_row(named, ["host_id", "ts"], ["sample_id"]).select("host_id", "ts", *also, *METRIC_COLUMNS)
     return named.groupBy("host_id", "ts").agg(
-        *(F.expr(f"max_by({column}, sample_id) AS {column}") for column in (*also, *METRIC_COLUMNS))
+        *(F.expr(f"max_by({column}, sample_id) AS {column}") for column in METRIC_COLUMNS)
     )
 
 

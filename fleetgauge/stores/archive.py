@@ -48,13 +48,13 @@ class Archive:
         ranking = ", ".join(f"{column} {kind}" for column, kind in precedence.items())
         schema = f"host_id BIGINT, ts TIMESTAMP, {ranking}, {METRICS_DDL}, sample_date DATE"
         self.precedence = tuple(precedence)
-        self.seconds = DayTable(spark, f"{path}/seconds", schema)
+        self.seconds = DayTable(spark, f"{path}/seconds", schema, write_options={"compression": "zstd"})
         self.minutes = Table(spark, f"{path}/minutes", _SUMMARY_SCHEMA, fold=_add_up)
 
     def create_if_absent(self, samples: DataFrame) -> None:
         """Start the archive from samples with distinct keys. An existing one is left as it is."""
         if not self.seconds.folder.exists() or not (self.seconds.day_folders() or self.minutes.parts()):
-            self.seconds.replace_days(samples.withColumn("sample_date", utc_date("ts")))
+            self.seconds.replace_days(samples.withColumn("sample_date", utc_date("ts")), KEY)
 
     def merge(self, samples: DataFrame) -> DataFrame:
         """Merge samples with distinct keys, rewriting only the days on which something changes.
@@ -65,7 +65,7 @@ class Archive:
             samples.select(*KEY, *self.precedence, *METRIC_COLUMNS).withColumn("sample_date", utc_date("ts"))
         )
         if not self.seconds.day_folders() and not self.minutes.parts():
-            self.seconds.replace_days(incoming)
+            self.seconds.replace_days(incoming, KEY)
             return incoming.select(*KEY, F.lit("inserted").alias("merge_action"))
 
         rank = F.struct(*self.precedence)
@@ -79,9 +79,7 @@ class Archive:
         winners = judged.where("merge_action <> 'stale'").drop("merge_action")
         changed_days = _days_of(winners)
         if changed_days:
-            replaced = judged.where("merge_action = 'updated'").select(*KEY)
-            kept = join_null_safe(self.seconds.read(changed_days), replaced, KEY, "left_anti")
-            self.seconds.replace_days(kept.unionByName(winners))
+            self.seconds.update_days(changed_days, winners, KEY, self.precedence)
         return judged.select(*KEY, "merge_action")
 
     def expire(self, before: date) -> None:

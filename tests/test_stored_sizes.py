@@ -3,8 +3,9 @@
 import gzip
 import json
 
-from fleetgauge.jobs import document_index
-from tests.support import at, sample, write_tables
+from fleetgauge.jobs import archive, document_index
+from fleetgauge.stores.table import DayTable
+from tests.support import at, line, message, plan_of, sample, write_tables
 
 
 def gzipped_entries(folder) -> list[dict]:
@@ -22,3 +23,16 @@ def test_the_export_is_gzipped_json_lines(spark, tmp_path):
     entries = gzipped_entries(tmp_path / "work")
     assert sorted(json.loads(entry["doc"])["freeMemory"] for entry in entries) == [7919 * n for n in range(200)]
     assert sorted(entry["doc"] for entry in entries) == sorted(row.doc for row in exported)
+
+
+def test_a_merge_shuffles_the_stored_days_once_and_as_plain_rows(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, stage = [], DayTable._stage
+    monkeypatch.setattr(DayTable, "_stage", lambda *args: plans.append(plan_of(args[1])) or stage(*args))
+    stored = [sample(n, None, at(n % 3), mem_free=n) for n in range(6)]
+    sent = [message(n, 1, line(at(n), mem_free=10 + n), host_id=None) for n in (0, 1, 70)]
+    merged = archive.merge_into_archive(spark, write_tables(tmp_path, machine_samples=stored, topic_messages=sent))
+    outcomes = sorted((row.mem_free, row.merge_action) for row in merged.collect())
+    assert outcomes == [(4, "stale"), (5, "untouched"), (10, "updated"), (80, "inserted")]
+    created, rewritten = plans
+    assert "max_by" not in created and rewritten.count(") Exchange") == 1
