@@ -78,6 +78,6 @@ def repair_index_from_table(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _restored_index(spark: SparkSession, data_dir: str, work_dir: str | None) -> DocumentIndex:
-    index = DocumentIndex(spark, f"{workspace(spark, work_dir)}/index")
+    index = DocumentIndex(spark, f"{workspace(spark, work_dir)}/index", gzipped=True)
     index.add("restored", read_table(spark, data_dir, "indexed_docs"))
     return index

@@ -1,4 +1,4 @@
-"""The document index: plain JSON lines in one folder per day of arrival.
+"""The document index: JSON lines, plain or gzipped, in one folder per day of arrival.
 
 A file's name begins with the first and last batch that its write held. A document is withdrawn by
 rewriting the file that holds it, which those ranges find without opening the rest of its day.
@@ -16,10 +16,10 @@ from fleetgauge.functions.clock import DAY
 from fleetgauge.functions.documents import DISPLAY_TIME, document, document_id
 from fleetgauge.operators.parsing import parse_messages
 from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, gathered_by, spread
-from fleetgauge.schema import BATCH_SECONDS, METRICS_TOPIC, POSITION
+from fleetgauge.schema import BATCH_SECONDS, METRICS_DDL, METRICS_TOPIC, POSITION
 from fleetgauge.stores.open_folder import FILE, OpenFolder, Staged
 from fleetgauge.stores.overlap import stage_and_publish
-from fleetgauge.stores.table import FORMAT_OPTIONS, conform
+from fleetgauge.stores.table import FORMAT_OPTIONS, GZIPPED, conform
 
 # A document's text is stored as a string, so that even a broken one is kept exactly. The other
 # fields say where it came from, as far as that is known.
@@ -38,13 +38,23 @@ _SMALL_FILES = 64
 class DocumentIndex:
     """One document per sample, created on first use. Equal samples stay separate documents.
 
-    Every write has a label, and repeating a label changes nothing.
+    Every write has a label, and repeating a label changes nothing. ``gzipped`` says how new files are written;
+    both kinds are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str = METRICS_TOPIC, time_format: str = DISPLAY_TIME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        topic: str = METRICS_TOPIC,
+        time_format: str = DISPLAY_TIME,
+        gzipped: bool = False,
+    ):
         self._spark = spark
         self._files = OpenFolder(spark, path)
         self._schema = StructType.fromDDL(_SCHEMA)
+        self._with_metrics = StructType.fromDDL(f"{_SCHEMA}, {METRICS_DDL}")
+        self._write_options = {**FORMAT_OPTIONS["json"], **(GZIPPED if gzipped else {})}
         self._topic = topic
         self._time_format = time_format
         self.folder = self._files.location
@@ -62,13 +72,13 @@ class DocumentIndex:
 
     def append(self, label: str, samples: DataFrame) -> None:
         """Append the samples of a stream step, without a shuffle: each task writes a file for each of its days."""
-        self._write(label, lambda: self._stage(label, self._with_day(self._documents(samples))))
+        self._write(label, lambda: self._stage(label, self._rendered(self._filed(samples))))
 
     def append_unseen(self, label: str, messages: DataFrame) -> None:
         """Append the samples of those messages that no write has indexed yet. Only the messages' days are read."""
         indexed = self.read_days_of(messages).select("doc_id")
-        documents = self._documents(parse_messages(spread(messages)))
-        self.add(label, documents.join(indexed, "doc_id", "left_anti"))
+        unseen = self._filed(parse_messages(spread(messages))).join(indexed, "doc_id", "left_anti")
+        self._write(label, lambda: self._stage(label, self._rendered(gathered_by(unseen.drop("doc_id"), "day"))))
 
     def add(self, label: str, documents: DataFrame) -> None:
         """Add finished documents, which may be of any days."""
@@ -109,7 +119,7 @@ class DocumentIndex:
     def _stage(self, label: str, documents: DataFrame, replaces: Sequence[str] = (), kind: str | None = None) -> Staged:
         staging, seen = self._files.new_staging(), Observation()
         extent = map(F.expr, ("count(*) AS n", "min(batch_id) AS low", "max(batch_id) AS high"))
-        documents.observe(seen, *extent).write.options(**FORMAT_OPTIONS["json"]).partitionBy("day").json(staging.path)
+        documents.observe(seen, *extent).write.options(**self._write_options).partitionBy("day").json(staging.path)
         n_documents, low, high = (seen.get.get(name) or 0 for name in ("n", "low", "high"))
         kind = kind or ("small" if n_documents < ROWS_WORTH_A_FILE else "large")
         return Staged(staging, f"{low}_{high}_{kind}_{label}_", replaces)
@@ -126,8 +136,13 @@ class DocumentIndex:
     def _with_day(self, documents: DataFrame) -> DataFrame:
         return conform(documents, self._schema).selectExpr("*", _DAY)
 
-    def _documents(self, samples: DataFrame) -> DataFrame:
-        return samples.withColumns({"doc_id": document_id(self._topic), "doc": document(self._time_format)})
+    def _filed(self, samples: DataFrame) -> DataFrame:
+        """Samples with their document's id and day. They are shuffled and sorted like this, without the long text."""
+        return conform(samples, self._with_metrics).withColumn("doc_id", document_id(self._topic)).selectExpr("*", _DAY)
+
+    def _rendered(self, filed: DataFrame) -> DataFrame:
+        texts = {"doc_id": document_id(self._topic), "doc": document(self._time_format)}
+        return filed.sortWithinPartitions("day").withColumns(texts).select(*self._schema.names, "day")
 
 
 def _may_hold(file: str, batches: range) -> bool:

@@ -4,6 +4,7 @@ import gzip
 import json
 
 from fleetgauge.jobs import archive, document_index
+from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.table import DayTable
 from tests.support import at, line, message, plan_of, sample, write_tables
 
@@ -36,3 +37,17 @@ def test_a_merge_shuffles_the_stored_days_once_and_as_plain_rows(spark, tmp_path
     assert outcomes == [(4, "stale"), (5, "untouched"), (10, "updated"), (80, "inserted")]
     created, rewritten = plans
     assert "max_by" not in created and rewritten.count(") Exchange") == 1
+
+
+def test_appended_documents_are_rendered_after_their_shuffles_and_gzipped(spark, tmp_path, monkeypatch):
+    plans, stage = [], DocumentIndex._stage
+    monkeypatch.setattr(DocumentIndex, "_stage", lambda *args: plans.append(plan_of(args[2])) or stage(*args))
+    old = [{"doc_id": "old", "indexed_ts": at(0), "doc": "{broken on purpose"}]
+    sent = [message(n, n, line(at(n), mem_free=n)) for n in range(200)]
+    data = write_tables(tmp_path / "data", indexed_docs=old, topic_messages=sent)
+    for _ in range(2):
+        index = document_index.append_documents(spark, data, str(tmp_path / "work")).collect()
+        entries = gzipped_entries(tmp_path / "work/index")
+        assert len({entry["doc_id"] for entry in entries}) == len(entries) == 201
+        assert sorted(entry["doc"] for entry in entries) == sorted(row.doc for row in index)
+    assert plans[1].rindex(") Exchange") < plans[1].index("processesWaitingForRunTime")
