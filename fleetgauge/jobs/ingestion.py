@@ -196,7 +196,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = workspace(spark, None)
     stores = Stores.in_folder(spark, work)
-    index = _UnreachableIndex(spark, stores.index.folder.path)
+    index = _UnreachableIndex(spark, stores.index.folder.path, gzipped=True)
     for step, messages in enumerate(replay(metrics_topic(spark, data_dir), min_steps=3)):
         index.is_down = step > 0 and not index.was_hit
         drilled = Consumer(spark, Stores(stores.table, index, stores.quarantine), f"{work}/consumer")

@@ -105,10 +105,13 @@ class Stores:
         table_name: str | None = None,
         index_folder: str | None = None,
     ) -> "Stores":
-        """All three below ``path``. For other tools, the table can have a name and the index a folder elsewhere."""
+        """All three below ``path``. For other tools, the table can have a name and the index a folder elsewhere.
+
+        There the index is plain text, which any tool can read. Below ``path`` it is gzipped.
+        """
         return cls(
             KeyedTable(spark, f"{path}/table", table_name),
-            DocumentIndex(spark, index_folder or f"{path}/index", topic),
+            DocumentIndex(spark, index_folder or f"{path}/index", topic, gzipped=not index_folder),
             Quarantine(spark, f"{path}/quarantine"),
         )
 

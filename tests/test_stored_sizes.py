@@ -3,7 +3,7 @@
 import gzip
 import json
 
-from fleetgauge.jobs import archive, document_index
+from fleetgauge.jobs import archive, document_index, ingestion
 from fleetgauge.stores.document_index import DocumentIndex
 from fleetgauge.stores.table import DayTable
 from tests.support import at, line, message, plan_of, sample, write_tables
@@ -51,3 +51,10 @@ def test_appended_documents_are_rendered_after_their_shuffles_and_gzipped(spark,
         assert len({entry["doc_id"] for entry in entries}) == len(entries) == 201
         assert sorted(entry["doc"] for entry in entries) == sorted(row.doc for row in index)
     assert plans[1].rindex(") Exchange") < plans[1].index("processesWaitingForRunTime")
+
+
+def test_the_index_of_a_resumed_consumer_is_gzipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "workspace", lambda *_: str(tmp_path / "work"))
+    data = write_tables(tmp_path / "data", topic_messages=[message(n, n, line(at(n))) for n in range(300)])
+    assert {row.n_cells for row in ingestion.ingest_resume_after_stop(spark, data).collect()} == {17}
+    assert sorted(entry["src_offset"] for entry in gzipped_entries(tmp_path / "work/index")) == list(range(300))
