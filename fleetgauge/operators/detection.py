@@ -12,14 +12,18 @@ from fleetgauge.operators.fleet import with_inventory
 from fleetgauge.operators.series import with_recent_readings
 from fleetgauge.plans.intervals import join_within
 from fleetgauge.plans.joins import join_null_safe
-from fleetgauge.plans.scans import with_earlier
+from fleetgauge.plans.scans import WINDOW_DAY, with_earlier
 from fleetgauge.plans.scratch import pin
-from fleetgauge.plans.spans import merge_spans
+from fleetgauge.plans.shaping import broadcast_if_few
+from fleetgauge.plans.spans import far_from_midnight, merge_across_days, merge_spans, merge_within_days
 from fleetgauge.schema import CPU_COLUMNS, METRIC_COLUMNS
 
 # A host that stays silent for longer than this starts a new run.
 RUN_GAP_SECONDS = MINUTE
 
+_EPISODE_KEY = ("rule_id", "host_id")
+_EPISODE_LENGTH = {"n_samples": "sum", "min_samples": "max"}
+
 
 def implausible_samples(samples: DataFrame, hosts: DataFrame) -> DataFrame:
     """One row for each sample and range check that it fails, with the value that was observed."""
@@ -106,22 +110,32 @@ def _breaches(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pause:
     Each reading covers the seconds since the one before it, provided that is at most ``max_pause``
     ago. The covers of two breaches touch exactly when no other reading and no longer pause lies
     between them, so only breaches have to be merged, and the rules are applied in a single pass.
+
+    The breaches of a host's ``day`` stay in the task that holds its readings.
     """
-    watched = sorted(row.metric for row in rules.select("metric").distinct().collect()) or METRIC_COLUMNS[:1]
-    covers = with_recent_readings(series, max_pause, lambda window: {"before": F.lag("ts").over(window)}).selectExpr(
+    n_rules = dict(rules.groupBy("metric").count().collect())
+    watched = sorted(n_rules) or list(METRIC_COLUMNS[:1])
+    placed = rules.withColumn("place", F.array_position(F.lit(watched), F.col("metric")).cast("int") - 1)
+    # Joined by host alone, an inventory too large to broadcast would draw a host's whole history into one task.
+    roles = with_inventory(series.select("host_id", slot("ts", DAY).alias("day")).distinct(), hosts, "host_role")
+    covers = with_recent_readings(
+        series, max_pause, lambda window: {"before": F.lag("ts").over(window), "day": F.col(WINDOW_DAY)}
+    ).selectExpr(
         "*",
         f"if(unix_seconds(ts) - unix_seconds(before) <= {max_pause}, timestamp_seconds(unix_seconds(before) + 1), ts)"
         " AS first_ts",
     )
     return (
-        with_inventory(covers, hosts, "host_role")
-        .unpivot(["host_id", "host_role", "first_ts", "ts"], list(watched), "metric", "value")
-        .join(rules, "metric")
+        covers.join(roles.hint("merge"), ["host_id", "day"], "left")
+        # Unlike unpivot, a generator lets Spark remember how the rows are dealt out.
+        .select("host_id", "day", "host_role", "first_ts", "ts", F.posexplode(F.array(watched)).alias("place", "value"))
+        .join(broadcast_if_few(placed, sum(n_rules.values())), "place")
         .where("if(direction = 'above', value > threshold, value < threshold)")
         .where("rule_role IS NULL OR rule_role = host_role")
         .selectExpr(
             "rule_id",
             "host_id",
+            "day",
             "min_samples",
             "if(direction = 'above', 1L, -1L) AS sign",
             "first_ts",
@@ -132,8 +146,14 @@ def _breaches(series: DataFrame, rules: DataFrame, hosts: DataFrame, max_pause:
     )
 
 
+def _pieces(breaches: DataFrame, **measures: str) -> DataFrame:
+    """Each day's part of each episode, except those that are too short and cannot go on in another day."""
+    pieces = merge_within_days(breaches, [*_EPISODE_KEY, "day"], 1, {**_EPISODE_LENGTH, **measures})
+    return pieces.where(F.expr("n_samples >= min_samples") | ~far_from_midnight(1)).drop("day")
+
+
 def _episodes(breaches: DataFrame, **measures: str) -> DataFrame:
-    merged = merge_spans(breaches, ["rule_id", "host_id"], 1, {"n_samples": "sum", "min_samples": "max", **measures})
+    merged = merge_across_days(_pieces(breaches, **measures), _EPISODE_KEY, 1, {**_EPISODE_LENGTH, **measures})
     return merged.where("n_samples >= min_samples")
 
 

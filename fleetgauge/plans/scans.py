@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import DAY, slot
+from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.shaping import in_bounded_tasks
 
 RANGE = "_range"
+WINDOW_DAY = "_day"
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -98,13 +100,14 @@ def with_recent(
     is ordered by epoch seconds and so supports range frames.
 
     With ``latest_by``, a second may have several rows. The one that is greatest in that column
-    counts, and is picked in the same shuffle, whose tasks are sized by ``n_rows``.
+    counts, and is picked in the same shuffle and sort, whose tasks are sized by ``n_rows``.
+
+    ``columns`` may copy ``WINDOW_DAY``. Later steps by host and that copy stay in the same tasks.
     """
-    day = slot("ts", DAY)
-    lent = series.withColumn("_day", F.explode(F.sequence(day, slot("ts", DAY, shift=seconds))))
+    day, keys = slot("ts", DAY), ["host_id", WINDOW_DAY]
+    lent = series.withColumn(WINDOW_DAY, F.explode(F.sequence(day, slot("ts", DAY, shift=seconds))))
+    timed = (in_bounded_tasks(lent, n_rows, *keys) if latest_by else lent).withColumn("_second", F.unix_seconds("ts"))
     if latest_by:
-        keys = ["host_id", "_day", "ts"]
-        latest = (F.max_by(name, latest_by).alias(name) for name in series.columns if name not in keys)
-        lent = in_bounded_tasks(lent, n_rows, "host_id", "_day").groupBy(*keys).agg(*latest)
-    window = Window.partitionBy("host_id", "_day").orderBy(F.unix_seconds("ts"))
-    return lent.withColumns(columns(window)).where(F.col("_day") == day).drop("_day")
+        timed = last_row(timed, [*keys, "_second", "ts"], [latest_by])
+    window = Window.partitionBy(*keys).orderBy("_second")
+    return timed.withColumns(columns(window)).where(F.col(WINDOW_DAY) == day).drop(WINDOW_DAY, "_second")

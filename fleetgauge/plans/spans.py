@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import DAY, MINUTE, slot
 
 
-def _merge(
-    spans: DataFrame, keys: Sequence[str], bucket: Column, gap: int, measures: Mapping[str, str]
-) -> DataFrame:
+def _with_runs(spans: DataFrame, keys: Sequence[str], bucket: Column, gap: int) -> DataFrame:
     window = Window.partitionBy(*keys, "_bucket").orderBy("first_ts")
     reached = F.max(F.unix_micros("last_ts")).over(window.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.when(F.unix_micros("first_ts") - reached <= gap * 1_000_000, 0).otherwise(1)
-    aggregates = {"first_ts": "min", "last_ts": "max", **measures}
     return (
         spans.withColumn("_bucket", bucket)
         .withColumn("_opens", opens_run)
         .withColumn("_run", F.sum("_opens").over(window))
+        .drop("_opens")
+    )
+
+
+def _merge(
+    spans: DataFrame, keys: Sequence[str], bucket: Column, gap: int, measures: Mapping[str, str]
+) -> DataFrame:
+    aggregates = {"first_ts": "min", "last_ts": "max", **measures}
+    return (
+        _with_runs(spans, keys, bucket, gap)
         .groupBy(*keys, "_bucket", "_run")
         .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()))
         .drop("_bucket", "_run")
@@ -38,11 +45,15 @@ def merge_within_days(spans: DataFrame, keys: Sequence[str], gap: int, measures:
     return _merge(spans, keys, slot("last_ts", DAY), gap, measures)
 
 
+def far_from_midnight(gap: int) -> Column:
+    """True for a result of ``merge_within_days`` that nothing of another day can join."""
+    margin = gap + MINUTE
+    return slot("first_ts", DAY, shift=-margin) == slot("last_ts", DAY, shift=margin)
+
+
 def merge_across_days(pieces: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, str]) -> DataFrame:
     """Join up the results of ``merge_within_days`` across midnight."""
-    margin = gap + MINUTE
-    far_from_midnight = slot("first_ts", DAY, shift=-margin) == slot("last_ts", DAY, shift=margin)
-    return _merge(pieces, keys, F.when(far_from_midnight, F.col("first_ts")), gap, measures)
+    return _merge(pieces, keys, F.when(far_from_midnight(gap), F.col("first_ts")), gap, measures)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, str]) -> DataFrame:
