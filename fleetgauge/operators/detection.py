@@ -12,10 +12,10 @@ from fleetgauge.operators.fleet import with_inventory
 from fleetgauge.operators.series import with_recent_readings
 from fleetgauge.plans.intervals import join_within
 from fleetgauge.plans.joins import join_null_safe
-from fleetgauge.plans.scans import WINDOW_DAY, with_earlier
+from fleetgauge.plans.scans import WINDOW_DAY
 from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.shaping import broadcast_if_few
-from fleetgauge.plans.spans import far_from_midnight, merge_across_days, merge_spans, merge_within_days
+from fleetgauge.plans.spans import far_from_midnight, merge_across_days, merge_spans, merge_within_days, with_sum_before
 from fleetgauge.schema import CPU_COLUMNS, METRIC_COLUMNS
 
 # A host that stays silent for longer than this starts a new run.
@@ -62,13 +62,7 @@ def backtest_rules(
     host which start at most ``near`` seconds before or after it.
     """
     rules = _usable(rules).where("min_samples > 0")
-    key = ["rule_id", "host_id"]
-    breaches = pin(_breaches(series, rules, hosts, max_pause).drop("sign", "severity"))
-    # Breaches are numbered per rule and host, so an episode's firing lies a known number after its start.
-    numbered = with_earlier(breaches, key, slot("last_ts", DAY), ["last_ts"], sums={"place": F.lit(1)})
-    numbered = pin(numbered.fillna({"place": 0}))
-    firing_places = _episodes(numbered, place="min").selectExpr(*key, "place + min_samples - 1 AS place")
-    firings = pin(numbered.join(firing_places, [*key, "place"]).selectExpr(*key, "last_ts AS ts"))
+    firings = pin(_firings(_breaches(series, rules, hosts, max_pause)))
 
     reports = incidents.where("host_id IS NOT NULL").select("incident_id", "host_id", "started_ts")
     spans = reports.withColumns({"start_ts": shifted("started_ts", -near), "end_ts": shifted("started_ts", near + 1)})
@@ -157,6 +151,20 @@ def _episodes(breaches: DataFrame, **measures: str) -> DataFrame:
     return merged.where("n_samples >= min_samples")
 
 
+def _firings(breaches: DataFrame) -> DataFrame:
+    """The ``ts`` of the breach that makes each episode long enough.
+
+    Only the first ``min_samples`` times of a day's piece can be that one, so only they leave its task.
+    """
+    pieces = _pieces(breaches.withColumn("times", F.col("last_ts")), times="collect_list")
+    heads = pieces.withColumn("times", F.expr("slice(sort_array(times), 1, min_samples)"))
+    return (
+        with_sum_before(heads, _EPISODE_KEY, 1, "n_samples", "n_before")
+        .where("min_samples - n_before BETWEEN 1 AND n_samples")
+        .selectExpr(*_EPISODE_KEY, "get(times, int(min_samples - n_before - 1)) AS ts")
+    )
+
+
 def rolling_spikes(series: DataFrame, seconds: int = MINUTE, min_baseline: int = 30, min_z: int = 4) -> DataFrame:
     """Readings whose CPU use is over ``min_z`` deviations above the host's previous ``seconds``.
 

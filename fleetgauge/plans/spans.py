@@ -40,7 +40,7 @@ def _merge(
 def merge_within_days(spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, str]) -> DataFrame:
     """Merge a day's spans that lie at most ``gap`` seconds apart.
 
-    ``measures`` maps further columns to the aggregate that combines them: sum, min or max.
+    ``measures`` maps further columns to the aggregate that combines them, such as sum, min or max.
     """
     return _merge(spans, keys, slot("last_ts", DAY), gap, measures)
 
@@ -56,6 +56,14 @@ def merge_across_days(pieces: DataFrame, keys: Sequence[str], gap: int, measures
     return _merge(pieces, keys, F.when(far_from_midnight(gap), F.col("first_ts")), gap, measures)
 
 
+def with_sum_before(pieces: DataFrame, keys: Sequence[str], gap: int, measure: str, name: str) -> DataFrame:
+    """Add ``name`` to the results of ``merge_within_days``: the sum of ``measure`` over their run's earlier days."""
+    runs = _with_runs(pieces, keys, F.when(far_from_midnight(gap), F.col("first_ts")), gap)
+    run = Window.partitionBy(*keys, "_bucket", "_run").orderBy("first_ts")
+    before = F.sum(measure).over(run.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.withColumn(name, F.coalesce(before, F.lit(0))).drop("_bucket", "_run")
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, str]) -> DataFrame:
     """Merge spans that lie at most ``gap`` seconds apart into runs of any length."""
     return merge_across_days(merge_within_days(spans, keys, gap, measures), keys, gap, measures)

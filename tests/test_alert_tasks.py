@@ -36,3 +36,18 @@ def test_readings_are_shuffled_once_even_if_no_table_is_small_enough_to_broadcas
     assert not any("value#" in columns for columns in shuffled)
     found = sorted((row.rule_id, row.host_id, row.n_samples) for row in episodes.collect())
     assert found == [(1, 0, 10), (1, 1, 10), (1, 2, 10), (2, 0, 10)]
+
+
+def test_a_backtest_stores_its_firings_and_not_every_breach(spark, monkeypatch):
+    stored, pin = [], detection.pin
+    monkeypatch.setattr(detection, "pin", lambda rows: stored.append(pin(rows)) or stored[-1])
+    # One episode over three days, with firings on both sides of each midnight and at its very end.
+    lengths = [1, 5, 6, 86_405, 86_406, 86_410, 86_411]
+    rules = frame(spark, "alert_rules", [{**RULE, "rule_id": n, "min_samples": n, "host_role": "web"} for n in lengths])
+    judged = detection.backtest_rules(
+        saturated(spark, -5, 86_404), rules, frame(spark, "hosts", HOSTS), frame(spark, "incidents", [])
+    )
+    assert {row.rule_id: row.n_firings for row in judged.collect()} == {n: int(n <= 86_410) for n in lengths}
+    assert max(rows.count() for rows in stored) == 6
+    fired = stored[0].selectExpr("rule_id", f"unix_seconds(ts) - {MIDNIGHT}").collect()
+    assert dict(fired) == {n: n - 6 for n in lengths[:-1]}
