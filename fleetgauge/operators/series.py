@@ -69,11 +69,9 @@ def _thinned_and_counted(samples: DataFrame) -> tuple[DataFrame, int]:
 
 def readings_by_day(samples: DataFrame) -> DataFrame:
     """``readings`` with their ``day``, in partitions of whole host days. Operators that work by day reuse those."""
-    return (
-        _in_days(*_thinned_and_counted(samples))
-        .groupBy("host_id", "day", "ts")
-        .agg(*(F.expr(f"max_by({column}, sample_id) AS {column}") for column in METRIC_COLUMNS))
-    )
+    keys = ["host_id", "day", "ts"]
+    # A sort holds each sample once. Two hash tables would hold it, each with a ``sample_id`` for every metric.
+    return last_row(_in_days(*_thinned_and_counted(samples)), keys, ["sample_id"]).select(*keys, *METRIC_COLUMNS)
 
 
 def with_recent_readings(

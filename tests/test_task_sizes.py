@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import detection, series
 from fleetgauge.plans import shaping
@@ -54,3 +55,13 @@ def test_rollups_are_made_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
 @pytest.mark.parametrize(("n_rows", "n_tasks"), SIZES)
 def test_series_are_thinned_for_charts_in_tasks_of_bounded_size(spark, n_rows, n_tasks):
     assert tasks_by_day(plan_of(series.downsample(series.readings_by_day(archive(spark, n_rows))))) == {n_tasks}
+
+
+def test_resends_are_dropped_for_charts_by_one_sort_and_no_table_of_all_samples(spark):
+    # Each host's second comes twice, and the later sample has the value 1.
+    metrics = {column: F.expr("int(sample_id DIV 1000)") for column in METRIC_COLUMNS}
+    samples = archive(spark, 2000).withColumns({"ts": F.expr("timestamp_seconds(sample_id % 1000)"), **metrics})
+    points = series.downsample(series.readings_by_day(samples))
+    plan = plan_of(points)
+    assert len(re.findall(r"\(\d+\) Sort\b", plan)) == 1 and not re.search(r"Keys \[\d+\]: \[.*\bts#", plan)
+    assert dict(points.groupBy("metric_value").count().collect()) == {1: 1000 * len(METRIC_COLUMNS)}
