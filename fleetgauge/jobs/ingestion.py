@@ -14,6 +14,7 @@ from fleetgauge.operators.cells import from_rows
 from fleetgauge.operators.delivery import seen_by_runs
 from fleetgauge.operators.parsing import to_lines
 from fleetgauge.plans.joins import join_null_safe
+from fleetgauge.plans.shaping import in_bounded_tasks
 from fleetgauge.schema import BATCH_SECONDS, CAPTURE_POSITION, METRIC_COLUMNS, POSITION, ROW_KEY
 from fleetgauge.sources.replay import Feed, replay
 from fleetgauge.sources.tables import read_table
@@ -113,7 +114,8 @@ def recover_quarantined_lines(spark: SparkSession, data_dir: str, work_dir: str
     stores = consume(spark, metrics_topic(spark, data_dir).subscribe(), workspace(spark, work_dir), Policy()).stores
     recover_quarantined(stores)
     reasons = stores.quarantine.read().select(*POSITION, "reason")
-    recovered = _with_is_current(stores.index.read().join(reasons, list(POSITION)), stores)
+    # Once the quarantine is too large to broadcast, the join would shuffle and sort the text of every document.
+    recovered = _with_is_current(stores.index.read().where("recovered").join(reasons, list(POSITION)), stores)
     return recovered.select(*POSITION, "host_id", "reason", "ts", "doc", "is_current")
 
 
@@ -245,7 +247,10 @@ def collect_to_stores(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def _with_is_current(samples: DataFrame, stores: Stores) -> DataFrame:
     """Add ``row_key``, and whether the table's cells under it come from this message."""
-    # Spark takes the unread cells for nearly all of the table's bytes, and would broadcast millions of positions.
-    shown = stores.table.rows.read().selectExpr(*POSITION, "true AS is_current").hint("merge")
+    rows = stores.table.rows
+    shown = rows.read().selectExpr(*POSITION, "true AS is_current")
+    if n_rows := rows.count_if_large():
+        shown = in_bounded_tasks(shown, n_rows, *POSITION)
     keyed = samples.withColumn("row_key", row_key("ts"))
-    return keyed.join(shown, list(POSITION), "left").fillna({"is_current": False})
+    # Spark takes the unread cells for nearly all of the table's bytes, and would broadcast millions of positions.
+    return keyed.join(shown.hint("merge"), list(POSITION), "left").fillna({"is_current": False})

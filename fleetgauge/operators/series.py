@@ -56,15 +56,20 @@ def thin_floods(samples: DataFrame) -> DataFrame:
 
 def _thinned_and_counted(samples: DataFrame) -> tuple[DataFrame, int]:
     """``thin_floods``, and from the same pass the most rows that it can have."""
-    keys, named = ["host_id", "_day"], samples.where("host_id IS NOT NULL")
-    dated = named.withColumn("_day", slot("ts", DAY))
+    return without_floods(samples.where("host_id IS NOT NULL"), ["sample_id"])
+
+
+def without_floods(samples: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """``samples`` with only the last in ``order`` of each second of a flooded day, and at most how many are left."""
+    keys = ["host_id", "_day"]
+    dated = samples.withColumn("_day", slot("ts", DAY))
     days = dated.groupBy(*keys).agg(F.expr("count(*) AS n"))
     n_floods, n_rows = days.selectExpr(f"count_if(n > {_FLOOD})", f"coalesce(sum(least(n, {_FLOOD})), 0)").first()
     if not n_floods:
-        return named, n_rows
+        return samples, n_rows
     floods = broadcast_if_few(pin(days.where(f"n > {_FLOOD}").select(*keys)), n_floods)
     calm, flooded = (join_null_safe(dated, floods, keys, how) for how in ("left_anti", "left_semi"))
-    return calm.unionByName(last_row(flooded, ["host_id", "ts"], ["sample_id"])).drop("_day"), n_rows
+    return calm.unionByName(last_row(flooded, ["host_id", "ts"], order)).drop("_day"), n_rows
 
 
 def readings_by_day(samples: DataFrame) -> DataFrame:

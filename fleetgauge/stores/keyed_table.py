@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.operators import cells
+from fleetgauge.operators.series import without_floods
 from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scratch import cached
+from fleetgauge.plans.shaping import count_if_large, in_bounded_tasks
 from fleetgauge.schema import LINE_ORDER, POSITION
 from fleetgauge.stores.snapshot import ROW_SCHEMA, Snapshot, table_key
 from fleetgauge.stores.table import Table, conform
@@ -24,6 +26,16 @@ def latest_writes(samples: DataFrame) -> DataFrame:
     return last_row(samples, ["host_id", "ts"], WRITE_ORDER)
 
 
+def for_large_upsert(samples: DataFrame, per_host: bool = True) -> DataFrame:
+    """Stored or cached ``samples`` with the same ``latest_writes``, which are then picked in tasks of bounded size.
+
+    Otherwise each task sorts all that it has read, and a fixed number of tasks sort everything again.
+    """
+    # Spark leaves a constant host out of the window's keys, and would shuffle again if it were among these.
+    keys = ["host_id", "ts"] if per_host else ["ts"]
+    return in_bounded_tasks(*without_floods(samples, WRITE_ORDER), *keys)
+
+
 class KeyedRows:
     """One row of cells per host and row key: a ``Snapshot``, and a log of the changes that it does not hold yet.
 
@@ -59,6 +71,11 @@ class KeyedRows:
             rows = self._log.read(parts).where("NOT is_withdrawal")
         return rows.select(*self.schema.names)
 
+    def count_if_large(self) -> int | None:
+        """At most how many rows ``read`` has, found without merging the changes. None for a small table."""
+        stored = [self._log.read(), *([self.snapshot.read()] if self.snapshot.exists() else [])]
+        return sum(count_if_large(rows) or 0 for rows in stored) or None
+
     def read_with_earlier(self) -> DataFrame:
         """The rows, each with the snapshot's row under its key as ``stored``, and whether it ``is_new``."""
         # In this order, a merge that ends in between only has its changes applied twice.
@@ -105,7 +122,8 @@ def _net_changes(logged: DataFrame) -> DataFrame:
     """For each ``key``, the positions that were ``withdrawn``, and the last row that ``is_live``, if there is one."""
     position = f"struct({', '.join(POSITION)})"
     withdrawn = F.expr(f"collect_set(if(is_withdrawal, {position}, NULL))").over(Window.partitionBy("key"))
-    marked = logged.select("*", table_key()).withColumn("withdrawn", withdrawn)
+    keyed = in_bounded_tasks(logged.select("*", table_key()), count_if_large(logged), "key")
+    marked = keyed.withColumn("withdrawn", withdrawn)
     judged = marked.selectExpr("*", f"NOT array_contains(withdrawn, {position}) AS is_live")
     return last_row(judged, ["key"], ["is_live", *WRITE_ORDER])
 

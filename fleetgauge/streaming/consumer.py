@@ -26,7 +26,7 @@ from fleetgauge.plans.scratch import cached, observed
 from fleetgauge.plans.shaping import ROWS_WORTH_A_FILE, broadcast_if_few, packed
 from fleetgauge.schema import LINE_ORDER, METRICS_TOPIC, POSITION
 from fleetgauge.stores.document_index import DocumentIndex
-from fleetgauge.stores.keyed_table import KeyedTable
+from fleetgauge.stores.keyed_table import KeyedTable, for_large_upsert
 from fleetgauge.stores.overlap import overlapping_writes, published_last
 from fleetgauge.stores.quarantine import Quarantine
 from fleetgauge.stores.remote import ElasticsearchIndex, HBaseTable
@@ -121,7 +121,9 @@ class Stores:
 
     def write(self, label: str, samples: DataFrame, per_host: bool = True, step: Row | None = None) -> None:
         """Write the table and then the index. Without ``per_host`` all hosts share the row keys."""
-        self.table.upsert(label, _keyed(samples, per_host))
+        keyed = _keyed(samples, per_host)
+        is_large = step is not None and step.n_samples > _LINES_PER_TASK
+        self.table.upsert(label, for_large_upsert(keyed, per_host) if is_large else keyed)
         self.index.append(label, _by_day(samples, step) if isinstance(self.index, DocumentIndex) else samples)
 
 
