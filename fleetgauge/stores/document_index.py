@@ -4,9 +4,11 @@ A file's name begins with the first and last batch that its write held. A docume
 rewriting the file that holds it, which those ranges find without opening the rest of its day.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,15 +87,19 @@ class DocumentIndex:
         self._write(label, lambda: self._stage(label, gathered_by(self._with_day(documents), "day")))
 
     def withdraw(self, label: str, messages: DataFrame, days: Iterable[int], batches: range) -> None:
-        """Take the documents of ``messages`` out of the files. All lie in these ``batches`` and days of the epoch."""
+        """Take the documents of ``messages`` out of the files. All lie in ``batches``, and some in each of ``days``.
+
+        Days count from the epoch. One with a single file for those batches needs no search for the file to rewrite.
+        """
         files = [file for file in self._files_of(days) if _may_hold(file, batches)]
+        files_in_day = Counter(map(dirname, files))
 
         def rewrite() -> Staged:
-            holders = files
-            if len(files) > 1:
-                placed = self._load(files, messages.sparkSession).selectExpr(*POSITION, f"{FILE} AS file")
+            holders = [file for file in files if files_in_day[dirname(file)] == 1]
+            if doubtful := [file for file in files if files_in_day[dirname(file)] > 1]:
+                placed = self._load(doubtful, messages.sparkSession).selectExpr(*POSITION, f"{FILE} AS file")
                 found = placed.join(messages, list(POSITION), "left_semi").select("file").distinct()
-                holders = [row.file for row in found.collect()]
+                holders += [row.file for row in found.collect()]
             others = self._load(holders, messages.sparkSession).join(messages, list(POSITION), "left_anti")
             return self._stage(label, self._with_day(others), holders)
 

@@ -18,6 +18,7 @@ from fleetgauge.functions.clock import DAY, HOUR
 from fleetgauge.operators.parsing import NOISE, VALID
 from fleetgauge.plans.joins import join_null_safe
 from fleetgauge.plans.picks import first_row
+from fleetgauge.plans.scratch import pin
 from fleetgauge.plans.shaping import broadcast_if_few
 from fleetgauge.schema import BATCH_SECONDS, LINE_ORDER, LINE_ORDER_DDL, METRICS_DDL, POSITION
 from fleetgauge.stores.table import DaySplitTable
@@ -109,7 +110,9 @@ class BatchLedger:
         same_key = " AND ".join(f"{column} <=> displaced.{column}" for column in row_key)
         other_message = " OR ".join(f"{column} <> displaced.{column}" for column in POSITION)
         near = self._table.read_unfolded(self._table.parts(), days).where(span)
-        rivals = displaced.selectExpr("struct(*) AS displaced").join(near, F.expr(f"{same_key} AND ({other_message})"))
+        is_rival = F.expr(f"{same_key} AND ({other_message})")
+        # The rivals are used three times, and each use would search the ledger again.
+        rivals = pin(near.join(displaced.selectExpr("struct(*) AS displaced"), is_rival, "semi").select(*self._keys))
         n_rivals, first, last = rivals.selectExpr("count(*)", "min(batch_id)", "max(batch_id)").first()
         if not n_rivals:
             return None
