ingest_resume_after_stop: merge the keyed table's log in one pass

Symptom: Merging the log into a new table counted it, read it, sorted it twice, cached it and scanned the cache twice.
Evidence: On 894,130 messages the merge took 32 of 110 task CPU seconds. It read 805,158 log rows twice and a 167 MB cache twice, once only to search a snapshot that had no files.
Fix: Each part of the log records its rows and withdrawals as it is written, so the merge needs no count, and no second sort if nothing was withdrawn. An empty snapshot is written without cache, search or join. Parts written earlier are counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1904 -> 1679 s, shuffle 4.21 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.47 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8352 -> 6188 s, shuffle 26.54 -> 21.19 GB, spill 4.14 -> 4.17 GB, read 60.21 -> 38.61 GB, longest task 67 -> 57 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1893 -> 1409 s, shuffle 4.01 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 6.42 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -50,9 +50,11 @@ def in_bounded_tasks(rows: DataFrame, n_rows: int | None, *keys: str) -> DataFra
     return rows.repartition(cores * math.ceil(n_rows / _ROWS_PER_TASK / cores), *keys)
 
 
-def count_if_large(stored: DataFrame) -> int | None:
-    """The number of ``stored`` rows for ``in_bounded_tasks``, unless their files are too small to be worth a job."""
-    return stored.count() if _estimated_size(stored) > _SMALLEST_SPLIT else None
+def count_if_large(stored: DataFrame, known: int | None = None) -> int | None:
+    """The number of ``stored`` rows for ``in_bounded_tasks``, or None for small files. A ``known`` one takes no job."""
+    if _estimated_size(stored) <= _SMALLEST_SPLIT:
+        return None
+    return stored.count() if known is None else known
 
 
 def packed(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -1,5 +1,8 @@
 """The keyed table: one row key per second, 17 binary cells per sample, last write wins."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,8 +13,9 @@ from fleetgauge.plans.picks import last_row
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.shaping import count_if_large, in_bounded_tasks
 from fleetgauge.schema import LINE_ORDER, POSITION
+from fleetgauge.stores.change_log import ChangeLog
 from fleetgauge.stores.snapshot import ROW_SCHEMA, Snapshot, table_key
-from fleetgauge.stores.table import Table, conform
+from fleetgauge.stores.table import Part, Table, conform
 
 # What makes one write later than another. Rows that the table was created with have none.
 WRITE_ORDER = ("batch_id", *LINE_ORDER)
@@ -45,7 +49,7 @@ class KeyedRows:
 
     def __init__(self, spark: SparkSession, path: str, name: str | None, merge_every: int):
         self.snapshot = Snapshot(spark, f"{path}/snapshot", name)
-        self._log = Table(spark, f"{path}/rows", f"{ROW_SCHEMA}, is_withdrawal BOOLEAN")
+        self._log = ChangeLog(spark, f"{path}/rows")
         self._merge_every = merge_every
         self.schema = StructType.fromDDL(ROW_SCHEMA)
         self.folder = self._log.folder
@@ -66,7 +70,7 @@ class KeyedRows:
         if self.snapshot.exists():
             rows = self.read_with_earlier() if parts else self.snapshot.read()
         elif self._log.n_writes() > 1:
-            rows = _net_changes(self._log.read(parts)).where("is_live")
+            rows = _net_changes(self._log, parts).where("is_live")
         else:
             rows = self._log.read(parts).where("NOT is_withdrawal")
         return rows.select(*self.schema.names)
@@ -79,7 +83,7 @@ class KeyedRows:
     def read_with_earlier(self) -> DataFrame:
         """The rows, each with the snapshot's row under its key as ``stored``, and whether it ``is_new``."""
         # In this order, a merge that ends in between only has its changes applied twice.
-        changes = _net_changes(self._log.read())
+        changes = _net_changes(self._log, self._log.parts())
         return self._apply(self.snapshot.read(), changes)
 
     def compact(self) -> None:
@@ -90,10 +94,18 @@ class KeyedRows:
         """Paths that the table no longer uses."""
         return [*self._log.superseded(), *self.snapshot.superseded()]
 
-    def _merge(self, logged: DataFrame) -> None:
-        with cached(_net_changes(logged)) as changes:
+    def _merge(self, parts: Sequence[Part]) -> None:
+        changes = _net_changes(self._log, parts)
+        # An empty snapshot is not searched for the changed keys, so only its write reads them.
+        with nullcontext() if self.snapshot.is_empty() else cached(changes):
             files = self.snapshot.files_to_rewrite(changes)
-            self.snapshot.replace(files, self._apply(self.snapshot.read(files), changes).drop("stored", "is_new"))
+            stored = self.snapshot.read(files)
+            if files:
+                rows = self._apply(stored, changes).drop("stored", "is_new")
+            else:
+                # There is no row to join with. The union only brings the columns that someone has added.
+                rows = changes.where("is_live").select(*self.schema.names).unionByName(stored, allowMissingColumns=True)
+            self.snapshot.replace(files, rows)
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Columns that someone has added to the snapshot keep their values."""
@@ -118,11 +130,14 @@ class KeyedRows:
         )
 
 
-def _net_changes(logged: DataFrame) -> DataFrame:
+def _net_changes(log: ChangeLog, parts: Sequence[Part]) -> DataFrame:
     """For each ``key``, the positions that were ``withdrawn``, and the last row that ``is_live``, if there is one."""
+    logged, counts = log.read(parts), log.counts(parts)
+    keyed = in_bounded_tasks(logged.select("*", table_key()), count_if_large(logged, counts.n_rows), "key")
+    if counts.n_withdrawals == 0:
+        return last_row(keyed, ["key"], WRITE_ORDER).selectExpr("*", "array() AS withdrawn", "true AS is_live")
     position = f"struct({', '.join(POSITION)})"
     withdrawn = F.expr(f"collect_set(if(is_withdrawal, {position}, NULL))").over(Window.partitionBy("key"))
-    keyed = in_bounded_tasks(logged.select("*", table_key()), count_if_large(logged), "key")
     marked = keyed.withColumn("withdrawn", withdrawn)
     judged = marked.selectExpr("*", f"NOT array_contains(withdrawn, {position}) AS is_live")
     return last_row(judged, ["key"], ["is_live", *WRITE_ORDER])

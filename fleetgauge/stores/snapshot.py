@@ -66,10 +66,14 @@ class Snapshot:
         if self._files.recover():
             self._show_files()
 
+    def is_empty(self) -> bool:
+        """Whether no month has been written yet. This is for the table's writer."""
+        self.open_for_writing()
+        return not self._files.partitions()
+
     def is_untouched(self) -> bool:
         """Whether the table has no rows, and was never loaded."""
-        self.open_for_writing()
-        return not self._files.has("initial") and not self._files.partitions()
+        return self.is_empty() and not self._files.has("initial")
 
     def load(self, rows: DataFrame) -> None:
         """Give the table its first rows."""
@@ -93,7 +97,8 @@ class Snapshot:
         Only keys are read, and in each month only those from its lowest to its highest change.
         """
         self.open_for_writing()
-        stored = self._files.partitions()
+        if not (stored := self._files.partitions()):
+            return []
         spans = changes.groupBy(F.expr(_MONTH)).agg(F.min("key"), F.max("key")).collect()
         if not (spans := [span for span in spans if f"month={span[0]}" in stored]):
             return []

@@ -218,13 +218,13 @@ class Table(_PartFolder):
         contents = self._contents()
         self._merge(contents.parts, contents)
 
-    def hand_over(self, take: Callable[[DataFrame], None]) -> None:
-        """Pass all rows to ``take`` and then drop them, now or after the current step. A crash may pass them again."""
+    def hand_over(self, take: Callable[[Sequence[Part]], None]) -> None:
+        """Pass all parts to ``take``, then drop them, now or after the current step. A crash may pass them again."""
         contents = self._contents()
 
         def empty() -> None:
             if parts := [part for part in contents.parts if part.label != _HANDED_OVER]:
-                take(self.read(parts))
+                take(parts)
                 (nothing := self.folder / f"_staging/{new_label()}").make_folder()
                 self._publish(nothing, Part(0, parts[-1].last, _HANDED_OVER, is_merged=True), contents)
 
