@@ -77,8 +77,10 @@ class KeyedRows:
 
     def count_if_large(self) -> int | None:
         """At most how many rows ``read`` has, found without merging the changes. None for a small table."""
-        stored = [self._log.read(), *([self.snapshot.read()] if self.snapshot.exists() else [])]
-        return sum(count_if_large(rows) or 0 for rows in stored) or None
+        parts = self._log.parts()
+        n_logged = count_if_large(self._log.read(parts), self._log.counts(parts).n_rows)
+        n_merged = count_if_large(self.snapshot.read()) if self.snapshot.exists() else None
+        return (n_logged or 0) + (n_merged or 0) or None
 
     def read_with_earlier(self) -> DataFrame:
         """The rows, each with the snapshot's row under its key as ``stored``, and whether it ``is_new``."""

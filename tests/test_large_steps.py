@@ -47,6 +47,17 @@ def test_recovery_writes_and_reads_the_table_in_tasks_of_bounded_size(spark, tmp
     assert sorted((row.src_offset, row.is_current) for row in recovered.collect()) == [(0, False), (61, True)]
 
 
+def test_lenient_ingestion_sizes_its_joins_without_counting_the_tables(spark, tmp_path, monkeypatch, upserts):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a table was read to count it"))
+    # An unnamed host's message comes twice, beside a null line and a blank one.
+    odd = [*[message(62, 124, line(at(0)), None)] * 2, message(63, 124, None), message(64, 124, "")]
+    documents = ingestion.ingest_lenient(spark, write_tables(tmp_path, topic_messages=MESSAGES + odd))
+    assert fixed_shuffles(plan_of(documents)) == {"src_partition, src_offset": 8}
+    current = sorted((row.keep_mode, row.src_offset) for row in documents.collect() if row.is_current)
+    last_writes = [1, *range(5, 60, 2), 60, 61, 62]
+    assert current == [("all", n) for n in (*last_writes, 62)] + [("first", n) for n in last_writes]
+
+
 @pytest.mark.parametrize("per_host", [True, False])
 @pytest.mark.parametrize("flood", [10, 1000])
 def test_a_large_step_keeps_the_last_write_of_each_second(spark, tmp_path, monkeypatch, upserts, per_host, flood):
